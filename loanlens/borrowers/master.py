@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from loanlens.functions.text import ascii_upper_sql
 from loanlens.operators.graphs import connected_components
 from loanlens.operators.lookup import lookup, measure_bytes
+from loanlens.operators.repeats import FIRST_ROW, repeated_keys
+from loanlens.sources.scratch import checkpoint
 
 
 def customer_findings(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -27,19 +29,20 @@ def customer_findings(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
 def duplicate_clusters(borrowers: DataFrame) -> DataFrame:
     """The borrowers that a chain of shared names or registration numbers ties to others, with their cluster.
 
-    Spaces and ASCII case don't matter. Borrowers that share a value are linked to the first of them and not
-    to each other, so a placeholder name on millions of rows makes no more links than it has rows.
+    Spaces and ASCII case don't matter. Borrowers that share a value are attached to the first of them, its
+    head, and never to each other. Only a borrower with two different heads links them, so a placeholder name
+    on millions of rows is a single node of the graph that has to be searched.
     """
     name, number = (ascii_upper_sql(f"replace({column}, ' ', '')") for column in ("legal_name", "registration_no"))
-    marks = borrowers.selectExpr(
-        "customer_id AS node", f"stack(2, true, {name}, false, {number}) AS (is_name, mark)"
-    ).where("mark != ''")
-    shared = (
-        marks.groupBy("is_name", "mark")
-        .agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .drop("holders")
+    marks = borrowers.selectExpr("customer_id", f"stack(2, true, {name}, false, {number}) AS (is_name, mark)")
+    marks = marks.where("mark != ''")
+    shared = repeated_keys(marks, ["is_name", "mark"], "customer_id")
+    attached = checkpoint(
+        lookup(marks, shared, ["is_name", "mark"], "inner", spread_by=["customer_id"])
+        .groupBy("customer_id")
+        .agg(F.min(FIRST_ROW).alias("node"), F.max(FIRST_ROW).alias("other"))
+    )
+    members = lookup(attached, connected_components(attached), ["node"], spread_by=["customer_id"]).select(
+        "customer_id", F.coalesce("component", "node").alias("cluster_id")
     )
-    links = lookup(marks, shared, ["is_name", "mark"], "inner", spread_by=["node"])
-    members = connected_components(links).toDF("customer_id", "cluster_id")
     return lookup(members, members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), ["cluster_id"])

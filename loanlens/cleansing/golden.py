@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.text import names_where
+from loanlens.operators.repeats import FIRST_ROW, mark_repeats
 from loanlens.schemas import LOAN_ATTRIBUTES
 from loanlens.session import run_together
 from loanlens.sources.tables import replace_table
@@ -21,16 +22,21 @@ class GoldenTables(NamedTuple):
 def golden_records(loans: DataFrame) -> DataFrame:
     """One row per loan id, in which each attribute has the last value that any of the loan's rows gave it.
 
-    ``conflicting_columns`` names the attributes on which the rows disagree. Every aggregate here keeps a
-    single value, so a stuck id with billions of rows costs no more memory than a loan with two.
+    ``conflicting_columns`` names the attributes on which the rows disagree. Only repeated ids are aggregated,
+    and every aggregate keeps a single value, so a stuck id costs no more memory than a loan with two rows.
     """
+    marked = mark_repeats(nan_to_null(loans.where("loan_id IS NOT NULL")), ["loan_id"])
     latest = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, row_id)) AS {name}") for name in LOAN_ATTRIBUTES]
     conflicts = names_where({name: f"min({name}) != max({name})" for name in LOAN_ATTRIBUTES})
-    return (
-        nan_to_null(loans.where("loan_id IS NOT NULL"))
+    resolved = (
+        marked.where(F.col(FIRST_ROW).isNotNull())
         .groupBy("loan_id")
         .agg(*latest, F.count("*").alias("copy_count"), conflicts.alias("conflicting_columns"))
     )
+    single = marked.where(F.col(FIRST_ROW).isNull()).selectExpr(
+        "loan_id", *LOAN_ATTRIBUTES, "1L AS copy_count", "'' AS conflicting_columns"
+    )
+    return single.unionByName(resolved)
 
 
 def write_golden_records(loans: DataFrame, folder: str) -> GoldenTables:

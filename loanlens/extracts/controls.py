@@ -25,7 +25,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.expr("count_if(reject_reason = 'BAD_NUMBER') AS bad_number_lines"),
         )
     )
-    declared, found = f"array({literals(LOAN_COLUMNS)})", "coalesce(array_compact(names), array())"
+    declared, found = f"array({literals(LOAN_COLUMNS)})", "coalesce(array_remove(names, ''), array())"
     differences = headers.selectExpr(
         "file_name",
         f"array_join(sort_array(array_except({declared}, {found})), ',') AS missing_columns",
@@ -45,13 +45,7 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
     The first readable line of a loan is compared with its first stored row, in the attributes that the line's
     file has. Both sides are reduced to one row per loan first, and the join reuses that partitioning.
     """
-    delivered = parse_lines(lines).select(
-        "loan_id",
-        "file_name",
-        "line_no",
-        F.struct(*LOAN_ATTRIBUTES).alias("source"),
-        F.expr(f"array({', '.join(f'layout.{name} > 0' for name in LOAN_ATTRIBUTES)}) AS in_file"),
-    )
+    delivered = parse_lines(lines).select("loan_id", "file_name", "line_no", "layout", *LOAN_ATTRIBUTES)
     source = first_per_key(delivered.where("loan_id IS NOT NULL"), ["loan_id"], ["file_name", "line_no"])
 
     # A file cannot tell the empty string from null.
@@ -62,12 +56,8 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
     booked = nan_to_null(loans).select("loan_id", "row_id", F.struct(*as_in_a_file).alias("stored"))
     stored = first_per_key(booked, ["loan_id"], ["row_id"])
 
-    differing = names_where(
-        {
-            name: f"row_id IS NOT NULL AND in_file[{place}] AND NOT source.{name} <=> stored.{name}"
-            for place, name in enumerate(LOAN_ATTRIBUTES)
-        }
-    )
+    differs = "row_id IS NOT NULL AND layout.{0} > 0 AND NOT {0} <=> stored.{0}"
+    differing = names_where({name: differs.format(name) for name in LOAN_ATTRIBUTES})
     return (
         source.join(stored, "loan_id", "left")
         .withColumn("differing_columns", differing)
@@ -77,7 +67,7 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
             "CASE WHEN row_id IS NULL THEN 'MISSING' WHEN differing_columns = '' THEN 'MATCH'"
             " ELSE 'DIFFERENT' END AS outcome",
             "differing_columns",
-            "source.loan_amount AS source_amount",
+            "loan_amount AS source_amount",
             "stored.loan_amount AS stored_amount",
         )
     )

@@ -21,12 +21,14 @@ from loanlens.sources.tables import split_into_tables
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
-# The fields of a line, still in their quotes; null if the line is empty or breaks the quoting.
+_UNQUOTED_SQL = """IF(startswith(field, '"'), replace(substr(field, 2, char_length(field) - 2), '""', '"'), field)"""
+
+# The fields of a line, without their quotes; null if the line is empty or breaks the quoting.
 _FIELDS_SQL = rf"""
     CASE WHEN line_text = '' THEN NULL
          WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
          WHEN concat(line_text, ',') RLIKE r'\A(?:{_FIELD},)*+\z'
-              THEN regexp_extract_all(concat(line_text, ','), r'({_FIELD}),', 1)
+              THEN transform(regexp_extract_all(concat(line_text, ','), r'({_FIELD}),', 1), field -> {_UNQUOTED_SQL})
     END"""
 
 
@@ -38,8 +40,7 @@ class Ingested(NamedTuple):
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per ``file_name``, its first line's number (``header_no``) and ``names``, null if that is unreadable."""
     first_lines = first_per_key(lines.select("file_name", "line_no", "line_text"), ["file_name"], ["line_no"])
-    names = f"transform({_FIELDS_SQL}, field -> {_value_sql('field')})"
-    return first_lines.selectExpr("file_name", "line_no AS header_no", f"{names} AS names")
+    return first_lines.selectExpr("file_name", "line_no AS header_no", f"{_FIELDS_SQL} AS names")
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -63,12 +64,12 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     picked = split.selectExpr(
         *kept,
         "coalesce(array_size(fields) = width, false) AS fits",
-        *(f"{_value_sql(f'get(fields, layout.{name} - 1)')} AS {name}" for name in LOAN_COLUMNS),
+        *(f"get(fields, layout.{name} - 1) AS {name}" for name in LOAN_COLUMNS),
     )
-    bad_number = " OR ".join(f"{name} NOT RLIKE r'{_NUMBER}'" for name in NUMERIC_LOAN_COLUMNS)
+    bad_number = " OR ".join(f"({name} != '' AND {name} NOT RLIKE r'{_NUMBER}')" for name in NUMERIC_LOAN_COLUMNS)
     reason = f"CASE WHEN NOT fits THEN 'BAD_SHAPE' WHEN {bad_number} THEN 'BAD_NUMBER' END"
     typed = (
-        f"IF(reject_reason IS NULL, try_cast({name} AS {data_type.simpleString()}), NULL) AS {name}"
+        f"IF(reject_reason IS NULL AND {name} != '', try_cast({name} AS {data_type.simpleString()}), NULL) AS {name}"
         for name, data_type in LOAN_COLUMN_TYPES.items()
     )
     return picked.withColumn("reject_reason", F.expr(reason)).selectExpr(*kept, "reject_reason", *typed)
@@ -84,9 +85,3 @@ def ingest_extracts(lines: DataFrame, folder: str) -> Ingested:
     }
     destination = F.expr("IF(reject_reason IS NULL, 'loans', 'quarantine')")
     return Ingested(**split_into_tables(parsed, folder, "extracts", destination, columns))
-
-
-def _value_sql(field: str) -> str:
-    """SQL for a field without its quotes; null if nothing is left."""
-    inside = f"""replace(substr({field}, 2, char_length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inside} ELSE {field} END"""

@@ -36,6 +36,15 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def log_grid_sql(number: str, step: float = 0.01) -> str:
+    """SQL that moves a SQL number to the nearest point of a grid whose points lie the share ``step`` apart.
+
+    Counting rows per point gives a histogram of bounded size, which doesn't depend on the order of the rows and
+    whose quantiles are off by at most half a step, as in DDSketch (Masson, Rim and Lee, 2019).
+    """
+    return f"(sign({number}) * coalesce(exp(rint(ln(abs({number})) / {literal(step)}) * {literal(step)}), 0D))"
+
+
 def plain_text_sql(column: str, kind: str) -> str:
     """SQL for a column of the given type as text, with 12345678.9 where Spark would write 1.23456789E7."""
     value = quoted(column)
@@ -103,8 +112,7 @@ class ExactSum:
         """The mean as a double, or as a percentage, rounded to ``places``."""
         places, scale = (places + 2, 100) if percent else (places, 1)
         exact, rough = (
-            f"round(try_divide({total}, {self._count}), {places}) * {scale}"
-            for total in (self._exact, self._rough)
+            f"round(try_divide({total}, {self._count}), {places}) * {scale}" for total in (self._exact, self._rough)
         )
         return F.expr(f"coalesce(DOUBLE({exact}), {rough})")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import day_sql
 from loanlens.functions.sql import literal, literals
-from loanlens.models.features import category_count, log_amount_sql, valid_score_sql, with_code_numbers
+from loanlens.models.features import category_count, code_number_sql, log_amount_sql, valid_score_sql
 
 # A loan is flagged if its values are together some 20,000 times rarer than the most usual ones.
 FLAG_SCORE = 10.0
@@ -37,9 +37,9 @@ class _Aspect:
     @property
     def cell_sql(self) -> str:
         """SQL for the place of the loan's bin among those of all peer groups, given the column ``name``."""
-        position = f"({self.name} - {literal(self.low)}) / {literal(self.high - self.low)} * {_BINS}"
-        in_range = f"INT(greatest(least({position}, {_BINS - 1}), 0))"
-        return f"IF({self.name} IS NULL, NULL, ({self.peer_group}) * {_BINS} + {in_range})"
+        # The first and the last bin take what lies outside the range.
+        bin_no = f"width_bucket({self.name}, {literal(self.low)}, {literal(self.high)}, {_BINS - 2})"
+        return f"INT(({self.peer_group}) * {_BINS} + {bin_no})"
 
 
 _ASPECTS = (
@@ -83,23 +83,27 @@ class AnomalyModel:
             name: F.expr(f"coalesce(get(array({literals(values)}), {name}), 0D)")
             for name, values in self.surprises.items()
         }
-        worst = ", ".join(f"struct({name} AS surprise, {literal(name)} AS aspect)" for name in surprise)
+        reasons = " ".join(f"WHEN {name} THEN {literal(name)}" for name in surprise)
         scored = (
             _with_cells(loans)
             .withColumns(surprise)
-            .withColumns({"anomaly_score": F.expr(" + ".join(surprise)), "worst": F.expr(f"greatest({worst})")})
+            .withColumns({"anomaly_score": F.expr(" + ".join(surprise)), "worst": F.greatest(*surprise)})
         )
         return scored.select(
             *loans.columns,
             "anomaly_score",
-            F.expr("IF(worst.surprise > 0, worst.aspect, NULL) AS main_reason"),
+            F.expr(f"CASE worst WHEN 0 THEN NULL {reasons} END AS main_reason"),
             (F.col("anomaly_score") >= FLAG_SCORE).alias("is_anomaly"),
         )
 
 
 def _with_cells(loans: DataFrame) -> DataFrame:
-    values = with_code_numbers(loans, *_CATEGORIES).withColumns({each.name: F.expr(each.value) for each in _ASPECTS})
-    return values.withColumns({each.name: F.expr(each.cell_sql) for each in _ASPECTS})
+    values = loans.selectExpr(
+        "*",
+        *(f"{code_number_sql(column)} AS {column}_no" for column in _CATEGORIES),
+        *(f"{aspect.value} AS {aspect.name}" for aspect in _ASPECTS),
+    )
+    return values.withColumns({aspect.name: F.expr(aspect.cell_sql) for aspect in _ASPECTS})
 
 
 def _surprises(histograms: np.ndarray) -> list[float]:

@@ -1,9 +1,14 @@
-"""A challenger model of default, as a second opinion on the stored probabilities."""
+"""A challenger model of default, as a second opinion on the stored probabilities.
+
+It is a scorecard: a loan has a level on each of a few factors, every level is worth some points, and the sum
+of the points is the log-odds of default. A logistic regression finds the points.
+"""
 
 import math
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,54 +16,84 @@ from pyspark.sql import functions as F
 
 from loanlens.codes import STATUSES
 from loanlens.functions.sql import literal, literals
-from loanlens.models.features import HELD_OUT_SQL, category_count, log_amount_sql, valid_score_sql, with_code_numbers
-from loanlens.operators.ranks import ranking_power
+from loanlens.models.features import HELD_OUT_SQL, category_count, code_number_sql, valid_score_sql
+from loanlens.operators.ranks import score_performance
+from loanlens.sources.scratch import checkpoint
 
-_CATEGORIES = ("risk_rating", "loan_type", "sector", "region")
-# The effect of the stored probability may bend at each of these.
-_PD_KNOTS = (0.0001, 0.003, 0.01, 0.03, 0.05, 0.1, 0.2, 0.5)
+# Pulls the points of a rarely seen level towards 0. It matters for a small book and fades as evidence grows.
+_PENALTY = 20
 _MAX_LOG_ODDS = 20
 
-_FEATURES = (
-    *(f"coalesce(ln(greatest({valid_score_sql('pd_score')} / {knot}D, 1D)), 0D)" for knot in _PD_KNOTS),
-    f"DOUBLE({valid_score_sql('pd_score')} IS NULL)",
-    "DOUBLE(nanvl(pd_score, NULL) > 1 <=> true)",
-    f"coalesce({valid_score_sql('lgd_score')}, 0D)",
-    f"DOUBLE({valid_score_sql('lgd_score')} IS NULL)",
-    f"coalesce({log_amount_sql('loan_amount')}, 0D)",
-    f"DOUBLE({log_amount_sql('loan_amount')} IS NULL)",
-    *(f"DOUBLE({column}_no = {number})" for column in _CATEGORIES for number in range(1, category_count(column))),
+
+@dataclass(frozen=True)
+class _Factor:
+    """SQL for a loan's level, which is below ``levels``; 0 stands for a missing or invalid value.
+
+    Each level has a weight of its own. The valid levels of an ``ordered`` factor also share a linear trend.
+    """
+
+    name: str
+    level_sql: str
+    levels: int
+    ordered: bool = False
+
+    @property
+    def design(self) -> np.ndarray:
+        """The regression's inputs for each level, as rows."""
+        trend = np.array([0, *(np.arange(1, self.levels) - self.levels / 2)])
+        return np.column_stack([np.eye(self.levels), trend]) if self.ordered else np.eye(self.levels)
+
+    @property
+    def inputs_sql(self) -> str:
+        """SQL for the row of ``design`` that belongs to the level in the column ``name``."""
+        return f"array({', '.join(f'array({literals(row)})' for row in self.design.tolist())})[{self.name}]"
+
+
+_AGE_DAYS = "datediff(try_cast(loaded_at AS DATE), try_cast(origination_date AS DATE))"
+_CATEGORIES = ("risk_rating", "loan_type", "sector", "region")
+_FACTORS = (
+    # Half steps of the logarithm, from 1 for a stored probability of 0 to 20 for one of 1.
+    _Factor("stored_pd", f"coalesce(INT(2 * ln({valid_score_sql('pd_score')} + 1e-4) + 20), 0)", 21, ordered=True),
+    # Quarters on the book, up to five years.
+    _Factor("age", f"least(greatest(INT(ceil({_AGE_DAYS} / 91)), 0), 20)", 21, ordered=True),
+    *(_Factor(column, code_number_sql(column), category_count(column)) for column in _CATEGORIES),
 )
 
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """A logistic regression on the stored scores, the amount and the standard category codes."""
+    """The log-odds that every loan starts with, and for each factor the ``points`` of its levels."""
 
     intercept: float
-    weights: tuple[float, ...]
+    points: dict[str, list[float]]
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from loans with a ``label`` of 0 or 1. Without both, every loan gets the same probability."""
-        rows, defaults = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if defaults in (0, rows):
-            return cls(math.log((defaults + 1) / (rows - defaults + 1)), (0.0,) * len(_FEATURES))
-        features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-        examples = with_code_numbers(training, *_CATEGORIES).select("label", features)
-        # The penalty matters for a small book and fades as the evidence grows.
-        fitted = LogisticRegression(regParam=max(10 / rows, 1e-4), maxIter=40, tol=1e-5).fit(examples)
+        levels = (F.expr(factor.level_sql).alias(factor.name) for factor in _FACTORS)
+        cells = checkpoint(training.groupBy("label", *levels).agg(F.count("*").alias("loans")))
+        sizes = dict(cells.groupBy("label").sum("loans").collect())
+        if len(sizes) < 2:
+            log_odds = math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
+            return cls(log_odds, {factor.name: [0.0] * factor.levels for factor in _FACTORS})
+
+        inputs = F.concat(*(F.expr(factor.inputs_sql) for factor in _FACTORS))
+        regression = LogisticRegression(
+            weightCol="loans", regParam=_PENALTY / sum(sizes.values()), standardization=False, maxIter=30, tol=1e-4
+        )
+        fitted = regression.fit(cells.withColumn("features", array_to_vector(inputs)))
+        ends = np.cumsum([factor.design.shape[1] for factor in _FACTORS])
+        weights = np.split(fitted.coefficients.toArray(), ends[:-1])
         # Cutting the last digits hides the order in which tasks happened to finish.
-        return cls(round(fitted.intercept, 6), tuple(round(float(weight), 6) for weight in fitted.coefficients))
+        points = {each.name: (each.design @ own).round(5).tolist() for each, own in zip(_FACTORS, weights, strict=True)}
+        return cls(round(fitted.intercept, 5), points)
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add ``default_probability``, which is never exactly 0 or 1."""
-        terms = (f"{literal(weight)} * {feature}" for weight, feature in zip(self.weights, _FEATURES, strict=True))
-        log_odds = " + ".join([literal(self.intercept), *terms])
+        earned = (f"array({literals(self.points[factor.name])})[{factor.level_sql}]" for factor in _FACTORS)
+        log_odds = " + ".join([literal(self.intercept), *earned])
         probability = f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))"
-        return with_code_numbers(loans, *_CATEGORIES).select(
-            *loans.columns, F.expr(probability).alias("default_probability")
-        )
+        return loans.withColumn("default_probability", F.expr(probability))
 
 
 def challenge_default_risk(loans: DataFrame) -> DataFrame:
@@ -73,13 +108,6 @@ def challenge_default_risk(loans: DataFrame) -> DataFrame:
 
 
 def held_out_performance(scored: DataFrame) -> DataFrame:
-    """One row on the held-out loans: calibration (mean probability against default rate) and ``auc``."""
+    """Calibration and ranking power on the held-out loans with a label: one row, or none without such loans."""
     tested = scored.where("held_out AND label IS NOT NULL")
-    calibration = tested.agg(
-        F.count("*").alias("loans"),
-        F.avg("label").alias("default_rate"),
-        F.avg("default_probability").alias("mean_probability"),
-        F.expr("avg(pow(default_probability - label, 2)) AS brier_score"),
-    )
-    auc = ranking_power(tested, ["held_out"], "default_probability", "label").select("auc")
-    return calibration.withColumn("auc", auc.scalar())
+    return score_performance(tested, ["held_out"], "default_probability", "label").drop("held_out")

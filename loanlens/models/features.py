@@ -1,40 +1,34 @@
-"""Inputs shared by the models. Whatever a row holds, each has a defined value within a fixed range."""
+"""Inputs shared by the models. Whatever a row holds, each has a defined value within a fixed range.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+That lets every model learn from one scan of the book: loans are counted per combination of a few such inputs,
+and fitting works on these counts, whose number is bounded however large the book is.
+"""
 
-from loanlens.cleansing.repair import standard_code
 from loanlens.codes import STANDARD_CODES
 from loanlens.functions.sql import literals
 
-# Every fifth row is kept out of training, so that a model is measured on rows it has not seen.
+# Every fifth row is kept out of training, so that a model is measured on rows it has not seen. All are scored.
 HELD_OUT_SQL = "row_id % 5 = 0"
 
 
 def valid_score_sql(column: str) -> str:
     """SQL for a probability or loss share, null unless it lies from 0 to 1."""
-    return f"IF({column} BETWEEN 0 AND 1, {column}, NULL)"
+    return f"IF({column} >= 0 AND {column} <= 1, {column}, NULL)"
 
 
 def log_amount_sql(column: str) -> str:
     """SQL for the logarithm of an amount, null unless the amount is positive and finite."""
-    return f"IF({column} > 0 AND {column} < DOUBLE('inf'), ln({column}), NULL)"
+    return f"IF({column} < DOUBLE('inf'), ln({column}), NULL)"
 
 
-def with_code_numbers(loans: DataFrame, *columns: str) -> DataFrame:
-    """Add ``<column>_no`` for each category column: its repaired code's place from 1, or 0 if it has none.
+def code_number_sql(column: str) -> str:
+    """SQL for a code's place among the standard ones, from 1, or else 0. Case and outer spaces are ignored.
 
     However many spellings a dirty column holds, a model then sees a fixed number of categories.
     """
-    return loans.withColumns({f"{column}_no": _code_number(column) for column in columns})
+    return f"INT(array_position(array({literals(STANDARD_CODES[column])}), upper(trim(coalesce({column}, '')))))"
 
 
 def category_count(column: str) -> int:
-    """How many values ``<column>_no`` can take."""
+    """How many values :func:`code_number_sql` can give."""
     return len(STANDARD_CODES[column]) + 1
-
-
-def _code_number(column: str) -> Column:
-    codes = STANDARD_CODES[column]
-    place = F.array_position(F.expr(f"array({literals(codes)})"), standard_code(column, codes))
-    return F.coalesce(place, F.lit(0)).cast("int")

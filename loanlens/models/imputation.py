@@ -1,20 +1,23 @@
 """Filling in missing or impossible ratings and default probabilities from the loans that have them."""
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.codes import RATINGS
-from loanlens.functions.sql import literal, literals
-from loanlens.models.features import HELD_OUT_SQL, category_count, valid_score_sql, with_code_numbers
-from loanlens.operators.ranks import exact_quantiles
+from loanlens.functions.numbers import log_grid_sql
+from loanlens.functions.ratings import notch_sql, rating_sql
+from loanlens.functions.sql import literals
+from loanlens.models.features import HELD_OUT_SQL, category_count, code_number_sql, valid_score_sql
+from loanlens.operators.ranks import histogram_quantiles
+from loanlens.sources.scratch import checkpoint
 
 # What is proposed when there is nothing at all to learn from: the middle of the scale.
 FALLBACK_RATING = "BBB"
 FALLBACK_PD = 0.01
 
-# The fewest loans on which a tree leaf, or the median of a rating and status, may rest.
+# The fewest loans on which a tree leaf, or the median of a rating and status, should rest.
 MIN_SUPPORT = 30
 
 
@@ -24,78 +27,93 @@ def impute_ratings(loans: DataFrame, seed: int = 42) -> DataFrame:
     A decision tree learns where the default probability passes from one rating to the next. It also sees the
     status, since a loan that is rescored after defaulting keeps its old rating.
     """
-    scale = f"array({literals(RATINGS)})"
-    features = f"array(coalesce({valid_score_sql('pd_score')}, -1D), DOUBLE(status_no))"
-    examples = with_code_numbers(loans, "status").select(
+    examples = loans.selectExpr(
         "row_id",
-        F.expr(f"{HELD_OUT_SQL} AS held_out"),
-        F.expr(f"IF(array_contains({scale}, risk_rating), risk_rating, NULL) AS known_rating"),
-        array_to_vector(F.expr(features)).alias("features"),
-    )
-    training = examples.where("NOT held_out AND known_rating IS NOT NULL").selectExpr(
-        "features", f"DOUBLE(array_position({scale}, known_rating) - 1) AS label"
+        f"{HELD_OUT_SQL} AS held_out",
+        f"{notch_sql('risk_rating')} AS label",
+        f"coalesce({log_grid_sql(valid_score_sql('pd_score'))}, -1D) AS score",
+        f"{code_number_sql('status')} AS status_no",
     )
-    if training.isEmpty():
+    tree = _fit_tree(examples.where("NOT held_out AND label IS NOT NULL"), seed)
+    if tree is None:
         predicted = examples.withColumn("prediction", F.lit(RATINGS.index(FALLBACK_RATING)))
     else:
-        tree = DecisionTreeClassifier(
-            maxDepth=6, maxBins=128, minInstancesPerNode=MIN_SUPPORT, impurity="entropy", seed=seed
-        )
-        predicted = tree.fit(training).transform(examples)
+        predicted = tree.transform(_with_features(examples))
     return predicted.selectExpr(
-        "row_id", "held_out", "known_rating", f"{scale}[INT(prediction)] AS predicted_rating"
+        "row_id",
+        "held_out",
+        f"{rating_sql('label')} AS known_rating",
+        f"{rating_sql('INT(prediction)')} AS predicted_rating",
     ).withColumn("final_rating", F.coalesce("known_rating", "predicted_rating"))
 
 
 def rating_accuracy(imputed: DataFrame) -> DataFrame:
     """One row on the held-out loans with a known rating: the shares predicted rightly and within a notch."""
-    known, predicted = (
-        f"array_position(array({literals(RATINGS)}), {name})" for name in ("known_rating", "predicted_rating")
-    )
     return imputed.where("held_out AND known_rating IS NOT NULL").selectExpr(
-        "count(*) AS loans",
+        "count(*) AS cases",
         "avg(INT(known_rating = predicted_rating)) AS accuracy",
-        f"avg(INT(abs({known} - {predicted}) <= 1)) AS within_one_notch",
+        f"avg(INT(abs({notch_sql('known_rating')} - {notch_sql('predicted_rating')}) <= 1)) AS within_one_notch",
     )
 
 
 def impute_scores(loans: DataFrame) -> DataFrame:
     """Estimate a default probability for every loan, and keep the ``known_pd`` as the final one if valid.
 
-    The estimate is the median score of loans with the same rating and status, or failing that of the same
-    rating, or of all loans. Medians are untouched by the stale and mistyped scores that would skew a mean.
+    The estimate is the median score, to within half a percent, of loans with the same rating and status, or
+    failing that of the same rating, or of all loans. Stale and mistyped scores would skew a mean, but not this.
     """
-    examples = with_code_numbers(loans, "risk_rating", "status").selectExpr(
+    examples = loans.selectExpr(
         "row_id",
         f"{HELD_OUT_SQL} AS held_out",
         f"{valid_score_sql('pd_score')} AS known_pd",
-        "risk_rating_no",
-        "status_no",
+        f"{code_number_sql('risk_rating')} AS rating_no",
+        f"{code_number_sql('status')} AS status_no",
     )
     table = _median_table(examples.where("NOT held_out AND known_pd IS NOT NULL"))
-    by_rating = ", ".join(f"array({', '.join(map(literal, by_status))})" for by_status in table)
+    by_rating = ", ".join(f"array({literals(by_status)})" for by_status in table)
     return examples.selectExpr(
-        "row_id", "held_out", "known_pd", f"array({by_rating})[risk_rating_no][status_no] AS predicted_pd"
+        "row_id", "held_out", "known_pd", f"array({by_rating})[rating_no][status_no] AS predicted_pd"
     ).withColumn("final_pd", F.coalesce("known_pd", "predicted_pd"))
 
 
 def score_error(imputed: DataFrame) -> DataFrame:
     """One row on the held-out loans with a positive known score: how far off the estimates are."""
     return imputed.where("held_out AND known_pd > 0").selectExpr(
-        "count(*) AS loans",
+        "count(*) AS cases",
         "avg(abs(predicted_pd - known_pd)) AS mean_absolute_error",
-        "percentile_approx(abs(predicted_pd - known_pd) / known_pd, 0.5) AS median_relative_error",
+        "percentile_approx(abs(predicted_pd - known_pd) / known_pd, 0.5, 1000) AS median_relative_error",
+    )
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array("score", "status_no")))
+
+
+def _fit_tree(training: DataFrame, seed: int) -> DecisionTreeClassificationModel | None:
+    cells = checkpoint(training.groupBy("score", "status_no", "label").agg(F.count("*").alias("loans")))
+    total = cells.agg(F.sum("loans")).first()[0]
+    if total is None:
+        return None
+    tree = DecisionTreeClassifier(
+        weightCol="loans",
+        minWeightFractionPerNode=min(MIN_SUPPORT / total, 0.02),
+        maxDepth=6,
+        maxBins=256,
+        impurity="entropy",
+        seed=seed,
     )
+    return tree.fit(_with_features(cells))
 
 
 def _median_table(training: DataFrame) -> list[list[float]]:
-    """The estimate for each rating number and status number. In the groups below, null stands for any."""
-    peers = training.selectExpr(
-        "known_pd", "stack(3, risk_rating_no, status_no, risk_rating_no, NULL, NULL, NULL) AS (rating, status)"
+    """The estimate for each rating number and status number. In the peer groups below, null stands for any."""
+    bars = training.groupBy("rating_no", "status_no", F.expr(log_grid_sql("known_pd")).alias("score")).agg(
+        F.count("*").alias("row_count")
     )
+    peers = bars.selectExpr("*", "stack(3, rating_no, status_no, rating_no, NULL, NULL, NULL) AS (rating, status)")
     medians = {
         (row.rating, row.status): row.median
-        for row in exact_quantiles(peers, ["rating", "status"], "known_pd", {"median": 0.5}).collect()
+        for row in histogram_quantiles(peers, ["rating", "status"], "score", {"median": 0.5}).collect()
         if row.status is None or row.value_count >= MIN_SUPPORT
     }
     overall = medians.get((None, None), FALLBACK_PD)

@@ -1,7 +1,7 @@
 """Models trained on, and applied to, the current load of a data folder.
 
 The supervised ones also measure themselves on the held-out rows. They log the figures and save them as the
-table ``held_out_metrics`` in a new folder under ``spark.checkpoint.dir``.
+table ``<model>_metrics`` under ``folder``, which is by default a new one under ``spark.checkpoint.dir``.
 """
 
 import logging
@@ -19,24 +19,24 @@ from loanlens.sources.tables import read_table, replace_table
 logger = logging.getLogger(__name__)
 
 
-def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_risk_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every loan's default probability according to a challenger model."""
     scored = challenge_default_risk(read_table(spark, data_dir, "raw_loans"))
-    _report("default-risk", held_out_performance(scored))
+    _report("default_risk", held_out_performance(scored), folder)
     return scored
 
 
-def impute_risk_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_risk_rating(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A rating for every loan: its own if that is on the scale, else one learned from the rated loans."""
     imputed = impute_ratings(read_table(spark, data_dir, "raw_loans"))
-    _report("rating-imputation", rating_accuracy(imputed))
+    _report("rating_imputation", rating_accuracy(imputed), folder)
     return imputed
 
 
-def impute_pd_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_pd_score(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A default probability for every loan: its own if that is possible, else that of similar loans."""
     imputed = impute_scores(read_table(spark, data_dir, "raw_loans"))
-    _report("score-imputation", score_error(imputed))
+    _report("score_imputation", score_error(imputed), folder)
     return imputed
 
 
@@ -55,7 +55,7 @@ def loan_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report(model: str, metrics: DataFrame) -> None:
-    folder = new_folder(metrics.sparkSession, model)
-    figures = replace_table(metrics, folder, "held_out_metrics").first().asDict()
-    logger.info("The %s model on held-out rows: %s; saved under %s", model, figures, folder)
+def _report(model: str, metrics: DataFrame, folder: str | None) -> None:
+    folder = folder or new_folder(metrics.sparkSession, model)
+    for figures in replace_table(metrics, folder, f"{model}_metrics").take(1):
+        logger.info("The %s model on held-out rows: %s; saved under %s", model, figures.asDict(), folder)

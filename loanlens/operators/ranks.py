@@ -1,4 +1,7 @@
-"""Exact rank statistics per group, without sorting a whole group in one task."""
+"""Rank statistics per group, without sorting a whole group in one task.
+
+Of ``n`` values in ascending order, the quantile for a share is the one at position ``share * n``, rounded up.
+"""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -6,61 +9,89 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanlens.operators.lookup import lookup
 from loanlens.operators.sequences import BLOCK, with_blocks
+from loanlens.sources.scratch import checkpoint
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
     """One row per group, with its non-null ``value_count`` and a column for each of the named ``shares``.
 
-    Of ``n`` values in ascending order, the quantile is the one at position ``share * n``, rounded up. Block
-    sizes tell which blocks hold those positions, and only these blocks are sorted.
+    The values are cut into blocks. The blocks' sizes tell which of them hold the wanted positions, and only
+    the values in these few are shuffled and sorted.
     """
-    values = df.select(F.struct(*keys).alias("_group"), F.col(column).alias("_value")).dropna(subset="_value")
-    counts = values.groupBy("_group", "_value").agg(F.count("*").alias("_rows"))
-    blocked = with_blocks(counts, ["_group"], ["_value"], sample_from=values)
-
-    of_group = Window.partitionBy("_group")
-    size = F.sum("_rows").over(of_group)
-    positions = [F.greatest(F.ceil(size * Decimal(str(share))), F.lit(1)) for share in shares.values()]
-    before = _sum_before("_rows", of_group.orderBy(BLOCK))
-    wanted = (
-        blocked.groupBy("_group", BLOCK)
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("_positions", F.array(*((position - before).cast("long") for position in positions)))
-        .withColumn("value_count", size)
-        .where("exists(_positions, position -> position BETWEEN 1 AND _rows)")
-        .drop("_rows")
-    )
+    blocked = with_blocks(df.select(*keys, column).dropna(subset=column), keys, [column])
+    sizes = blocked.groupBy(*keys, BLOCK).agg(F.count("*").alias("row_count"))
+    holds_a_quantile = F.greatest(F.lit(False), *map(_holds_quantile, shares.values()))
+    wanted = _with_positions(sizes, keys, BLOCK).where(holds_a_quantile).drop("row_count")
 
-    in_block = Window.partitionBy("_group", BLOCK).orderBy("_value")
-    ranked = blocked.join(wanted, ["_group", BLOCK]).withColumn("_before", _sum_before("_rows", in_block))
-    picks = (
-        F.expr(f"max(IF(_positions[{index}] - _before BETWEEN 1 AND _rows, _value, NULL))").alias(name)
-        for index, name in enumerate(shares)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(column)
+    values = (
+        lookup(blocked, wanted, [*keys, BLOCK], "inner")
+        .groupBy(*wanted.columns, column)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("_before", F.col("_before") + _sum_before("row_count", in_block))
     )
-    return ranked.groupBy("_group", "value_count").agg(*picks).select("_group.*", "value_count", *shares)
+    return _pick_quantiles(values, keys, column, shares)
+
+
+def histogram_quantiles(bars: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+    """Like :func:`exact_quantiles`, for a histogram: a bounded number of values per group with their ``row_count``."""
+    return _pick_quantiles(_with_positions(bars, keys, column), keys, column, shares)
 
 
-def ranking_power(df: DataFrame, keys: Sequence[str], score: str, outcome: str) -> DataFrame:
-    """The ``auc`` of each group: the chance that a row with outcome 1 outscores one with outcome 0.
+def score_performance(df: DataFrame, keys: Sequence[str], score: str, outcome: str) -> DataFrame:
+    """Per group, how well a probability foretold an ``outcome`` of 0 or 1; neither may be null.
 
-    Ties count half, and a group without both outcomes gives null. Pairs are counted from running totals of
-    the distinct scores, within blocks and then between them; none is ever formed.
+    The columns are ``cases``, ``positives``, ``mean_score``, ``observed_rate``, ``brier_score`` and ``auc``: the
+    chance that a positive outscores a negative, ties counting half, or null without both. Pairs are counted
+    from running totals over the distinct scores, within blocks and then between them; none is ever formed.
     """
-    scores = df.groupBy(*keys, score).agg(
-        F.count_if(F.col(outcome) == 1).cast("double").alias("_ones"),
-        F.count_if(F.col(outcome) == 0).cast("double").alias("_zeros"),
+    tallies = df.groupBy(*keys, F.col(score).alias("_score")).agg(
+        F.count_if(F.col(outcome) == 1).alias("positives"), F.count_if(F.col(outcome) == 0).alias("negatives")
     )
-    ties = with_blocks(scores, keys, [score], sample_from=df).withColumn("_wins", F.expr("_ones * _zeros / 2"))
-    groups = _add_up_wins(_add_up_wins(ties, [*keys, BLOCK], score), keys, BLOCK)
-    return groups.select(*keys, F.expr("try_divide(_wins, _ones * _zeros) AS auc"))
+    scores = with_blocks(checkpoint(tallies), keys, ["_score"]).selectExpr(
+        "*",
+        "positives / 2 * negatives AS wins",
+        "_score * (positives + negatives) AS score_sum",
+        "positives * pow(1 - _score, 2) + negatives * pow(_score, 2) AS squared_error",
+    )
+    groups = _merge_ordered_parts(_merge_ordered_parts(scores, [*keys, BLOCK], "_score"), keys, BLOCK)
+    return groups.withColumn("cases", F.expr("positives + negatives")).selectExpr(
+        *keys,
+        "cases",
+        "positives",
+        "score_sum / cases AS mean_score",
+        "positives / cases AS observed_rate",
+        "squared_error / cases AS brier_score",
+        "try_divide(wins, DOUBLE(positives) * negatives) AS auc",
+    )
+
+
+def _with_positions(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the ``value_count`` of each part's group, and how many of these values come ``_before`` the part."""
+    of_group = Window.partitionBy(*keys)
+    return parts.withColumns(
+        {"value_count": F.sum("row_count").over(of_group), "_before": _sum_before("row_count", of_group.orderBy(order))}
+    )
+
+
+def _holds_quantile(share: float) -> Column:
+    position = F.greatest(F.ceil(F.col("value_count") * Decimal(str(share))), F.lit(1))
+    return (position - F.col("_before")).between(1, F.col("row_count"))
+
+
+def _pick_quantiles(values: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+    picks = (F.max(F.when(_holds_quantile(share), F.col(column))).alias(name) for name, share in shares.items())
+    return values.groupBy(*keys, "value_count").agg(*picks)
 
 
-def _add_up_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge ordered parts: each keeps its own wins, and its ones beat the zeros of all lower parts."""
-    lower_zeros = _sum_before("_zeros", Window.partitionBy(*keys).orderBy(order))
-    merged = parts.withColumn("_wins", F.col("_wins") + F.col("_ones") * lower_zeros).groupBy(*keys)
-    return merged.agg(*(F.sum(name).alias(name) for name in ("_ones", "_zeros", "_wins")))
+def _merge_ordered_parts(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each part keeps its own wins, and its positives beat the negatives of all lower parts."""
+    lower_negatives = _sum_before("negatives", Window.partitionBy(*keys).orderBy(order)).cast("double")
+    merged = parts.withColumn("wins", F.col("wins") + F.col("positives") * lower_negatives).groupBy(*keys)
+    sums = ("positives", "negatives", "wins", "score_sum", "squared_error")
+    return merged.agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def _sum_before(column: str, ordered: WindowSpec) -> Column:

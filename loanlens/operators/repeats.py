@@ -1,0 +1,32 @@
+"""Finding the rows whose key also occurs on another row, in a table where most keys are unique.
+
+Only the key and the row number pass through the aggregate that finds the repeats. The whole rows are then
+looked up in that much smaller table, so they are shuffled at most once, and not at all while it can be broadcast.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanlens.functions.sql import quoted
+from loanlens.operators.lookup import lookup
+
+FIRST_ROW = "_first_row"
+
+
+def repeated_keys(df: DataFrame, keys: Sequence[str], row_key: str = "row_id") -> DataFrame:
+    """The keys that occur more than once, nulls being equal, each with its lowest ``row_key`` in ``FIRST_ROW``."""
+    counted = df.groupBy(*map(quoted, keys)).agg(F.min(quoted(row_key)).alias(FIRST_ROW), F.count("*").alias("_rows"))
+    return counted.where("_rows > 1").drop("_rows")
+
+
+def mark_repeats(df: DataFrame, keys: Sequence[str], row_key: str = "row_id") -> DataFrame:
+    """Add ``FIRST_ROW``: the lowest ``row_key`` among the rows with the same keys, or null if there is no other."""
+    return lookup(df, repeated_keys(df, keys, row_key), keys, spread_by=[row_key])
+
+
+def drop_repeats(df: DataFrame, keys: Sequence[str], row_key: str = "row_id") -> DataFrame:
+    """Keep each key's row with the lowest ``row_key``, which must be unique."""
+    is_first = f"{FIRST_ROW} IS NULL OR {FIRST_ROW} = {quoted(row_key)}"
+    return mark_repeats(df, keys, row_key).where(is_first).drop(FIRST_ROW)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.session import shuffle_partitions
+from loanlens.sources.scratch import checkpoint
 
 BLOCK = "_block"
 MIN_BLOCK_ROWS = 500
@@ -37,7 +38,7 @@ def with_blocks(
 
     stride = source.selectExpr(f"greatest(count(*) DIV {cut_limit // 2}, {MIN_BLOCK_ROWS})").scalar()
     draw = F.xxhash64("_key_hash", "_position")
-    cuts = (
+    cuts = checkpoint(
         source.select(key_hash, position)
         .where(draw % stride == 0)
         .distinct()
@@ -67,19 +68,15 @@ def with_lookback(
 
     :param columns: builds the new columns from an ordered window, as in ``{"before": F.lag("x").over(w)}``.
     """
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    in_block = _in_lane(keys).orderBy(*order)
     is_head = F.row_number().over(in_block) <= reach
     is_tail = F.lead(BLOCK, reach).over(in_block).isNull()
-    local = with_blocks(df, keys, order, sample_from).withColumns(
-        {
-            **columns(in_block),
-            "_is_head": is_head,
-            "_lane": F.when(is_head | is_tail, _SEAMS).otherwise(F.col(BLOCK)),
-        }
+    local = _into_lanes(with_blocks(df, keys, order, sample_from), keys, F.col(BLOCK)).withColumns(
+        {**columns(in_block), "_is_head": is_head, "_at_edge": is_head | is_tail}
     )
-    at_seams = columns(Window.partitionBy(*keys, "_lane").orderBy(*order))
-    repaired = {name: F.when(F.col("_is_head"), value).otherwise(F.col(name)) for name, value in at_seams.items()}
-    return local.withColumns(repaired).drop(BLOCK, "_is_head", "_lane")
+    at_seams = _into_lanes(local, keys, F.when(F.col("_at_edge"), _SEAMS).otherwise(F.col(BLOCK)))
+    repaired = {name: F.when(F.col("_is_head"), new).otherwise(F.col(name)) for name, new in columns(in_block).items()}
+    return at_seams.withColumns(repaired).drop(BLOCK, "_is_head", "_at_edge", "_lane", "_lane_hash")
 
 
 def spells(
@@ -101,7 +98,7 @@ def spells(
     measures = measures or {}
 
     def join_pieces(pieces: DataFrame) -> DataFrame:
-        in_lane = Window.partitionBy(*keys, "_lane").orderBy("_start")
+        in_lane = _in_lane(keys).orderBy("_start")
         continues = F.col("_may_continue") & F.col("_state").eqNullSafe(F.lag("_state").over(in_lane))
         marked = pieces.withColumns(
             {
@@ -113,7 +110,7 @@ def spells(
         so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             marked.withColumn("_start", F.last("_opening", ignorenulls=True).over(so_far))
-            .groupBy(*keys, "_lane", "_start", "_state")
+            .groupBy("_lane_hash", *keys, "_lane", "_start", "_state")
             .agg(
                 (F.min("_number") == 1).alias("_may_continue"),
                 F.max_by("ended_at", "_number").alias("ended_at"),
@@ -124,12 +121,22 @@ def spells(
     rows = with_blocks(df, keys, order, sample_from).select(
         *keys,
         *measures,
-        F.col(BLOCK).alias("_lane"),
+        BLOCK,
         F.struct(*order).alias("_start"),
         F.struct(*state).alias("_state"),
         F.lit(True).alias("_may_continue"),
         F.lit(None).alias("ended_at"),
     )
     at_edge = F.col("_may_continue") | F.col("ended_at").isNull()
-    pieces = join_pieces(rows).withColumn("_lane", F.when(at_edge, _SEAMS).otherwise(F.col("_lane")))
-    return join_pieces(pieces).select(*keys, "_state.*", "_start.*", "ended_at", *measures)
+    pieces = join_pieces(_into_lanes(rows, keys, F.col(BLOCK)))
+    whole = join_pieces(_into_lanes(pieces, keys, F.when(at_edge, _SEAMS).otherwise(F.col("_lane"))))
+    return whole.select(*keys, "_state.*", "_start.*", "ended_at", *measures)
+
+
+def _into_lanes(df: DataFrame, keys: Sequence[str], lane: Column) -> DataFrame:
+    return df.withColumns({"_lane": lane, "_lane_hash": F.xxhash64(*keys, lane)})
+
+
+def _in_lane(keys: Sequence[str]) -> WindowSpec:
+    """The hash comes first because Spark sorts fastest when the first column alone tells rows apart."""
+    return Window.partitionBy("_lane_hash", *keys, "_lane")

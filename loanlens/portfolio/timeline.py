@@ -70,10 +70,11 @@ def runoff(loans: DataFrame, start: date, months: int = 120) -> DataFrame:
         F.expr(f"IF({name} < 0, 0, IF({name} > {months}, {months + 1}, {name})) AS {name}")
         for name in ("opens", "closes")
     ]
+    # Unreadable dates go by their count. A filter on the dates would move to the scan and parse them again.
     spans = (
         dated.groupBy("loan_type", *within_horizon)
-        .agg(F.count("*").alias("loans"), ExactSum(AMOUNT).subtotal().alias("amount"))
-        .dropna(subset=["opens", "closes"])
+        .agg(F.expr("count(opens, closes) AS loans"), ExactSum(AMOUNT).subtotal().alias("amount"))
+        .where("loans > 0")
     )
     by_month = spans.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months)))).withColumns(
         {name: F.expr(f"IF(opens <= month AND month < closes, {name}, NULL)") for name in ("loans", "amount")}

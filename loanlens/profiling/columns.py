@@ -21,6 +21,8 @@ LOAN_FORMATS = {
     "loaded_at": is_time_sql("loaded_at"),
 }
 
+_NUMBER_FIGURES = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_samp"}
+
 
 def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its nulls and distinct values, and figures that depend on its type.
@@ -30,45 +32,21 @@ def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     df = nan_to_null(df.select(*map(quoted, columns)))
     numeric = {field.name for field in df.schema if isinstance(field.dataType, NumericType)}
-    text = {name: "STRING(NULL)" if name in numeric else f"STRING({quoted(name)})" for name in columns}
-    number = {name: f"DOUBLE({quoted(name)})" if name in numeric else "DOUBLE(NULL)" for name in columns}
-
-    summaries = ", ".join(
-        f"struct({literal(name)} AS column_name, count(*) AS row_count,"
-        f" count(*) - count({quoted(name)}) AS null_count, {_number_figures_sql(number[name], name in numeric)})"
-        for name in columns
-    )
-    plain = df.selectExpr(f"array({summaries}) AS summaries").select(F.inline("summaries"))
-
-    cells = ", ".join(f"{literal(name)}, {text[name]}, {number[name]}" for name in columns)
-    by_value = (
-        df.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, text, number)")
-        .where("text IS NOT NULL OR number IS NOT NULL")
-        .groupBy("column_name", "text", "number")
-        .agg(F.count("*").alias("rows"))
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("distinct_count"),
-            F.expr("sum(rows) FILTER (WHERE text = '') AS empty_count"),
-            F.expr("min(char_length(text)) AS min_length"),
-            F.expr("max(char_length(text)) AS max_length"),
-            F.expr("min(struct(-rows AS rank, text, rows)) FILTER (WHERE text IS NOT NULL) AS top"),
-        )
-    )
-    return plain.join(by_value, "column_name", "left").select(
+    figures = _plain_figures(df, numeric).join(_value_figures(df, numeric), "column_no", "left")
+    of_text = {
+        "empty_count": F.zeroifnull("empty_count"),
+        "min_length": F.col("min_length"),
+        "max_length": F.col("max_length"),
+        "top_value": F.col("top.text"),
+        "top_count": F.col("top.rows"),
+    }
+    return figures.select(
         "column_name",
         "row_count",
         "null_count",
         F.zeroifnull("distinct_count").alias("distinct_count"),
-        F.when(~F.col("column_name").isin(*numeric), F.zeroifnull("empty_count")).alias("empty_count"),
-        "min_length",
-        "max_length",
-        F.col("top.text").alias("top_value"),
-        F.col("top.rows").alias("top_count"),
-        "min_value",
-        "max_value",
-        "mean_value",
-        "stddev_value",
+        *(F.when(~F.col("column_name").isin(*numeric), figure).alias(name) for name, figure in of_text.items()),
+        *_NUMBER_FIGURES,
     )
 
 
@@ -80,8 +58,39 @@ def malformed_values(df: DataFrame, formats: Mapping[str, str] = LOAN_FORMATS) -
     )
 
 
-def _number_figures_sql(number: str, is_numeric: bool) -> str:
-    figures = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_samp"}
-    return ", ".join(
-        f"{f'{function}({number})' if is_numeric else number} AS {name}" for name, function in figures.items()
+def _plain_figures(df: DataFrame, numeric: set[str]) -> DataFrame:
+    """For each ``column_no``, the figures that need no count per value."""
+    summaries = []
+    for number, name in enumerate(df.columns):
+        spread = (
+            f"DOUBLE({f'{function}({quoted(name)})' if name in numeric else 'NULL'}) AS {figure}"
+            for figure, function in _NUMBER_FIGURES.items()
+        )
+        summaries.append(
+            f"struct({number} AS column_no, {literal(name)} AS column_name, count(*) AS row_count,"
+            f" count(*) - count({quoted(name)}) AS null_count, {', '.join(spread)})"
+        )
+    return df.selectExpr(f"array({', '.join(summaries)}) AS summaries").select(F.inline("summaries"))
+
+
+def _value_figures(df: DataFrame, numeric: set[str]) -> DataFrame:
+    """For each ``column_no`` with any values, the figures that follow from a count per value."""
+    # The half that a cell doesn't use is a constant, as a null key would bypass Spark's fast hash map.
+    cells = (
+        f"{number}, '', DOUBLE({quoted(name)})" if name in numeric else f"{number}, STRING({quoted(name)}), 0D"
+        for number, name in enumerate(df.columns)
+    )
+    return (
+        df.selectExpr(f"stack({len(df.columns)}, {', '.join(cells)}) AS (column_no, text, number)")
+        .dropna()
+        .groupBy("column_no", "text", "number")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("column_no")
+        .agg(
+            F.count("*").alias("distinct_count"),
+            F.expr("sum(rows) FILTER (WHERE text = '') AS empty_count"),
+            F.expr("min(char_length(text)) AS min_length"),
+            F.expr("max(char_length(text)) AS max_length"),
+            F.expr("min(struct(-rows AS rank, text, rows)) AS top"),
+        )
     )

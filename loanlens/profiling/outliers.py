@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.codes import RATINGS
 from loanlens.functions.numbers import is_finite, nan_to_null
+from loanlens.functions.ratings import notch_sql
 from loanlens.functions.sql import literals
 from loanlens.operators.lookup import lookup
 from loanlens.operators.ranks import exact_quantiles
@@ -44,7 +45,7 @@ def score_bands(loans: DataFrame, deviations: float = 3.0) -> DataFrame:
     and again, until none is. The passes read a table of the distinct scores, not the loans, and each brings
     back one row per unsettled rating. An infinite score is counted but never kept.
     """
-    notch = F.expr(f"INT(array_position(array({literals(RATINGS)}), risk_rating)) - 1").alias("notch")
+    notch = F.expr(notch_sql("risk_rating")).alias("notch")
     rated = loans.where(F.col("risk_rating").isin(*RATINGS)).dropna(subset="pd_score")
     scores = checkpoint(rated.groupBy(notch, "pd_score").agg(F.count("*").alias("rows")))
     finite = F.when(is_finite(F.col("pd_score")), F.col("pd_score"))

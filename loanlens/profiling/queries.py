@@ -31,9 +31,9 @@ def pd_bands_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_bands(read_table(spark, data_dir, "raw_loans"))
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimated distinct loans and customers in each archived load and up to it, from stored sketches."""
-    sketches = DistinctSketches(spark, new_folder(spark, "distinct-keys"))
+    sketches = DistinctSketches(spark, folder or new_folder(spark, "distinct-keys"))
     sketches.add_loads(read_table(spark, data_dir, "loan_snapshots"))
     return sketches.estimates()
 

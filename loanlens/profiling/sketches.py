@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 from loanlens.functions.sql import literal, quoted
 from loanlens.operators.groups import count_values
 from loanlens.schemas import DAY, TEXT, WHOLE, schema_of
+from loanlens.session import shuffle_partitions
 from loanlens.snapshots.panel import snapshot_sizes
 from loanlens.sources.parts import NumberedParts
 
@@ -81,8 +82,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     """
     total_rows = df.count()
     hashes = df.select(*(F.xxhash64(quoted(name)).alias(f"hash_{index}") for index, name in enumerate(columns)))
-    # One task merges the summaries, so make one per core rather than one per file.
-    hashes = hashes.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    # One task merges the summaries, so make enough to keep the cluster busy rather than one per file.
+    spark = df.sparkSession
+    hashes = hashes.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
     candidates = hashes.freqItems(hashes.columns, support=min_share * 0.8).first()
     is_candidate = {
         name: f"xxhash64({quoted(name)}) IN ({', '.join(f'{value}L' for value in values) or 'NULL'})"

@@ -2,23 +2,25 @@
 
 The archive is dirty too, so a rule describes what nearly all of its rows do: frequent codes and shapes, ranges
 around the quartiles, and orderings that rarely break. Each candidate is an ordinary ``Check``, ready to be
-added to a suite. What is collected along the way is bounded by the numbers of columns, codes and loads.
+added to a suite. What is collected along the way is bounded by the numbers of columns, codes and candidates.
 """
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations, permutations
+from itertools import combinations, groupby, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import is_finite, nan_to_null
+from loanlens.functions.numbers import is_finite, log_grid_sql, nan_to_null
 from loanlens.functions.sql import literal, literals, quoted
 from loanlens.functions.text import shape_sql
-from loanlens.profiling.sketches import frequent_values
-from loanlens.quality.checks import Check, in_range, later_day, not_null, unique
+from loanlens.operators.groups import count_values
+from loanlens.operators.ranks import histogram_quantiles
+from loanlens.quality.checks import Check, in_range, in_set, later_day, matches, not_null, unique
 from loanlens.quality.counting import add_up, graded, per_check, tally
 from loanlens.quality.grading import failure_share
 
@@ -33,7 +35,14 @@ NARROWING = 0.33
 MAX_RATIO_SPREAD = 1.5
 
 _FENCE_REACH = 2
+_GRID_STEP = 0.02
 _DAY_SHAPE = "9999-99-99"
+# What the marks of a shape stand for. A loose shape has X for digits and capitals alike.
+_MARKS = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]", "X": "[0-9A-Z]"}
+
+type _Lists = dict[str, list[str]]
+# Quartiles by value, code column and code. Those over all rows have None for the last two.
+type _Quartiles = dict[tuple[str, str | None, str | None], tuple[float, float]]
 
 
 @dataclass(frozen=True)
@@ -44,16 +53,6 @@ class Suggestion:
     archive_rate: float
 
 
-@dataclass(frozen=True)
-class _Pattern:
-    """The usual values of a text column when seen through ``sql``: as it is, or reduced to a shape."""
-
-    kind: str
-    column: str
-    sql: str
-    values: tuple[str, ...] = ()
-
-
 def suggest_rules(snapshots: DataFrame, columns: Sequence[str]) -> list[Suggestion]:
     """Candidate rules for the text and double ``columns`` of an archive that has an ``as_of_date``."""
     archive = nan_to_null(snapshots)
@@ -61,14 +60,13 @@ def suggest_rules(snapshots: DataFrame, columns: Sequence[str]) -> list[Suggesti
     texts = [name for name in columns if kinds[name] == "string"]
     numbers = [name for name in columns if kinds[name] == "double"]
 
-    patterns = _learn_patterns(archive, texts)
-    codes = [pattern for pattern in patterns if pattern.kind == "CODE_LIST"]
-    days = [pattern.column for pattern in patterns if pattern.values == (_DAY_SHAPE,)]
-    identifiers = [name for name in texts if name.endswith("_id")]
+    codes, shapes = _learn_lists(archive, texts)
+    days = [name for name in shapes if shapes[name] == [_DAY_SHAPE]]
     candidates = [
         *(not_null("NOT_NULL", name) for name in columns),
-        *(unique("UNIQUE", name) for name in identifiers),
-        *(Check(each.kind, each.column, f"{each.sql} NOT IN ({literals(each.values)})") for each in patterns),
+        *(unique("UNIQUE", name) for name in texts if name.endswith("_id")),
+        *(in_set("CODE_LIST", name, codes[name]) for name in codes),
+        *(matches("FORMAT", name, "|".join(map(_as_pattern, shapes[name]))) for name in shapes),
         *(later_day("DATE_ORDER", later, earlier) for later, earlier in permutations(days, 2)),
         *_learn_ranges(archive, numbers, codes),
         *_learn_ratios(archive, numbers),
@@ -95,72 +93,90 @@ def try_suggestions(df: DataFrame, suggestions: Sequence[Suggestion]) -> DataFra
     )
 
 
-def _learn_patterns(archive: DataFrame, columns: Sequence[str]) -> list[_Pattern]:
-    """For each column, the most specific view of it under which a short list covers nearly all values."""
-    views = []
+def _learn_lists(archive: DataFrame, columns: Sequence[str]) -> tuple[_Lists, _Lists]:
+    """The columns that a short list of codes covers nearly whole, and of the others those that one of shapes does."""
+    codes, shapes = {}, {}
+    usual = _usual_texts(archive, columns) if columns else {}
     for column in columns:
-        shape = shape_sql(quoted(column))
-        views += [
-            _Pattern("CODE_LIST", column, quoted(column)),
-            _Pattern("FORMAT", column, shape),
-            _Pattern("FORMAT", column, f"translate({shape}, '9A', 'XX')"),
-        ]
-    if not views:
-        return []
-    seen = archive.selectExpr(*(f"{view.sql} AS `{number}`" for number, view in enumerate(views)))
+        needed = (1 - MAX_ARCHIVE_RATE) * sum(usual[column, "anything"].values())
+        for view, lists in (("code", codes), ("shape", shapes), ("loose shape", shapes)):
+            counts = usual[column, view]
+            if 0 < len(counts) <= MAX_LIST_SIZE and sum(counts.values()) >= needed:
+                lists[column] = sorted(counts)
+                break
+    return codes, shapes
+
+
+def _usual_texts(archive: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], dict[str, int]]:
+    """For each column and ever coarser view of its values, the rows per text that fills ``MIN_VALUE_SHARE``."""
+    min_rows = max(math.ceil(MIN_VALUE_SHARE * archive.count()), 1)
+    values = count_values(archive, dict.fromkeys(columns, "true")).withColumn("shape", F.expr(shape_sql("value")))
+    views = f"""stack(4,
+        'code', IF(row_count >= {min_rows}, value, NULL),
+        'shape', shape,
+        'loose shape', translate(shape, '9A', 'XX'),
+        'anything', '') AS (view, text)"""
+    counted = values.selectExpr("column_name", "row_count", views).dropna().groupBy("column_name", "view", "text")
     usual = defaultdict(dict)
-    for row in frequent_values(seen, seen.columns, MIN_VALUE_SHARE).collect():
-        usual[int(row.column_name)][row.value] = row.row_count
-    filled = archive.agg(*(F.count(quoted(column)).alias(column) for column in columns)).first()
+    for row in counted.agg(F.sum("row_count").alias("rows")).where(F.col("rows") >= min_rows).collect():
+        usual[row.column_name, row.view][row.text] = row.rows
+    return usual
 
-    patterns = {}
-    for number, view in enumerate(views):
-        covers = sum(usual[number].values()) >= (1 - MAX_ARCHIVE_RATE) * filled[view.column]
-        if covers and 0 < len(usual[number]) <= MAX_LIST_SIZE:
-            patterns.setdefault(view.column, replace(view, values=tuple(sorted(usual[number]))))
-    return list(patterns.values())
 
+def _as_pattern(shape: str) -> str:
+    """The regular expression for a shape, such as [A-Z]-[0-9]{2} for A-99."""
+    runs = ((_MARKS.get(mark, mark if mark in " -" else re.escape(mark)), len([*run])) for mark, run in groupby(shape))
+    return "".join(f"{pattern}{{{length}}}" if length > 1 else pattern for pattern, length in runs)
 
-def _learn_ranges(archive: DataFrame, numbers: Sequence[str], codes: Sequence[_Pattern]) -> Iterator[Check]:
+
+def _learn_ranges(archive: DataFrame, numbers: Sequence[str], codes: _Lists) -> Iterator[Check]:
     """A range for each number, and one per code wherever the code pins the number down."""
-    scopes = [("true", ())]
-    scopes += [(f"{each.sql} = {literal(code)}", (each.column,)) for each in codes for code in each.values]
-    quartiles = _quartiles(archive, [quoted(name) for name in numbers], [scope for scope, _ in scopes])
-    for (scope_no, value_no), (q1, q3) in sorted(quartiles.items()):
-        scope, reads = scopes[scope_no]
-        whole_q1, whole_q3 = quartiles[0, value_no]
-        if scope_no == 0:
-            yield in_range("RANGE", numbers[value_no], *_fences(q1, q3))
+    quartiles = _quartiles(archive, {name: quoted(name) for name in numbers}, codes)
+    for (number, column, code), (q1, q3) in quartiles.items():
+        whole_q1, whole_q3 = quartiles[number, None, None]
+        if column is None:
+            yield in_range("RANGE", number, *_fences(q1, q3))
         elif min(q1, whole_q1) > 0 and math.log(q3 / q1) < NARROWING * math.log(whole_q3 / whole_q1):
-            yield in_range("RANGE_BY_CODE", numbers[value_no], *_fences(q1, q3), scope=scope, also_reads=reads)
+            scope = f"{quoted(column)} = {literal(code)}"
+            yield in_range("RANGE_BY_CODE", number, *_fences(q1, q3), scope=scope, also_reads=(column,))
 
 
-def _learn_ratios(archive: DataFrame, numbers: Sequence[str]) -> Iterator[Check]:
+def _learn_ratios(archive: DataFrame, numbers: Iterable[str]) -> Iterator[Check]:
     """A range for the ratio of each two numbers that move together."""
-    pairs = list(combinations(numbers, 2))
-    ratios = [f"try_divide({quoted(upper)}, {quoted(lower)})" for lower, upper in pairs]
-    for (_, value_no), (q1, q3) in sorted(_quartiles(archive, ratios, ["true"]).items()):
+    pairs = {f"try_divide({quoted(top)}, {quoted(bottom)})": (top, bottom) for bottom, top in combinations(numbers, 2)}
+    for (ratio, _, _), (q1, q3) in _quartiles(archive, {ratio: ratio for ratio in pairs}, {}).items():
         if 0 < q3 <= q1 * MAX_RATIO_SPREAD:
-            (lower, upper), (low, high) = pairs[value_no], _fences(q1, q3)
-            fails = f"{ratios[value_no]} NOT BETWEEN {literal(low)} AND {literal(high)}"
-            yield Check("RATIO", upper, fails, also_reads=(lower,))
+            (top, bottom), (low, high) = pairs[ratio], _fences(q1, q3)
+            yield Check("RATIO", top, f"{ratio} NOT BETWEEN {literal(low)} AND {literal(high)}", also_reads=(bottom,))
+
 
+def _quartiles(archive: DataFrame, values: Mapping[str, str], codes: _Lists) -> _Quartiles:
+    """The quartiles of each named SQL value, over all rows and for every listed code, from one scan.
 
-def _quartiles(archive: DataFrame, values: Sequence[str], scopes: Sequence[str]) -> dict[tuple[int, int], list]:
-    """The approximate quartiles of each SQL value in each SQL scope, by their positions, in one scan."""
+    Each is moved outwards by half a step of the grid, so the true middle half lies between the two.
+    """
     if not values:
         return {}
-    in_scope = archive.select(
-        F.expr(f"posexplode(array({', '.join(scopes)})) AS (scope_no, applies)"),
-        *(F.expr(value).alias(f"value_{number}") for number, value in enumerate(values)),
-    ).where("applies")
-    finite = [F.when(is_finite(F.col(name)), F.col(name)) for name in in_scope.columns[2:]]
-    rows = in_scope.groupBy("scope_no").agg(*(F.percentile_approx(value, [0.25, 0.75], 1000) for value in finite))
+    scopes, scope_numbers = [(None, None)], ["0"]
+    for column, listed in codes.items():
+        numbered = (item for number, code in enumerate(listed, len(scopes)) for item in (code, number))
+        scope_numbers.append(f"try_element_at(map({literals(numbered)}), {quoted(column)})")
+        scopes += [(column, code) for code in listed]
+    points = ", ".join(log_grid_sql(value, _GRID_STEP) for value in values.values())
+    bars = (
+        archive.withColumn("_scopes", F.expr(f"array({', '.join(scope_numbers)})"))
+        .selectExpr("_scopes", f"posexplode(array({points})) AS (value_no, point)")
+        .where(is_finite(F.col("point")))
+        .selectExpr("explode(_scopes) AS scope_no", "value_no", "point")
+        .where("scope_no IS NOT NULL")
+        .groupBy("scope_no", "value_no", "point")
+        .agg(F.count("*").alias("row_count"))
+    )
+    found = histogram_quantiles(bars, ["scope_no", "value_no"], "point", {"q1": 0.25, "q3": 0.75})
+    names, slack = list(values), math.expm1(_GRID_STEP / 2)
     return {
-        (scope_no, value_no): pair
-        for scope_no, *pairs in rows.collect()
-        for value_no, pair in enumerate(pairs)
-        if pair is not None
+        (names[row.value_no], *scopes[row.scope_no]): (row.q1 - slack * abs(row.q1), row.q3 + slack * abs(row.q3))
+        for row in sorted(found.collect())
     }
 
 

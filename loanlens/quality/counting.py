@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import Scalar, literals, quoted
-from loanlens.operators.groups import first_per_key
+from loanlens.operators.repeats import drop_repeats
 from loanlens.quality.checks import Check
 from loanlens.quality.grading import failure_share, grade, stored_rate
 
@@ -26,9 +26,7 @@ RESULT_COLUMNS = ("check_name", "column_name", "status", "records_checked", "rec
 _CHECKS_PER_SCAN = 48
 
 
-def tally(
-    df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), first_by: str | None = None
-) -> DataFrame:
+def tally(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), first_by: str | None = None) -> DataFrame:
     """Tallies of the checks for each group of ``by``, still to be added up with :func:`add_up`.
 
     Uniqueness holds within each group. Given ``first_by``, it holds across the whole table instead, and the
@@ -43,7 +41,7 @@ def tally(
         if first_by is None:
             firsts = in_scope.select(*by, key).distinct()
         else:
-            firsts = first_per_key(in_scope.select(*by, key, first_by), ["_key"], [first_by])
+            firsts = drop_repeats(in_scope.select(*by, key, first_by), ["_key"], first_by)
         parts.append(firsts.groupBy(*by).agg(*credit_firsts(number, F.count("*"))))
     return reduce(DataFrame.unionByName, parts)
 

@@ -101,14 +101,14 @@ def dq_exposure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure_impact(read_table(spark, data_dir, "raw_loans"))
 
 
-def failure_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_audit_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """25 randomly drawn failing rows per check, for a data steward to inspect."""
-    return audit_sample(read_table(spark, data_dir, "raw_loans"))
+    return audit_sample(read_table(spark, data_dir, "raw_loans"), seed=seed)
 
 
-def sampled_dq_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_dq_estimate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Failure rates estimated from a random tenth of the load."""
-    return estimate_from_sample(read_table(spark, data_dir, "raw_loans"))
+    return estimate_from_sample(read_table(spark, data_dir, "raw_loans"), seed=seed)
 
 
 def clean_vs_raw_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

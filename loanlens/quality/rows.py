@@ -1,14 +1,15 @@
 """Tracing failures to rows: which checks each row fails."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import nan_to_null
-from loanlens.functions.sql import literals, quoted
+from loanlens.functions.sql import literal, literals, quoted
 from loanlens.functions.text import names_where
 from loanlens.operators.lookup import lookup
+from loanlens.operators.repeats import FIRST_ROW, repeated_keys
 from loanlens.quality.checks import Check, applicable
 from loanlens.quality.standard import STANDARD_CHECKS
 
@@ -20,26 +21,23 @@ def flag_failures(df: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS, row_
     that share a value under a uniqueness check, the one with the lowest ``row_key`` passes. Without such a
     check this is a plain projection, which also works on a stream.
     """
-    columns = df.columns
-    checks = applicable(checks, columns)
+    checks = applicable(checks, df.columns)
     labels = [check.label for check in checks]
     if len(set(labels)) < len(labels) or any("," in label for label in labels):
         raise ValueError("to flag rows, each check needs a name and column of its own, without commas")
 
-    rows = marked = nan_to_null(df)
-    conditions = {}
-    for number, check in enumerate(checks):
+    # Row conditions come before any join, so that a column which only they read is never shuffled.
+    rows = nan_to_null(df)
+    conditions = {check.label: check.fails_in_scope for check in checks if not check.is_uniqueness}
+    count = " + ".join(["0", *(f"IF({condition}, 1, 0)" for condition in conditions.values())])
+    flagged = rows.withColumns({"failed_checks": names_where(conditions), "failure_count": F.expr(count)})
+    for check in checks:
         if check.is_uniqueness:
-            first = f"_first_{number}"
-            marked = lookup(marked, _repeated_values(rows, check, row_key, first), [check.column], spread_by=[row_key])
-            conditions[check.label] = f"({check.scope}) AND {quoted(row_key)} > {first}"
-        else:
-            conditions[check.label] = check.fails_in_scope
-    return marked.select(
-        *map(quoted, columns),
-        names_where(conditions).alias("failed_checks"),
-        _count_true(conditions).alias("failure_count"),
-    )
+            repeats = repeated_keys(rows.where(check.scope), [check.column], row_key)
+            marked = lookup(flagged, repeats, [check.column], spread_by=[row_key])
+            is_repeat = f"({check.scope}) AND {quoted(row_key)} > {FIRST_ROW}"
+            flagged = _add_failure(marked, check.label, is_repeat).drop(FIRST_ROW)
+    return flagged
 
 
 def clean_rows(df: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS, row_key: str = "row_id") -> DataFrame:
@@ -58,11 +56,13 @@ def one_row_per_failure(flagged: DataFrame, checks: Sequence[Check]) -> DataFram
     )
 
 
-def _repeated_values(df: DataFrame, check: Check, row_key: str, first: str) -> DataFrame:
-    """The values that occur more than once, each with its lowest row key. Usually a small share of all."""
-    values = df.where(check.scope).groupBy(quoted(check.column))
-    return values.agg(F.min(row_key).alias(first), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-
-
-def _count_true(conditions: Mapping[str, str]) -> Column:
-    return F.expr(" + ".join(["0", *(f"IF({condition}, 1, 0)" for condition in conditions.values())]))
+def _add_failure(flagged: DataFrame, label: str, condition: str) -> DataFrame:
+    others = "split(failed_checks, ',')"
+    extended = f"""
+        CASE WHEN ({condition}) IS NOT TRUE THEN failed_checks
+             WHEN failed_checks = '' THEN {literal(label)}
+             ELSE array_join(sort_array(concat({others}, array({literal(label)}))), ',')
+        END"""
+    return flagged.withColumns(
+        {"failed_checks": F.expr(extended), "failure_count": F.expr(f"failure_count + IF({condition}, 1, 0)")}
+    )

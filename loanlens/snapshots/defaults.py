@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.codes import RATINGS, RUNNING_STATUSES
+from loanlens.codes import RUNNING_STATUSES
 from loanlens.functions.dates import parse_day
-from loanlens.operators.ranks import ranking_power
+from loanlens.functions.ratings import notch_sql, rating_sql
+from loanlens.operators.ranks import score_performance
 from loanlens.snapshots.panel import Archive
-from loanlens.sources.scratch import checkpoint
 
 
 def vintage_curves(snapshots: DataFrame) -> DataFrame:
@@ -48,24 +48,19 @@ def backtest(snapshots: DataFrame) -> DataFrame:
     outcome is 1 if any later snapshot shows it as defaulted.
     """
     archive = Archive.of(snapshots)
-    in_cohort = (
-        (archive.number() == 0)
-        & F.col("status").isin(*RUNNING_STATUSES)
-        & F.col("risk_rating").isin(*RATINGS)
-        & F.col("pd_score").between(0, 1)
-    )
+    is_scored = (archive.number() == 0) & F.col("status").isin(*RUNNING_STATUSES) & F.col("pd_score").between(0, 1)
     panel = archive.panel(
-        start=F.when(in_cohort, F.struct("risk_rating", "pd_score")), outcome=F.expr("IF(status = 'DEFAULTED', 1, 0)")
+        notch=F.when(is_scored, F.expr(notch_sql("risk_rating"))),
+        pd_score=F.when(is_scored, F.col("pd_score")),
+        outcome=F.expr("IF(status = 'DEFAULTED', 1, 0)"),
     )
-    loans = panel.groupBy("loan_id").agg(F.max("start").alias("start"), F.max("outcome").alias("outcome"))
-    cohort = checkpoint(loans.where("start IS NOT NULL").select("start.*", "outcome"))
-    groups = cohort.withColumn("risk_rating", F.explode(F.array("risk_rating", F.lit("ALL"))))
-
-    calibration = groups.groupBy("risk_rating").agg(
-        F.count("*").alias("loan_count"),
-        F.sum("outcome").alias("default_count"),
-        F.avg("pd_score").alias("mean_pd"),
-        F.avg("outcome").alias("observed_rate"),
-        F.expr("avg(pow(pd_score - outcome, 2)) AS brier_score"),
+    cohort = (
+        panel.where("notch IS NOT NULL OR outcome = 1")
+        .groupBy("loan_id")
+        .agg(*(F.max(name).alias(name) for name in ("notch", "pd_score", "outcome")))
+        .where("notch IS NOT NULL")
+    )
+    groups = cohort.withColumn("risk_rating", F.expr(f"explode(array({rating_sql('notch')}, 'ALL'))"))
+    return score_performance(groups, ["risk_rating"], "pd_score", "outcome").withColumnsRenamed(
+        {"cases": "loan_count", "positives": "default_count", "mean_score": "mean_pd"}
     )
-    return calibration.join(ranking_power(groups, ["risk_rating"], "pd_score", "outcome"), "risk_rating")

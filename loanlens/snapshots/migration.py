@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.codes import RATINGS
-from loanlens.functions.sql import literals
+from loanlens.functions.ratings import notch_sql
+from loanlens.functions.sql import literal, literals
 from loanlens.snapshots.panel import Archive
 from loanlens.sources.tables import small_table
 
@@ -19,20 +20,23 @@ def migration_matrix(snapshots: DataFrame) -> DataFrame:
     A loan's state is its status if that is final, and otherwise its rating if that is on the scale. A loan
     that is absent or without a state on either date makes no move.
     """
-    state = F.expr(
-        f"CASE WHEN status IN ({literals(FINAL_STATES)}) THEN status"
-        f" WHEN risk_rating IN ({literals(RATINGS)}) THEN risk_rating END"
-    )
+    final = " ".join(f"WHEN {literal(status)} THEN {STATES.index(status)}" for status in FINAL_STATES)
+    state_no = F.expr(f"CASE status {final} ELSE {notch_sql('risk_rating')} END")
     of_loan = Window.partitionBy("loan_id").orderBy("snapshot")
     follows = F.lag("snapshot").over(of_loan) == F.col("snapshot") - 1
-    return (
+    moves = (
         Archive.of(snapshots)
-        .panel(to_state=state)
-        .select(F.when(follows, F.lag("to_state").over(of_loan)).alias("from_state"), "to_state")
+        .panel(to_no=state_no)
+        .select(F.when(follows, F.lag("to_no").over(of_loan)).alias("from_no"), "to_no")
         .dropna()
-        .groupBy("from_state", "to_state")
+        .groupBy("from_no", "to_no")
         .agg(F.count("*").alias("move_count"))
-        .withColumn("probability", F.col("move_count") / F.sum("move_count").over(Window.partitionBy("from_state")))
+    )
+    return moves.selectExpr(
+        f"array({literals(STATES)})[from_no] AS from_state",
+        f"array({literals(STATES)})[to_no] AS to_state",
+        "move_count",
+        "move_count / sum(move_count) OVER (PARTITION BY from_no) AS probability",
     )
 
 

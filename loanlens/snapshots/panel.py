@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literals
-from loanlens.operators.groups import first_per_key
 
 
 def snapshot_sizes(snapshots: DataFrame) -> dict[date, int]:
@@ -50,14 +49,12 @@ class Archive:
         return F.expr(f"get(CAST(array({literals(self.sizes.values())}) AS ARRAY<BIGINT>), {number})")
 
     def panel(self, **columns: Column) -> DataFrame:
-        """``loan_id``, ``snapshot`` and the given columns, from each loan's lowest row_id in each snapshot."""
-        narrow = self.rows.where("loan_id IS NOT NULL").select(
-            "loan_id",
-            self.number().alias("snapshot"),
-            "row_id",
-            *(value.alias(name) for name, value in columns.items()),
-        )
-        return first_per_key(narrow, ["loan_id", "snapshot"], ["row_id"]).drop("row_id")
+        """``loan_id``, ``snapshot`` and the given columns, from each loan's lowest row_id in each snapshot.
+
+        Prefer numbers, dates and booleans: with those alone, Spark aggregates by hashing and needs no sort.
+        """
+        in_snapshot = self.rows.where("loan_id IS NOT NULL").groupBy("loan_id", self.number().alias("snapshot"))
+        return in_snapshot.agg(*(F.min_by(value, "row_id").alias(name) for name, value in columns.items()))
 
     @property
     def _dates_sql(self) -> str:

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
-from loanlens.codes import RATINGS
 from loanlens.functions.numbers import nan_to_null
-from loanlens.functions.sql import literal, literals
+from loanlens.functions.ratings import notch_sql, rating_sql
+from loanlens.functions.sql import literal
 from loanlens.operators.groups import first_per_key, last_per_key
 from loanlens.operators.lookup import lookup
 from loanlens.operators.sequences import with_lookback
 from loanlens.quality.standard import DEFAULT_PD_CHECK, MIN_DEFAULTED_PD
 from loanlens.schemas import NUMBER, TEXT, TIME, WHOLE, schema_of
 from loanlens.sources.parts import NumberedParts
+from loanlens.sources.scratch import checkpoint
 from loanlens.streaming.job import StreamJob
 
 _IN_TIME = ("changed_at", "change_id")
 _DESCRIBES_A_LOAN = "loan_id IS NOT NULL AND change_type != 'DELETE'"
-_SCALE = f"array({literals(RATINGS)})"
 
 
 class DowngradeAlerts(StreamJob):
@@ -36,9 +36,8 @@ class DowngradeAlerts(StreamJob):
         self._verdicts = NumberedParts(spark, f"{folder}/alerts", schema_of(**rating, notches=IntegerType()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(f"{_DESCRIBES_A_LOAN} AND risk_rating IN ({literals(RATINGS)})").selectExpr(
-            "loan_id", *_IN_TIME, f"INT(array_position({_SCALE}, risk_rating)) - 1 AS place"
-        )
+        rated = stream.where(_DESCRIBES_A_LOAN).selectExpr("loan_id", *_IN_TIME, f"{notch_sql('risk_rating')} AS place")
+        return rated.where("place IS NOT NULL")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._ratings.write(batch, batch_id)
@@ -51,14 +50,13 @@ class DowngradeAlerts(StreamJob):
             F.when(position >= F.col("earliest"), F.col("change_id")).alias("to_judge"),
         )
         # This drops redeliveries, and of a loan's undisturbed past it leaves only the last rating.
-        steps = last_per_key(known, ["loan_id", "to_judge"], [*_IN_TIME, "seen_before"])
+        steps = checkpoint(last_per_key(known, ["loan_id", "to_judge"], [*_IN_TIME, "seen_before"]))
         judged = with_lookback(
             steps,
             ["loan_id"],
             _IN_TIME,
             reach=1,
             columns=lambda in_time: {"notches": F.col("place") - F.lag("place").over(in_time)},
-            sample_from=known.where("to_judge IS NOT NULL"),
         )
         news = judged.where(f"to_judge IS NOT NULL AND (seen_before OR notches >= {self.min_notches})")
         self._verdicts.write(news, batch_id)
@@ -71,8 +69,8 @@ class DowngradeAlerts(StreamJob):
                 "change_id",
                 "loan_id",
                 "changed_at",
-                f"{_SCALE}[place - notches] AS from_rating",
-                f"{_SCALE}[place] AS to_rating",
+                f"{rating_sql('place - notches')} AS from_rating",
+                f"{rating_sql('place')} AS to_rating",
                 "notches",
             )
         )
