@@ -1,7 +1,7 @@
 """A loan table that is kept current by merging changes into it."""
 
 from collections.abc import Sequence
-from datetime import datetime, time
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql.types import BooleanType
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literal
-from loanlens.operators.groups import first_per_key, last_per_key
+from loanlens.operators.groups import last_per_key
+from loanlens.operators.repeats import drop_repeats
 from loanlens.schemas import ATTRIBUTE_TYPES, LOAN_ATTRIBUTES, LOAN_CHANGES, TEXT, TIME, WHOLE, schema_of
 from loanlens.session import run_together
 from loanlens.sources.parts import NumberedParts
@@ -52,24 +53,25 @@ class LoanBook:
             "last_change_id": F.lit(None).cast(WHOLE),
             "is_deleted": F.lit(False),
         }
-        self._bases.append(first_per_key(identified, ["loan_id"], ["row_id"]).withColumns(unchanged))
-
-    def merge(self, changes: DataFrame) -> None:
-        """Merge one batch of inserts, updates and deletes. Changes without a loan id are ignored."""
-        number = self._pending().append(_latest(self.as_versions(changes)))
-        if number + 1 >= self.max_pending:
+        self._bases.append(drop_repeats(identified, ["loan_id"]).withColumns(unchanged))
+
+    def merge(self, *batches: DataFrame) -> None:
+        """Merge batches of inserts, updates and deletes, side by side. Changes without a loan id are ignored."""
+        pending = self._pending()
+        numbered = enumerate(batches, pending.next_number())
+        writes = {number: partial(pending.write, _latest(self.as_versions(each)), number) for number, each in numbered}
+        run_together(self.spark, writes)
+        if pending.next_number() >= self.max_pending:
             self.consolidate()
 
     def consolidate(self) -> None:
-        """Fold the pending merges into a new base, after which reading the book needs no shuffle."""
+        """Fold the pending merges into a new base, after which reading the book is a plain scan."""
         if self._pending().last_number() is not None:
-            self._bases.append(_latest(self.versions()))
+            self._bases.append(self._current_versions())
 
     def loans(self) -> DataFrame:
         """The loans as they now stand, each with the ``last_change_id`` that was applied to it."""
-        versions = self.versions()
-        current = versions if self._pending().last_number() is None else _latest(versions)
-        return current.where("NOT is_deleted").select("loan_id", *self.attributes, "last_change_id")
+        return self._current_versions().where("NOT is_deleted").select("loan_id", *self.attributes, "last_change_id")
 
     def versions(self) -> DataFrame:
         """All stored versions, current or not: at most one per loan in the base and in each pending merge."""
@@ -85,6 +87,15 @@ class LoanBook:
             "change_type <=> 'DELETE' AS is_deleted",
         )
 
+    def _current_versions(self) -> DataFrame:
+        """The base's versions that no merge has overtaken, and the merged ones that are no older than the base's."""
+        base, pending = self._bases.read_last(), self._pending()
+        if pending.last_number() is None:
+            return base
+        merged = pending.read().drop("batch")
+        news = _unless_beaten(_latest(merged), base.where("changed_at IS NOT NULL"), ties_lose=False)
+        return _unless_beaten(base, merged, ties_lose=True).unionByName(news)
+
     def _pending(self) -> NumberedParts:
         generation = self._bases.last_number()
         if generation is None:
@@ -102,29 +113,44 @@ class ChangeMerger:
         self._set_aside = NumberedParts(spark, f"{folder}/changes_without_id", LOAN_CHANGES)
 
     def start(self, loans: DataFrame) -> None:
+        """Write the starting book, unless there is one."""
         if not self.book.is_started():
             replace_table(loans.where("loan_id IS NULL"), self.folder, "loans_without_id")
             self.book.start(loans)
 
     def merge_batch(self, changes: DataFrame) -> None:
-        jobs = {
-            "merge": partial(self.book.merge, changes),
-            "set aside": partial(self._set_aside.append, changes.where("loan_id IS NULL")),
-        }
-        run_together(self.spark, jobs)
+        """Merge any set of changes as one batch."""
+        self._merge(changes, [changes])
 
     def merge_by_arrival_day(self, changes: DataFrame) -> None:
-        """Merge a stretch of the feed as it would have been merged live: one batch per day of arrival."""
+        """Merge a stretch of the feed in one batch per day of arrival, each of which is stored on its own."""
         days = changes.select(F.col("arrived_at").cast("date")).distinct().collect()
-        for (day,) in sorted(days):
-            # A range on the column itself lets the scan skip the files of other days.
-            opens, closes = (literal(datetime.combine(day, moment)) for moment in (time.min, time.max))
-            self.merge_batch(changes.where(f"arrived_at >= {opens} AND arrived_at <= {closes}"))
+        self._merge(changes, [_arrived_on(changes, day) for (day,) in sorted(days)])
 
     def changes_without_id(self) -> DataFrame:
         """The changes that were set aside, each once, however often it was delivered or its batch replayed."""
         return self._set_aside.read().drop("batch").distinct()
 
+    def _merge(self, changes: DataFrame, batches: Sequence[DataFrame]) -> None:
+        jobs = {
+            "merge": partial(self.book.merge, *batches),
+            "set aside": partial(self._set_aside.append, changes.where("loan_id IS NULL")),
+        }
+        run_together(self.spark, jobs)
+
+
+def _arrived_on(changes: DataFrame, day: date) -> DataFrame:
+    """A range on the column itself lets the scan skip the files of other days."""
+    opens, closes = (literal(datetime.combine(day, moment)) for moment in (time.min, time.max))
+    return changes.where(f"arrived_at >= {opens} AND arrived_at <= {closes}")
+
 
 def _latest(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["loan_id"], VERSION_ORDER)
+
+
+def _unless_beaten(versions: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
+    """The versions without a later rival. A loan has at most one row per stored part, so no key is hot."""
+    stamp = f"struct({', '.join(VERSION_ORDER)})"
+    stamps = rivals.selectExpr("loan_id AS rival_id", f"{stamp} AS rival")
+    return versions.join(stamps, F.expr(f"loan_id = rival_id AND rival {'>=' if ties_lose else '>'} {stamp}"), "anti")

@@ -1,4 +1,7 @@
-"""Batch jobs on the change feed of a data folder. Each writes to a new folder in the shared one."""
+"""Batch jobs on the change feed of a data folder.
+
+Each keeps its tables under ``folder``, which is by default a new one under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +11,15 @@ from loanlens.sources.scratch import new_folder
 from loanlens.sources.tables import read_table, replace_table
 
 
-def merge_loan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_loan_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the current load and merge the feed into it day by day; returns the loans that result."""
-    merger = ChangeMerger(spark, new_folder(spark, "merge"))
+    merger = ChangeMerger(spark, folder or new_folder(spark, "merge"))
     merger.start(read_table(spark, data_dir, "raw_loans"))
     merger.merge_by_arrival_day(read_table(spark, data_dir, "loan_changes"))
     return merger.book.loans()
 
 
-def loan_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_version_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the periods in which each loan's rating, status and amount held; returns that table."""
     versions = version_history(read_table(spark, data_dir, "loan_changes"))
-    return replace_table(versions, new_folder(spark, "versions"), "loan_versions")
+    return replace_table(versions, folder or new_folder(spark, "versions"), "loan_versions")

@@ -1,4 +1,7 @@
-"""Cleansing jobs on the current load of a data folder. Each writes to a new folder in the shared one."""
+"""Cleansing jobs on the current load of a data folder.
+
+Each replaces its tables under ``folder``, which is by default a new one under ``spark.checkpoint.dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,20 +12,22 @@ from loanlens.sources.scratch import new_folder
 from loanlens.sources.tables import read_table, replace_table
 
 
-def quarantine_bad_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_loans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the load into a clean table and a quarantine; returns the verdict on each row, read from both."""
-    clean, quarantine = quarantine_failures(read_table(spark, data_dir, "raw_loans"), new_folder(spark, "quarantine"))
+    loans = read_table(spark, data_dir, "raw_loans")
+    clean, quarantine = quarantine_failures(loans, folder or new_folder(spark, "quarantine"))
     bad = quarantine.selectExpr("row_id", "loan_id", "'QUARANTINED' AS verdict", "failure_count", "failed_checks")
     return bad.union(clean.selectExpr("row_id", "loan_id", "'CLEAN'", "0", "''"))
 
 
-def golden_loan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_loan_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write one best record per loan id, with the columns in which its copies conflict; returns that table."""
-    return write_golden_records(read_table(spark, data_dir, "raw_loans"), new_folder(spark, "golden")).golden_loans
+    loans = read_table(spark, data_dir, "raw_loans")
+    return write_golden_records(loans, folder or new_folder(spark, "golden")).golden_loans
 
 
-def repair_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_category_codes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the loans with their codes repaired; returns every non-standard value with its repair and count."""
     loans = read_table(spark, data_dir, "raw_loans")
-    replace_table(repair_codes(loans), new_folder(spark, "repair"), "repaired_loans")
+    replace_table(repair_codes(loans), folder or new_folder(spark, "repair"), "repaired_loans")
     return nonstandard_codes(loans)

@@ -8,9 +8,10 @@ from loanlens.sources.scratch import new_folder
 from loanlens.sources.tables import read_table
 
 
-def ingest_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_extracts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the files into a loan table and a quarantine; returns every data line, read back from the two."""
-    loans, quarantine = ingest_extracts(read_table(spark, data_dir, "loan_extracts"), new_folder(spark, "extracts"))
+    lines = read_table(spark, data_dir, "loan_extracts")
+    loans, quarantine = ingest_extracts(lines, folder or new_folder(spark, "extracts"))
     return quarantine.drop("line_text").unionByName(loans, allowMissingColumns=True)
 
 

@@ -22,9 +22,16 @@ FROM {results} ORDER BY failure_pct DESC NULLS LAST
 
 RUN_SUMMARY = summary_of(_GREATEST_RUN)
 
-RUN_HEALTH = f"""
-SELECT check_name, table_name, column_name, status, records_checked, records_failed, {_PERCENT}, details, checked_at
-FROM {_GREATEST_RUN}
+_HEALTH = f"""
+SELECT check_name, table_name, column_name, status, records_checked, records_failed, {_PERCENT}, details, checked_at"""
+
+RUN_HEALTH = f"{_HEALTH} FROM {_GREATEST_RUN}"
+
+NEWEST_RUN_HEALTH = f"""{_HEALTH} FROM {HISTORY_WITHOUT_NAN}
+WHERE table_name = 'raw_loans' AND run_id = (
+    SELECT run_id FROM dq_results WHERE table_name = 'raw_loans' AND run_id NOTNULL AND checked_at NOTNULL
+    ORDER BY checked_at DESC, run_id DESC LIMIT 1
+)
 """
 
 QUALITY_TREND = f"""

@@ -6,6 +6,7 @@ from loanlens.history.scorecards import (
     dashboard_summary,
     health,
     monthly_scorecard,
+    newest_run,
     open_issues,
     regrade,
     run_with_greatest_id,
@@ -20,6 +21,11 @@ def dq_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health(run_with_greatest_id(read_table(spark, data_dir, "dq_results")))
 
 
+def dq_newest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of the run that checked the loan table last, for histories whose run ids are random."""
+    return health(newest_run(read_table(spark, data_dir, "dq_results")))
+
+
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard scorecard of the run with the greatest id, worst check first."""
     return dashboard_summary(dq_health(spark, data_dir))

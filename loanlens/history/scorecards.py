@@ -26,7 +26,13 @@ def run_with_greatest_id(history: DataFrame) -> DataFrame:
     return history.where(F.col("run_id") == history.agg(F.max("run_id")).scalar())
 
 
-def newest_runs(history: DataFrame) -> DataFrame:
+def newest_run(history: DataFrame, table_name: str = "raw_loans") -> DataFrame:
+    """The rows of the run that checked a table last, whatever its id."""
+    of_table = history.where(F.col("table_name") == table_name)
+    return of_table.where(F.col("run_id") == newest_run_ids(of_table).select("run_id").scalar())
+
+
+def newest_run_ids(history: DataFrame) -> DataFrame:
     """Each ``table_name`` with the ``run_id`` that checked it last."""
     dated = history.select("table_name", "checked_at", "run_id").dropna()
     return last_per_key(dated, ["table_name"], ["checked_at", "run_id"]).drop("checked_at")
@@ -74,7 +80,7 @@ def trend(history: DataFrame) -> DataFrame:
 def open_issues(history: DataFrame) -> DataFrame:
     """The warnings and failures of each table's newest run."""
     flagged = issues(history).select("table_name", "run_id", "status", "check_name", "column_name", "details")
-    return lookup(flagged, newest_runs(history), ["table_name", "run_id"], "left_semi")
+    return lookup(flagged, newest_run_ids(history), ["table_name", "run_id"], "left_semi")
 
 
 def monthly_scorecard(history: DataFrame) -> DataFrame:

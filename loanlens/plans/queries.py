@@ -1,7 +1,7 @@
-"""The end-to-end jobs, run on the tables of a data folder.
+"""The end-to-end jobs, run on the tables of a data folder. Each returns what it stored, read back.
 
-Each call works in a new folder under ``spark.checkpoint.dir`` and returns what it stored, read back. To keep
-state from one day to the next, call the functions in the other modules of this package with your own folder.
+A job works under ``folder``, which is by default a new one under ``spark.checkpoint.dir``. A new store there
+takes its opening history from the table dq_results, and one that exists is carried on.
 """
 
 from dataclasses import astuple
@@ -21,16 +21,16 @@ from loanlens.session import run_together
 from loanlens.sources.csv_files import read_csv, read_header
 from loanlens.sources.scratch import new_folder
 from loanlens.sources.store import QualityStore
-from loanlens.sources.tables import read_as_delivered, read_table, small_table
+from loanlens.sources.tables import read_as_delivered, read_if_present, read_table, small_table
 
 FIRST_RUN = Run("RUN00001", datetime(2025, 7, 1, 6))
 SECOND_RUN = Run("RUN00002", datetime(2025, 7, 2, 6))
 
 
-def full_quality_run(spark: SparkSession, data_dir: str, run: Run = FIRST_RUN) -> DataFrame:
+def full_quality_run(spark: SparkSession, data_dir: str, folder: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
     """Load, check, log, report and export in one go; returns the exported scorecard."""
-    folder = new_folder(spark, "quality-run")
-    _store_with_history(spark, data_dir, folder)
+    folder = folder or new_folder(spark, "quality-run")
+    _prepare_store(spark, data_dir, folder)
     published = run_quality_job(read_table(spark, data_dir, "raw_loans"), folder, run)
     return read_csv(spark, published.exports["dq_summary"], published.datasets["dq_summary"].schema)
 
@@ -38,7 +38,7 @@ def full_quality_run(spark: SparkSession, data_dir: str, run: Run = FIRST_RUN) -
 def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a run before its report, restart it, do the next; returns the history."""
     folder = new_folder(spark, "recovery")
-    store = _store_with_history(spark, data_dir, folder)
+    store = _prepare_store(spark, data_dir, folder)
     loans = read_table(spark, data_dir, "raw_loans")
     record_run(store, loans, FIRST_RUN)
     run_quality_job(loans, folder, FIRST_RUN)
@@ -46,30 +46,30 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history()
 
 
-def ingest_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_full_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the loans into a store twice, the second load replacing the first; returns the stored loans."""
-    store = _store_with_history(spark, data_dir, new_folder(spark, "ingest"))
+    store = _prepare_store(spark, data_dir, folder or new_folder(spark, "ingest"))
     loans = read_table(spark, data_dir, "raw_loans")
     ingest(store, loans)
     ingest(store, loans)
     return store.loans()
 
 
-def dq_suite(spark: SparkSession, data_dir: str, run: Run = FIRST_RUN) -> DataFrame:
+def dq_suite(spark: SparkSession, data_dir: str, folder: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
     """Run the 18 standard checks and add them to the history; returns the added results."""
-    store = _store_with_history(spark, data_dir, new_folder(spark, "suite"))
+    store = _prepare_store(spark, data_dir, folder or new_folder(spark, "suite"))
     return check_and_log(store, read_as_delivered(spark, data_dir, "raw_loans"), run)
 
 
-def backfill_dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_dq_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every archived month-end load that the history lacks; returns the added results."""
-    store = _store_with_history(spark, data_dir, new_folder(spark, "backfill"))
+    store = _prepare_store(spark, data_dir, folder or new_folder(spark, "backfill"))
     return backfill(store, read_table(spark, data_dir, "loan_snapshots"))
 
 
-def compact_dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_dq_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rewrite the history by month and without doubled rows; returns the compacted table."""
-    store = _store_with_history(spark, data_dir, new_folder(spark, "compaction"))
+    store = _prepare_store(spark, data_dir, folder or new_folder(spark, "compaction"))
     store.compact_history()
     return store.history_by_month()
 
@@ -85,12 +85,12 @@ def build_business_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, before + after, columns)
 
 
-def governance_report(spark: SparkSession, data_dir: str, run: Run = FIRST_RUN) -> DataFrame:
+def governance_report(spark: SparkSession, data_dir: str, folder: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
     """Check the loans and write the HTML report; returns the figures that it shows."""
     loans = read_table(spark, data_dir, "raw_loans")
     define_portfolio_views(loans)
     tables = compute_once(spark, {"results": run_checks(loans), **portfolio_datasets(spark)})
-    report = write_report(tables["results"], tables, run, new_folder(spark, "report"))
+    report = write_report(tables["results"], tables, run, folder or new_folder(spark, "report"))
     columns = (
         "path string, overall string, pass_count bigint, warn_count bigint, fail_count bigint,"
         " total_checks bigint, risk_tier_rows bigint, sector_rows bigint, recent_day_rows bigint"
@@ -98,13 +98,13 @@ def governance_report(spark: SparkSession, data_dir: str, run: Run = FIRST_RUN)
     return small_table(spark, [astuple(report)], columns).drop("path")
 
 
-def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the five dashboard datasets as CSV; returns the header and size of each, as read back."""
-    history = read_table(spark, data_dir, "dq_results")
-    define_portfolio_views(read_table(spark, data_dir, "raw_loans"))
+    history = read_if_present(spark, data_dir, "dq_results")
+    define_portfolio_views(read_if_present(spark, data_dir, "raw_loans"))
     define_health_view(run_with_greatest_id(history))
     datasets = compute_once(spark, dashboard_datasets(spark, history))
-    paths = export_datasets(spark, datasets, new_folder(spark, "dashboard"))
+    paths = export_datasets(spark, datasets, folder or new_folder(spark, "dashboard"))
 
     def describe(name: str) -> tuple[str, str, int]:
         return name, read_header(spark, paths[name]), read_csv(spark, paths[name], datasets[name].schema).count()
@@ -113,10 +113,9 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows.values(), "dataset string, header string, row_count bigint")
 
 
-def _store_with_history(spark: SparkSession, data_dir: str, folder: str) -> QualityStore:
+def _prepare_store(spark: SparkSession, data_dir: str, folder: str) -> QualityStore:
     store = open_store(spark, folder)
-    store.create_tables()
-    store.import_history(read_table(spark, data_dir, "dq_results"))
+    store.create_tables(opening_history=read_if_present(spark, data_dir, "dq_results"))
     return store
 
 

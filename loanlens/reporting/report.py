@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from html import escape
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import plain_text_sql
 from loanlens.portfolio.summaries import latest_days
@@ -54,7 +55,8 @@ def write_report(results: DataFrame, portfolio: Mapping[str, DataFrame], run: Ru
     verdict = run_verdict(results).first()
     checks = _Section("Check results", results.select(*RESULT_COLUMNS, "details"))
     tiers = _Section("Active loans by risk rating", portfolio["risk_tier_summary"])
-    sectors = _Section("Active exposure by sector and region", portfolio["sector_exposure"])
+    largest_first = portfolio["sector_exposure"].orderBy(F.desc("total_exposure"), "sector", "region")
+    sectors = _Section("Active exposure by sector and region", largest_first)
     days = _Section("Latest origination days", latest_days(portfolio["daily_portfolio"]))
 
     path = f"{folder}/dq_report_{run.checked_at:%Y%m%d_%H%M%S}.html"

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_CONCURRENT_JOBS = 8
+
 
 def start_session(app_name: str = "loanlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works with any other session."""
@@ -54,6 +56,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_together[K, V](spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark actions at once, so that one's small last stages leave no executor idle."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_JOBS) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
         return {key: future.result() for key, future in futures.items()}

@@ -38,11 +38,14 @@ class NumberedParts:
 
     def append(self, rows: DataFrame, partition_by: Iterable[str] = ()) -> int:
         """Write the part after the newest complete one, and return its number."""
-        last = self.last_number()
-        number = 0 if last is None else last + 1
+        number = self.next_number()
         self.write(rows, number, partition_by)
         return number
 
+    def next_number(self) -> int:
+        last = self.last_number()
+        return 0 if last is None else last + 1
+
     def has(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.folder(number)}/_SUCCESS")
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.schemas import DAY, DQ_RESULTS, RAW_LOANS
+from loanlens.session import run_together
 from loanlens.sources import files
 from loanlens.sources.parts import NumberedParts
 from loanlens.sources.tables import empty_table, replace_table
@@ -32,11 +34,18 @@ class QualityStore:
         self._loans_path = f"{root}/raw_loans"
         self._generations = NumberedParts(spark, f"{root}/dq_results", HISTORY_BY_MONTH, "generation")
 
-    def create_tables(self) -> None:
-        """Create whichever table is absent, and leave the others as they are."""
+    def create_tables(self, opening_history: DataFrame | None = None) -> None:
+        """Create whichever table is absent, and leave the others as they are.
+
+        :param opening_history: earlier results for a new history to start with.
+        """
+        jobs = {}
         if not files.exists(self.spark, self._loans_path):
-            empty_table(self.spark, RAW_LOANS).write.parquet(self._loans_path)
-        self._history_folder()
+            jobs["loans"] = partial(empty_table(self.spark, RAW_LOANS).write.parquet, self._loans_path)
+        if self._generations.last_number() is None:
+            results = empty_table(self.spark, DQ_RESULTS) if opening_history is None else opening_history
+            jobs["history"] = partial(self._write_generation, _with_month(results))
+        run_together(self.spark, jobs)
 
     def loans(self) -> DataFrame:
         """The stored loans; none, with a warning, if the table was never created."""
@@ -46,7 +55,12 @@ class QualityStore:
         return self.spark.read.schema(RAW_LOANS).parquet(self._loans_path)
 
     def replace_loans(self, loans: DataFrame) -> int:
-        """Store a new load in place of the old one and return its size. Nothing is cleaned, but NaN is null."""
+        """Store a new load in place of the old one and return its size. Nothing is cleaned, but NaN is null.
+
+        A load without a ``row_id`` is numbered in the order in which its rows are read, with gaps.
+        """
+        if "row_id" not in loans.columns:
+            loans = loans.withColumn("row_id", F.monotonically_increasing_id())
         declared = loans.select(*RAW_LOANS.names).to(RAW_LOANS)
         return replace_table(nan_to_null(declared), self.root, "raw_loans").count()
 
@@ -75,21 +89,19 @@ class QualityStore:
 
     def compact_history(self) -> None:
         """Rewrite the history in few files per month, keeping one of each set of identical rows."""
-        distinct = nan_to_null(self.history_by_month()).distinct()
-        self._generations.append(_in_few_files(distinct), partition_by=["check_month"])
+        self._write_generation(nan_to_null(self.history_by_month()).distinct())
 
     def superseded_folders(self) -> list[str]:
         """History generations that compaction has replaced, and that can go once no query reads them."""
         return [self._generations.folder(number) for number in self._generations.numbers()[:-1]]
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy("check_month").parquet(self._history_folder())
+        self.create_tables()
+        current = self._generations.folder(self._generations.last_number())
+        rows.write.mode("append").partitionBy("check_month").parquet(current)
 
-    def _history_folder(self) -> str:
-        generation = self._generations.last_number()
-        if generation is None:
-            generation = self._generations.append(empty_table(self.spark, HISTORY_BY_MONTH), ["check_month"])
-        return self._generations.folder(generation)
+    def _write_generation(self, rows: DataFrame) -> None:
+        self._generations.append(_in_few_files(rows), partition_by=["check_month"])
 
 
 def _with_month(results: DataFrame) -> DataFrame:

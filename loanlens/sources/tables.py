@@ -1,5 +1,6 @@
 """Parquet tables: the inputs of a data folder and the outputs of jobs."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from loanlens.functions.sql import quoted
 from loanlens.schemas import TABLES
 from loanlens.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: ``<name>.parquet``, a single file or a folder of files."""
@@ -22,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a table that doesn't exist reads as empty, with a warning."""
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    logger.warning("There is no table %s under %s; it counts as empty", name, data_dir)
+    return empty_table(spark, TABLES[name])
+
+
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns its files really have, for checks that must notice an absent one."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlens.schemas import TABLES
+from loanlens.sources import files
 from loanlens.sources.tables import read_table, table_path
 
 
@@ -20,12 +21,13 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_b
 def replay_table(spark: SparkSession, data_dir: str, name: str, work_folder: str, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of about so many ``batches``.
 
-    A table with enough files is streamed where it lies. Otherwise it is first cut up under ``work_folder``.
+    A table with enough files is streamed where it lies. Otherwise it is cut up under ``work_folder``, once.
     """
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
     if len(table.inputFiles()) < batches:
         path = f"{work_folder}/landing"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(TABLES[name]).parquet(path)
     return watch_folder(spark, path, TABLES[name], math.ceil(len(table.inputFiles()) / batches))
 

@@ -13,6 +13,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,6 +25,8 @@ class StreamJob(ABC):
     unfinished micro-batch under the same number, and ``store_batch`` must make that harmless.
     """
 
+    # The input table whose schema the job's stream has.
+    input_table = "loan_changes"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

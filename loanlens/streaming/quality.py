@@ -100,6 +100,7 @@ class RunningSuite(StreamJob):
     is credited to its uniqueness check afterwards. A streaming query allows only one aggregate.
     """
 
+    input_table = "raw_loans"
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, checks: Sequence[Check] = STANDARD_CHECKS):

@@ -1,7 +1,7 @@
 """The streaming jobs, run to the end on a replay of a data folder's tables.
 
-Each call works in a new folder under ``spark.checkpoint.dir``. For a live feed, give the job a folder of your
-own and a stream from :func:`loanlens.streaming.feeds.watch_folder`.
+Each keeps its state under ``folder``, which is by default a new one under ``spark.checkpoint.dir``, and resumes
+when given the same folder again. For a live feed, see ``loanlens watch``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,42 +16,42 @@ from loanlens.streaming.quality import ChangeValidator, HourlyChecks, RunningSui
 from loanlens.streaming.timeliness import FeedSessions
 
 
-def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every change of the feed once, with the verdict under which it was landed."""
-    return _replay(ChangeValidator(spark, new_folder(spark, "change-validation")), data_dir, "loan_changes")
+    return _replay(ChangeValidator(spark, folder or new_folder(spark, "change-validation")), data_dir)
 
 
-def stream_dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dq_suite(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The scorecard of the 18 checks, kept up to date while the load arrives in batches."""
-    return _replay(RunningSuite(spark, new_folder(spark, "running-suite")), data_dir, "raw_loans")
+    return _replay(RunningSuite(spark, folder or new_folder(spark, "running-suite")), data_dir)
 
 
-def stream_hourly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_checks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The grades of each source's changes, hour by hour."""
-    return _replay(HourlyChecks(spark, new_folder(spark, "hourly-checks")), data_dir, "loan_changes")
+    return _replay(HourlyChecks(spark, folder or new_folder(spark, "hourly-checks")), data_dir)
 
 
-def stream_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sector_exposure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sector concentration view after the feed has been applied to the current load."""
-    job = LiveSectorExposure(spark, new_folder(spark, "live-exposure"))
+    job = LiveSectorExposure(spark, folder or new_folder(spark, "live-exposure"))
     job.open_with(read_table(spark, data_dir, "raw_loans"))
-    return _replay(job, data_dir, "loan_changes")
+    return _replay(job, data_dir)
 
 
-def stream_rating_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_downgrades(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts on ratings that fell by two notches or more in one change."""
-    return _replay(DowngradeAlerts(spark, new_folder(spark, "downgrades")), data_dir, "loan_changes")
+    return _replay(DowngradeAlerts(spark, folder or new_folder(spark, "downgrades")), data_dir)
 
 
-def stream_stale_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_default_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts on defaulted loans with a low score, each corrected in time, overdue or still pending."""
-    return _replay(StaleDefaultAlerts(spark, new_folder(spark, "stale-defaults")), data_dir, "loan_changes")
+    return _replay(StaleDefaultAlerts(spark, folder or new_folder(spark, "stale-defaults")), data_dir)
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each source's stretches of activity, with how late their changes arrived."""
-    return _replay(FeedSessions(spark, new_folder(spark, "feed-sessions")), data_dir, "loan_changes")
+    return _replay(FeedSessions(spark, folder or new_folder(spark, "feed-sessions")), data_dir)
 
 
-def _replay(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(replay_table(job.spark, data_dir, table, job.folder))
+def _replay(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(replay_table(job.spark, data_dir, job.input_table, job.folder))

@@ -63,6 +63,7 @@ STATEMENTS = {
     portfolio.rolling_origination: portfolio_sql.ROLLING_ORIGINATION,
     portfolio.portfolio_runoff: portfolio_sql.PORTFOLIO_RUNOFF,
     history.dq_health: history_sql.RUN_HEALTH,
+    history.dq_newest_health: history_sql.NEWEST_RUN_HEALTH,
     history.dq_summary: history_sql.RUN_SUMMARY,
     history.dq_trend: history_sql.QUALITY_TREND,
     history.dq_issues: history_sql.OPEN_ISSUES,
