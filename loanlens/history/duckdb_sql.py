@@ -1,6 +1,7 @@
 """What the history queries return, stated in DuckDB SQL for the tests."""
 
 from loanlens.functions.duckdb_sql import grade, number, rounded_ratio, units
+from loanlens.quality.standard import DEFAULT_PD_CHECK, STANDARD_CHECKS
 
 HISTORY_WITHOUT_NAN = f"(SELECT * REPLACE ({number('failure_rate')} AS failure_rate) FROM dq_results)"
 
@@ -103,3 +104,17 @@ FROM observations
 WINDOW baseline AS (PARTITION BY {_SERIES} ORDER BY seen_at, run_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER baseline >= 5 AND rate > upper_limit
 """
+
+_ALWAYS_LOGGED = sorted(check.label for check in STANDARD_CHECKS if check != DEFAULT_PD_CHECK)
+RUN_AUDIT = f"""
+SELECT * EXCLUDE (logged),
+       coalesce(array_to_string([c FOR c IN {_ALWAYS_LOGGED} IF NOT list_contains(logged, c)], ','), '')
+           AS missing_checks,
+       repeated_results = 0 AND ungraded_results = 0 AND missing_checks = '' AS is_sound
+FROM (
+    SELECT table_name, run_id, min(checked_at) AS started_at, count(*) AS result_count,
+           count(*) - count(DISTINCT (check_name, column_name)) AS repeated_results,
+           count(*) - count({_SEVERITY}) AS ungraded_results, list(check_name || ':' || column_name) AS logged
+    FROM dq_results WHERE table_name NOTNULL AND run_id NOTNULL GROUP BY table_name, run_id
+)
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.history.audit import audit_runs
 from loanlens.history.scorecards import (
     dashboard_summary,
     health,
@@ -59,3 +60,8 @@ def dq_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs in which a check's failure rate jumped above its own recent level."""
     return rate_anomalies(read_table(spark, data_dir, "dq_results"))
+
+
+def dq_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged run, with the checks that it lacks, repeats or left without a grade."""
+    return audit_runs(read_table(spark, data_dir, "dq_results"))

@@ -77,6 +77,22 @@ rated AS (
 SELECT *, loan_amount * usd_per_unit AS amount_usd FROM rated
 """
 
+STRESSED_LOSSES = f"""
+WITH priced AS (
+    SELECT sector, pd_score, lgd_score,
+           CASE WHEN pd_score BETWEEN 0 AND 1 AND lgd_score BETWEEN 0 AND 1 AND exposure_at_default >= 0
+                THEN exposure_at_default * usd_per_unit END AS exposure,
+           unnest(['baseline', 'adverse', 'severe']) AS scenario, unnest([1, 2, 4]) AS pd_factor,
+           unnest([0, 0.05, 0.15]::DOUBLE[]) AS lgd_shift
+    FROM {_ACTIVE} JOIN ({USD_LOAN_AMOUNTS}) USING (row_id)
+)
+SELECT sector, scenario, count(*) AS loan_count, count(*) - count(exposure) AS unpriced_loans,
+       sum(exposure) AS exposure_usd,
+       sum(least(pd_score * pd_factor, 1) * least(lgd_score + lgd_shift, 1) * exposure) AS expected_loss_usd,
+       expected_loss_usd / nullif(exposure_usd, 0) AS loss_rate
+FROM priced GROUP BY sector, scenario
+"""
+
 ROLLING_ORIGINATION = f"""
 WITH loans AS (SELECT *, {day("origination_date")} AS made_on FROM {_LOANS} WHERE made_on NOTNULL),
 calendar AS (

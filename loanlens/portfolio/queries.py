@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.portfolio.concentration import largest_borrowers
 from loanlens.portfolio.currency import with_usd_amounts
+from loanlens.portfolio.stress import stress_test
 from loanlens.portfolio.summaries import (
     daily_originations,
     latest_days,
@@ -53,6 +54,11 @@ def usd_loan_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_usd_amounts(loans, read_table(spark, data_dir, "fx_rates")).drop("origination_date")
 
 
+def stressed_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's expected loss in dollars, as it stands and under an adverse and a severe scenario."""
+    return stress_test(read_table(spark, data_dir, "raw_loans"), read_table(spark, data_dir, "fx_rates"))
+
+
 def rolling_origination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's originations as 30-day moving totals, for every calendar day."""
     return moving_originations(read_table(spark, data_dir, "raw_loans"))

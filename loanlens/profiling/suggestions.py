@@ -136,6 +136,8 @@ def _learn_ranges(archive: DataFrame, numbers: Sequence[str], codes: _Lists) ->
         whole_q1, whole_q3 = quartiles[number, None, None]
         if column is None:
             yield in_range("RANGE", number, *_fences(q1, q3))
+            if q1 >= 0 and q3 <= 1:
+                yield in_range("FRACTION", number, 0, 1)
         elif min(q1, whole_q1) > 0 and math.log(q3 / q1) < NARROWING * math.log(whole_q3 / whole_q1):
             scope = f"{quoted(column)} = {literal(code)}"
             yield in_range("RANGE_BY_CODE", number, *_fences(q1, q3), scope=scope, also_reads=(column,))

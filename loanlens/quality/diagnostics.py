@@ -14,6 +14,8 @@ from loanlens.quality.rows import flag_failures, one_row_per_failure
 from loanlens.quality.standard import SINGLE_ROW_CHECKS, STANDARD_CHECKS
 from loanlens.sources.scratch import checkpoint
 
+_GROSS_AMOUNT = "coalesce(sum(abs(nanvl(loan_amount, NULL))), 0)"
+
 
 def segment_scorecard(
     loans: DataFrame, by: Sequence[str] = ("region", "loan_type"), checks: Iterable[Check] = STANDARD_CHECKS
@@ -37,7 +39,7 @@ def failure_hotspots(
     """
     checks = applicable(checks, loans.columns)
     cells = checkpoint(tally(loans, checks, dimensions, first_by="row_id"))
-    # One row per check.
+    # The broadcast has one row per check.
     overall = F.broadcast(add_up(cells).toDF("check_no", "all_checked", "all_failed"))
 
     fixed = [["check_no", *columns] for size in (1, 2) for columns in combinations(dimensions, size)]
@@ -63,14 +65,15 @@ def exposure_impact(loans: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS)
     ``sole_failures`` counts the rows that would be clean if this check's defect alone were fixed.
     """
     checks = applicable(checks, loans.columns)
-    gross = F.expr("coalesce(sum(abs(nanvl(loan_amount, NULL))), 0)")
+    gross = F.expr(_GROSS_AMOUNT)
     patterns = (
         flag_failures(loans, checks)
         .where("failure_count > 0")
         .groupBy("failed_checks", "failure_count", "customer_id")
         .agg(F.count("*").alias("rows"), gross.alias("gross"))
     )
-    impact = one_row_per_failure(patterns, checks).groupBy("check_no").agg(
+    by_check = one_row_per_failure(patterns, checks).groupBy("check_no")
+    impact = by_check.agg(
         F.sum("rows").alias("records_failed"),
         F.expr("sum(IF(failure_count = 1, rows, 0)) AS sole_failures"),
         F.count_distinct("customer_id").alias("customers_affected"),
@@ -91,6 +94,19 @@ def exposure_impact(loans: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS)
     )
 
 
+def failure_patterns(loans: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS) -> DataFrame:
+    """One row per combination of checks that some rows fail, with their number, amount and a first example.
+
+    Checks that keep failing together usually have one cause.
+    """
+    failing = flag_failures(loans, checks).where("failure_count > 0")
+    return failing.groupBy("failed_checks", "failure_count").agg(
+        F.count("*").alias("row_count"),
+        F.expr(_GROSS_AMOUNT).alias("gross_amount"),
+        F.min("row_id").alias("first_row_id"),
+    )
+
+
 def audit_sample(
     loans: DataFrame, size: int = 25, seed: int = 42, checks: Iterable[Check] = STANDARD_CHECKS
 ) -> DataFrame:
@@ -98,7 +114,7 @@ def audit_sample(
     checks = applicable(checks, loans.columns)
     failing = flag_failures(loans, checks).where("failure_count > 0").select("row_id", "loan_id", "failed_checks")
     failures = one_row_per_failure(checkpoint(failing), checks)
-    # One row per check.
+    # The broadcast has one row per check.
     counts = F.broadcast(failures.groupBy("check_no").agg(F.count("*").alias("records_failed")))
     ticket = Draws(seed, ["check_no", "row_id"]).bits("audit")
     drawn = top_per_key(failures, ["check_no"], [ticket], size, rank="place")

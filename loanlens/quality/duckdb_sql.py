@@ -53,13 +53,13 @@ _GRADED = f"check_name, column_name, {grade(_SHARE)} AS status, records_checked,
 _COUNTS = "count(*) AS records_checked, count(*) FILTER (failed) AS records_failed"
 
 
-def verdicts_on(loans: str, unique_by: str | None = "loan_id") -> str:
+def verdicts_on(loans: str, unique_by: str | None = "loan_id", only_covered: bool = True) -> str:
     """A subquery with a row, and ``failed``, for each loan row and check that covers it."""
     is_repeat = f"row_id > min(row_id) OVER (PARTITION BY {unique_by})" if unique_by else "NULL::BOOLEAN"
     return f"""(
     SELECT *, coalesce(fails, false) AS failed
     FROM (SELECT *, unnest({_VERDICTS}, recursive := true) FROM (SELECT *, {is_repeat} AS is_repeat FROM {loans}))
-    WHERE covered
+    WHERE covered OR NOT {only_covered}
 )"""
 
 
@@ -128,6 +128,15 @@ SELECT check_name, column_name,
 FROM above QUALIFY hotspot_rank <= 3
 """
 
+FAILURE_PATTERNS = f"""
+SELECT failed_checks, failure_count, count(*) AS row_count, coalesce(sum(abs(loan_amount)), 0) AS gross_amount,
+       min(row_id) AS first_row_id
+FROM (
+    SELECT row_id, loan_amount, {FAILED_CHECKS} AS failed_checks, sum(failed::INT)::INT AS failure_count
+    FROM {LOAN_VERDICTS} GROUP BY row_id, loan_amount
+) WHERE failure_count > 0 GROUP BY failed_checks, failure_count
+"""
+
 EXPOSURE_IMPACT = f"""
 SELECT check_name, column_name, count(*) FILTER (failed) AS records_failed,
        count(*) FILTER (failed AND failures = 1) AS sole_failures,

@@ -12,6 +12,7 @@ from loanlens.quality.diagnostics import (
     estimate_from_sample,
     exposure_impact,
     failure_hotspots,
+    failure_patterns,
     risk_tiers_clean_and_raw,
     segment_scorecard,
 )
@@ -96,6 +97,11 @@ def dq_failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_hotspots(read_table(spark, data_dir, "raw_loans"))
 
 
+def dq_failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of checks that rows fail together, which point to common causes."""
+    return failure_patterns(read_table(spark, data_dir, "raw_loans"))
+
+
 def dq_exposure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money and the customers behind each check's failures."""
     return exposure_impact(read_table(spark, data_dir, "raw_loans"))

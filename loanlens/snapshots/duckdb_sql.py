@@ -1,6 +1,7 @@
 """What the queries on the archived loads return, stated in DuckDB SQL for the tests."""
 
 from loanlens.functions.duckdb_sql import RATING_SCALE, day, without_nan
+from loanlens.quality.duckdb_sql import verdicts_on
 from loanlens.schemas import LOAN_ATTRIBUTES
 
 _WITH_PANEL = f"""
@@ -70,6 +71,18 @@ FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY loan_id ORDER BY n) AS spell
 GROUP BY loan_id, spell, pd_score HAVING count(*) >= 6
 """
 
+DEFECT_TURNOVER = f"""{_WITH_PANEL}, verdicts AS (
+    SELECT as_of_date, n, loan_id, check_name, column_name, coalesce(covered AND fails, false) AS fails
+    FROM {verdicts_on("panel", unique_by=None, only_covered=False)} WHERE column_name != 'loan_id'
+)
+SELECT b.as_of_date, b.check_name, b.column_name, count(*) FILTER (b.fails AND a.n ISNULL) AS arrived_failing,
+       count(*) FILTER (b.fails AND NOT a.fails) AS newly_failing,
+       count(*) FILTER (b.fails AND a.fails) AS still_failing, count(*) FILTER (a.fails AND NOT b.fails) AS fixed
+FROM verdicts b LEFT JOIN verdicts a
+ON a.loan_id = b.loan_id AND a.n = b.n - 1 AND a.check_name = b.check_name AND a.column_name = b.column_name
+GROUP BY ALL
+"""
+
 MIGRATION_MATRIX = f"{_WITH_MOVES} SELECT * FROM moves"
 
 CUMULATIVE_DEFAULT_CURVE = f"""{_WITH_MOVES}, chances AS (

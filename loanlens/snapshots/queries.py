@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.snapshots.defaults import backtest, vintage_curves
 from loanlens.snapshots.migration import cumulative_default_curve, migration_matrix
 from loanlens.snapshots.movements import book_movements, distribution_drift, unrefreshed_scores
+from loanlens.snapshots.remediation import defect_turnover
 from loanlens.sources.tables import read_table
 
 
@@ -23,6 +24,11 @@ def stale_pd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrefreshed_scores(read_table(spark, data_dir, "loan_snapshots"))
 
 
+def dq_defect_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each check and month-end, how many failing loans are new, how many linger and how many were fixed."""
+    return defect_turnover(read_table(spark, data_dir, "loan_snapshots"))
+
+
 def rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly matrix of moves between ratings, default and repayment."""
     return migration_matrix(read_table(spark, data_dir, "loan_snapshots"))

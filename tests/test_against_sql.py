@@ -51,6 +51,7 @@ STATEMENTS = {
     quality.dq_custom_rules: quality_sql.CUSTOM_RULE_RESULTS,
     quality.dq_by_segment: quality_sql.SEGMENT_SCORECARD,
     quality.dq_failure_hotspots: quality_sql.FAILURE_HOTSPOTS,
+    quality.dq_failure_patterns: quality_sql.FAILURE_PATTERNS,
     quality.dq_exposure_impact: quality_sql.EXPOSURE_IMPACT,
     quality.clean_vs_raw_risk_tiers: quality_sql.CLEAN_AND_RAW_RISK_TIERS,
     portfolio.risk_tier_summary: portfolio_sql.RISK_TIER_SUMMARY,
@@ -60,6 +61,7 @@ STATEMENTS = {
     portfolio.expected_loss_cube: portfolio_sql.EXPECTED_LOSS_CUBE,
     portfolio.borrower_concentration: portfolio_sql.BORROWER_CONCENTRATION,
     portfolio.usd_loan_amounts: portfolio_sql.USD_LOAN_AMOUNTS,
+    portfolio.stressed_expected_loss: portfolio_sql.STRESSED_LOSSES,
     portfolio.rolling_origination: portfolio_sql.ROLLING_ORIGINATION,
     portfolio.portfolio_runoff: portfolio_sql.PORTFOLIO_RUNOFF,
     history.dq_health: history_sql.RUN_HEALTH,
@@ -71,6 +73,7 @@ STATEMENTS = {
     history.dq_regrade_history: history_sql.REGRADED_HISTORY,
     history.dq_incidents: history_sql.INCIDENTS,
     history.dq_rate_anomalies: history_sql.RATE_ANOMALIES,
+    history.dq_run_audit: history_sql.RUN_AUDIT,
     cleansing.quarantine_bad_loans: cleansing_sql.ROW_VERDICTS,
     cleansing.golden_loan_records: cleansing_sql.GOLDEN_RECORDS,
     cleansing.repair_category_codes: cleansing_sql.CODE_REPAIRS,
@@ -87,6 +90,7 @@ STATEMENTS = {
     snapshots.snapshot_changes: snapshots_sql.BOOK_MOVEMENTS,
     snapshots.snapshot_drift: snapshots_sql.DISTRIBUTION_DRIFT,
     snapshots.stale_pd_scores: snapshots_sql.UNREFRESHED_SCORES,
+    snapshots.dq_defect_turnover: snapshots_sql.DEFECT_TURNOVER,
     snapshots.rating_migration: snapshots_sql.MIGRATION_MATRIX,
     snapshots.default_term_structure: snapshots_sql.CUMULATIVE_DEFAULT_CURVE,
     snapshots.vintage_defaults: snapshots_sql.VINTAGE_CURVES,
