@@ -41,6 +41,7 @@ class LoanBook:
         self._bases = NumberedParts(spark, f"{root}/base", self._schema, "generation")
 
     def is_started(self) -> bool:
+        """Whether the starting loans have been written completely."""
         return self._bases.last_number() is not None
 
     def start(self, loans: DataFrame) -> None:

@@ -15,6 +15,8 @@ from loanlens.sources.tables import replace_table
 
 
 class GoldenTables(NamedTuple):
+    """The stored tables: one record per loan, and the rows that belong to none."""
+
     golden_loans: DataFrame
     loans_without_id: DataFrame
 

@@ -13,6 +13,8 @@ from loanlens.sources.tables import split_into_tables
 
 
 class Separation(NamedTuple):
+    """The stored tables: the rows that fail no check, and all others."""
+
     clean: DataFrame
     quarantine: DataFrame
 

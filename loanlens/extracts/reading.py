@@ -33,6 +33,8 @@ _FIELDS_SQL = rf"""
 
 
 class Ingested(NamedTuple):
+    """The stored tables: the accepted lines as loans, and the rejected ones as they came."""
+
     loans: DataFrame
     quarantine: DataFrame
 

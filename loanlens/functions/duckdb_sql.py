@@ -14,15 +14,18 @@ def without_nan(table: str) -> str:
 
 
 def number(value: str) -> str:
+    """A double with NaN as null."""
     return f"CASE WHEN NOT isnan({value}) THEN {value} END"
 
 
 def day(text: str) -> str:
+    """The date of a text that is exactly YYYY-MM-DD and a real day, else null."""
     well_formed = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} NOT LIKE '0000%'"
     return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def grade(rate: str, warn: str = "0.01::DOUBLE", fail: str = "0.05::DOUBLE") -> str:
+    """PASS, WARN or FAIL for a failure rate."""
     return f"CASE WHEN {rate} < {warn} THEN 'PASS' WHEN {rate} < {fail} THEN 'WARN' WHEN {rate} NOTNULL THEN 'FAIL' END"
 
 
@@ -44,8 +47,10 @@ def units(value: str, places: int = 8) -> str:
 
 
 def exact_sum(value: str, places: int) -> str:
+    """The rounded sum of doubles that are taken as the decimals they print as."""
     return rounded_ratio(f"sum({units(value)})", f"{10**8}", places)
 
 
 def exact_mean(value: str, places: int) -> str:
+    """The rounded mean of doubles that are taken as the decimals they print as."""
     return rounded_ratio(f"sum({units(value)})", f"(count({value}) * {10**8}::HUGEINT)", places)

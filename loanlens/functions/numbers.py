@@ -63,6 +63,7 @@ class Figure:
 
     @property
     def fits_sql(self) -> str:
+        """SQL that is true where the value is small enough to be added exactly."""
         return f"abs({quoted(self.column)}) < 1e{self.digits}"
 
 

@@ -14,6 +14,7 @@ _IN_A_SERIES = """run_id NOTNULL AND table_name NOTNULL AND check_name NOTNULL A
 
 
 def summary_of(results: str) -> str:
+    """The dashboard scorecard of a subquery of results."""
     return f"""
 SELECT check_name, column_name, status, records_checked, records_failed, {_PERCENT}, details, checked_at,
        {_SEVERITY} AS severity

@@ -22,6 +22,7 @@ class Sample:
 
     @property
     def picked(self) -> Column:
+        """True for the drawn rows and false for the others."""
         return self.part.isNotNull()
 
 

@@ -92,6 +92,7 @@ def check_and_log(store: QualityStore, df: DataFrame, run: Run, checks: Iterable
 
 
 def logged_results(store: QualityStore, run: Run) -> DataFrame:
+    """A run's rows of the history. Only the files of its month are read."""
     return store.history(run.checked_at).where(run.owns_row())
 
 

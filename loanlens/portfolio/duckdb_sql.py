@@ -8,6 +8,7 @@ _LOSS_UNITS = f"{units('pd_score')} * {units('lgd_score', 6)} * {units('exposure
 
 
 def sector_exposure_of(loans: str) -> str:
+    """The sector concentration view of a subquery of loans."""
     return f"""
 SELECT sector, region, count(*) AS loan_count,
        {exact_sum("loan_amount", 2)} AS total_exposure,

@@ -21,6 +21,7 @@ class Scenario:
 
     @property
     def loss_share_sql(self) -> str:
+        """SQL for the share of a loan's exposure that is expected to be lost."""
         return f"least(pd_score * {literal(self.pd_factor)}, 1) * least(lgd_score + {literal(self.lgd_shift)}, 1)"
 
 

@@ -1,14 +1,15 @@
 """Normal ranges that are learned from the dirty data itself, and the values outside them."""
 
 import math
-from dataclasses import dataclass
+import sys
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanlens.codes import RATINGS
-from loanlens.functions.numbers import is_finite, nan_to_null
+from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.ratings import notch_sql
 from loanlens.functions.sql import literals
 from loanlens.operators.lookup import lookup
@@ -18,6 +19,8 @@ from loanlens.sources.tables import small_table
 
 # A score exactly on a limit is kept; this much slack stops floating-point noise from pushing it out.
 _LIMIT_SLACK = 1e-14
+# Measuring from this many deviations beside the mean costs a variance two of its sixteen digits.
+_MAX_ORIGIN_DEVIATIONS = 10
 
 
 def unusual_amounts(loans: DataFrame, reach: float = 1.5) -> DataFrame:
@@ -45,23 +48,18 @@ def score_bands(loans: DataFrame, deviations: float = 3.0) -> DataFrame:
     and again, until none is. The passes read a table of the distinct scores, not the loans, and each brings
     back one row per unsettled rating. An infinite score is counted but never kept.
     """
-    notch = F.expr(notch_sql("risk_rating")).alias("notch")
-    rated = loans.where(F.col("risk_rating").isin(*RATINGS)).dropna(subset="pd_score")
-    scores = checkpoint(rated.groupBy(notch, "pd_score").agg(F.count("*").alias("rows")))
-    finite = F.when(is_finite(F.col("pd_score")), F.col("pd_score"))
-    ratings = scores.groupBy("notch").agg(F.sum("rows"), F.zeroifnull(F.percentile_approx(finite, 0.5, 100))).collect()
-
-    # Measuring from a central score keeps the sums of squares precise.
-    origins = {notch: origin for notch, _, origin in ratings}
-    offsets = scores.where(finite.isNotNull()).withColumn("offset", F.expr(f"pd_score - {_per_notch_sql(origins)}"))
-    bands = dict.fromkeys(origins, _Band())
+    rated = loans.selectExpr(f"{notch_sql('risk_rating')} AS notch", "pd_score").dropna()
+    scores = checkpoint(rated.groupBy("notch", "pd_score").agg(F.count("*").alias("rows")))
+    counts = dict(scores.groupBy("notch").sum("rows").collect())
+
+    bands = dict.fromkeys(counts, _Band())
     unsettled = dict(bands)
     while unsettled:
-        measured = {row.notch: row for row in _measure_kept(offsets, unsettled)}
-        bands |= {notch: _Band.around(row, origins[notch], deviations) for notch, row in measured.items()}
-        unsettled = {notch: bands[notch] for notch in measured if not bands[notch].is_settled}
+        revised = {kept.notch: bands[kept.notch].revised(kept, deviations) for kept in _measure_kept(scores, unsettled)}
+        bands |= revised
+        unsettled = {notch: band for notch, band in revised.items() if not band.is_settled}
 
-    rows = [(RATINGS[notch], count, *bands[notch].figures) for notch, count, _ in ratings]
+    rows = [(RATINGS[notch], count, *bands[notch].figures) for notch, count in sorted(counts.items())]
     columns = (
         "risk_rating string, score_count bigint, kept_count bigint, mean_pd double,"
         " lower_limit double, upper_limit double"
@@ -71,31 +69,43 @@ def score_bands(loans: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Band:
-    """The outcome of a pass: its ``figures`` (count, mean, both limits) and the range of scores it keeps."""
+    """The range of scores that is still kept, and once that has settled its count, mean and limits.
+
+    Scores are measured as offsets from the ``origin``, since a sum of squares is only precise near the mean.
+    """
 
+    keep_from: float = -sys.float_info.max
+    keep_to: float = sys.float_info.max
+    origin: float = 0.0
     figures: tuple = (0, None, None, None)
-    keep_from: float = -math.inf
-    keep_to: float = math.inf
     is_settled: bool = False
 
-    @classmethod
-    def around(cls, kept: Row, origin: float, deviations: float) -> Self:
+    def revised(self, kept: Row, deviations: float) -> Self:
+        """The band after a pass. If the origin proves too far from the mean, the pass only moves it."""
         if kept.lowest == kept.highest:
-            return cls((kept.rows, kept.lowest, kept.lowest, kept.lowest), is_settled=True)
+            return replace(self, figures=(kept.rows, kept.lowest, kept.lowest, kept.lowest), is_settled=True)
         shift = kept.offsets / kept.rows
-        mean = origin + shift
-        reach = deviations * math.sqrt(max(kept.squares / kept.rows - shift * shift, 0))
+        mean, variance = self.origin + shift, max(kept.squares / kept.rows - shift * shift, 0)
+        if shift * shift > _MAX_ORIGIN_DEVIATIONS**2 * variance and mean != self.origin:
+            return replace(self, origin=mean)
+
+        reach = deviations * math.sqrt(variance)
         slack = _LIMIT_SLACK * (reach + abs(mean))
-        keep = max(kept.lowest, mean - reach - slack), min(kept.highest, mean + reach + slack)
-        limits = min(mean - reach, keep[0]), max(mean + reach, keep[1])
-        return cls((kept.rows, mean, *limits), *keep, keep == (kept.lowest, kept.highest))
+        keep_from, keep_to = max(kept.lowest, mean - reach - slack), min(kept.highest, mean + reach + slack)
+        if (keep_from, keep_to) != (kept.lowest, kept.highest):
+            return replace(self, keep_from=keep_from, keep_to=keep_to)
+        figures = kept.rows, mean, min(mean - reach, keep_from), max(mean + reach, keep_to)
+        return replace(self, figures=figures, is_settled=True)
 
 
-def _measure_kept(offsets: DataFrame, bands: dict[int, _Band]) -> list[Row]:
-    lower = _per_notch_sql({notch: band.keep_from for notch, band in bands.items()})
-    upper = _per_notch_sql({notch: band.keep_to for notch, band in bands.items()})
+def _measure_kept(scores: DataFrame, bands: dict[int, _Band]) -> list[Row]:
+    lower, upper, origin = (
+        _per_notch_sql({notch: getattr(band, field) for notch, band in bands.items()})
+        for field in ("keep_from", "keep_to", "origin")
+    )
     return (
-        offsets.where(f"pd_score BETWEEN {lower} AND {upper}")
+        scores.where(f"pd_score BETWEEN {lower} AND {upper}")
+        .withColumn("offset", F.expr(f"pd_score - {origin}"))
         .groupBy("notch")
         .agg(
             F.expr("sum(rows) AS rows"),

@@ -49,10 +49,12 @@ class Check:
 
     @property
     def label(self) -> str:
+        """How the check is named among a row's failures."""
         return f"{self.name}:{self.column}"
 
     @property
     def is_uniqueness(self) -> bool:
+        """Whether the check compares rows with each other, rather than looking at one at a time."""
         return self.fails is None
 
     @property
@@ -64,6 +66,7 @@ class Check:
 
 
 def not_null(name: str, column: str, **options) -> Check:
+    """A value must be neither null nor NaN."""
     return Check(name, column, f"{quoted(column)} IS NULL", **options)
 
 

@@ -70,6 +70,7 @@ def credit_firsts(check_no: int, firsts: Column) -> list[Column]:
 
 
 def tally_sums() -> list[Column]:
+    """Aggregates that add up the two counts of tallies."""
     return [F.sum(name).alias(name) for name in ("records_checked", "records_failed")]
 
 

@@ -32,6 +32,7 @@ def severity() -> Column:
 
 
 def grade_of_severity(number: Column) -> Column:
+    """The grade that a :func:`severity` stands for."""
     return F.get(F.lit(list(GRADES)), number - 1)
 
 

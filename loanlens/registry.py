@@ -43,6 +43,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 
 
 def queries_of(area: str) -> dict[str, Query]:
+    """The queries of one of the ``AREAS`` by name, in the order in which they are defined."""
     module = import_module(f"loanlens.{area}.queries")
     return {
         name: member

@@ -24,11 +24,13 @@ VIEW_NAMES = (*PORTFOLIO_VIEWS, HEALTH_VIEW)
 
 
 def define_portfolio_views(loans: DataFrame) -> None:
+    """Define or replace the three views that summarise a table of loans."""
     for name, summarise in PORTFOLIO_VIEWS.items():
         summarise(loans).createOrReplaceTempView(name)
 
 
 def define_health_view(results: DataFrame) -> None:
+    """Define or replace the view that shows the results of one run."""
     health(results).createOrReplaceTempView(HEALTH_VIEW)
 
 
@@ -61,4 +63,5 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_views(spark: SparkSession) -> dict[str, DataFrame]:
+    """All four views by name; see :func:`read_view`."""
     return {name: read_view(spark, name) for name in VIEW_NAMES}

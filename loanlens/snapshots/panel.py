@@ -29,6 +29,7 @@ class Archive:
 
     @classmethod
     def of(cls, snapshots: DataFrame) -> Self:
+        """Read the calendar, which takes one scan of the date column."""
         return cls(nan_to_null(snapshots), snapshot_sizes(snapshots))
 
     @property

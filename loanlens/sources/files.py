@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from itertools import batched
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -14,15 +15,16 @@ def _open_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _open_path(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and from the root, in the form that ``DataFrame.inputFiles`` uses."""
-    file_system, hadoop_path = _open_path(spark, path)
-    _, qualified = _open_path(spark, file_system.makeQualified(hadoop_path).toString())
-    return qualified.toUri().toString()
+def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether any of the files, named as ``DataFrame.inputFiles`` names them, lies under a folder."""
+    file_system, hadoop_path = _open_path(spark, folder)
+    root = urlsplit(file_system.makeQualified(hadoop_path).toUri().toString())
+    return any(file[:2] == root[:2] and file.path.startswith(f"{root.path}/") for file in map(urlsplit, uris))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -24,9 +24,11 @@ class NumberedParts:
     label: str = "batch"
 
     def folder(self, number: int) -> str:
+        """Where a part lies."""
         return f"{self.path}/{self.label}={number}"
 
     def write(self, rows: DataFrame, number: int, partition_by: Iterable[str] = ()) -> None:
+        """Write a part, replacing whatever an earlier attempt at it left."""
         (
             rows.select(*self.schema.names)
             .write.mode("overwrite")
@@ -43,10 +45,12 @@ class NumberedParts:
         return number
 
     def next_number(self) -> int:
+        """The number after that of the newest complete part; 0 for a new table."""
         last = self.last_number()
         return 0 if last is None else last + 1
 
     def has(self, number: int) -> bool:
+        """Whether a part has been written completely."""
         return files.exists(self.spark, f"{self.folder(number)}/_SUCCESS")
 
     def numbers(self) -> list[int]:
@@ -54,6 +58,7 @@ class NumberedParts:
         return sorted(self._newest_first())
 
     def last_number(self, before: int | None = None) -> int | None:
+        """The number of the newest complete part, or of the newest ``before`` a number; None if there is none."""
         return next((number for number in self._newest_first() if before is None or number < before), None)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:

@@ -57,12 +57,12 @@ class QualityStore:
     def replace_loans(self, loans: DataFrame) -> int:
         """Store a new load in place of the old one and return its size. Nothing is cleaned, but NaN is null.
 
-        A load without a ``row_id`` is numbered in the order in which its rows are read, with gaps.
+        A load without a ``row_id`` is numbered in the order in which its rows are read, with gaps. Any other
+        column that it lacks is stored as null.
         """
         if "row_id" not in loans.columns:
             loans = loans.withColumn("row_id", F.monotonically_increasing_id())
-        declared = loans.select(*RAW_LOANS.names).to(RAW_LOANS)
-        return replace_table(nan_to_null(declared), self.root, "raw_loans").count()
+        return replace_table(nan_to_null(loans.to(RAW_LOANS)), self.root, "raw_loans").count()
 
     def history(self, month: date | None = None) -> DataFrame:
         """All logged results, or those of the month that a day lies in, which reads only that month's files."""

@@ -39,6 +39,7 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table with the given columns and no rows."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
     return spark.range(0).selectExpr(*columns)
 
@@ -68,7 +69,8 @@ def split_into_tables(
     """
     spark, path = df.sparkSession, f"{folder}/{name}"
     _refuse_to_replace_input(df, path)
-    df.withColumn("table", destination).write.mode("overwrite").partitionBy("table").parquet(path)
+    writer = df.withColumn("table", destination).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("table").parquet(path)
     stored = spark.read.schema(StructType([*df.schema]).add("table", "string")).parquet(path)
     return {table: stored.where(stored["table"] == table).select(*kept) for table, kept in columns.items()}
 
@@ -76,7 +78,5 @@ def split_into_tables(
 def _refuse_to_replace_input(df: DataFrame, path: str) -> None:
     """Spark empties a folder before it overwrites it, which would destroy the rows it is about to read."""
     spark = df.sparkSession
-    if files.exists(spark, path):
-        prefix = files.full_uri(spark, path) + "/"
-        if any(file.startswith(prefix) for file in df.inputFiles()):
-            raise ValueError(f"cannot replace {path} with rows that are read from it")
+    if files.exists(spark, path) and files.holds_any(spark, path, df.inputFiles()):
+        raise ValueError(f"cannot replace {path} with rows that are read from it")

@@ -53,9 +53,11 @@ class ChangeValidator(StreamJob):
             batch.unpersist()
 
     def accepted(self) -> DataFrame:
+        """The changes that passed every check, whole."""
         return self._accepted.read().drop("batch")
 
     def quarantine(self) -> DataFrame:
+        """The other changes, whole and with their ``failed_checks``."""
         return self._quarantine.read().drop("batch")
 
     def result(self) -> DataFrame:
@@ -124,7 +126,9 @@ class RunningSuite(StreamJob):
             "IF(first_of IS NULL, records_checked, 0) AS records_checked",
             "IF(first_of IS NULL, records_failed, -records_failed) AS records_failed",
         )
-        self._scorecards.write(graded(add_up(tallies), self.checks).coalesce(1), batch_id)
+        # The checks have results even before the first row arrives.
+        zeros = batch.sparkSession.range(len(self.checks), numPartitions=1).selectExpr("INT(id)", "0", "0")
+        self._scorecards.write(graded(add_up(tallies.union(zeros)), self.checks).coalesce(1), batch_id)
 
     def result(self) -> DataFrame:
         return self._scorecards.read_last()
