@@ -6,9 +6,23 @@ from loanlens.operators import lookup, sequences
 from loanlens.session import session_settings, start_session
 from tests.hostile_tables import write_empty_tables, write_hostile_tables
 
+_UNUSED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def event_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, event_folder):
     session = start_session(
         "loanlens-tests",
         {
@@ -17,12 +31,20 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time exposes any job that lets it touch the zoneless timestamps.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests of balance read what each task did from the event log.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNUSED_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -93,6 +94,10 @@ def sorted_rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows_of(df, *columns), key=_sort_key)
 
 
+def by_row_id(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas().set_index("row_id").sort_index()
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan that Spark ended up running for ``df``."""
     df.collect()

@@ -1,0 +1,35 @@
+"""Every query on a data folder whose tables have no rows, as on a team's first day."""
+
+import pytest
+
+from loanlens.registry import QUERIES
+
+# The queries that have something to say about nothing, with their number of rows.
+ROWS = {
+    "full_quality_run": 17,
+    "resume_interrupted_run": 34,
+    "dq_suite": 17,
+    "build_business_views": 8,
+    "governance_report": 1,
+    "dq_null_completeness": 9,
+    "dq_negative_values": 2,
+    "dq_score_ranges": 2,
+    "dq_duplicate_ids": 1,
+    "dq_rating_domain": 1,
+    "dq_date_logic": 1,
+    "dq_currency_whitelist": 1,
+    "dq_check_table": 17,
+    "dq_status_counts": 1,
+    "dq_overall_status": 1,
+    "dq_exposure_impact": 17,
+    "sampled_dq_estimate": 17,
+    "column_profile": 15,
+    "default_term_structure": 480,
+    "planted_defect_drill": 17,
+    "stream_dq_suite": 17,
+}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS.get(name, 0)
