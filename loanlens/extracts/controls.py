@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loanlens.extracts.reading import file_headers, parse_lines
 from loanlens.functions.numbers import nan_to_null
-from loanlens.functions.sql import literals
 from loanlens.functions.text import names_where
 from loanlens.operators.groups import first_per_key
 from loanlens.quality.grading import failure_share, grade
@@ -25,15 +24,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.expr("count_if(reject_reason = 'BAD_NUMBER') AS bad_number_lines"),
         )
     )
-    declared, found = f"array({literals(LOAN_COLUMNS)})", "coalesce(array_remove(names, ''), array())"
-    differences = headers.selectExpr(
-        "file_name",
-        f"array_join(sort_array(array_except({declared}, {found})), ',') AS missing_columns",
-        f"array_join(sort_array(array_except({found}, {declared})), ',') AS unknown_columns",
-    )
     rejected = F.col("bad_shape_lines") + F.col("bad_number_lines")
     return (
-        differences.join(counts, "file_name", "left")
+        headers.select("file_name", "missing_columns", "unknown_columns")
+        .join(counts, "file_name", "left")
         .fillna(0)
         .withColumn("status", grade(failure_share(rejected, "data_lines")))
     )
@@ -45,8 +39,11 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
     The first readable line of a loan is compared with its first stored row, in the attributes that the line's
     file has. Both sides are reduced to one row per loan first, and the join reuses that partitioning.
     """
-    delivered = parse_lines(lines).select("loan_id", "file_name", "line_no", "layout", *LOAN_ATTRIBUTES)
-    source = first_per_key(delivered.where("loan_id IS NOT NULL"), ["loan_id"], ["file_name", "line_no"])
+    # Lines without an id go after the aggregate. A filter ahead of it would check every line a second time.
+    delivered = parse_lines(lines).selectExpr(
+        "loan_id", "loan_id IS NOT NULL AS has_id", "file_name", "line_no", "missing_columns", *LOAN_ATTRIBUTES
+    )
+    source = first_per_key(delivered, ["loan_id"], ["file_name", "line_no"]).where("has_id")
 
     # A file cannot tell the empty string from null.
     as_in_a_file = (
@@ -56,7 +53,7 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
     booked = nan_to_null(loans).select("loan_id", "row_id", F.struct(*as_in_a_file).alias("stored"))
     stored = first_per_key(booked, ["loan_id"], ["row_id"])
 
-    differs = "row_id IS NOT NULL AND layout.{0} > 0 AND NOT {0} <=> stored.{0}"
+    differs = "row_id IS NOT NULL AND NOT {0} <=> stored.{0} AND find_in_set('{0}', missing_columns) = 0"
     differing = names_where({name: differs.format(name) for name in LOAN_ATTRIBUTES})
     return (
         source.join(stored, "loan_id", "left")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.sql import literal
+from loanlens.functions.sql import literal, literals
 from loanlens.operators.groups import first_per_key
 from loanlens.operators.lookup import lookup
 from loanlens.schemas import LOAN_COLUMN_TYPES, LOAN_COLUMNS, NUMERIC_LOAN_COLUMNS
@@ -40,29 +40,39 @@ class Ingested(NamedTuple):
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per ``file_name``, its first line's number (``header_no``) and ``names``, null if that is unreadable."""
+    """What the first line of each ``file_name`` says. An unreadable one has a null ``width`` and no names.
+
+    ``header_no`` is its line number and ``width`` its number of fields. ``layout`` holds each loan column's
+    place, from 1, or 0 if it is among the ``missing_columns``. Other names are the ``unknown_columns``.
+    """
     first_lines = first_per_key(lines.select("file_name", "line_no", "line_text"), ["file_name"], ["line_no"])
-    return first_lines.selectExpr("file_name", "line_no AS header_no", f"{_FIELDS_SQL} AS names")
+    places = ", ".join(f"INT(array_position(names, {literal(name)})) AS {name}" for name in LOAN_COLUMNS)
+    declared, found = f"array({literals(LOAN_COLUMNS)})", "coalesce(array_remove(names, ''), array())"
+    return first_lines.withColumn("names", F.expr(_FIELDS_SQL)).selectExpr(
+        "file_name",
+        "line_no AS header_no",
+        "array_size(names) AS width",
+        f"struct({places}) AS layout",
+        f"array_join(sort_array(array_except({declared}, {found})), ',') AS missing_columns",
+        f"array_join(sort_array(array_except({found}, {declared})), ',') AS unknown_columns",
+    )
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line but the headers, with its ``reject_reason`` or else its 15 loan columns.
 
     BAD_SHAPE means that the line or its header is unreadable, or that their numbers of fields differ.
-    BAD_NUMBER means that an amount or score is not a plain decimal. ``layout`` holds each loan column's
-    place in the file, from 1, or 0 if the file lacks it.
+    BAD_NUMBER means that an amount or score is not a plain decimal. ``missing_columns`` names the loan
+    columns that the line's file lacks.
 
     :param headers: the result of :func:`file_headers`, if it is at hand.
     """
-    places = ", ".join(f"INT(array_position(names, {literal(name)})) AS {name}" for name in LOAN_COLUMNS)
-    layouts = (file_headers(lines) if headers is None else headers).selectExpr(
-        "file_name", "header_no", "array_size(names) AS width", f"struct({places}) AS layout"
-    )
+    layouts = (file_headers(lines) if headers is None else headers).drop("unknown_columns")
     data_lines = lookup(lines, layouts, ["file_name"], "inner", spread_by=["line_no"]).where("line_no > header_no")
 
-    kept = ["file_name", "line_no", "line_text", "layout"]
+    kept = ["file_name", "line_no", "line_text", "missing_columns"]
     # Passing the fields through a generator keeps Spark from splitting the line anew in every later filter.
-    split = data_lines.selectExpr(*kept, "width", f"explode(array({_FIELDS_SQL})) AS fields")
+    split = data_lines.selectExpr(*kept, "width", "layout", f"explode(array({_FIELDS_SQL})) AS fields")
     picked = split.selectExpr(
         *kept,
         "coalesce(array_size(fields) = width, false) AS fits",
@@ -79,7 +89,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
 
 def ingest_extracts(lines: DataFrame, folder: str) -> Ingested:
     """Replace the tables of accepted loans and of rejected lines under ``<folder>/extracts``; returns both."""
-    parsed = parse_lines(lines).drop("layout")
+    parsed = parse_lines(lines).drop("missing_columns")
     parsed = parsed.withColumn("line_text", F.expr("IF(reject_reason IS NULL, NULL, line_text)"))
     columns = {
         "loans": ["file_name", "line_no", *LOAN_COLUMNS],

@@ -11,7 +11,7 @@ from loanlens.functions.sql import quoted
 from loanlens.session import broadcast_limit, shuffle_partitions
 from loanlens.sources.scratch import checkpoint
 
-# A key is hot if it is among the heaviest keys of a sample and stands for at least so many rows.
+# A key is hot if it would fill half a shuffle partition by itself, and has at least so many rows.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 4_096
 _SAMPLE_SHARE = 0.01
@@ -73,9 +73,11 @@ def lookup(
 
 def _hot_hashes(facts: DataFrame, key_hash: str) -> list[int]:
     """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
-    counts = facts.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
-    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
-    return [row.key_hash for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
+    # The rollup adds the size of the whole sample, under a null hash.
+    heaviest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    per_partition = heaviest.pop(None, 0) / shuffle_partitions(facts.sparkSession)
+    return [key for key, rows in heaviest.items() if rows >= max(per_partition / 2, HOT_KEY_ROWS * _SAMPLE_SHARE)]
 
 
 def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

@@ -63,12 +63,11 @@ def run_checks(
     listing = {number: check for number, check in enumerate(checks) if "{values}" in check.failed_text}
     if listing:
         tallies = tallies.unionByName(_offenders(df, listing, per, row_key), allowMissingColumns=True)
+    if not per:
+        # What is left is a row or two per check, which need no further shuffle to be added up and sorted.
+        tallies = tallies.coalesce(1)
     totals = tallies.groupBy(*per, "check_no").agg(*tally_sums(), F.max("offenders").alias("offenders"))
-
     results = graded(totals, checks).orderBy(*per, "check_no")
-    if not per:
-        # The limit cuts nothing. It tells Spark that the rows are few, so it sorts them without a shuffle.
-        results = results.limit(len(checks))
     return results.select(*per, *RESULT_COLUMNS, _details(checks).alias("details"))
 
 

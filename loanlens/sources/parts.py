@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlens.sources import files
-from loanlens.sources.tables import empty_table
+from loanlens.sources.tables import empty_table, is_complete, overwriting
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,7 @@ class NumberedParts:
 
     def write(self, rows: DataFrame, number: int, partition_by: Iterable[str] = ()) -> None:
         """Write a part, replacing whatever an earlier attempt at it left."""
-        (
-            rows.select(*self.schema.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .parquet(self.folder(number))
-        )
+        overwriting(rows.select(*self.schema.names)).partitionBy(*partition_by).parquet(self.folder(number))
 
     def append(self, rows: DataFrame, partition_by: Iterable[str] = ()) -> int:
         """Write the part after the newest complete one, and return its number."""
@@ -51,7 +44,7 @@ class NumberedParts:
 
     def has(self, number: int) -> bool:
         """Whether a part has been written completely."""
-        return files.exists(self.spark, f"{self.folder(number)}/_SUCCESS")
+        return is_complete(self.spark, self.folder(number))
 
     def numbers(self) -> list[int]:
         """The numbers of the complete parts, ascending."""

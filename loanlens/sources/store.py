@@ -13,7 +13,7 @@ from loanlens.schemas import DAY, DQ_RESULTS, RAW_LOANS
 from loanlens.session import run_together
 from loanlens.sources import files
 from loanlens.sources.parts import NumberedParts
-from loanlens.sources.tables import empty_table, replace_table
+from loanlens.sources.tables import empty_table, is_complete, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ class QualityStore:
         """
         jobs = {}
         if not files.exists(self.spark, self._loans_path):
-            jobs["loans"] = partial(empty_table(self.spark, RAW_LOANS).write.parquet, self._loans_path)
+            jobs["loans"] = partial(replace_table, empty_table(self.spark, RAW_LOANS), self.root, "raw_loans")
         if self._generations.last_number() is None:
             results = empty_table(self.spark, DQ_RESULTS) if opening_history is None else opening_history
             jobs["history"] = partial(self._write_generation, _with_month(results))
@@ -52,6 +52,8 @@ class QualityStore:
         if not files.exists(self.spark, self._loans_path):
             logger.warning("There is no loan table under %s", self.root)
             return empty_table(self.spark, RAW_LOANS)
+        if not is_complete(self.spark, self._loans_path):
+            raise RuntimeError(f"the last load into {self.root} did not finish; load the loans again")
         return self.spark.read.schema(RAW_LOANS).parquet(self._loans_path)
 
     def replace_loans(self, loans: DataFrame) -> int:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,11 +51,22 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def overwriting(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and marks it as complete, whatever the session's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return df.write.mode("overwrite").options(**options)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether an :func:`overwriting` writer has finished a folder."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Make ``df`` the content of the table ``<folder>/<name>`` and return that table."""
     path = f"{folder}/{name}"
     _refuse_to_replace_input(df, path)
-    df.write.mode("overwrite").parquet(path)
+    overwriting(df).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -69,8 +80,7 @@ def split_into_tables(
     """
     spark, path = df.sparkSession, f"{folder}/{name}"
     _refuse_to_replace_input(df, path)
-    writer = df.withColumn("table", destination).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(path)
+    overwriting(df.withColumn("table", destination)).partitionBy("table").parquet(path)
     stored = spark.read.schema(StructType([*df.schema]).add("table", "string")).parquet(path)
     return {table: stored.where(stored["table"] == table).select(*kept) for table, kept in columns.items()}
 

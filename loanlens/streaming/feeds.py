@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlens.schemas import TABLES
-from loanlens.sources import files
-from loanlens.sources.tables import read_table, table_path
+from loanlens.sources.tables import is_complete, overwriting, read_table, table_path
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -26,8 +25,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_folder: str
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
     if len(table.inputFiles()) < batches:
         path = f"{work_folder}/landing"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        if not is_complete(spark, path):
+            overwriting(table).option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(TABLES[name]).parquet(path)
     return watch_folder(spark, path, TABLES[name], math.ceil(len(table.inputFiles()) / batches))
 

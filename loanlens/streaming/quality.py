@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from loanlens.quality.counting import RESULT_COLUMNS, add_up, graded, tally_rows
 from loanlens.quality.rows import flag_failures
 from loanlens.quality.standard import SINGLE_ROW_CHECKS, STANDARD_CHECKS
 from loanlens.schemas import DQ_RESULTS, LOAN_CHANGES, TEXT, TIME, schema_of
-from loanlens.session import run_together
 from loanlens.sources.parts import NumberedParts
 from loanlens.streaming.feeds import first_arrivals
 from loanlens.streaming.job import StreamJob
@@ -44,11 +42,8 @@ class ChangeValidator(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            writes = {
-                "accepted": partial(self._accepted.write, batch.where("failure_count = 0"), batch_id),
-                "quarantine": partial(self._quarantine.write, batch.where("failure_count > 0"), batch_id),
-            }
-            run_together(self.spark, writes)
+            self._accepted.write(batch.where("failure_count = 0"), batch_id)
+            self._quarantine.write(batch.where("failure_count > 0"), batch_id)
         finally:
             batch.unpersist()
 

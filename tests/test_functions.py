@@ -63,7 +63,7 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
 
 
 def test_text_helpers_touch_ascii_only(spark):
-    assert apply(spark, ascii_upper_sql("x"), ["usd é ſ"]) == ["USD é ſ"]
+    assert apply(spark, ascii_upper_sql("x"), ["usd é ſ", "inr"]) == ["USD é ſ", "INR"]
     assert apply(spark, unpadded_sql("x"), ["\t\xa0 a b\n "]) == ["a b\n"]
     assert apply(spark, shape_sql("x"), ["Ab-12 ٧é"]) == ["Aa-99 ٧é"]
 

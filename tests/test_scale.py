@@ -51,7 +51,8 @@ def skewed_dir(spark, tmp_path_factory):
     for name in TABLES:
         table = read_table(spark, data_dir("sf0.1"), name)
         is_hot = F.xxhash64(*table.columns[:4]) % 3 == 0
-        hot = {column: F.when(is_hot, value).otherwise(table[column]) for column, value in HOT_VALUES.get(name, {}).items()}
+        values = HOT_VALUES.get(name, {})
+        hot = {column: F.when(is_hot, values[column]).otherwise(table[column]) for column in values}
         if name == "dq_results":
             hot["run_id"] = F.when(is_hot, F.hex(F.xxhash64(*table.columns))).otherwise(table.run_id)
         table.withColumns(hot).repartition(6).write.parquet(table_path(folder, name))

@@ -59,8 +59,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_csv_keeps_awkward_text_and_plain_numbers(spark, folder):
-    texts = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", " padded ", "é\U0001f600", "back\\slash", "#", "", None]
-    numbers = [12345678.9, 0.00001, -0.5, 1e15, *[None] * 6]
+    texts = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "c\rr", " padded ", "é\U0001f600", "a\\", "#", "", None]
+    numbers = [12345678.9, 0.00001, -0.5, 1e15, *[None] * 7]
     rows = [(text, number, datetime(2025, 3, 9, 2, 30)) for text, number in zip(texts, numbers, strict=True)]
     table = small_table(spark, rows, "text string, number double, time timestamp_ntz").coalesce(1)
     path = write_csv(table, folder, "data")
@@ -127,6 +127,14 @@ def test_a_load_replaces_the_loans_and_creating_again_changes_nothing(spark, sto
     assert store.history().count() == 2
 
 
+def test_a_load_that_stopped_is_not_mistaken_for_an_empty_one(spark, store):
+    with pytest.raises(SPARK_ERRORS):
+        store.replace_loans(failing(spark.range(3).toDF("row_id")))
+    with pytest.raises(RuntimeError, match="did not finish"):
+        store.loans()
+    assert store.replace_loans(loans(spark, {})) == store.loans().count() == 1
+
+
 def test_a_load_gets_row_ids_and_nulls_for_the_columns_it_lacks(spark, store):
     store.replace_loans(loans(spark, {}, {}, {}).drop("row_id", "region").withColumn("note", F.lit("x")))
     stored = sorted_rows(store.loans(), "row_id", "loan_id", "region")
