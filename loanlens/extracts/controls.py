@@ -8,7 +8,7 @@ from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.text import names_where
 from loanlens.operators.groups import first_per_key
 from loanlens.quality.grading import failure_share, grade
-from loanlens.schemas import LOAN_ATTRIBUTES, LOAN_COLUMNS, NUMERIC_LOAN_COLUMNS
+from loanlens.schemas import LOAN_ATTRIBUTES, NUMERIC_LOAN_COLUMNS
 from loanlens.sources.scratch import checkpoint
 
 

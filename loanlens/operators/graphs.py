@@ -72,7 +72,7 @@ def _large_star(edges: DataFrame, table_bytes: int) -> DataFrame:
     """Link the larger neighbours of every node to its smallest neighbour, if that is smaller than the node."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
     moved = lookup(edges, smallest, ["low"], table_bytes=table_bytes)
-    return _as_edges(moved.selectExpr("high", "coalesce(smallest, low) AS low"))
+    return moved.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(edges: DataFrame, table_bytes: int) -> DataFrame:

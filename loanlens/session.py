@@ -8,24 +8,30 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, so Spark had better split the code for a very long list of rules.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# These give way to whatever the cluster or spark-submit has set.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # The JVM never compiles a longer method, so Spark had better split the code for a very long list of rules.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _MAX_CONCURRENT_JOBS = 8
 
 
 def start_session(app_name: str = "loanlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works with any other session."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from loanlens.functions.numbers import plain_text_sql
 from loanlens.functions.sql import quoted
+from loanlens.sources import files
+from loanlens.sources.tables import overwriting
 
 _FORMAT = {
     "header": "true",
@@ -19,12 +21,15 @@ _FORMAT = {
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Replace the CSV dataset ``<folder>/<name>`` and return its path.
 
-    The files, taken in the order of their names, keep the order of the rows. Null is an empty field and the
-    empty string is ``""``.
+    Its files are ``part-00000.csv`` and so on, in the order of the rows, so a dashboard finds them under the
+    same names after every export. Null is an empty field and the empty string is ``""``.
     """
     path = f"{folder}/{name}"
     as_text = (f"{plain_text_sql(column, kind)} AS {quoted(column)}" for column, kind in df.dtypes)
-    df.selectExpr(*as_text).write.mode("overwrite").options(**_FORMAT).csv(path)
+    overwriting(df.selectExpr(*as_text)).options(**_FORMAT).csv(path)
+    written = sorted(file for file in files.list_names(df.sparkSession, path) if file.endswith(".csv"))
+    for number, file in enumerate(written):
+        files.rename(df.sparkSession, f"{path}/{file}", f"{path}/part-{number:05}.csv")
     return path
 
 

@@ -35,6 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    file_system, source = _open_path(spark, path)
+    _, target = _open_path(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
     """Write one UTF-8 text file, holding only a few of its lines in memory at a time."""
     file_system, hadoop_path = _open_path(spark, path)

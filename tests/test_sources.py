@@ -67,7 +67,7 @@ def test_csv_keeps_awkward_text_and_plain_numbers(spark, folder):
 
     assert read_header(spark, path) == "text,number,time"
     assert rows_of(read_csv(spark, path, table.schema)) == rows_of(table)
-    with next(Path(path).glob("*.csv")).open(newline="", encoding="utf-8") as file:
+    with Path(path, "part-00000.csv").open(newline="", encoding="utf-8") as file:
         records = list(csv.DictReader(file))
     assert [record["text"] for record in records] == [text or "" for text in texts]
     assert [record["number"] for record in records[:5]] == ["12345678.9", "0.00001", "-0.5", "1000000000000000.0", ""]
