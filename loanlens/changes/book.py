@@ -15,6 +15,7 @@ from loanlens.operators.repeats import drop_repeats
 from loanlens.schemas import ATTRIBUTE_TYPES, LOAN_ATTRIBUTES, LOAN_CHANGES, TEXT, TIME, WHOLE, schema_of
 from loanlens.session import run_together
 from loanlens.sources.parts import NumberedParts
+from loanlens.sources.revisions import RevisedTable
 from loanlens.sources.tables import replace_table
 
 # Of two versions of a loan, the greater by these columns holds. They are null in a starting version.
@@ -26,23 +27,18 @@ class LoanBook:
 
     A merge writes only the batch's own loans, however large the book is. The latest version of a loan holds,
     and a deletion is kept as a version too. Batches can therefore be repeated or come in any order, and a
-    late update never revives a deleted loan. After ``max_pending`` merges they are folded into a new base.
+    late update never revives a deleted loan.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, attributes: Sequence[str] = LOAN_ATTRIBUTES, max_pending: int = 50
-    ):
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, attributes: Sequence[str] = LOAN_ATTRIBUTES):
         self.attributes = attributes
-        self.max_pending = max_pending
         types = {name: ATTRIBUTE_TYPES[name] for name in attributes}
-        self._schema = schema_of(loan_id=TEXT, **types, changed_at=TIME, last_change_id=WHOLE, is_deleted=BooleanType())
-        self._bases = NumberedParts(spark, f"{root}/base", self._schema, "generation")
+        schema = schema_of(loan_id=TEXT, **types, changed_at=TIME, last_change_id=WHOLE, is_deleted=BooleanType())
+        self._table = RevisedTable(spark, root, schema, _latest)
 
     def is_started(self) -> bool:
         """Whether the starting loans have been written completely."""
-        return self._bases.last_number() is not None
+        return self._table.has_base()
 
     def start(self, loans: DataFrame) -> None:
         """Fill a new book with the first row of each loan id. A book that has been started stays as it is."""
@@ -54,29 +50,28 @@ class LoanBook:
             "last_change_id": F.lit(None).cast(WHOLE),
             "is_deleted": F.lit(False),
         }
-        self._bases.append(drop_repeats(identified, ["loan_id"]).withColumns(unchanged))
+        self._table.write_base(drop_repeats(identified, ["loan_id"]).withColumns(unchanged))
 
     def merge(self, *batches: DataFrame) -> None:
-        """Merge batches of inserts, updates and deletes, side by side. Changes without a loan id are ignored."""
-        pending = self._pending()
-        numbered = enumerate(batches, pending.next_number())
-        writes = {number: partial(pending.write, _latest(self.as_versions(each)), number) for number, each in numbered}
-        run_together(self.spark, writes)
-        if pending.next_number() >= self.max_pending:
-            self.consolidate()
-
-    def consolidate(self) -> None:
-        """Fold the pending merges into a new base, after which reading the book is a plain scan."""
-        if self._pending().last_number() is not None:
-            self._bases.append(self._current_versions())
+        """Merge batches of inserts, updates and deletes. Changes without a loan id are ignored."""
+        if not self.is_started():
+            raise RuntimeError(f"the loan book under {self._table.root} has not been started")
+        self._table.add(*(_latest(self.as_versions(batch)) for batch in batches))
 
     def loans(self) -> DataFrame:
-        """The loans as they now stand, each with the ``last_change_id`` that was applied to it."""
-        return self._current_versions().where("NOT is_deleted").select("loan_id", *self.attributes, "last_change_id")
+        """The loans as they now stand, each with the ``last_change_id`` that was applied to it.
+
+        The base is only joined with the stamps of the pending versions, which spares it a sort and, as long as
+        these are few, a shuffle.
+        """
+        base, pending = self._table.base(), self._table.pending()
+        untouched = _unless_beaten(base, pending, ties_lose=True)
+        news = _unless_beaten(_latest(pending), base.where("changed_at IS NOT NULL"), ties_lose=False)
+        return untouched.unionByName(news).where("NOT is_deleted").select("loan_id", *self.attributes, "last_change_id")
 
     def versions(self) -> DataFrame:
         """All stored versions, current or not: at most one per loan in the base and in each pending merge."""
-        return self._bases.read_last().unionByName(self._pending().read().drop("batch"))
+        return self._table.stored_rows()
 
     def as_versions(self, changes: DataFrame) -> DataFrame:
         """Changes in the layout of :meth:`versions`."""
@@ -88,21 +83,6 @@ class LoanBook:
             "change_type <=> 'DELETE' AS is_deleted",
         )
 
-    def _current_versions(self) -> DataFrame:
-        """The base's versions that no merge has overtaken, and the merged ones that are no older than the base's."""
-        base, pending = self._bases.read_last(), self._pending()
-        if pending.last_number() is None:
-            return base
-        merged = pending.read().drop("batch")
-        news = _unless_beaten(_latest(merged), base.where("changed_at IS NOT NULL"), ties_lose=False)
-        return _unless_beaten(base, merged, ties_lose=True).unionByName(news)
-
-    def _pending(self) -> NumberedParts:
-        generation = self._bases.last_number()
-        if generation is None:
-            raise RuntimeError(f"the loan book under {self.root} has not been started")
-        return NumberedParts(self.spark, f"{self.root}/merged_into_{generation}", self._schema)
-
 
 class ChangeMerger:
     """Keeps a :class:`LoanBook` under ``folder``, and beside it the rows that no loan id ties to any loan."""
@@ -130,7 +110,7 @@ class ChangeMerger:
 
     def changes_without_id(self) -> DataFrame:
         """The changes that were set aside, each once, however often it was delivered or its batch replayed."""
-        return self._set_aside.read().drop("batch").distinct()
+        return self._set_aside.read().distinct()
 
     def _merge(self, changes: DataFrame, batches: Sequence[DataFrame]) -> None:
         jobs = {

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,16 +32,9 @@ class NumberedParts:
         """Write a part, replacing whatever an earlier attempt at it left."""
         overwriting(rows.select(*self.schema.names)).partitionBy(*partition_by).parquet(self.folder(number))
 
-    def append(self, rows: DataFrame, partition_by: Iterable[str] = ()) -> int:
-        """Write the part after the newest complete one, and return its number."""
-        number = self.next_number()
-        self.write(rows, number, partition_by)
-        return number
-
-    def next_number(self) -> int:
-        """The number after that of the newest complete part; 0 for a new table."""
-        last = self.last_number()
-        return 0 if last is None else last + 1
+    def append(self, rows: DataFrame, partition_by: Iterable[str] = ()) -> None:
+        """Write the part after the newest complete one."""
+        self.write(rows, self.next_number(), partition_by)
 
     def has(self, number: int) -> bool:
         """Whether a part has been written completely."""
@@ -50,22 +44,24 @@ class NumberedParts:
         """The numbers of the complete parts, ascending."""
         return sorted(self._newest_first())
 
-    def last_number(self, before: int | None = None) -> int | None:
-        """The number of the newest complete part, or of the newest ``before`` a number; None if there is none."""
-        return next((number for number in self._newest_first() if before is None or number < before), None)
+    def last_number(self) -> int | None:
+        """The number of the newest complete part, if there is one."""
+        return next(self._newest_first(), None)
+
+    def next_number(self) -> int:
+        """The number after that of the newest complete part; 0 for a new table."""
+        return next(self._newest_first(), -1) + 1
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The given parts, or all complete ones, with each row's part number in the ``label`` column."""
+        """The rows of the given parts, or of all complete ones."""
         folders = [self.folder(number) for number in (self.numbers() if numbers is None else numbers)]
-        schema = StructType([*self.schema]).add(self.label, "long")
         if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def read_last(self, before: int | None = None) -> DataFrame:
+    def read_last(self) -> DataFrame:
         """The newest complete part alone, for tables in which each part supersedes the one before."""
-        number = self.last_number(before)
-        return self.read([] if number is None else [number]).drop(self.label)
+        return self.read(islice(self._newest_first(), 1))
 
     def _newest_first(self) -> Iterator[int]:
         prefix = f"{self.label}="

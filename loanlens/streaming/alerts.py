@@ -1,5 +1,7 @@
 """Credit alerts from the change feed, revised whenever a late change alters what happened."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
@@ -12,68 +14,73 @@ from loanlens.operators.lookup import lookup
 from loanlens.operators.sequences import with_lookback
 from loanlens.quality.standard import DEFAULT_PD_CHECK, MIN_DEFAULTED_PD
 from loanlens.schemas import NUMBER, TEXT, TIME, WHOLE, schema_of
-from loanlens.sources.parts import NumberedParts
+from loanlens.sources.revisions import RevisedTable
 from loanlens.sources.scratch import checkpoint
-from loanlens.streaming.job import StreamJob
+from loanlens.streaming.job import StreamJob, with_batch_id
 
 _IN_TIME = ("changed_at", "change_id")
 _DESCRIBES_A_LOAN = "loan_id IS NOT NULL AND change_type != 'DELETE'"
+_CHANGE_TYPES = {"loan_id": TEXT, "changed_at": TIME, "change_id": WHOLE}
+
+_RATINGS = schema_of(**_CHANGE_TYPES, notch=IntegerType(), batch_id=WHOLE)
+_VERDICTS = schema_of(**_CHANGE_TYPES, notch=IntegerType(), notches=IntegerType(), batch_id=WHOLE)
+_STALE_ALERTS = schema_of(**_CHANGE_TYPES, is_open=BooleanType(), pd_score=NUMBER, feed_time=TIME)
 
 
 class DowngradeAlerts(StreamJob):
     """Alerts on every change that lowers a loan's rating by at least ``min_notches`` in one step.
 
-    All ratings are kept in a narrow table, because a change can arrive at any time and fall between any two.
-    For the loans of a batch, the steps from their earliest new change onwards are judged again. Only new
-    alerts and the verdicts on older steps are written, and the latest verdict on a change holds.
+    A change can arrive at any time and fall between any two, so all ratings are kept: in a narrow table, since
+    in the state store a stuck loan id would be one endless value. For the loans of a batch, the steps from
+    their earliest new change onwards are judged again, and the latest verdict on a change holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_notches: int = 2):
         super().__init__(spark, folder)
         self.min_notches = min_notches
-        rating = {"loan_id": TEXT, "changed_at": TIME, "change_id": WHOLE, "place": IntegerType()}
-        self._ratings = NumberedParts(spark, f"{folder}/ratings", schema_of(**rating))
-        self._verdicts = NumberedParts(spark, f"{folder}/alerts", schema_of(**rating, notches=IntegerType()))
+        by_batch = {"keys": ["change_id"], "order": ["batch_id"]}
+        self._ratings = RevisedTable(spark, f"{folder}/ratings", _RATINGS, partial(first_per_key, **by_batch))
+        self._verdicts = RevisedTable(spark, f"{folder}/alerts", _VERDICTS, partial(last_per_key, **by_batch))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rated = stream.where(_DESCRIBES_A_LOAN).selectExpr("loan_id", *_IN_TIME, f"{notch_sql('risk_rating')} AS place")
-        return rated.where("place IS NOT NULL")
+        rated = stream.where(_DESCRIBES_A_LOAN).selectExpr("loan_id", *_IN_TIME, f"{notch_sql('risk_rating')} AS notch")
+        return rated.where("notch IS NOT NULL")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._ratings.write(batch, batch_id)
-        arrived = self._ratings.read([batch_id])
-        position = F.struct(*_IN_TIME)
-        touched = arrived.groupBy("loan_id").agg(F.min(position).alias("earliest"))
-        known = lookup(self._ratings.read(), touched, ["loan_id"], "inner").select(
-            *self._ratings.schema.names,
-            (F.col("batch") < batch_id).alias("seen_before"),
-            F.when(position >= F.col("earliest"), F.col("change_id")).alias("to_judge"),
-        )
-        # This drops redeliveries, and of a loan's undisturbed past it leaves only the last rating.
-        steps = checkpoint(last_per_key(known, ["loan_id", "to_judge"], [*_IN_TIME, "seen_before"]))
+        """Store the new alerts, and the verdicts on older steps, which may withdraw an alert."""
+        self._ratings.add(with_batch_id(batch, batch_id))
         judged = with_lookback(
-            steps,
+            self._disturbed_steps(batch, batch_id),
             ["loan_id"],
             _IN_TIME,
             reach=1,
-            columns=lambda in_time: {"notches": F.col("place") - F.lag("place").over(in_time)},
+            columns=lambda in_time: {"notches": F.col("notch") - F.lag("notch").over(in_time)},
         )
         news = judged.where(f"to_judge IS NOT NULL AND (seen_before OR notches >= {self.min_notches})")
-        self._verdicts.write(news, batch_id)
+        self._verdicts.add(with_batch_id(news, batch_id))
 
     def result(self) -> DataFrame:
-        return (
-            last_per_key(self._verdicts.read(), ["change_id"], ["batch"])
-            .where(F.col("notches") >= self.min_notches)
-            .selectExpr(
-                "change_id",
-                "loan_id",
-                "changed_at",
-                f"{rating_sql('place - notches')} AS from_rating",
-                f"{rating_sql('place')} AS to_rating",
-                "notches",
-            )
+        alerts = self._verdicts.read().where(F.col("notches") >= self.min_notches)
+        return alerts.selectExpr(
+            "change_id",
+            "loan_id",
+            "changed_at",
+            f"{rating_sql('notch - notches')} AS from_rating",
+            f"{rating_sql('notch')} AS to_rating",
+            "notches",
+        )
+
+    def _disturbed_steps(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """For each loan of the batch, its ratings that are ``to_judge``, each once, and the last one before them."""
+        position = F.struct(*_IN_TIME)
+        touched = batch.groupBy("loan_id").agg(F.min(position).alias("earliest"))
+        known = lookup(self._ratings.stored_rows(), touched, ["loan_id"], "inner").select(
+            *_CHANGE_TYPES,
+            "notch",
+            (F.col("batch_id") < batch_id).alias("seen_before"),
+            F.when(position >= F.col("earliest"), F.col("change_id")).alias("to_judge"),
         )
+        return checkpoint(last_per_key(known, ["loan_id", "to_judge"], [*_IN_TIME, "seen_before"]))
 
 
 class StaleDefaultAlerts(StreamJob):
@@ -85,15 +92,10 @@ class StaleDefaultAlerts(StreamJob):
     """
 
     output_mode = "update"
-    # A trigger can only be displaced by an earlier one, and only go from open to corrected.
-    _PRECEDENCE = (*_IN_TIME, "is_open")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = schema_of(
-            loan_id=TEXT, changed_at=TIME, change_id=WHOLE, is_open=BooleanType(), pd_score=NUMBER, feed_time=TIME
-        )
-        self._alerts = NumberedParts(spark, f"{folder}/alerts", schema)
+        self._alerts = RevisedTable(spark, f"{folder}/alerts", _STALE_ALERTS, _one_alert_per_loan)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         changes = nan_to_null(stream).selectExpr(
@@ -125,20 +127,25 @@ class StaleDefaultAlerts(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the revised alerts, and one row without a loan id that carries the time of the other changes."""
-        revised = batch.groupBy("loan_id").agg(
-            F.min(F.struct(*self._PRECEDENCE, "pd_score")).alias("alert"), F.max("feed_time").alias("feed_time")
-        )
-        self._alerts.write(revised.select("loan_id", "alert.*", "feed_time"), batch_id)
+        self._alerts.add(_one_alert_per_loan(batch))
 
     def result(self) -> DataFrame:
         """The alerts. One that is still open turns OVERDUE as the feed's clock passes, without being rewritten."""
-        stored = self._alerts.read()
-        alerts = first_per_key(stored.where("loan_id IS NOT NULL"), ["loan_id"], self._PRECEDENCE)
+        now = self._alerts.stored_rows().agg(F.max("feed_time")).scalar()
         state = """
             CASE WHEN NOT is_open THEN 'CORRECTED'
-                 WHEN feed_time - changed_at > INTERVAL 24 HOURS THEN 'OVERDUE'
+                 WHEN now - changed_at > INTERVAL 24 HOURS THEN 'OVERDUE'
                  ELSE 'PENDING'
             END AS alert_state"""
-        now = stored.agg(F.max("feed_time")).scalar()
-        return alerts.withColumn("feed_time", now).selectExpr("loan_id", "change_id", "changed_at", "pd_score", state)
+        alerts = self._alerts.read().where("loan_id IS NOT NULL").withColumn("now", now)
+        return alerts.selectExpr("loan_id", "change_id", "changed_at", "pd_score", state)
+
+
+def _one_alert_per_loan(alerts: DataFrame) -> DataFrame:
+    """An alert can only be displaced by an earlier one, and only go from open to corrected, so the least holds.
+
+    The row without a loan id carries the time of the changes that touched no alert.
+    """
+    least = F.min(F.struct(*_IN_TIME, "is_open", "pd_score")).alias("alert")
+    combined = alerts.groupBy("loan_id").agg(least, F.max("feed_time").alias("feed_time"))
+    return combined.select("loan_id", "alert.*", "feed_time")

@@ -54,12 +54,14 @@ class LiveSectorExposure(StreamJob):
 
     def open_with(self, loans: DataFrame) -> None:
         """Take the opening position from a load. Call it before the first start; later calls do nothing."""
-        if not self._view.has(0):
+        if self._view.last_number() is None:
             self._book.start(loans)
             self._totals.write(_contributions(self._book.loans().withColumn("sign", F.lit(1))), 0)
             self._publish(0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        if not self._book.is_started():
+            raise RuntimeError("give the job its opening position with open_with() before starting it")
         return stream.where("loan_id IS NOT NULL").select(
             "loan_id", "change_id", "change_type", "changed_at", *_ATTRIBUTES
         )
@@ -68,7 +70,7 @@ class LiveSectorExposure(StreamJob):
         step = batch_id + 1
         # The totals need the book as it was before this batch, so they come first and are never redone.
         if not self._totals.has(step):
-            moved = self._totals.read_last().unionByName(_contributions(self._replacements(batch)))
+            moved = self._totals.read([step - 1]).unionByName(_contributions(self._replacements(batch)))
             sums = (F.sum(name).alias(name) for name in _TOTALS.names if name not in _TOTALS_KEY)
             self._totals.write(moved.groupBy(*_TOTALS_KEY).agg(*sums).where("loans > 0"), step)
         run_together(self.spark, {"book": partial(self._book.merge, batch), "view": partial(self._publish, step)})

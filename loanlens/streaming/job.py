@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.session import session_settings
@@ -60,3 +61,8 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the outcome."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with the micro-batch that stores them, so that later revisions can be told from earlier ones."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))

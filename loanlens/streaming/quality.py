@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from loanlens.quality.checks import Check
 from loanlens.quality.counting import RESULT_COLUMNS, add_up, graded, tally_rows
 from loanlens.quality.rows import flag_failures
 from loanlens.quality.standard import SINGLE_ROW_CHECKS, STANDARD_CHECKS
-from loanlens.schemas import DQ_RESULTS, LOAN_CHANGES, TEXT, TIME, schema_of
+from loanlens.schemas import DQ_RESULTS, LOAN_CHANGES, TEXT, TIME, WHOLE, schema_of
 from loanlens.sources.parts import NumberedParts
+from loanlens.sources.revisions import RevisedTable
 from loanlens.streaming.feeds import first_arrivals
-from loanlens.streaming.job import StreamJob
+from loanlens.streaming.job import StreamJob, with_batch_id
 
 _RESULT_TYPES = {name: DQ_RESULTS[name].dataType for name in RESULT_COLUMNS}
 
@@ -49,11 +51,11 @@ class ChangeValidator(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The changes that passed every check, whole."""
-        return self._accepted.read().drop("batch")
+        return self._accepted.read()
 
     def quarantine(self) -> DataFrame:
         """The other changes, whole and with their ``failed_checks``."""
-        return self._quarantine.read().drop("batch")
+        return self._quarantine.read()
 
     def result(self) -> DataFrame:
         names = ("change_id", "loan_id", "source_system")
@@ -75,8 +77,9 @@ class HourlyChecks(StreamJob):
         if any(check.is_uniqueness for check in checks):
             raise ValueError("hourly checks look at one change at a time, so they cannot check uniqueness")
         self.checks = checks
-        schema = schema_of(source_system=TEXT, hour_start=TIME, **_RESULT_TYPES)
-        self._hours = NumberedParts(spark, f"{folder}/hourly_results", schema)
+        schema = schema_of(source_system=TEXT, hour_start=TIME, **_RESULT_TYPES, batch_id=WHOLE)
+        latest = partial(last_per_key, keys=[*self._HOUR, "check_name", "column_name"], order=["batch_id"])
+        self._hours = RevisedTable(spark, f"{folder}/hourly_results", schema, latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         changes = first_arrivals(nan_to_null(stream.where("change_type != 'DELETE'")), "change_id")
@@ -84,10 +87,10 @@ class HourlyChecks(StreamJob):
         return graded(totals, self.checks)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.write(batch, batch_id)
+        self._hours.add(with_batch_id(batch, batch_id))
 
     def result(self) -> DataFrame:
-        return last_per_key(self._hours.read(), [*self._HOUR, "check_name", "column_name"], ["batch"]).drop("batch")
+        return self._hours.read().drop("batch_id")
 
 
 class RunningSuite(StreamJob):

@@ -54,7 +54,8 @@ class FeedSessions(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         slot = F.window("first_changed_at", f"{self.gap.total_seconds()} seconds")
-        pieces = self._sessions.read_last(before=batch_id).unionByName(_combine(batch, slot))
+        stored = self._sessions.read([batch_id - 1] if batch_id else [])
+        pieces = stored.unionByName(_combine(batch, slot))
 
         in_time = Window.partitionBy("source_system").orderBy("first_changed_at")
         active_until = F.max("last_changed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,6 +7,7 @@ import pytest
 from loanlens.changes.book import ChangeMerger, LoanBook
 from loanlens.changes.versions import version_history
 from loanlens.schemas import LOAN_CHANGES
+from loanlens.sources import revisions
 from tests.support import FEED_START, NAN, change, frame, loans, rows_of, sorted_rows
 
 BATCHES = (
@@ -17,11 +18,12 @@ BATCHES = (
 
 
 @pytest.mark.parametrize(("order", "max_pending"), [((0, 1, 1, 2), 50), ((1, 2, 0, 1), 1), ((2, 1, 0), 2)])
-def test_order_replays_and_consolidation_do_not_change_the_book(spark, folder, order, max_pending):
+def test_order_replays_and_folding_do_not_change_the_book(spark, folder, monkeypatch, order, max_pending):
+    monkeypatch.setattr(revisions, "MAX_PENDING", max_pending)
     later_copy = {"loan_id": "L3", "loan_amount": 9.0}
     opening = loans(spark, *({"loan_id": name} for name in ("L1", "L2", "L3", None)), later_copy)
     for number in order:
-        book = LoanBook(spark, folder, ["loan_amount"], max_pending)
+        book = LoanBook(spark, folder, ["loan_amount"])
         book.start(opening)
         book.merge(frame(spark, BATCHES[number], LOAN_CHANGES))
     assert sorted_rows(book.loans()) == [("L2", None, 4), ("L3", 1000.0, None), ("unknown", 6.0, 6)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.schemas import DQ_RESULTS, RAW_LOANS, WHOLE, schema_of
 from loanlens.session import broadcast_limit, run_together, session_settings
+from loanlens.sources import revisions
 from loanlens.sources.csv_files import read_csv, read_header, write_csv
 from loanlens.sources.parts import NumberedParts
 from loanlens.sources.scratch import new_folder, shared_folder
@@ -108,8 +109,18 @@ def test_a_part_counts_only_once_complete_and_a_replay_replaces_it(spark, folder
     assert parts.numbers() == [0]
     for _ in range(2):
         parts.write(spark.range(1, 3), 1)
-    assert sorted_rows(parts.read()) == [(0, 0), (1, 1), (2, 1)]
-    assert rows_of(parts.read_last(before=1)) == [(0,)]
+    assert sorted_rows(parts.read()) == [(0,), (1,), (2,)]
+    assert (sorted_rows(parts.read([0])), sorted_rows(parts.read_last())) == ([(0,)], [(1,), (2,)])
+
+
+def test_folding_keeps_the_pending_parts_few_and_changes_no_row(spark, folder, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_PENDING", 3)
+    table = revisions.RevisedTable(spark, folder, schema_of(id=WHOLE), lambda rows: rows.distinct())
+    table.add(spark.range(2), spark.range(3))
+    assert (table.has_base(), table.pending().count(), table.read().count()) == (False, 5, 3)
+    table.add(spark.range(4))
+    table.add(spark.range(1))
+    assert (table.base().count(), table.pending().count(), table.read().count()) == (4, 1, 4)
 
 
 def test_missing_tables_read_as_empty_with_a_warning(store, caplog):

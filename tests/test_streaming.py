@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanlens.registry import QUERIES, STREAM_JOBS
 from loanlens.schemas import LOAN_CHANGES
+from loanlens.sources import revisions
 from loanlens.streaming.alerts import DowngradeAlerts, StaleDefaultAlerts
 from loanlens.streaming.exposure import LiveSectorExposure
 from loanlens.streaming.feeds import watch_folder
@@ -45,6 +46,8 @@ def test_a_stored_but_uncommitted_batch_is_replayed_harmlessly(spark, hostile_di
             raise RuntimeError("made-up stop")
 
     monkeypatch.setattr(job_type, "store_batch", store_then_stop_once)
+    # The batch that is replayed has then already been folded into a new base.
+    monkeypatch.setattr(revisions, "MAX_PENDING", 2)
     with pytest.raises(StreamingQueryException, match="made-up stop"):
         query(spark, hostile_dir, folder)
     assert_same_rows(query(spark, hostile_dir, folder).toArrow(), run_sql(STATEMENTS[query], hostile_dir))
