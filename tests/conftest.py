@@ -2,9 +2,9 @@
 
 import pytest
 
-from loanlens.operators import lookup, sequences
 from loanlens.session import session_settings, start_session
 from tests.hostile_tables import write_empty_tables, write_hostile_tables
+from tests.support import NO_BROADCASTS, tiny_thresholds
 
 _UNUSED_EVENTS = (
     "SparkListenerJobStart",
@@ -48,11 +48,9 @@ def spark(tmp_path_factory, event_folder):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the routes of huge ones: no broadcasts, salted hot keys and many blocks."""
-    monkeypatch.setattr(sequences, "MIN_BLOCK_ROWS", 2)
-    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    """Make small tables take the routes of huge ones."""
+    with tiny_thresholds(), session_settings(spark, NO_BROADCASTS):
         yield
 
 

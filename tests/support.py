@@ -2,8 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -12,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanlens.operators import lookup, sequences
 from loanlens.schemas import DQ_RESULTS, RAW_LOANS, TABLES
 
 NAN = math.nan
 FEED_START = datetime(2025, 7, 1)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 CLEAN_LOAN = {
     "customer_id": "CUST1000",
@@ -39,6 +43,13 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def tiny_thresholds() -> Iterator[None]:
+    """Salt hot keys and cut sequences into blocks however few rows they have."""
+    with patch.object(sequences, "MIN_BLOCK_ROWS", 2), patch.object(lookup, "HOT_KEY_ROWS", 1):
+        yield
+
+
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
