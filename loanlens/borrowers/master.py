@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.text import ascii_upper_sql
 from loanlens.operators.graphs import connected_components
+from loanlens.operators.groups import FIRST_ROW, repeated_keys
 from loanlens.operators.lookup import lookup, measure_bytes
-from loanlens.operators.repeats import FIRST_ROW, repeated_keys
 from loanlens.sources.scratch import checkpoint
 
 

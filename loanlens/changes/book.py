@@ -10,8 +10,7 @@ from pyspark.sql.types import BooleanType
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literal
-from loanlens.operators.groups import last_per_key
-from loanlens.operators.repeats import drop_repeats
+from loanlens.operators.groups import first_per_key, last_per_key
 from loanlens.schemas import ATTRIBUTE_TYPES, LOAN_ATTRIBUTES, LOAN_CHANGES, TEXT, TIME, WHOLE, schema_of
 from loanlens.session import run_together
 from loanlens.sources.parts import NumberedParts
@@ -50,7 +49,7 @@ class LoanBook:
             "last_change_id": F.lit(None).cast(WHOLE),
             "is_deleted": F.lit(False),
         }
-        self._table.write_base(drop_repeats(identified, ["loan_id"]).withColumns(unchanged))
+        self._table.write_base(first_per_key(identified, ["loan_id"], ["row_id"]).withColumns(unchanged))
 
     def merge(self, *batches: DataFrame) -> None:
         """Merge batches of inserts, updates and deletes. Changes without a loan id are ignored."""

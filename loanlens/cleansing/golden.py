@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.text import names_where
-from loanlens.operators.repeats import FIRST_ROW, mark_repeats
+from loanlens.operators.groups import FIRST_ROW, repeated_keys
+from loanlens.operators.lookup import lookup
 from loanlens.schemas import LOAN_ATTRIBUTES
 from loanlens.session import run_together
 from loanlens.sources.tables import replace_table
@@ -27,15 +28,19 @@ def golden_records(loans: DataFrame) -> DataFrame:
     ``conflicting_columns`` names the attributes on which the rows disagree. Only repeated ids are aggregated,
     and every aggregate keeps a single value, so a stuck id costs no more memory than a loan with two rows.
     """
-    marked = mark_repeats(nan_to_null(loans.where("loan_id IS NOT NULL")), ["loan_id"])
+    identified = nan_to_null(loans.where("loan_id IS NOT NULL"))
+    marked = lookup(identified, repeated_keys(identified, ["loan_id"]), ["loan_id"], spread_by=["row_id"])
+    # With the row id in this test both branches need the same columns, and so share one shuffle of the book.
+    is_repeated = F.expr(f"(row_id >= {FIRST_ROW}) IS TRUE")
+
     latest = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, row_id)) AS {name}") for name in LOAN_ATTRIBUTES]
     conflicts = names_where({name: f"min({name}) != max({name})" for name in LOAN_ATTRIBUTES})
     resolved = (
-        marked.where(F.col(FIRST_ROW).isNotNull())
+        marked.where(is_repeated)
         .groupBy("loan_id")
         .agg(*latest, F.count("*").alias("copy_count"), conflicts.alias("conflicting_columns"))
     )
-    single = marked.where(F.col(FIRST_ROW).isNull()).selectExpr(
+    single = marked.where(~is_repeated).selectExpr(
         "loan_id", *LOAN_ATTRIBUTES, "1L AS copy_count", "'' AS conflicting_columns"
     )
     return single.unionByName(resolved)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.sql import literal, quoted
 
+FIRST_ROW = "_first_row"
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by the ``order`` columns."""
@@ -31,6 +33,15 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return ranked.where(F.col(rank) <= k)
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str], row_key: str = "row_id") -> DataFrame:
+    """The keys that occur more than once, nulls being equal, each with its lowest ``row_key`` in ``FIRST_ROW``.
+
+    Where most keys are unique, this is a far smaller table to look rows up in than one of all keys.
+    """
+    counted = df.groupBy(*map(quoted, keys)).agg(F.min(quoted(row_key)).alias(FIRST_ROW), F.count("*").alias("_rows"))
+    return counted.where("_rows > 1").drop("_rows")
+
+
 def count_values(df: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
     """``column_name``, ``value`` and ``row_count`` for several text columns, in one scan.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literal, literals, quoted
 from loanlens.functions.text import names_where
+from loanlens.operators.groups import FIRST_ROW, repeated_keys
 from loanlens.operators.lookup import lookup
-from loanlens.operators.repeats import FIRST_ROW, repeated_keys
 from loanlens.quality.checks import Check, applicable
 from loanlens.quality.standard import STANDARD_CHECKS
 

@@ -10,10 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.graphs import connected_components, find_roots
-from loanlens.operators.groups import count_values, first_per_key, last_per_key, top_per_key
+from loanlens.operators.groups import count_values, first_per_key, last_per_key, repeated_keys, top_per_key
 from loanlens.operators.lookup import lookup
 from loanlens.operators.ranks import exact_quantiles, histogram_quantiles, score_performance
-from loanlens.operators.repeats import drop_repeats
 from loanlens.operators.sampling import draw_sample
 from loanlens.operators.sequences import BLOCK, spells, with_blocks, with_lookback
 from loanlens.session import session_settings
@@ -66,9 +65,9 @@ def test_values_are_counted_where_wanted(table, rows):
     assert dict(rows_of(count_values(table, {"k": "v = 1"}), "value", "row_count")) == expected
 
 
-@pytest.mark.usefixtures("either_route")
-def test_dropping_repeats_keeps_each_first_row(table, rows):
-    assert Counter(rows_of(drop_repeats(table, ["k"]))) == Counter(group[0] for group in by_key(rows).values())
+def test_repeated_keys_come_with_their_first_row(table, rows):
+    expected = {key: group[0][1] for key, group in by_key(rows).items() if len(group) > 1}
+    assert dict(rows_of(repeated_keys(table, ["k"]))) == expected
 
 
 @pytest.mark.usefixtures("either_route")

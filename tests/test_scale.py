@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.cleansing.golden import golden_records
 from loanlens.quality.counting import tally
 from loanlens.quality.standard import SINGLE_ROW_CHECKS
 from loanlens.registry import QUERIES
@@ -100,6 +101,12 @@ def test_the_duplicate_check_shuffles_nothing_but_the_id(spark):
     assert sorted(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == ["", "loan_id:string"]
 
 
+def test_golden_records_shuffle_the_book_once(spark, skewed_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        plan = final_plan(golden_records(read_table(spark, skewed_dir, "raw_loans")))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("name", ["risk_tier_summary", "sector_exposure", "expected_loss_cube", "portfolio_runoff"])
 def test_summaries_scan_once_with_the_status_filter_pushed_down(spark, name):
     plan = final_plan(QUERIES[name](spark, data_dir("sf0.001")))
