@@ -1,7 +1,7 @@
 """Inputs shared by the models. Whatever a row holds, each has a defined value within a fixed range.
 
 That lets every model learn from one scan of the book: loans are counted per combination of a few such inputs,
-and fitting works on these counts, whose number is bounded however large the book is.
+and fitting works on these counts, which hardly grow with the book.
 """
 
 from loanlens.codes import STANDARD_CODES

@@ -10,7 +10,7 @@ from loanlens.functions.numbers import log_grid_sql
 from loanlens.functions.ratings import notch_sql, rating_sql
 from loanlens.functions.sql import literals
 from loanlens.models.features import HELD_OUT_SQL, category_count, code_number_sql, valid_score_sql
-from loanlens.operators.ranks import histogram_quantiles
+from loanlens.operators.ranks import exact_quantiles
 from loanlens.sources.scratch import checkpoint
 
 # What is proposed when there is nothing at all to learn from: the middle of the scale.
@@ -59,8 +59,8 @@ def rating_accuracy(imputed: DataFrame) -> DataFrame:
 def impute_scores(loans: DataFrame) -> DataFrame:
     """Estimate a default probability for every loan, and keep the ``known_pd`` as the final one if valid.
 
-    The estimate is the median score, to within half a percent, of loans with the same rating and status, or
-    failing that of the same rating, or of all loans. Stale and mistyped scores would skew a mean, but not this.
+    The estimate is the exact median score of loans with the same rating and status, or failing that of the
+    same rating, or of all loans. Medians are untouched by the stale and mistyped scores that would skew a mean.
     """
     examples = loans.selectExpr(
         "row_id",
@@ -107,13 +107,11 @@ def _fit_tree(training: DataFrame, seed: int) -> DecisionTreeClassificationModel
 
 def _median_table(training: DataFrame) -> list[list[float]]:
     """The estimate for each rating number and status number. In the peer groups below, null stands for any."""
-    bars = training.groupBy("rating_no", "status_no", F.expr(log_grid_sql("known_pd")).alias("score")).agg(
-        F.count("*").alias("row_count")
-    )
-    peers = bars.selectExpr("*", "stack(3, rating_no, status_no, rating_no, NULL, NULL, NULL) AS (rating, status)")
+    scores = checkpoint(training.groupBy("rating_no", "status_no", "known_pd").agg(F.count("*").alias("loans")))
+    peers = scores.selectExpr("*", "stack(3, rating_no, status_no, rating_no, NULL, NULL, NULL) AS (rating, status)")
     medians = {
         (row.rating, row.status): row.median
-        for row in histogram_quantiles(peers, ["rating", "status"], "score", {"median": 0.5}).collect()
+        for row in exact_quantiles(peers, ["rating", "status"], "known_pd", {"median": 0.5}, weight="loans").collect()
         if row.status is None or row.value_count >= MIN_SUPPORT
     }
     overall = medians.get((None, None), FALLBACK_PD)

@@ -3,8 +3,10 @@
 Of ``n`` values in ascending order, the quantile for a share is the one at position ``share * n``, rounded up.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,25 +16,30 @@ from loanlens.operators.sequences import BLOCK, with_blocks
 from loanlens.sources.scratch import checkpoint
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
     """One row per group, with its non-null ``value_count`` and a column for each of the named ``shares``.
 
     The values are cut into blocks. The blocks' sizes tell which of them hold the wanted positions, and only
     the values in these few are shuffled and sorted.
+
+    :param weight: a column that says how many values a row stands for, if not one.
     """
-    blocked = with_blocks(df.select(*keys, column).dropna(subset=column), keys, [column])
-    sizes = blocked.groupBy(*keys, BLOCK).agg(F.count("*").alias("row_count"))
-    holds_a_quantile = F.greatest(F.lit(False), *map(_holds_quantile, shares.values()))
-    wanted = _with_positions(sizes, keys, BLOCK).where(holds_a_quantile).drop("row_count")
+    values = df.select(*keys, column, F.expr(weight or "1").alias("row_count")).dropna(subset=column)
+    blocked = with_blocks(values, keys, [column])
+    row_count = F.sum("row_count").alias("row_count")
+    blocks = _with_positions(blocked.groupBy(*keys, BLOCK).agg(row_count), keys, BLOCK)
+    wanted = blocks.where(reduce(operator.or_, map(_holds_quantile, shares.values()))).drop("row_count")
 
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(column)
-    values = (
+    candidates = (
         lookup(blocked, wanted, [*keys, BLOCK], "inner")
         .groupBy(*wanted.columns, column)
-        .agg(F.count("*").alias("row_count"))
+        .agg(row_count)
         .withColumn("_before", F.col("_before") + _sum_before("row_count", in_block))
     )
-    return _pick_quantiles(values, keys, column, shares)
+    return _pick_quantiles(candidates, keys, column, shares)
 
 
 def histogram_quantiles(bars: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:

@@ -107,7 +107,7 @@ class QualityStore:
 
 
 def _with_month(results: DataFrame) -> DataFrame:
-    declared = results.select(*DQ_RESULTS.names).to(DQ_RESULTS)
+    declared = results.select(*(F.col(field.name).cast(field.dataType) for field in DQ_RESULTS))
     return declared.withColumn("check_month", F.trunc(F.col("checked_at").cast("date"), "month"))
 
 

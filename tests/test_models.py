@@ -89,6 +89,13 @@ def test_held_out_answers_change_no_prediction(spark, model, target, wrong, pred
     assert by_row_id(model(book))[prediction].equals(by_row_id(model(altered.repartition(3)))[prediction])
 
 
+def test_a_book_that_is_scored_from_a_fixed_scale_is_imputed_exactly(spark):
+    scale = {rating: 0.0013 * 2**notch for notch, rating in enumerate(RATINGS)}
+    book = loans(spark, *[{"risk_rating": rating, "pd_score": score} for rating, score in scale.items()] * 50)
+    assert impute_scores(book).where("predicted_pd != known_pd").isEmpty()
+    assert impute_ratings(book).where("predicted_rating != known_rating").isEmpty()
+
+
 def test_odd_rows_get_valid_predictions(spark):
     table = loans(spark, *ODD_LOANS * 5)
     assert by_row_id(challenge_default_risk(table)).default_probability.between(0, 1, "neither").all()
