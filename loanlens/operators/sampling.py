@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,38 +55,47 @@ def draw_sample(
     sizes = tuple(size // parts + (index < size % parts) for index in range(parts))
 
     ends = list(accumulate(part_size for part_size in sizes if part_size))
-    cutoffs = _cutoffs(tickets, bars, ends)
     part = F.lit(None).cast("int")
-    for number in range(len(ends), 0, -1):
-        part = F.when(ticket <= cutoffs[ends[number - 1]], number).otherwise(part)
+    for number, cutoff in enumerate(_cutoffs(tickets, bars, ends), 1):
+        part = F.coalesce(part, F.when(ticket <= cutoff, number))
     return Sample(sizes, part)
 
 
+class _Range(NamedTuple):
+    """The tickets from ``first`` to ``last``: how many lie ``below`` them, and how many ``up_to`` their end."""
+
+    first: int
+    last: int
+    below: int
+    up_to: int
+
+
 def _histogram(tickets: DataFrame, shift: int) -> dict[int, int]:
     """Rows per ticket prefix, in ascending order of the prefixes."""
     return dict(sorted(tickets.groupBy(F.shiftright("ticket", shift)).count().collect()))
 
 
-def _cutoffs(tickets: DataFrame, bars: dict[int, int], ranks: list[int]) -> dict[int, int]:
-    """For each rank, a value with exactly that many tickets at or below it."""
-    cutoffs = {}
-    # For each open rank: where the range that holds it starts, and how many tickets lie below that.
-    searches = {rank: (-(2**63), 0) for rank in ranks}
-    for shift, next_shift in zip(_SHIFTS, (*_SHIFTS[1:], None), strict=True):
-        for rank, (start, below) in searches.items():
-            for prefix, rows in bars.items():
-                if prefix << shift < start:
-                    continue
-                if below + rows >= rank:
-                    searches[rank] = (prefix << shift, below)
-                    if below + rows == rank:
-                        cutoffs[rank] = ((prefix + 1) << shift) - 1
-                    break
-                below += rows
-        searches = {rank: search for rank, search in searches.items() if rank not in cutoffs}
-        if not searches:
-            return cutoffs
-        if next_shift is not None:
-            prefixes = [start >> shift for start, _ in searches.values()]
-            bars = _histogram(tickets.where(F.shiftright("ticket", shift).isin(prefixes)), next_shift)
-    raise ValueError("the row key has repeated values, so no sample has exactly this size")
+def _bar_with_rank(rank: int, within: _Range, bars: dict[int, int], shift: int) -> _Range:
+    """The bar of a histogram that holds the ticket with this rank, given a wider range that does."""
+    below = within.below
+    for prefix, rows in bars.items():
+        if prefix << shift >= within.first:
+            if below + rows >= rank:
+                return _Range(prefix << shift, ((prefix + 1) << shift) - 1, below, below + rows)
+            below += rows
+    raise RuntimeError("the rows changed while the sample was being drawn")
+
+
+def _cutoffs(tickets: DataFrame, bars: dict[int, int], ranks: list[int]) -> list[int]:
+    """For each rank, a value with exactly that many tickets at or below it. ``bars`` is the coarsest histogram."""
+    everything = _Range(-(2**63), 2**63 - 1, 0, sum(bars.values()))
+    ranges = {rank: _bar_with_rank(rank, everything, bars, _SHIFTS[0]) for rank in ranks}
+    finer_shifts = iter(_SHIFTS[1:])
+    while too_wide := {rank: found for rank, found in ranges.items() if found.up_to > rank}:
+        shift = next(finer_shifts, None)
+        if shift is None:
+            raise ValueError("the row key has repeated values, so no sample has exactly this size")
+        inside = " OR ".join(f"ticket BETWEEN {found.first} AND {found.last}" for found in too_wide.values())
+        bars = _histogram(tickets.where(inside), shift)
+        ranges |= {rank: _bar_with_rank(rank, found, bars, shift) for rank, found in too_wide.items()}
+    return [ranges[rank].last for rank in ranks]

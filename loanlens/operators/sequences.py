@@ -1,8 +1,12 @@
 """Ordered computations per key that never put all rows of a hot key into one task.
 
 A window partitioned by a key alone sorts that key's rows in a single task. Here a long sequence is first cut
-into blocks of consecutive rows. The work is done inside each block, and a second window, which sees only the
-rows at the blocks' edges together, repairs the seams. Results are the same as those of the plain window.
+into blocks of consecutive rows, and the work takes two passes, each a window over lanes of a key's rows:
+
+1. Every block is a lane. This settles all rows but those at the edges of the blocks.
+2. The edge rows of all blocks meet in one lane, where the seams are repaired. The others stay in their own.
+
+Results are the same as those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,12 +17,13 @@ from pyspark.sql import functions as F
 from loanlens.session import shuffle_partitions
 from loanlens.sources.scratch import checkpoint
 
+type Measures = Mapping[str, Callable[[str], Column]]
+
 BLOCK = "_block"
 MIN_BLOCK_ROWS = 500
 MAX_CUTS = 2**17 - 1
 _BLOCKS_PER_PARTITION = 4
-# The lane in which the edge rows of all blocks of a key meet.
-_SEAMS = -1
+_SEAM_LANE = -1
 
 
 def with_blocks(
@@ -26,31 +31,20 @@ def with_blocks(
 ) -> DataFrame:
     """Add the column ``BLOCK``: a number that never falls along a key's rows and keeps each block small.
 
-    Blocks start at cut points, which are a hash sample of at most ``MAX_CUTS`` positions. They follow the
-    data, so a key whose rows all share one instant is still split by the later ``order`` columns.
+    Blocks start at cut points, which are positions picked from the data. A key whose rows all share one instant
+    is therefore still split by the later ``order`` columns. The cuts affect only the balance, never a result.
 
     :param sample_from: rows with the same key and order columns that are cheaper to read than ``df``, such
-        as the table before an aggregation. The cut points affect only the balance, never a result.
+        as the table before an aggregation.
     """
-    source = df if sample_from is None else sample_from
-    cut_limit = min(2 * _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession) - 1, MAX_CUTS)
-    key_hash, position = F.xxhash64(*keys).alias("_key_hash"), F.struct(*order).alias("_position")
-
-    stride = source.selectExpr(f"greatest(count(*) DIV {cut_limit // 2}, {MIN_BLOCK_ROWS})").scalar()
-    draw = F.xxhash64("_key_hash", "_position")
-    cuts = checkpoint(
-        source.select(key_hash, position)
-        .where(draw % stride == 0)
-        .distinct()
-        .orderBy(draw)
-        .limit(cut_limit)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    )
+    max_cuts = min(2 * _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession) - 1, MAX_CUTS)
+    place = F.xxhash64(*keys).alias("_key_hash"), F.struct(*order).alias("_position")
+    cuts = _pick_cuts((df if sample_from is None else sample_from).select(*place), max_cuts)
 
-    placed = df.select("*", key_hash, position, F.lit(0).alias(BLOCK)).join(F.broadcast(cuts), "_key_hash", "left")
+    # The broadcast holds at most MAX_CUTS positions.
+    placed = df.select("*", *place, F.lit(0).alias(BLOCK)).join(F.broadcast(cuts), "_key_hash", "left")
     # A binary search for the number of cut points at or before the row, one projection per bit.
-    for bit in reversed(range(cut_limit.bit_length())):
+    for bit in reversed(range(max_cuts.bit_length())):
         further = f"{BLOCK} + {2**bit}"
         placed = placed.withColumn(BLOCK, F.expr(f"IF(get(_cuts, {further} - 1) <= _position, {further}, {BLOCK})"))
     return placed.select(*df.columns, BLOCK)
@@ -69,14 +63,12 @@ def with_lookback(
     :param columns: builds the new columns from an ordered window, as in ``{"before": F.lag("x").over(w)}``.
     """
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    # The head of a block looks back beyond its start, and the tail is what the next head will need.
     is_head = F.row_number().over(in_block) <= reach
     is_tail = F.lead(BLOCK, reach).over(in_block).isNull()
+    lane = F.when(is_head | is_tail, _SEAM_LANE).otherwise(F.col(BLOCK))
     local = with_blocks(df, keys, order, sample_from).withColumns(
-        {
-            **columns(in_block),
-            "_is_head": is_head,
-            "_lane": F.when(is_head | is_tail, _SEAMS).otherwise(F.col(BLOCK)),
-        }
+        {**columns(in_block), "_is_head": is_head, "_lane": lane}
     )
     at_seams = columns(Window.partitionBy(*keys, "_lane").orderBy(*order))
     repaired = {name: F.when(F.col("_is_head"), value).otherwise(F.col(name)) for name, value in at_seams.items()}
@@ -88,7 +80,7 @@ def spells(
     keys: Sequence[str],
     order: Sequence[str],
     state: Sequence[str],
-    measures: Mapping[str, Callable[[str], Column]] | None = None,
+    measures: Measures | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows that agree in the ``state`` columns.
@@ -100,28 +92,6 @@ def spells(
         such as ``F.sum`` or ``F.max``.
     """
     measures = measures or {}
-
-    def join_pieces(pieces: DataFrame) -> DataFrame:
-        in_lane = Window.partitionBy(*keys, "_lane").orderBy("_start")
-        continues = F.col("_may_continue") & F.col("_state").eqNullSafe(F.lag("_state").over(in_lane))
-        marked = pieces.withColumns(
-            {
-                "_number": F.row_number().over(in_lane),
-                "_opening": F.when(~continues, F.col("_start")),
-                "ended_at": F.coalesce("ended_at", F.lead(F.col("_start")[order[0]]).over(in_lane)),
-            }
-        )
-        so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            marked.withColumn("_start", F.last("_opening", ignorenulls=True).over(so_far))
-            .groupBy(*keys, "_lane", "_start", "_state")
-            .agg(
-                (F.min("_number") == 1).alias("_may_continue"),
-                F.max_by("ended_at", "_number").alias("ended_at"),
-                *(combine(name).alias(name) for name, combine in measures.items()),
-            )
-        )
-
     rows = with_blocks(df, keys, order, sample_from).select(
         *keys,
         *measures,
@@ -131,6 +101,42 @@ def spells(
         F.lit(True).alias("_may_continue"),
         F.lit(None).alias("ended_at"),
     )
+    pieces = _join_pieces(rows, keys, order[0], measures)
     at_edge = F.col("_may_continue") | F.col("ended_at").isNull()
-    pieces = join_pieces(rows).withColumn("_lane", F.when(at_edge, _SEAMS).otherwise(F.col("_lane")))
-    return join_pieces(pieces).select(*keys, "_state.*", "_start.*", "ended_at", *measures)
+    pieces = pieces.withColumn("_lane", F.when(at_edge, _SEAM_LANE).otherwise(F.col("_lane")))
+    return _join_pieces(pieces, keys, order[0], measures).select(*keys, "_state.*", "_start.*", "ended_at", *measures)
+
+
+def _pick_cuts(places: DataFrame, max_cuts: int) -> DataFrame:
+    """For each key hash its sorted ``_cuts``. They are picked by hash, about half of ``max_cuts`` in all."""
+    rows_per_cut = places.selectExpr(f"greatest(count(*) DIV {max_cuts // 2}, {MIN_BLOCK_ROWS})").scalar()
+    draw = F.xxhash64("_key_hash", "_position")
+    picked = places.where(draw % rows_per_cut == 0).distinct().orderBy(draw).limit(max_cuts)
+    return checkpoint(picked.groupBy("_key_hash").agg(F.sort_array(F.collect_list("_position")).alias("_cuts")))
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], time: str, measures: Measures) -> DataFrame:
+    """Within each lane, join the neighbouring pieces of spells that have the same state.
+
+    A piece ``_may_continue`` another as long as nothing is known to come right before it, and its ``ended_at``
+    is null as long as nothing is known to come right after.
+    """
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy("_start")
+    continues = F.col("_may_continue") & F.col("_state").eqNullSafe(F.lag("_state").over(in_lane))
+    marked = pieces.withColumns(
+        {
+            "_number": F.row_number().over(in_lane),
+            "_opening": F.when(~continues, F.col("_start")),
+            "ended_at": F.coalesce("ended_at", F.lead(F.col("_start")[time]).over(in_lane)),
+        }
+    )
+    so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        marked.withColumn("_start", F.last("_opening", ignorenulls=True).over(so_far))
+        .groupBy(*keys, "_lane", "_start", "_state")
+        .agg(
+            (F.min("_number") == 1).alias("_may_continue"),
+            F.max_by("ended_at", "_number").alias("ended_at"),
+            *(combine(name).alias(name) for name, combine in measures.items()),
+        )
+    )

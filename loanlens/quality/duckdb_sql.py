@@ -163,7 +163,8 @@ WITH cells AS (
     FROM (SELECT row_id AS row_no, COLUMNS(*)::TEXT FROM {without_nan("raw_loans")})
     UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(* EXCLUDE (row_no))))
 ), measured AS (
-    SELECT dq_rules.*, cells.text, scope_column ISNULL OR scopes.text = scope_value AS in_scope,
+    SELECT dq_rules.*, scope_column ISNULL OR scopes.text = scope_value AS in_scope,
+           CASE WHEN cells.is_number AND cells.text = '-0.0' THEN '0.0' ELSE cells.text END AS text,
            CASE rule_kind WHEN 'RANGE' THEN try_cast(cells.text AS DOUBLE) ELSE length(cells.text) END AS size
     FROM dq_rules JOIN cells ON cells.name = column_name
     LEFT JOIN cells scopes ON scopes.name = scope_column AND scopes.row_no = cells.row_no
