@@ -22,7 +22,8 @@ type Measures = Mapping[str, Callable[[str], Column]]
 BLOCK = "_block"
 MIN_BLOCK_ROWS = 500
 MAX_CUTS = 2**17 - 1
-_BLOCKS_PER_PARTITION = 4
+# Random cuts make blocks of very uneven size, so it takes many of them to fill partitions evenly.
+_BLOCKS_PER_PARTITION = 16
 _SEAM_LANE = -1
 
 

@@ -70,9 +70,7 @@ def publish_run(store: QualityStore, run: Run, folder: str) -> Publication:
         "report": partial(write_report, logged_results(store, run), datasets, run, f"{folder}/reports"),
         "exports": partial(export_datasets, spark, datasets, f"{folder}/dashboard"),
     }
-    publication = Publication(datasets=datasets, **run_together(spark, jobs))
-    logger.info("Run %s is %s; see %s", run.run_id, publication.report.overall, publication.report.path)
-    return publication
+    return Publication(datasets=datasets, **run_together(spark, jobs))
 
 
 def ingest(store: QualityStore, loans: DataFrame) -> int:

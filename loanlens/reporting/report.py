@@ -4,6 +4,7 @@ Spark renders the table rows. They are streamed into the file one partition at a
 codes have made long is neither cut off nor held in memory.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from html import escape
@@ -18,6 +19,8 @@ from loanlens.quality.grading import run_verdict
 from loanlens.quality.suite import Run
 from loanlens.sources import files
 
+logger = logging.getLogger(__name__)
+
 _STYLE = """<style>
 body { font: 15px/1.5 system-ui, sans-serif; color: #1f2933; max-width: 76rem; margin: 2rem auto; }
 table { border-collapse: collapse; width: 100%; font-variant-numeric: tabular-nums; }
@@ -61,6 +64,7 @@ def write_report(results: DataFrame, portfolio: Mapping[str, DataFrame], run: Ru
 
     path = f"{folder}/dq_report_{run.checked_at:%Y%m%d_%H%M%S}.html"
     files.write_lines(results.sparkSession, path, _page(run, verdict, [checks, tiers, sectors, days]))
+    logger.info("Run %s is %s; see %s", run.run_id, verdict.overall, path)
     return Report(path, *verdict, tiers.rows_shown, sectors.rows_shown, days.rows_shown)
 
 

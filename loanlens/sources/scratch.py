@@ -3,12 +3,15 @@
 Nothing is kept on an executor's own disk, so losing an executor loses no finished step.
 """
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -27,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Working in %s", folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: where they keep their state, and how they start and resume."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.session import session_settings
 
+logger = logging.getLogger(__name__)
+
 # State that grows with the number of keys belongs on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +55,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_and_log)
         )
         with session_settings(self.spark, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -62,6 +65,10 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _store_and_log(self, batch: DataFrame, batch_id: int) -> None:
+        self.store_batch(batch, batch_id)
+        logger.info("Stored batch %d under %s", batch_id, self.folder)
+
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     """Mark rows with the micro-batch that stores them, so that later revisions can be told from earlier ones."""
