@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One quality run generates more than the 100 classes that Spark keeps by default, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
