@@ -98,8 +98,9 @@ class ExactSum:
         self._count = f"count({value})"
 
     def decimal(self) -> Column:
-        """The unrounded sum as a decimal; null if the group has no values or one that is too large."""
-        return F.expr(self._exact)
+        """The unrounded sum as a decimal; null if the group has no values, and an error if it is too large."""
+        too_large = f"IF({self._count} > 0, raise_error('the sum is too large to be kept as a decimal'), NULL)"
+        return F.expr(f"coalesce({self._exact}, {too_large})")
 
     def subtotal(self) -> Column:
         """The unrounded sum in a form that :func:`add_subtotals` can add up further."""

@@ -39,9 +39,9 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with the given columns and no rows."""
+    """A table with the given columns and no rows. The filter lets Spark drop it from unions and joins."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    return spark.range(0).selectExpr(*columns)
+    return spark.range(0).selectExpr(*columns).where("false")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loanlens.codes import RATINGS
@@ -118,6 +119,13 @@ def test_sums_round_halves_away_from_zero_and_never_overflow(spark, amounts, tot
     assert subtotals.agg(add_subtotals("part", 2)).first()[0] == total
 
 
+def test_a_sum_that_must_be_a_decimal_fails_rather_than_vanishes(spark):
+    amounts = spark.range(200_000).selectExpr("9e12 AS loan_amount")
+    assert amounts.where("id < 100000").agg(ExactSum(AMOUNT).decimal()).first()[0] == 9 * 10**17
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        amounts.agg(ExactSum(AMOUNT).decimal()).collect()
+
+
 def test_draws_follow_their_distributions_and_are_independent(spark):
     draws, size = Draws(seed=3, keys=["id"]), 40_000
     columns = draws.uniform("a"), draws.uniform("b"), Draws(4, ["id"]).uniform("a"), draws.normal("a")
