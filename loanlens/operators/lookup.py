@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 4_096
 _SAMPLE_SHARE = 0.01
 _BYTES_PER_FIELD = 16
+# Where in a key's hash the numbers of its three bits in a Bloom filter's word start.
+_BLOOM_SHIFTS = (58, 52, 46)
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -38,6 +40,7 @@ def lookup(
     where: Column | None = None,
     table_bytes: int | None = None,
     spread_by: Sequence[str] | None = None,
+    few_match: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``table`` on ``keys``, null matching null, without overloading any one task.
 
@@ -48,9 +51,13 @@ def lookup(
     :param where: a further join condition on the other columns.
     :param table_bytes: a known upper bound on the table's size. Without one, the table is saved and measured.
     :param spread_by: fact columns that vary within a key; by default all.
+    :param few_match: most facts of this inner or left_semi join have no match, so it pays to sift them out
+        ahead of a shuffle.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join is not a lookup")
+    if any(facts.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise ValueError("the keys must have the same types on both sides, since they are hashed")
     if table_bytes is None:
         table = checkpoint(table)
         table_bytes = measure_bytes(table)
@@ -58,6 +65,8 @@ def lookup(
         return _join(facts, F.broadcast(table), keys, how, where)
 
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    if few_match and how in ("inner", "left_semi"):
+        facts = _possible_matches(facts, table, key_hash)
     hot_hashes = _hot_hashes(facts, key_hash)
     if not hot_hashes:
         return _join(facts, table, keys, how, where)
@@ -71,6 +80,20 @@ def lookup(
     return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
 
 
+def _possible_matches(facts: DataFrame, table: DataFrame, key_hash: str) -> DataFrame:
+    """All facts whose key is in the table, and few others, by a Bloom filter that is kept as rows of 64 bits.
+
+    The filter has no more rows than fit the broadcast threshold. More keys only make it let more facts through.
+    """
+    words = broadcast_limit(facts.sparkSession) // (2 * _BYTES_PER_FIELD)
+    if words < 1:
+        return facts
+    word = f"pmod({key_hash}, {words})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {shift}) & 63))" for shift in _BLOOM_SHIFTS)
+    bloom = table.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def _hot_hashes(facts: DataFrame, key_hash: str) -> list[int]:
     """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
     sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)

@@ -74,7 +74,7 @@ class DowngradeAlerts(StreamJob):
         """For each loan of the batch, its ratings that are ``to_judge``, each once, and the last one before them."""
         position = F.struct(*_IN_TIME)
         touched = batch.groupBy("loan_id").agg(F.min(position).alias("earliest"))
-        known = lookup(self._ratings.stored_rows(), touched, ["loan_id"], "inner").select(
+        known = lookup(self._ratings.stored_rows(), touched, ["loan_id"], "inner", few_match=True).select(
             *_CHANGE_TYPES,
             "notch",
             (F.col("batch_id") < batch_id).alias("seen_before"),

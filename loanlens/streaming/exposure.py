@@ -81,7 +81,8 @@ class LiveSectorExposure(StreamJob):
     def _replacements(self, batch: DataFrame) -> DataFrame:
         """For each loan of the batch, its stored version with ``sign`` -1 and the version that wins with +1."""
         arriving = self._book.as_versions(batch)
-        stored = lookup(self._book.versions(), arriving.select("loan_id").distinct(), ["loan_id"], "left_semi")
+        touched = arriving.select("loan_id").distinct()
+        stored = lookup(self._book.versions(), touched, ["loan_id"], "left_semi", few_match=True)
         version = f"struct({', '.join([*VERSION_ORDER, 'is_deleted', *_ATTRIBUTES])})"
         return (
             stored.selectExpr("loan_id", f"{version} AS old", f"{version} AS new")

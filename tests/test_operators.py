@@ -79,6 +79,19 @@ def test_a_lookup_equals_a_null_safe_join(spark, table, how):
     assert sorted_rows(lookup(table, small, ["k"], how, where=enough)) == sorted_rows(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sifting_the_facts_first_changes_no_result(spark, table, how):
+    keys = table.where("k IS NULL OR row_id < 300").select("k").distinct()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        sifted = lookup(table, keys, ["k"], how, few_match=True)
+    assert sorted_rows(sifted) == sorted_rows(lookup(table, keys, ["k"], how))
+
+
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark, table):
+    with pytest.raises(ValueError, match="same types"):
+        lookup(table, spark.range(3).toDF("v"), ["v"])
+
+
 def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark):
     facts = spark.range(1000).toDF("k")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):

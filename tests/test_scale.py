@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.cleansing.golden import golden_records
+from loanlens.operators.lookup import lookup
 from loanlens.quality.counting import tally
 from loanlens.quality.standard import SINGLE_ROW_CHECKS
 from loanlens.registry import QUERIES
@@ -90,6 +91,15 @@ def test_that_measure_does_notice_a_plain_window(spark, event_folder, skewed_dir
     assert max(map(max, stages)) > max(map(sum, stages)) / 4
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_book(spark, event_folder):
+    book, batch = (spark.range(size).selectExpr("hex(id) AS loan_id") for size in (1_000_000, 20_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "128k"}):
+        touched = lookup(book, batch, ["loan_id"], "left_semi", few_match=True)
+        stages = shuffled_rows_per_task(spark, event_folder, touched.toArrow)
+    assert touched.count() == 20_000
+    assert sum(map(sum, stages)) < 100_000
+
+
 def test_all_row_checks_share_one_scan_of_the_columns_they_need(spark):
     plan = final_plan(tally(read_table(spark, data_dir("sf0.001"), "raw_loans"), SINGLE_ROW_CHECKS))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
