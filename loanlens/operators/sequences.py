@@ -21,6 +21,8 @@ type Measures = Mapping[str, Callable[[str], Column]]
 
 BLOCK = "_block"
 MIN_BLOCK_ROWS = 500
+# A block is many times longer than a look back, or its edges would bring most of a hot key into one lane.
+BLOCK_ROWS_PER_REACH = 20
 MAX_CUTS = 2**17 - 1
 # Random cuts make blocks of very uneven size, so it takes many of them to fill partitions evenly.
 _BLOCKS_PER_PARTITION = 16
@@ -28,7 +30,7 @@ _SEAM_LANE = -1
 
 
 def with_blocks(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None, min_rows: int = 0
 ) -> DataFrame:
     """Add the column ``BLOCK``: a number that never falls along a key's rows and keeps each block small.
 
@@ -37,10 +39,12 @@ def with_blocks(
 
     :param sample_from: rows with the same key and order columns that are cheaper to read than ``df``, such
         as the table before an aggregation.
+    :param min_rows: how long the blocks of a hot key should at least be on average.
     """
     max_cuts = min(2 * _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession) - 1, MAX_CUTS)
     place = F.xxhash64(*keys).alias("_key_hash"), F.struct(*order).alias("_position")
-    cuts = _pick_cuts((df if sample_from is None else sample_from).select(*place), max_cuts)
+    source = df if sample_from is None else sample_from
+    cuts = _pick_cuts(source.select(*place), max_cuts, max(min_rows, MIN_BLOCK_ROWS))
 
     # The broadcast holds at most MAX_CUTS positions.
     placed = df.select("*", *place, F.lit(0).alias(BLOCK)).join(F.broadcast(cuts), "_key_hash", "left")
@@ -68,7 +72,7 @@ def with_lookback(
     is_head = F.row_number().over(in_block) <= reach
     is_tail = F.lead(BLOCK, reach).over(in_block).isNull()
     lane = F.when(is_head | is_tail, _SEAM_LANE).otherwise(F.col(BLOCK))
-    local = with_blocks(df, keys, order, sample_from).withColumns(
+    local = with_blocks(df, keys, order, sample_from, min_rows=BLOCK_ROWS_PER_REACH * reach).withColumns(
         {**columns(in_block), "_is_head": is_head, "_lane": lane}
     )
     at_seams = columns(Window.partitionBy(*keys, "_lane").orderBy(*order))
@@ -108,9 +112,9 @@ def spells(
     return _join_pieces(pieces, keys, order[0], measures).select(*keys, "_state.*", "_start.*", "ended_at", *measures)
 
 
-def _pick_cuts(places: DataFrame, max_cuts: int) -> DataFrame:
+def _pick_cuts(places: DataFrame, max_cuts: int, min_rows: int) -> DataFrame:
     """For each key hash its sorted ``_cuts``. They are picked by hash, about half of ``max_cuts`` in all."""
-    rows_per_cut = places.selectExpr(f"greatest(count(*) DIV {max_cuts // 2}, {MIN_BLOCK_ROWS})").scalar()
+    rows_per_cut = places.selectExpr(f"greatest(count(*) DIV {max_cuts // 2}, {min_rows})").scalar()
     draw = F.xxhash64("_key_hash", "_position")
     picked = places.where(draw % rows_per_cut == 0).distinct().orderBy(draw).limit(max_cuts)
     return checkpoint(picked.groupBy("_key_hash").agg(F.sort_array(F.collect_list("_position")).alias("_cuts")))

@@ -120,7 +120,10 @@ def test_blocks_keep_the_order_and_split_a_hot_key_whose_times_all_tie(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("reach", [1, 3, 60])
-def test_looking_back_equals_the_plain_window(table, reach):
+def test_looking_back_equals_the_plain_window(table, monkeypatch, reach):
+    # Blocks are then far shorter than the look back, which has to cross many of them.
+    monkeypatch.setattr("loanlens.operators.sequences.BLOCK_ROWS_PER_REACH", 0)
+
     def columns(ordered):
         return {"far": F.lag("v", reach).over(ordered), "total": F.sum("v").over(ordered.rowsBetween(-reach, -1))}
 
