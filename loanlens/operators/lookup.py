@@ -64,9 +64,9 @@ def lookup(
     if table_bytes <= broadcast_limit(facts.sparkSession):
         return _join(facts, F.broadcast(table), keys, how, where)
 
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    key_hash = _key_hash(keys)
     if few_match and how in ("inner", "left_semi"):
-        facts = _possible_matches(facts, table, key_hash)
+        facts = possible_matches(facts, table, keys, broadcast_limit(facts.sparkSession))
     hot_hashes = _hot_hashes(facts, key_hash)
     if not hot_hashes:
         return _join(facts, table, keys, how, where)
@@ -80,12 +80,12 @@ def lookup(
     return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def _possible_matches(facts: DataFrame, table: DataFrame, key_hash: str) -> DataFrame:
+def possible_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
     """All facts whose key is in the table, and few others, by a Bloom filter that is kept as rows of 64 bits.
 
-    The filter has no more rows than fit the broadcast threshold. More keys only make it let more facts through.
+    The filter is broadcast, and has no more rows than fit ``max_bytes``. More keys only make it let more facts through.
     """
-    words = broadcast_limit(facts.sparkSession) // (2 * _BYTES_PER_FIELD)
+    key_hash, words = _key_hash(keys), max_bytes // (2 * _BYTES_PER_FIELD)
     if words < 1:
         return facts
     word = f"pmod({key_hash}, {words})"
@@ -94,6 +94,10 @@ def _possible_matches(facts: DataFrame, table: DataFrame, key_hash: str) -> Data
     return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
 def _hot_hashes(facts: DataFrame, key_hash: str) -> list[int]:
     """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
     sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)

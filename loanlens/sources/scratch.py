@@ -10,9 +10,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.session import session_settings
+
 logger = logging.getLogger(__name__)
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,3 +42,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows now and continue from the saved copy."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, for large results: a compressed table from which later steps read only some columns.
+
+    Nothing can need the shuffles that led up to the table again, so Spark is told to release them at once.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
