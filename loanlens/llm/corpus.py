@@ -14,19 +14,12 @@ from loanlens.operators.lookup import lookup, measure_bytes
 from loanlens.sources.scratch import saved
 from loanlens.sources.tables import table_path
 
-TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 # The hash tells apart texts that share an id or have none.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the ``TABLES`` of a data folder, with the columns and types that its files have."""
+    """A data folder's ``documents``, ``labels``, ``benchmark`` or ``conversations``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -55,6 +48,12 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.select(*(F.col(alias).alias(name) for alias, name in carried.items()), *found)
 
 
+def with_same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator drop rows or change texts, and give the result exactly the columns of ``docs``."""
+    wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    return operator(wrapped).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace ``text``, and keep ``n_chars`` true to it if there is such a column."""
     changed = docs.withColumn("text", text)

@@ -13,7 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.corpus import DOCUMENT_KEY, indices, keyed_texts, let, merged_spans, whole_text, with_findings
+from loanlens.llm.corpus import (
+    DOCUMENT_KEY,
+    indices,
+    keyed_texts,
+    let,
+    merged_spans,
+    whole_text,
+    with_findings,
+    with_same_columns,
+)
 from loanlens.operators.lookup import lookup, measure_bytes, possible_matches
 from loanlens.sources.scratch import saved
 
@@ -73,8 +82,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which no window of the benchmark occurs, unchanged."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return find_contamination(wrapped, benchmark, window_words).where(F.size("hit_spans") == 0).select("row.*")
+    is_clean = F.size("hit_spans") == 0
+    return with_same_columns(docs, lambda rows: find_contamination(rows, benchmark, window_words).where(is_clean))
 
 
 def _winnow(texts: DataFrame, sizes: Sequence[int], gram_words: int) -> DataFrame:

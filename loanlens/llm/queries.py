@@ -1,5 +1,6 @@
 """The corpus operators applied to the tables of a data folder, with the settings that production uses."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -9,15 +10,22 @@ from pyspark.sql import functions as F
 from loanlens.llm.corpus import read_corpus_table, whole_text
 from loanlens.llm.decontamination import count_words, find_contamination
 from loanlens.llm.long_repeats import remove_long_repeats
+from loanlens.llm.near_duplicates import find_near_duplicates
 from loanlens.llm.quality import train_quality_model
 from loanlens.llm.sentence_spans import remove_repeated_spans
+from loanlens.llm.surrogates import replace_personal_data
 from loanlens.llm.tokenization import BytePairTokenizer, load_tokenizer
 from loanlens.llm.toxicity import ToxicityModel, train_toxicity_model
 from loanlens.llm.training import is_held_out
 
+logger = logging.getLogger(__name__)
+
 TOXICITY_THRESHOLD = 0.3
 QUALITY_THRESHOLD = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SURROGATE_KEY_SETTING = "spark.loanlens.surrogates.secret"
+
+_TRIAL_KEY = "a public key for trials"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +78,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id and size of its class of copies and near copies."""
+    classes = find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document with surrogates in place of its personal data, and the number and kinds of those."""
+    replaced = replace_personal_data(read_corpus_table(spark, data_dir, "documents"), surrogate_key(spark))
+    return replaced.select("doc_id", "text", F.size("replaced_kinds").cast("long").alias("n_replaced"), "replaced_kinds")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of the ids and the decoded text."""
     tokenizer = standard_tokenizer(tokenizer_dir)
@@ -92,6 +112,14 @@ def standard_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     return load_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, a public key is used, with a warning."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        logger.warning("Set %s, or anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
+    return key or _TRIAL_KEY
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
 
