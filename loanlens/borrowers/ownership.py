@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import AMOUNT, ExactSum, add_subtotals
+from loanlens.functions.numbers import AMOUNT, Total, exact_sum
 from loanlens.operators.graphs import find_roots
 from loanlens.portfolio.summaries import active_loans
 
@@ -18,7 +18,7 @@ def group_exposure(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     per_customer = (
         active_loans(loans)
         .groupBy(F.col("customer_id").alias("node"))
-        .agg(F.count("*").alias("loans"), ExactSum(AMOUNT).subtotal().alias("amount"))
+        .agg(F.count("*").alias("loans"), exact_sum(AMOUNT).subtotal().alias("amount"))
     )
     return (
         members.join(per_customer, "node", "left")
@@ -26,6 +26,6 @@ def group_exposure(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("member_count"),
             F.zeroifnull(F.sum("loans")).alias("loan_count"),
-            F.zeroifnull(add_subtotals("amount", places=2)).alias("total_exposure"),
+            F.zeroifnull(Total.of_subtotals("amount").rounded(2)).alias("total_exposure"),
         )
     )

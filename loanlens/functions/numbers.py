@@ -7,6 +7,8 @@ zero. A floating-point sum would depend on the order of the rows and land on the
 import math
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,11 @@ from loanlens.functions.sql import literal, quoted
 # A sum of 21-bit pieces fits a bigint for four trillion rows.
 _PIECE_BITS = 21
 _BIGINT_DIGITS = 18
-_TOTAL_TYPE = "DECIMAL(37, 19)"
 _FACTOR_PLACES = 20
+# From this many digits on, a double prints as a whole number.
+_DOUBLE_DIGITS = 17
+_WHOLE_TYPE = "DECIMAL(38, 0)"
+_FRACTION_TYPE = "DECIMAL(35, 19)"
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def plain_text_sql(column: str, kind: str) -> str:
 
 @dataclass(frozen=True)
 class Figure:
-    """A double column with the decimal ``places`` it usually has and the most ``digits`` before the point."""
+    """A double column with the most decimal ``places``, and ``digits`` before the point, that it usually has."""
 
     column: str
     places: int
@@ -63,7 +68,7 @@ class Figure:
 
     @property
     def fits_sql(self) -> str:
-        """SQL that is true where the value is small enough to be added exactly."""
+        """SQL that is true where the value is of the usual size."""
         return f"abs({quoted(self.column)}) < 1e{self.digits}"
 
 
@@ -74,60 +79,91 @@ LGD = Figure("lgd_score", places=4, digits=3)
 FAILURE_RATE = Figure("failure_rate", places=6, digits=3)
 
 
-class ExactSum:
-    """Aggregate expressions for the exact sum of a figure, or of a product of figures. Nulls are skipped.
+@dataclass(frozen=True)
+class Total:
+    """SQL aggregates for an exact sum, and the figures that are reported from it.
 
-    Casting every double to a decimal makes an aggregate about ten times slower. Values with the usual
-    number of places are therefore added as whole numbers of their last place, and only the others take the
-    slow way. A group with a value too large for its figure, such as infinity, is summed in floating point.
+    No single decimal holds both 38 digits and small places, so the sum is a ``whole`` number plus a ``fraction``.
+    The whole number is null only where no decimal can hold a value or the sum: at infinity, or from 1e38 on. Then the
+    floating-point sum ``rough`` stands in. ``count`` is the number of values.
     """
 
-    def __init__(self, *factors: Figure):
-        value = " * ".join(quoted(factor.column) for factor in factors)
-        fits = " AND ".join(factor.fits_sql for factor in factors)
-        usual = f"{fits} AND {_has_usual_places(factors, value)}"
-        decimals = " * ".join(
-            f"try_cast({quoted(factor.column)} AS DECIMAL({factor.digits + _FACTOR_PLACES}, {_FACTOR_PLACES}))"
-            for factor in factors
-        )
-        in_range = f"sum(IF(NOT ({fits}), {literal(math.inf)}, abs({value}))) < 1e{_BIGINT_DIGITS}"
-        quick = f"try_cast({_sum_in_pieces(factors, usual)} AS {_TOTAL_TYPE})"
-        slow = f"try_cast(coalesce(try_sum(IF({usual}, NULL, {decimals})), 0) AS {_TOTAL_TYPE})"
-        self._exact = f"IF({in_range}, {quick} + {slow}, NULL)"
-        self._rough = f"sum({value})"
-        self._count = f"count({value})"
-
-    def decimal(self) -> Column:
-        """The unrounded sum as a decimal; null if the group has no values, and an error if it is too large."""
-        too_large = f"IF({self._count} > 0, raise_error('the sum is too large to be kept as a decimal'), NULL)"
-        return F.expr(f"coalesce({self._exact}, {too_large})")
+    whole: str
+    fraction: str
+    rough: str
+    count: str
+
+    @classmethod
+    def of_subtotals(cls, column: str) -> Self:
+        """Add up a column of :meth:`subtotal` values."""
+        whole, fraction, rough, count = (f"{quoted(column)}.{name}" for name in ("whole", "fraction", "rough", "count"))
+        all_exact = f"IF(count({whole}) = count({rough}), try_sum({whole}), NULL)"
+        return cls(all_exact, f"CAST(sum({fraction}) AS {_FRACTION_TYPE})", f"sum({rough})", f"sum({count})")
 
     def subtotal(self) -> Column:
-        """The unrounded sum in a form that :func:`add_subtotals` can add up further."""
-        return F.expr(f"struct({self._exact} AS exact, {self._rough} AS rough)")
+        """The unrounded sum in a form that :meth:`of_subtotals` can add up further."""
+        return F.expr(
+            f"struct({self.whole} AS whole, {self.fraction} AS fraction, {self.rough} AS rough, {self.count} AS count)"
+        )
 
     def rounded(self, places: int) -> Column:
-        """The sum as a double, rounded to ``places``."""
-        return F.expr(f"coalesce(DOUBLE(round({self._exact}, {places})), round({self._rough}, {places}))")
+        """The sum as a double, rounded to ``places``; null if there are no values."""
+        return _rounded(self.whole, self.fraction, self.rough, places)
 
     def mean(self, places: int, *, percent: bool = False) -> Column:
         """The mean as a double, or as a percentage, rounded to ``places``."""
-        places, scale = (places + 2, 100) if percent else (places, 1)
-        exact, rough = (
-            f"round(try_divide({total}, {self._count}), {places}) * {scale}" for total in (self._exact, self._rough)
-        )
-        return F.expr(f"coalesce(DOUBLE({exact}), {rough})")
+        left_over = f"CAST(try_mod({self.whole}, {self.count}) AS DECIMAL(16, 0))"
+        whole = f"try_divide({self.whole} - {left_over}, {self.count})"
+        fraction, rough = (f"try_divide({part}, {self.count})" for part in (f"{left_over} + {self.fraction}", self.rough))
+        return _rounded(whole, fraction, rough, *((places + 2, 100) if percent else (places, 1)))
 
     def exceeds(self, limit: int) -> Column:
-        """Whether the unrounded sum is above ``limit``; null if the group has no values."""
-        return F.expr(f"coalesce({self._exact} > {limit}, {self._rough} > {limit})")
+        """Whether the unrounded sum is above ``limit``; null if there are no values."""
+        return F.expr(f"coalesce(try_subtract({limit}, {self.whole}) < ceil({self.fraction}), {self.rough} > {limit})")
+
 
+def exact_sum(*factors: Figure) -> Total:
+    """The exact sum of a figure, or of a product of figures. Nulls are skipped.
 
-def add_subtotals(column: str, places: int) -> Column:
-    """Aggregate that adds up a column of :meth:`ExactSum.subtotal` values and rounds to ``places``."""
-    exact, rough = f"{quoted(column)}.exact", f"{quoted(column)}.rough"
-    all_exact = f"IF(count({exact}) = count({rough}), try_sum({exact}), NULL)"
-    return F.expr(f"coalesce(DOUBLE(round({all_exact}, {places})), round(sum({rough}), {places}))")
+    Casting every double to a decimal makes an aggregate about ten times slower. Values of the usual size and places are
+    therefore added as whole numbers of their last place, and only the others as decimals. Those keep 19 places, or in a
+    product 17, and at least 6 if a factor is unusually large.
+    """
+    value = " * ".join(quoted(factor.column) for factor in factors)
+    usual = " AND ".join([*(factor.fits_sql for factor in factors), _has_usual_places(factors, value)])
+    quick = _sum_in_pieces(factors, usual)
+    decimals = _as_decimals(factors)
+    whole = f"coalesce({', '.join(f'CAST(floor({one}) AS {_WHOLE_TYPE})' for one in decimals)})"
+    fraction = f"coalesce({', '.join(f'CAST(pmod({one}, 1) AS {_FRACTION_TYPE})' for one in decimals)})"
+    wholes, fractions = (f"coalesce(try_sum(IF({usual} OR {value} IS NULL, NULL, {part})), 0)" for part in (whole, fraction))
+    all_held = f"every(IF({value} IS NULL, NULL, {usual} OR {whole} IS NOT NULL))"
+    return Total(
+        whole=f"IF({all_held}, try_add(floor({quick}), {wholes}), NULL)",
+        fraction=f"CAST(pmod({quick}, 1) + CAST({fractions} AS {_FRACTION_TYPE}) AS {_FRACTION_TYPE})",
+        rough=f"sum({value})",
+        count=f"count({value})",
+    )
+
+
+def _rounded(whole: str, fraction: str, rough: str, places: int, scale: int = 1) -> Column:
+    """A sum that is too large to be joined with its fraction has no places as a double anyway."""
+    moderate = f"round(try_cast({whole} AS DECIMAL({_DOUBLE_DIGITS}, 0)) + {fraction}, {places}) * {scale}"
+    huge = f"DOUBLE(try_add({whole}, round({fraction}))) * {scale}"
+    return F.expr(f"coalesce(DOUBLE({moderate}), {huge}, round({rough}, {places}) * {scale})")
+
+
+def _as_decimals(factors: tuple[Figure, ...]) -> list[str]:
+    """SQL for the product as a decimal with many places, and as one with many digits. Each is null if too narrow."""
+    if len(factors) == 1:
+        choices = [[f"DECIMAL({_DOUBLE_DIGITS + _FACTOR_PLACES}, {_FACTOR_PLACES})"], [_WHOLE_TYPE]]
+    else:
+        narrow = [f"DECIMAL({factor.digits + _FACTOR_PLACES}, {_FACTOR_PLACES})" for factor in factors]
+        choices = [narrow, [f"DECIMAL(38, {_FACTOR_PLACES - factor.digits})" for factor in factors]]
+    casts = (
+        (f"try_cast({quoted(factor.column)} AS {kind})" for factor, kind in zip(factors, kinds, strict=True))
+        for kinds in choices
+    )
+    return [reduce("try_multiply({}, {})".format, terms) for terms in casts]
 
 
 def _units(figure: Figure) -> str:

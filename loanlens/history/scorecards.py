@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import FAILURE_RATE, ExactSum, nan_to_null
+from loanlens.functions.numbers import FAILURE_RATE, exact_sum, nan_to_null
 from loanlens.operators.groups import last_per_key
 from loanlens.operators.lookup import lookup
 from loanlens.quality.grading import (
@@ -70,7 +70,7 @@ def trend(history: DataFrame) -> DataFrame:
         .agg(
             F.min("checked_at").alias("checked_at"),
             *grade_counters(),
-            ExactSum(FAILURE_RATE).mean(4, percent=True).alias("avg_failure_pct"),
+            exact_sum(FAILURE_RATE).mean(4, percent=True).alias("avg_failure_pct"),
         )
         .drop("day")
         .orderBy("checked_at", "run_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import AMOUNT, ExactSum
+from loanlens.functions.numbers import AMOUNT, exact_sum
 from loanlens.operators.groups import top_per_key
 from loanlens.portfolio.summaries import active_loans
 from loanlens.sources.scratch import checkpoint
@@ -19,7 +19,7 @@ def largest_borrowers(loans: DataFrame, top: int = 10) -> DataFrame:
         active_loans(loans)
         .where("customer_id IS NOT NULL AND loan_amount > 0")
         .groupBy("region", "customer_id")
-        .agg(F.count("*").alias("loan_count"), ExactSum(AMOUNT).rounded(2).alias("exposure"))
+        .agg(F.count("*").alias("loan_count"), exact_sum(AMOUNT).rounded(2).alias("exposure"))
     )
     regions = exposures.groupBy(F.col("region").alias("of_region")).agg(
         F.sum("exposure").alias("total"), F.expr("sum(exposure * exposure) AS squares")

@@ -4,18 +4,22 @@ They read the loans as stored: repeated rows, negative amounts and misspelt code
 show what downstream systems would see. Amounts are added across currencies without conversion.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import parse_day
-from loanlens.functions.numbers import AMOUNT, EXPOSURE, LGD, PD, ExactSum, nan_to_null
+from loanlens.functions.numbers import AMOUNT, EXPOSURE, LGD, PD, Total, exact_sum, nan_to_null
 
 # Exposure above which a sector and region counts as a high or a medium concentration.
 HIGH_EXPOSURE = 5_000_000
 MEDIUM_EXPOSURE = 1_000_000
 
+_FACTORS = {"amount": (AMOUNT,), "pd": (PD,), "lgd": (LGD,), "loss": (PD, LGD, EXPOSURE)}
+_OVER_LOANS = {name: exact_sum(*factors) for name, factors in _FACTORS.items()}
+_OVER_CELLS = {name: Total.of_subtotals(name) for name in _FACTORS}
+
 
 def active_loans(loans: DataFrame) -> DataFrame:
     """The loans with status ACTIVE, with NaN as null."""
@@ -24,18 +28,7 @@ def active_loans(loans: DataFrame) -> DataFrame:
 
 def risk_tiers(loans: DataFrame) -> DataFrame:
     """Count, exposure, mean scores and mean expected loss of the active loans per rating, riskiest first."""
-    return (
-        active_loans(loans)
-        .groupBy("risk_rating")
-        .agg(
-            F.count("*").alias("loan_count"),
-            ExactSum(AMOUNT).rounded(2).alias("total_exposure"),
-            ExactSum(PD).mean(4).alias("avg_pd"),
-            ExactSum(LGD).mean(4).alias("avg_lgd"),
-            ExactSum(PD, LGD, EXPOSURE).mean(2).alias("avg_expected_loss"),
-        )
-        .orderBy(F.desc("avg_pd"), "risk_rating")
-    )
+    return _risk_tiers(active_loans(loans), F.count("*"), _OVER_LOANS)
 
 
 def concentration_tier(
@@ -47,17 +40,23 @@ def concentration_tier(
 
 def sector_concentration(loans: DataFrame, high: int = HIGH_EXPOSURE, medium: int = MEDIUM_EXPOSURE) -> DataFrame:
     """Active exposure per sector and region, with a tier that depends on the unrounded sum."""
-    exposure = ExactSum(AMOUNT)
-    return (
-        active_loans(loans)
-        .groupBy("sector", "region")
-        .agg(
-            F.count("*").alias("loan_count"),
-            exposure.rounded(2).alias("total_exposure"),
-            ExactSum(PD).mean(4).alias("avg_pd"),
-            concentration_tier(exposure.exceeds, high, medium).alias("concentration_tier"),
-        )
-    )
+    return _sector_concentration(active_loans(loans), F.count("*"), _OVER_LOANS, high, medium)
+
+
+def active_cells(loans: DataFrame) -> DataFrame:
+    """Subtotals of the active loans per rating, sector and region. Both summaries above can be made from these."""
+    subtotals = (total.subtotal().alias(name) for name, total in _OVER_LOANS.items())
+    return active_loans(loans).groupBy("risk_rating", "sector", "region").agg(F.count("*").alias("loans"), *subtotals)
+
+
+def risk_tiers_of_cells(cells: DataFrame) -> DataFrame:
+    """:func:`risk_tiers` from :func:`active_cells`."""
+    return _risk_tiers(cells, F.sum("loans"), _OVER_CELLS)
+
+
+def sector_concentration_of_cells(cells: DataFrame) -> DataFrame:
+    """:func:`sector_concentration` from :func:`active_cells`."""
+    return _sector_concentration(cells, F.sum("loans"), _OVER_CELLS, HIGH_EXPOSURE, MEDIUM_EXPOSURE)
 
 
 def daily_originations(loans: DataFrame) -> DataFrame:
@@ -67,8 +66,8 @@ def daily_originations(loans: DataFrame) -> DataFrame:
         .groupBy(parse_day("origination_date").alias("snapshot_date"))
         .agg(
             F.count("*").alias("new_loans"),
-            ExactSum(AMOUNT).rounded(2).alias("new_volume"),
-            ExactSum(PD).mean(4).alias("avg_pd"),
+            exact_sum(AMOUNT).rounded(2).alias("new_volume"),
+            exact_sum(PD).mean(4).alias("avg_pd"),
             F.expr("count_if(status = 'DEFAULTED') AS defaults"),
         )
         .orderBy("snapshot_date")
@@ -103,3 +102,25 @@ def loss_cube(loans: DataFrame, dimensions: Sequence[str] = ("region", "sector",
         F.sum("loss").alias("expected_loss"),
     )
     return cube.select("grouped_by", *dimensions, "loan_count", "customer_count", "total_exposure", "expected_loss")
+
+
+def _risk_tiers(rows: DataFrame, count: Column, totals: Mapping[str, Total]) -> DataFrame:
+    tiers = rows.groupBy("risk_rating").agg(
+        count.alias("loan_count"),
+        totals["amount"].rounded(2).alias("total_exposure"),
+        totals["pd"].mean(4).alias("avg_pd"),
+        totals["lgd"].mean(4).alias("avg_lgd"),
+        totals["loss"].mean(2).alias("avg_expected_loss"),
+    )
+    return tiers.orderBy(F.desc("avg_pd"), "risk_rating")
+
+
+def _sector_concentration(
+    rows: DataFrame, count: Column, totals: Mapping[str, Total], high: int, medium: int
+) -> DataFrame:
+    return rows.groupBy("sector", "region").agg(
+        count.alias("loan_count"),
+        totals["amount"].rounded(2).alias("total_exposure"),
+        totals["pd"].mean(4).alias("avg_pd"),
+        concentration_tier(totals["amount"].exceeds, high, medium).alias("concentration_tier"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_number, parse_day
-from loanlens.functions.numbers import AMOUNT, ExactSum, add_subtotals, nan_to_null
+from loanlens.functions.numbers import AMOUNT, Total, exact_sum, nan_to_null
 
 
 def moving_originations(loans: DataFrame, days: int = 30) -> DataFrame:
@@ -73,7 +73,7 @@ def runoff(loans: DataFrame, start: date, months: int = 120) -> DataFrame:
     # Unreadable dates go by their count. A filter on the dates would move to the scan and parse them again.
     spans = (
         dated.groupBy("loan_type", *within_horizon)
-        .agg(F.expr("count(opens, closes) AS loans"), ExactSum(AMOUNT).subtotal().alias("amount"))
+        .agg(F.expr("count(opens, closes) AS loans"), exact_sum(AMOUNT).subtotal().alias("amount"))
         .where("loans > 0")
     )
     by_month = spans.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months)))).withColumns(
@@ -81,5 +81,5 @@ def runoff(loans: DataFrame, start: date, months: int = 120) -> DataFrame:
     )
     return by_month.groupBy("loan_type", F.last_day(F.add_months(F.lit(start), "month")).alias("month_end")).agg(
         F.zeroifnull(F.sum("loans")).alias("loan_count"),
-        F.zeroifnull(add_subtotals("amount", places=2)).alias("outstanding_amount"),
+        F.zeroifnull(Total.of_subtotals("amount").rounded(2)).alias("outstanding_amount"),
     )

@@ -9,13 +9,12 @@ from fractions import Fraction
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loanlens.codes import RATINGS
 from loanlens.functions.dates import is_time_sql, parse_day, seconds_between, start_of_hour
 from loanlens.functions.draws import Draws
-from loanlens.functions.numbers import AMOUNT, EXPOSURE, LGD, PD, ExactSum, add_subtotals, log_grid_sql, nan_to_null
+from loanlens.functions.numbers import AMOUNT, EXPOSURE, LGD, PD, Total, exact_sum, log_grid_sql, nan_to_null
 from loanlens.functions.ratings import notch_sql, rating_sql
 from loanlens.functions.sql import literal, quoted
 from loanlens.functions.text import ascii_upper_sql, shape_sql, unpadded_sql
@@ -91,7 +90,7 @@ def test_exact_sums_match_fractions_whatever_the_number_of_places(spark):
         for _ in range(1200)
     ]
     columns = "k int, loan_amount double, pd_score double, lgd_score double, exposure_at_default double"
-    figures = ExactSum(AMOUNT).rounded(2), ExactSum(PD).mean(4), ExactSum(PD, LGD, EXPOSURE).mean(2)
+    figures = exact_sum(AMOUNT).rounded(2), exact_sum(PD).mean(4), exact_sum(PD, LGD, EXPOSURE).mean(2)
     for key, *found in small_table(spark, rows, columns).groupBy("k").agg(*figures).collect():
         group = [[Fraction(repr(value)) for value in row[1:]] for row in rows if row[0] == key]
         assert found == [
@@ -107,23 +106,36 @@ def test_exact_sums_match_fractions_whatever_the_number_of_places(spark):
         ([1.005], 1.01),
         ([-1.005, None], -1.01),
         ([9e12, 0.005, -9e12], 0.01),
+        ([1e13, *[100.01] * 1000], 10000000100010.0),
+        ([1e13, 1.015, 0.01, 0.01, 0.01, -1e13], 1.05),
+        ([1e37, 0.125, -1e37], 0.13),
         ([None], None),
+        ([1e300, 1.0], 1e300),
         ([1e30, 1.0], 1e30),
         ([math.inf, 1.0], math.inf),
     ],
 )
 def test_sums_round_halves_away_from_zero_and_never_overflow(spark, amounts, total):
     table = small_table(spark, enumerate(amounts), "k int, loan_amount double")
-    subtotals = table.groupBy("k").agg(ExactSum(AMOUNT).subtotal().alias("part"))
-    assert table.agg(ExactSum(AMOUNT).rounded(2)).first()[0] == total
-    assert subtotals.agg(add_subtotals("part", 2)).first()[0] == total
+    subtotals = table.groupBy("k").agg(exact_sum(AMOUNT).subtotal().alias("part"))
+    assert table.agg(exact_sum(AMOUNT).rounded(2)).first()[0] == total
+    assert subtotals.agg(Total.of_subtotals("part").rounded(2)).first()[0] == total
 
 
-def test_a_sum_that_must_be_a_decimal_fails_rather_than_vanishes(spark):
-    amounts = spark.range(200_000).selectExpr("9e12 AS loan_amount")
-    assert amounts.where("id < 100000").agg(ExactSum(AMOUNT).decimal()).first()[0] == 9 * 10**17
-    with pytest.raises(SparkRuntimeException, match="too large"):
-        amounts.agg(ExactSum(AMOUNT).decimal()).collect()
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_total_beyond_a_bigint_stays_exact(spark, partitions):
+    amount = "CASE WHEN id = 0 THEN 0.015 WHEN id <= 200000 THEN 9000000000000.01 ELSE -9e12 END AS loan_amount"
+    amounts, total = spark.range(0, 400_001, 1, partitions).selectExpr("id", amount), exact_sum(AMOUNT)
+    assert amounts.agg(total.rounded(2), total.exceeds(2000), total.exceeds(2001)).first() == (2000.02, True, False)
+    positive = amounts.where("id BETWEEN 1 AND 200000")
+    assert positive.agg(total.rounded(2), total.mean(2)).first() == (float(18 * 10**17 + 2000), 9000000000000.01)
+
+
+def test_means_of_products_stay_exact_with_mis_keyed_factors(spark):
+    rows = [(5000.5, 0.45, 1e15), (5000.5, 0.45, -1e15), (0.5, 0.5, 0.06), (1e12, 0.5, 1.0), (-1e12, 0.5, 1.0)]
+    rows += [(0.5, 0.5, 0.06)]
+    table = small_table(spark, rows, "pd_score double, lgd_score double, exposure_at_default double")
+    assert table.agg(exact_sum(PD, LGD, EXPOSURE).mean(2), exact_sum(PD).mean(4)).first() == (0.01, 1667.0)
 
 
 def test_draws_follow_their_distributions_and_are_independent(spark):
