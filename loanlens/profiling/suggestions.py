@@ -26,9 +26,8 @@ from loanlens.quality.grading import failure_share
 
 # A candidate that more of the archive fails than this describes a habit, not a rule.
 MAX_ARCHIVE_RATE = 0.08
-# A code or shape is usual if it fills this share of the rows. A list has at most so many of them.
+# A code or shape is usual if it fills this share of the rows.
 MIN_VALUE_SHARE = 0.005
-MAX_LIST_SIZE = 20
 # A range is worth stating per code if its middle half is this much narrower than that of the whole column.
 NARROWING = 0.33
 # Two numbers move together if the quartiles of their ratio are at most this factor apart.
@@ -53,14 +52,22 @@ class Suggestion:
     archive_rate: float
 
 
-def suggest_rules(snapshots: DataFrame, columns: Sequence[str]) -> list[Suggestion]:
-    """Candidate rules for the text and double ``columns`` of an archive that has an ``as_of_date``."""
+def suggest_rules(
+    snapshots: DataFrame, columns: Sequence[str], min_value_share: float = MIN_VALUE_SHARE
+) -> list[Suggestion]:
+    """Candidate rules for the text and double ``columns`` of an archive that has an ``as_of_date``.
+
+    :param min_value_share: the share of the rows that a code or shape must fill to be listed. A rarer one is taken
+        for an error, so lower this for columns with rare but valid codes. Its inverse bounds the length of a list.
+    """
+    if not 0 < min_value_share <= 1:
+        raise ValueError("min_value_share must be above 0 and at most 1")
     archive = nan_to_null(snapshots)
     kinds = dict(archive.dtypes)
     texts = [name for name in columns if kinds[name] == "string"]
     numbers = [name for name in columns if kinds[name] == "double"]
 
-    codes, shapes = _learn_lists(archive, texts)
+    codes, shapes = _learn_lists(archive, texts, min_value_share)
     days = [name for name in shapes if shapes[name] == [_DAY_SHAPE]]
     candidates = [
         *(not_null("NOT_NULL", name) for name in columns),
@@ -93,23 +100,23 @@ def try_suggestions(df: DataFrame, suggestions: Sequence[Suggestion]) -> DataFra
     )
 
 
-def _learn_lists(archive: DataFrame, columns: Sequence[str]) -> tuple[_Lists, _Lists]:
-    """The columns that a short list of codes covers nearly whole, and of the others those that one of shapes does."""
+def _learn_lists(archive: DataFrame, columns: Sequence[str], min_share: float) -> tuple[_Lists, _Lists]:
+    """The columns that a list of codes covers nearly whole, and of the others those that one of shapes does."""
     codes, shapes = {}, {}
-    usual = _usual_texts(archive, columns) if columns else {}
+    usual = _usual_texts(archive, columns, min_share) if columns else {}
     for column in columns:
         needed = (1 - MAX_ARCHIVE_RATE) * sum(usual[column, "anything"].values())
         for view, lists in (("code", codes), ("shape", shapes), ("loose shape", shapes)):
             counts = usual[column, view]
-            if 0 < len(counts) <= MAX_LIST_SIZE and sum(counts.values()) >= needed:
+            if counts and sum(counts.values()) >= needed:
                 lists[column] = sorted(counts)
                 break
     return codes, shapes
 
 
-def _usual_texts(archive: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], dict[str, int]]:
-    """For each column and ever coarser view of its values, the rows per text that fills ``MIN_VALUE_SHARE``."""
-    min_rows = max(math.ceil(MIN_VALUE_SHARE * archive.count()), 1)
+def _usual_texts(archive: DataFrame, columns: Sequence[str], min_share: float) -> dict[tuple[str, str], dict[str, int]]:
+    """For each column and ever coarser view of its values, the rows per text that fills ``min_share``."""
+    min_rows = max(math.ceil(min_share * archive.count()), 1)
     values = count_values(archive, dict.fromkeys(columns, "true")).withColumn("shape", F.expr(shape_sql("value")))
     views = f"""stack(4,
         'code', IF(row_count >= {min_rows}, value, NULL),

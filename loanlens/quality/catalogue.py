@@ -2,7 +2,10 @@
 
 import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
@@ -11,11 +14,12 @@ from loanlens.functions.sql import literal, quoted
 from loanlens.quality.checks import Check, has_length, in_range, in_set, not_null, unique
 from loanlens.quality.counting import RESULT_COLUMNS, add_up, graded, per_check, tally
 from loanlens.quality.grading import FAIL_RATE, WARN_RATE
+from loanlens.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Rules become part of the query plan. A larger catalogue is refused, and has to be run in portions.
-MAX_RULES = 10_000
+# Rules become part of the query plan. A larger catalogue is run in portions, each with a plan of its own.
+RULES_PER_PLAN = 1_000
 
 _COLUMN_TYPES: dict[str, type[DataType]] = {
     "NOT_NULL": DataType,
@@ -36,11 +40,8 @@ class Catalogue:
 
 def load_catalogue(rules: DataFrame, target: StructType) -> Catalogue:
     """Turn a rule table into checks for a table with the ``target`` schema, and log each rule that is skipped."""
-    rows = rules.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a catalogue can hold at most {MAX_RULES} rules")
     catalogue = Catalogue({}, {})
-    for rule in sorted(rows, key=lambda row: row.rule_id):
+    for rule in sorted(rules.collect(), key=lambda row: row.rule_id):
         if reason := _reason_to_skip(rule, target):
             logger.warning("Skipping rule %s (%s): %s", rule.rule_id, rule.check_name, reason)
             catalogue.skipped[rule.rule_id] = reason
@@ -51,8 +52,15 @@ def load_catalogue(rules: DataFrame, target: StructType) -> Catalogue:
 
 def run_catalogue(df: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One result per runnable rule, graded by the rule's own limits."""
-    checks = list(catalogue.checks.values())
-    rule_id = per_check(catalogue.checks).cast("long").alias("rule_id")
+    portions = [dict(portion) for portion in batched(catalogue.checks.items(), RULES_PER_PLAN)]
+    if len(portions) < 2:
+        return _run_portion(df, catalogue.checks)
+    return reduce(DataFrame.union, (checkpoint(_run_portion(df, portion)) for portion in portions))
+
+
+def _run_portion(df: DataFrame, by_id: Mapping[int, Check]) -> DataFrame:
+    checks = list(by_id.values())
+    rule_id = per_check(by_id).cast("long").alias("rule_id")
     return graded(add_up(tally(df, checks)), checks).select(rule_id, *RESULT_COLUMNS)
 
 

@@ -167,6 +167,15 @@ def test_a_catalogue_reports_the_rules_that_cannot_run(spark, caplog):
     assert rows_of(run_catalogue(table, catalogue)) == [(0, "OWN", "loan_amount", "WARN", 1, 1, 1.0)]
 
 
+def test_a_catalogue_larger_than_one_portion_runs_whole(spark, monkeypatch):
+    monkeypatch.setattr("loanlens.quality.catalogue.RULES_PER_PLAN", 3)
+    ceiling = {"check_name": "OWN", "rule_kind": "RANGE", "column_name": "loan_amount"}
+    rules = frame(spark, [{"rule_id": n, "max_value": float(n), **ceiling} for n in range(7)], DQ_RULES)
+    table = loans(spark, *({"loan_amount": amount + 0.5} for amount in range(7)))
+    found = run_catalogue(table, load_catalogue(rules, table.schema))
+    assert sorted_rows(found, "rule_id", "records_failed") == [(n, 7 - n) for n in range(7)]
+
+
 def test_the_audit_sample_draws_evenly_from_each_checks_failures(spark):
     book = read_table(spark, data_dir("sf0.01"), "raw_loans")
     failures = {}
