@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.text import ascii_upper_sql
 from loanlens.operators.graphs import connected_components
 from loanlens.operators.groups import FIRST_ROW, repeated_keys
-from loanlens.operators.lookup import lookup, measure_bytes
+from loanlens.operators.lookup import lookup, measure_bytes, with_first_rows
 from loanlens.sources.scratch import checkpoint
 
 
@@ -38,7 +38,7 @@ def duplicate_clusters(borrowers: DataFrame) -> DataFrame:
     marks = marks.where("mark != ''")
     shared = repeated_keys(marks, ["is_name", "mark"], "customer_id")
     attached = checkpoint(
-        lookup(marks, shared, ["is_name", "mark"], "inner", spread_by=["customer_id"])
+        with_first_rows(marks, shared, ["is_name", "mark"], "customer_id", "inner")
         .groupBy("customer_id")
         .agg(F.min(FIRST_ROW).alias("node"), F.max(FIRST_ROW).alias("other"))
     )

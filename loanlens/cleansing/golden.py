@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.text import names_where
 from loanlens.operators.groups import FIRST_ROW, repeated_keys
-from loanlens.operators.lookup import lookup
+from loanlens.operators.lookup import with_first_rows
 from loanlens.schemas import LOAN_ATTRIBUTES
 from loanlens.session import run_together
 from loanlens.sources.tables import replace_table
@@ -29,7 +29,7 @@ def golden_records(loans: DataFrame) -> DataFrame:
     and every aggregate keeps a single value, so a stuck id costs no more memory than a loan with two rows.
     """
     identified = nan_to_null(loans.where("loan_id IS NOT NULL"))
-    marked = lookup(identified, repeated_keys(identified, ["loan_id"]), ["loan_id"], spread_by=["row_id"])
+    marked = with_first_rows(identified, repeated_keys(identified, ["loan_id"]), ["loan_id"])
     # With the row id in this test both branches need the same columns, and so share one shuffle of the book.
     is_repeated = F.expr(f"(row_id >= {FIRST_ROW}) IS TRUE")
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.sql import literal, quoted
+from loanlens.session import shuffle_partitions
 
 FIRST_ROW = "_first_row"
+KEY_ROWS = "_key_rows"
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,22 +26,29 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies this filter on a row number ahead of the shuffle, so a task sends at most ``k`` rows per
-    key. It does so only up to a configured ``k``; beyond that a whole group would pass through one task.
+    key. It does so only up to a configured ``k``. Beyond that, each key is first spread over all partitions and
+    cut there, so that again no task receives a whole group.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if k > int(df.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to take {k} rows per group")
-    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= k)
+
+    def first_of(rows: DataFrame, *group: Column | str) -> DataFrame:
+        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return ranked.where(F.col(rank) <= k)
+
+    spark = df.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        share = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)), F.lit(shuffle_partitions(spark)))
+        df = first_of(df.withColumn("_share", share), *keys, "_share").drop("_share", rank)
+    return first_of(df, *keys)
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], row_key: str = "row_id") -> DataFrame:
-    """The keys that occur more than once, nulls being equal, each with its lowest ``row_key`` in ``FIRST_ROW``.
+    """The keys that occur more than once, nulls being equal, with their lowest ``row_key`` and their number of rows.
 
-    Where most keys are unique, this is a far smaller table to look rows up in than one of all keys.
+    Those are in ``FIRST_ROW`` and ``KEY_ROWS``. Where most keys are unique, this is a far smaller table to look rows
+    up in than one of all keys.
     """
-    counted = df.groupBy(*map(quoted, keys)).agg(F.min(quoted(row_key)).alias(FIRST_ROW), F.count("*").alias("_rows"))
-    return counted.where("_rows > 1").drop("_rows")
+    counted = df.groupBy(*map(quoted, keys)).agg(F.min(quoted(row_key)).alias(FIRST_ROW), F.count("*").alias(KEY_ROWS))
+    return counted.where(F.col(KEY_ROWS) > 1)
 
 
 def count_values(df: DataFrame, wanted: Mapping[str, str]) -> DataFrame:

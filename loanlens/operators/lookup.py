@@ -1,13 +1,14 @@
 """Joining many fact rows to a table with one row, or a few, per key."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.sql import quoted
+from loanlens.operators.groups import KEY_ROWS
 from loanlens.session import broadcast_limit, shuffle_partitions
 from loanlens.sources.scratch import checkpoint
 
@@ -16,6 +17,8 @@ HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 4_096
 _SAMPLE_SHARE = 0.01
 _BYTES_PER_FIELD = 16
+# The least room for a Bloom filter where broadcasts are allowed at all: enough for about ten million keys.
+_FILTER_BYTES = 32 << 20
 # Where in a key's hash the numbers of its three bits in a Bloom filter's word start.
 _BLOOM_SHIFTS = (58, 52, 46)
 
@@ -41,6 +44,7 @@ def lookup(
     table_bytes: int | None = None,
     spread_by: Sequence[str] | None = None,
     few_match: bool = False,
+    hot_hashes: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``table`` on ``keys``, null matching null, without overloading any one task.
 
@@ -51,8 +55,9 @@ def lookup(
     :param where: a further join condition on the other columns.
     :param table_bytes: a known upper bound on the table's size. Without one, the table is saved and measured.
     :param spread_by: fact columns that vary within a key; by default all.
-    :param few_match: most facts of this inner or left_semi join have no match, so it pays to sift them out
-        ahead of a shuffle.
+    :param few_match: most facts have no match, so it pays to sift them out ahead of a shuffle. A join that keeps
+        such facts then reads them a second time.
+    :param hot_hashes: finds the hashes of the keys that need salting. By default a sample of the facts does.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join is not a lookup")
@@ -64,34 +69,64 @@ def lookup(
     if table_bytes <= broadcast_limit(facts.sparkSession):
         return _join(facts, F.broadcast(table), keys, how, where)
 
-    key_hash = _key_hash(keys)
-    if few_match and how in ("inner", "left_semi"):
-        facts = possible_matches(facts, table, keys, broadcast_limit(facts.sparkSession))
-    hot_hashes = _hot_hashes(facts, key_hash)
-    if not hot_hashes:
-        return _join(facts, table, keys, how, where)
+    passed_by = None
+    if few_match and broadcast_limit(facts.sparkSession) > 0:
+        facts, passed_by = sift(facts, table, keys)
+    hot = hot_hashes() if hot_hashes else _hot_hashes(facts, _key_hash(keys))
+    if hot:
+        joined = _join(*_salted(facts, table, keys, hot, spread_by), [*keys, "_salt"], how, where).drop("_salt")
+    else:
+        joined = _join(facts, table, keys, how, where)
+    if passed_by is None or how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(passed_by, allowMissingColumns=True)
+
+
+def with_first_rows(
+    facts: DataFrame, repeats: DataFrame, keys: Sequence[str], row_key: str = "row_id", how: str = "left"
+) -> DataFrame:
+    """Look up ``FIRST_ROW`` in a table of :func:`loanlens.operators.groups.repeated_keys`.
 
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    # The input partition separates identical rows too, and unlike a random number it survives a task retry.
-    spread = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, spread_by or facts.columns))})"
-    salted = facts.withColumn("_salt", F.expr(f"IF({is_hot}, INT(pmod({spread}, {salts})), 0)"))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
-    return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+    Rows whose key is unique mostly stay where they are, and the table's own counts tell which keys are hot.
+    """
+    repeats = checkpoint(repeats)
+
+    def hot_hashes() -> list[int]:
+        heaviest = repeats.where(F.col(KEY_ROWS) >= HOT_KEY_ROWS).orderBy(F.desc(KEY_ROWS)).limit(MAX_HOT_KEYS)
+        per_partition = repeats.agg(F.sum(KEY_ROWS) / shuffle_partitions(facts.sparkSession)).scalar()
+        hot = heaviest.where(F.col(KEY_ROWS) >= per_partition / 2)
+        return [key_hash for (key_hash,) in hot.selectExpr(_key_hash(keys)).collect()]
 
+    table = repeats.drop(KEY_ROWS)
+    options = {"table_bytes": measure_bytes(table), "spread_by": [row_key], "few_match": True, "hot_hashes": hot_hashes}
+    return lookup(facts, table, keys, how, **options)
 
-def possible_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
-    """All facts whose key is in the table, and few others, by a Bloom filter that is kept as rows of 64 bits.
 
-    The filter is broadcast, and has no more rows than fit ``max_bytes``. More keys only make it let more facts through.
+def sift(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The facts whose key may be in the table, and the others, by a Bloom filter that is kept as rows of 64 bits.
+
+    The filter is broadcast. It takes at most 32 MB, or the session's broadcast threshold if that is more. More keys
+    only make it let more facts through.
     """
-    key_hash, words = _key_hash(keys), max_bytes // (2 * _BYTES_PER_FIELD)
-    if words < 1:
-        return facts
+    key_hash = _key_hash(keys)
+    words = max(broadcast_limit(facts.sparkSession), _FILTER_BYTES) // (2 * _BYTES_PER_FIELD)
     word = f"pmod({key_hash}, {words})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {shift}) & 63))" for shift in _BLOOM_SHIFTS)
-    bloom = table.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return facts.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    bloom = F.broadcast(table.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return facts.join(bloom, may_match, "left_semi"), facts.join(bloom, may_match, "left_anti")
+
+
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], spread_by: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt``: to the facts of a hot key any one of many, and to its rows of the table each of them."""
+    salts = shuffle_partitions(facts.sparkSession)
+    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot)})"
+    # The input partition separates identical rows too, and unlike a random number it survives a task retry.
+    spread = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, spread_by or facts.columns))})"
+    salted = facts.withColumn("_salt", F.expr(f"IF({is_hot}, INT(pmod({spread}, {salts})), 0)"))
+    return salted, table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
 
 
 def _key_hash(keys: Sequence[str]) -> str:

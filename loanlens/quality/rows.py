@@ -9,7 +9,7 @@ from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literal, literals, quoted
 from loanlens.functions.text import names_where
 from loanlens.operators.groups import FIRST_ROW, repeated_keys
-from loanlens.operators.lookup import lookup
+from loanlens.operators.lookup import with_first_rows
 from loanlens.quality.checks import Check, applicable
 from loanlens.quality.standard import STANDARD_CHECKS
 
@@ -34,7 +34,7 @@ def flag_failures(df: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS, row_
     for check in checks:
         if check.is_uniqueness:
             repeats = repeated_keys(rows.where(check.scope), [check.column], row_key)
-            marked = lookup(flagged, repeats, [check.column], spread_by=[row_key])
+            marked = with_first_rows(flagged, repeats, [check.column], row_key)
             is_repeat = f"({check.scope}) AND {quoted(row_key)} > {FIRST_ROW}"
             flagged = _add_failure(marked, check.label, is_repeat).drop(FIRST_ROW)
     return flagged

@@ -54,10 +54,14 @@ def test_first_last_and_top_rows_per_key(table, rows):
     assert Counter(rows_of(top_per_key(table, ["k"], ["row_id"], 3, "place"))) == top
 
 
-def test_top_rows_are_cut_before_the_shuffle_or_refused(table):
+def test_top_rows_are_cut_before_the_shuffle(table):
     assert "3, Partial" in final_plan(top_per_key(table, ["k"], ["row_id"], 3, "place"))
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        top_per_key(table, ["k"], ["row_id"], 10**6, "place")
+
+
+def test_more_top_rows_than_spark_cuts_early_are_found_in_two_stages(spark):
+    numbers = spark.range(0, 30_000, 1, 3).selectExpr("id % 2 AS k", "id")
+    expected = [(key, 2 * place + key, place + 1) for key in (0, 1) for place in range(1_500)]
+    assert sorted(rows_of(top_per_key(numbers, ["k"], ["id"], 1_500, "place"))) == expected
 
 
 def test_values_are_counted_where_wanted(table, rows):
@@ -65,9 +69,9 @@ def test_values_are_counted_where_wanted(table, rows):
     assert dict(rows_of(count_values(table, {"k": "v = 1"}), "value", "row_count")) == expected
 
 
-def test_repeated_keys_come_with_their_first_row(table, rows):
-    expected = {key: group[0][1] for key, group in by_key(rows).items() if len(group) > 1}
-    assert dict(rows_of(repeated_keys(table, ["k"]))) == expected
+def test_repeated_keys_come_with_their_first_row_and_their_size(table, rows):
+    expected = {(key, group[0][1], len(group)) for key, group in by_key(rows).items() if len(group) > 1}
+    assert set(rows_of(repeated_keys(table, ["k"]))) == expected
 
 
 @pytest.mark.usefixtures("either_route")
