@@ -23,14 +23,13 @@ from loanlens.llm.corpus import (
     with_findings,
     with_same_columns,
 )
-from loanlens.operators.lookup import lookup, measure_bytes, possible_matches
+from loanlens.operators.lookup import lookup, measure_bytes, sift
 from loanlens.sources.scratch import saved
 
 # A run of ASCII letters and digits and of any characters beyond ASCII.
 WORD_PATTERN = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 _BLOCK_WORDS = 256
-_FILTER_BYTES = 32 << 20
 
 
 def words_of(text: Column | str) -> Column:
@@ -66,8 +65,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     wanted = saved(item_windows.select("fingerprint").distinct(), "fingerprints")
 
     fingerprints = _winnow(keyed_texts(docs).select(*DOCUMENT_KEY, words_of("text").alias("words")), sizes, gram_words)
-    sifted = saved(possible_matches(fingerprints, wanted, ["fingerprint"], _FILTER_BYTES), "sifted-fingerprints")
-    hits = lookup(sifted, wanted, ["fingerprint"], "left_semi", table_bytes=measure_bytes(wanted))
+    likely, _ = sift(fingerprints, wanted, ["fingerprint"])
+    hits = lookup(saved(likely, "fingerprints"), wanted, ["fingerprint"], "left_semi", table_bytes=measure_bytes(wanted))
     shared = lookup(
         _extend(hits), item_windows, ["fingerprint", "window"], "inner", table_bytes=measure_bytes(item_windows)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, let, with_findings, with_new_text, with_same_columns
 from loanlens.llm.personal_data import NAME_KINDS, detect, mention_pattern
-from loanlens.operators.lookup import lookup, measure_bytes, possible_matches
+from loanlens.operators.lookup import lookup, measure_bytes, sift
 from loanlens.sources.scratch import saved
 
 
@@ -46,7 +46,6 @@ _FEMALE_SURNAME_END = "[аяυηή]$"
 
 # After so many draws, a format counts as used up, and each further draw is one digit longer.
 _DRAWS_IN_FORMAT = 8
-_FILTER_BYTES = 32 << 20
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -93,7 +92,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.union, settled)
         drawn = saved(pending.withColumn("surrogate", _draw_surrogate(key, attempt)), "surrogates")
         taken = reduce(DataFrame.union, (part.select("surrogate") for part in settled)).union(entities.select("value"))
-        rivals = possible_matches(taken, drawn, ["surrogate"], _FILTER_BYTES)
+        rivals, _ = sift(taken, drawn, ["surrogate"])
         # What is taken has no kind and so comes first; otherwise the lowest entity wins.
         place = F.row_number().over(Window.partitionBy("surrogate").orderBy("kind", "value"))
         contest = drawn.unionByName(rivals, allowMissingColumns=True).withColumn("has_won", place == 1)
