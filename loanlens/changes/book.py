@@ -1,16 +1,15 @@
 """A loan table that is kept current by merging changes into it."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from loanlens.functions.numbers import nan_to_null
-from loanlens.functions.sql import literal
 from loanlens.operators.groups import first_per_key, last_per_key
+from loanlens.operators.lookup import lookup
 from loanlens.schemas import ATTRIBUTE_TYPES, LOAN_ATTRIBUTES, LOAN_CHANGES, TEXT, TIME, WHOLE, schema_of
 from loanlens.session import run_together
 from loanlens.sources.parts import NumberedParts
@@ -33,7 +32,7 @@ class LoanBook:
         self.attributes = attributes
         types = {name: ATTRIBUTE_TYPES[name] for name in attributes}
         schema = schema_of(loan_id=TEXT, **types, changed_at=TIME, last_change_id=WHOLE, is_deleted=BooleanType())
-        self._table = RevisedTable(spark, root, schema, _latest)
+        self._table = RevisedTable(spark, root, schema, "loan_id", _latest)
 
     def is_started(self) -> bool:
         """Whether the starting loans have been written completely."""
@@ -51,11 +50,18 @@ class LoanBook:
         }
         self._table.write_base(first_per_key(identified, ["loan_id"], ["row_id"]).withColumns(unchanged))
 
-    def merge(self, *batches: DataFrame) -> None:
-        """Merge batches of inserts, updates and deletes. Changes without a loan id are ignored."""
+    def merge(self, changes: DataFrame, batch_by: Column | None = None) -> None:
+        """Merge inserts, updates and deletes. Changes without a loan id are ignored.
+
+        :param batch_by: tells several batches apart, which one job then stores side by side.
+        """
         if not self.is_started():
             raise RuntimeError(f"the loan book under {self._table.root} has not been started")
-        self._table.add(*(_latest(self.as_versions(batch)) for batch in batches))
+        if batch_by is None:
+            self._table.add(_latest(self.as_versions(changes)))
+        else:
+            versions = self.as_versions(changes.withColumn("delivery", batch_by), "delivery")
+            self._table.add(last_per_key(versions, ["loan_id", "delivery"], VERSION_ORDER), ["delivery"])
 
     def loans(self) -> DataFrame:
         """The loans as they now stand, each with the ``last_change_id`` that was applied to it.
@@ -68,18 +74,24 @@ class LoanBook:
         news = _unless_beaten(_latest(pending), base.where("changed_at IS NOT NULL"), ties_lose=False)
         return untouched.unionByName(news).where("NOT is_deleted").select("loan_id", *self.attributes, "last_change_id")
 
-    def versions(self) -> DataFrame:
-        """All stored versions, current or not: at most one per loan in the base and in each pending merge."""
-        return self._table.stored_rows()
+    def versions_of(self, loans: DataFrame) -> DataFrame:
+        """The stored versions, current or not, of the given loan ids. Only the pages that can hold them are read.
+
+        A loan has at most one version in the base and in each pending batch, so no id needs salting.
+        """
+        wanted = loans.select("loan_id").distinct()
+        nearby = self._table.stored_rows_near(loans)
+        return lookup(nearby, wanted, ["loan_id"], "left_semi", few_match=True, hot_hashes=list)
 
-    def as_versions(self, changes: DataFrame) -> DataFrame:
-        """Changes in the layout of :meth:`versions`."""
+    def as_versions(self, changes: DataFrame, *further_columns: str) -> DataFrame:
+        """Changes in the layout of the stored versions."""
         return nan_to_null(changes.where("loan_id IS NOT NULL")).selectExpr(
             "loan_id",
             *self.attributes,
             "changed_at",
             "change_id AS last_change_id",
             "change_type <=> 'DELETE' AS is_deleted",
+            *further_columns,
         )
 
 
@@ -100,37 +112,30 @@ class ChangeMerger:
 
     def merge_batch(self, changes: DataFrame) -> None:
         """Merge any set of changes as one batch."""
-        self._merge(changes, [changes])
+        self._merge(changes, None)
 
     def merge_by_arrival_day(self, changes: DataFrame) -> None:
         """Merge a stretch of the feed in one batch per day of arrival, each of which is stored on its own."""
-        days = changes.select(F.col("arrived_at").cast("date")).distinct().collect()
-        self._merge(changes, [_arrived_on(changes, day) for (day,) in sorted(days)])
+        self._merge(changes, F.col("arrived_at").cast("date"))
 
     def changes_without_id(self) -> DataFrame:
         """The changes that were set aside, each once, however often it was delivered or its batch replayed."""
         return self._set_aside.read().distinct()
 
-    def _merge(self, changes: DataFrame, batches: Sequence[DataFrame]) -> None:
+    def _merge(self, changes: DataFrame, batch_by: Column | None) -> None:
         jobs = {
-            "merge": partial(self.book.merge, *batches),
+            "merge": partial(self.book.merge, changes, batch_by),
             "set aside": partial(self._set_aside.append, changes.where("loan_id IS NULL")),
         }
         run_together(self.spark, jobs)
 
 
-def _arrived_on(changes: DataFrame, day: date) -> DataFrame:
-    """A range on the column itself lets the scan skip the files of other days."""
-    opens, closes = (literal(datetime.combine(day, moment)) for moment in (time.min, time.max))
-    return changes.where(f"arrived_at >= {opens} AND arrived_at <= {closes}")
-
-
 def _latest(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["loan_id"], VERSION_ORDER)
 
 
 def _unless_beaten(versions: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
-    """The versions without a later rival. A loan has at most one row per stored part, so no key is hot."""
+    """The versions without a later rival. A loan has at most one row per stored batch, so no key is hot."""
     stamp = f"struct({', '.join(VERSION_ORDER)})"
     stamps = rivals.selectExpr("loan_id AS rival_id", f"{stamp} AS rival")
     return versions.join(stamps, F.expr(f"loan_id = rival_id AND rival {'>=' if ties_lose else '>'} {stamp}"), "anti")

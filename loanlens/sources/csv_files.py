@@ -21,15 +21,16 @@ _FORMAT = {
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Replace the CSV dataset ``<folder>/<name>`` and return its path.
 
-    Its files are ``part-00000.csv`` and so on, in the order of the rows, so a dashboard finds them under the
-    same names after every export. Null is an empty field and the empty string is ``""``.
+    Its first file is ``<name>.csv``. A large dataset goes on in ``<name>_00001.csv`` and so on, each with the header,
+    so a dashboard must read every file of the folder. Null is an empty field and the empty string is ``""``.
     """
     path = f"{folder}/{name}"
     as_text = (f"{plain_text_sql(column, kind)} AS {quoted(column)}" for column, kind in df.dtypes)
     overwriting(df.selectExpr(*as_text)).options(**_FORMAT).csv(path)
     written = sorted(file for file in files.list_names(df.sparkSession, path) if file.endswith(".csv"))
     for number, file in enumerate(written):
-        files.rename(df.sparkSession, f"{path}/{file}", f"{path}/part-{number:05}.csv")
+        suffix = f"_{number:05}" if number else ""
+        files.rename(df.sparkSession, f"{path}/{file}", f"{path}/{name}{suffix}.csv")
     return path
 
 

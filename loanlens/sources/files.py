@@ -52,3 +52,14 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
             stream.write("".join(f"{line}\n" for line in chunk).encode())
     finally:
         stream.close()
+
+
+def read_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file."""
+    file_system, hadoop_path = _open_path(spark, path)
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()

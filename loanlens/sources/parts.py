@@ -1,6 +1,7 @@
-"""A Parquet table that is written one numbered part at a time."""
+"""Parquet tables that are written one numbered part at a time."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -10,35 +11,53 @@ from pyspark.sql.types import StructType
 from loanlens.sources import files
 from loanlens.sources.tables import empty_table, is_complete, overwriting
 
+# So many parts of a tiered table are merged into one of the next tier. It must not change while a table is in use.
+PARTS_PER_MERGE = 32
+
+_MARKER = ".complete"
+
 
 @dataclass(frozen=True)
 class NumberedParts:
     """Folders ``<path>/<label>=<number>``, such as one per micro-batch or one per rewrite of a table.
 
-    A part counts once Spark has marked its write as successful, and writing a number again replaces that
-    part. A job that stops midway therefore leaves nothing half visible, and its replay doubles nothing.
+    A part counts once its write has succeeded, and never changes after that. A job that stops midway therefore leaves
+    nothing half visible, and its replay doubles nothing. Success is recorded in a file beside the folder, since output
+    committers and copy tools treat Spark's own marker as theirs to delete.
+
+    :param partition_by: columns of the schema by which each part is laid out.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     label: str = "batch"
+    partition_by: tuple[str, ...] = ()
 
     def folder(self, number: int) -> str:
         """Where a part lies."""
         return f"{self.path}/{self.label}={number}"
 
-    def write(self, rows: DataFrame, number: int, partition_by: Iterable[str] = ()) -> None:
-        """Write a part, replacing whatever an earlier attempt at it left."""
-        overwriting(rows.select(*self.schema.names)).partitionBy(*partition_by).parquet(self.folder(number))
+    def write(self, rows: DataFrame, number: int, split_by: Sequence[str] = ()) -> None:
+        """Write a part, replacing whatever an unfinished attempt at it left. A complete part stays as it is.
 
-    def append(self, rows: DataFrame, partition_by: Iterable[str] = ()) -> None:
-        """Write the part after the newest complete one."""
-        self.write(rows, self.next_number(), partition_by)
+        :param split_by: columns beyond the schema, each value of which gets a folder of its own.
+        """
+        if self.has(number):
+            # A replayed micro-batch has to be computed all the same, or its stream would not store its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        writer = overwriting(rows.select(*self.schema.names, *split_by)).partitionBy(*self.partition_by, *split_by)
+        writer.parquet(self.folder(number))
+        files.write_lines(self.spark, self.folder(number) + _MARKER, [])
+
+    def append(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Write a part under a number that no folder has, so that nothing is ever written over."""
+        self.write(rows, max(self._listed(), default=-1) + 1, split_by)
 
     def has(self, number: int) -> bool:
         """Whether a part has been written completely."""
-        return is_complete(self.spark, self.folder(number))
+        return files.exists(self.spark, self.folder(number) + _MARKER) or is_complete(self.spark, self.folder(number))
 
     def numbers(self) -> list[int]:
         """The numbers of the complete parts, ascending."""
@@ -54,16 +73,62 @@ class NumberedParts:
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given parts, or of all complete ones."""
-        folders = [self.folder(number) for number in (self.numbers() if numbers is None else numbers)]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.read_folders([self.folder(number) for number in (self.numbers() if numbers is None else numbers)])
 
     def read_last(self) -> DataFrame:
         """The newest complete part alone, for tables in which each part supersedes the one before."""
         return self.read(islice(self._newest_first(), 1))
 
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows under the given folders of the table."""
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        options = {"basePath": self.path} if self.partition_by else {"recursiveFileLookup": "true"}
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders).select(*self.schema.names)
+
+    def _listed(self) -> dict[int, bool]:
+        """Every number that has a folder, with whether it is marked as complete."""
+        names = set(files.list_names(self.spark, self.path))
+        folders = filter(None, (re.fullmatch(rf"{self.label}=(\d+)", name) for name in names))
+        return {int(folder[1]): folder[0] + _MARKER in names for folder in folders}
+
     def _newest_first(self) -> Iterator[int]:
-        prefix = f"{self.label}="
-        names = [name for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
-        return filter(self.has, sorted((int(name.removeprefix(prefix)) for name in names), reverse=True))
+        listed = sorted(self._listed().items(), reverse=True)
+        return (number for number, is_marked in listed if is_marked or self.has(number))
+
+
+@dataclass(frozen=True)
+class TieredParts:
+    """A table that grows by one part per micro-batch, and whose older parts are merged into ever larger ones.
+
+    Part ``n`` of tier ``t`` holds the ``PARTS_PER_MERGE ** t`` batches from ``n`` times as many on. A reader opens
+    fewer than ``PARTS_PER_MERGE`` parts per tier, and four tiers last for a million batches. No folder of parts is ever
+    listed.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch, and do the merges that it completes. Ids count from 0, and the last may be repeated."""
+        tier, number = 0, batch_id
+        self._tier(tier).write(rows, number)
+        while (number + 1) % PARTS_PER_MERGE == 0:
+            merged = self._tier(tier).read(range(number + 1 - PARTS_PER_MERGE, number + 1))
+            tier, number = tier + 1, number // PARTS_PER_MERGE
+            self._tier(tier).write(merged, number)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches, each once."""
+        rows, number = empty_table(self.spark, self.schema), 0
+        for tier in reversed(range(len(files.list_names(self.spark, self.root)))):
+            first = number = number * PARTS_PER_MERGE
+            while self._tier(tier).has(number):
+                number += 1
+            rows = rows.unionByName(self._tier(tier).read(range(first, number)))
+        return rows
+
+    def _tier(self, tier: int) -> NumberedParts:
+        return NumberedParts(self.spark, f"{self.root}/tier_{tier}", self.schema, "part", self.partition_by)

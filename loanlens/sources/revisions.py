@@ -1,30 +1,41 @@
-"""A Parquet table that is revised in small batches without being rewritten each time."""
+"""A Parquet table that is revised in small batches without being read or rewritten whole."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.session import run_together
+from loanlens.functions.sql import literals, quoted
+from loanlens.session import shuffle_partitions
+from loanlens.sources import files
 from loanlens.sources.parts import NumberedParts
 
-# After so many batches they are folded into a new base, so a reader never has more parts than this to open.
+# After so many batches they are folded into the base, so a reader never has more parts than this to open.
 MAX_PENDING = 50
+# A table has a bucket per shuffle partition of the session that first writes its base, and at least so many.
+MIN_BUCKETS = 32
+# Up to so many keys are handed to the scan, which then skips the pages without any of them.
+MAX_PUSHED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
 class RevisedTable:
     """A base plus the batches that are pending since, for one writer at a time.
 
-    :param combine: reduces any stored rows to those that still hold. Their order must not matter to it, nor
-        how often one is given; adding a batch twice after a stop is then harmless.
+    The base is bucketed by a hash of ``key`` and sorted by it. A fold writes a new generation of only the buckets that
+    have pending rows, and a list of the generation in which each bucket now lies.
+
+    :param combine: reduces any stored rows to those that still hold, and looks at each ``key`` on its own. Their order
+        must not matter to it, nor how often one is given; adding a batch twice after a stop is then harmless.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
+    key: str
     combine: Callable[[DataFrame], DataFrame]
 
     def has_base(self) -> bool:
@@ -33,32 +44,93 @@ class RevisedTable:
 
     def write_base(self, rows: DataFrame) -> None:
         """Make the given rows, which must be combined already, the whole table."""
-        self._bases().append(rows)
+        self._write_buckets(rows, [None] * len(self._homes()))
 
-    def add(self, *batches: DataFrame) -> None:
-        """Store each batch as a part of its own, side by side, and fold the parts if there are many."""
+    def add(self, batch: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Store a batch, or with ``split_by`` one per value of those further columns, and fold if there are many."""
         parts = self._parts()
-        numbered = enumerate(batches, parts.next_number())
-        run_together(self.spark, {number: partial(parts.write, batch, number) for number, batch in numbered})
+        parts.append(batch.sortWithinPartitions(*split_by, self.key), split_by)
         if parts.next_number() >= MAX_PENDING:
-            self.write_base(self.read())
+            self._fold()
 
     def base(self) -> DataFrame:
         """The table as of the last fold."""
-        return self._bases().read_last()
+        return self._bases().read_folders(self.base_folders())
 
     def pending(self) -> DataFrame:
         """The rows that were added since, as they came."""
         return self._parts().read()
 
     def stored_rows(self) -> DataFrame:
-        """The base and the pending rows together, for a reader that picks a few keys before it combines them."""
+        """The base and the pending rows together, not yet combined."""
         return self.base().unionByName(self.pending())
 
+    def stored_rows_near(self, wanted: DataFrame) -> DataFrame:
+        """Those :meth:`stored_rows` whose key is in ``wanted``, and the others that reading cannot skip.
+
+        The keys must be texts, numbers or times, and not null.
+        """
+        homes = self._homes()
+        keys = wanted.select(self.key, self._bucket(homes)).distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(keys) > MAX_PUSHED_KEYS:
+            return self._read_buckets(homes, self._buckets_of(wanted, homes)).unionByName(self.pending())
+        rows = self._read_buckets(homes, {bucket for _, bucket in keys}).unionByName(self.pending())
+        return rows.where(f"{quoted(self.key)} IN ({literals(key for key, _ in keys)})" if keys else "false")
+
     def read(self) -> DataFrame:
         """The table as it now stands."""
         return self.combine(self.stored_rows())
 
+    def base_folders(self) -> list[str]:
+        """The folders that the base consists of. All other bucket folders can go once no query reads them."""
+        homes = self._homes()
+        return self._folders(homes, range(len(homes)))
+
+    def _fold(self) -> None:
+        homes, pending = self._homes(), self.pending()
+        touched = self._buckets_of(pending, homes)
+        old = self._read_buckets(homes, touched)
+        revised = pending.select(F.col(self.key).alias("_revised")).distinct()
+        is_revised = F.col(self.key).eqNullSafe(F.col("_revised"))
+        combined = self.combine(old.join(revised, is_revised, "left_semi").unionByName(pending))
+        kept_homes = [None if bucket in touched else home for bucket, home in enumerate(homes)]
+        self._write_buckets(old.join(revised, is_revised, "left_anti").unionByName(combined), kept_homes)
+
+    def _write_buckets(self, rows: DataFrame, kept_homes: Sequence[int | None]) -> None:
+        """Write the next generation, which replaces every bucket that keeps no home."""
+        bases = self._bases()
+        generation = bases.next_number()
+        homes = [generation if home is None else home for home in kept_homes]
+        files.write_lines(self.spark, self._homes_path(generation), [json.dumps(homes)])
+        # Unlike a repartition, a rebalance splits the bucket of a hot key.
+        clustered = rows.withColumn("bucket", self._bucket(homes)).hint("rebalance", "bucket")
+        bases.write(clustered.sortWithinPartitions("bucket", self.key), generation, ["bucket"])
+
+    def _homes(self) -> list[int | None]:
+        """For each bucket, the generation that last replaced it."""
+        generation = self._bases().last_number()
+        if generation is None:
+            return [None] * max(MIN_BUCKETS, shuffle_partitions(self.spark))
+        return json.loads(files.read_line(self.spark, self._homes_path(generation)))
+
+    def _homes_path(self, generation: int) -> str:
+        return f"{self._bases().folder(generation)}.buckets.json"
+
+    def _bucket(self, homes: Sequence[int | None]) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(len(homes)))
+
+    def _buckets_of(self, rows: DataFrame, homes: Sequence[int | None]) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket(homes)).distinct().collect()}
+
+    def _read_buckets(self, homes: Sequence[int | None], buckets: Iterable[int]) -> DataFrame:
+        return self._bases().read_folders(self._folders(homes, buckets))
+
+    def _folders(self, homes: Sequence[int | None], buckets: Iterable[int]) -> list[str]:
+        """An empty bucket has no folder."""
+        bases = self._bases()
+        folders = (f"{bases.folder(homes[bucket])}/bucket={bucket}" for bucket in buckets if homes[bucket] is not None)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
     def _bases(self) -> NumberedParts:
         return NumberedParts(self.spark, f"{self.root}/base", self.schema, "generation")
 

@@ -1,6 +1,7 @@
 """The two tables that quality runs keep between them: the current loans and the history of results."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -23,16 +24,19 @@ HISTORY_BY_MONTH = StructType([*DQ_RESULTS]).add("check_month", DAY)
 class QualityStore:
     """Parquet tables under one ``root`` folder, for one writer at a time.
 
-    ``raw_loans`` is replaced by every load. ``dq_results`` only grows and is partitioned by month. It lives in
-    numbered generations: compaction writes the next one, and readers switch when that is complete. Earlier
-    generations are never deleted here; see :meth:`superseded_folders`.
+    ``raw_loans`` is replaced by every load. ``dq_results`` only grows and is partitioned by month. It consists of a
+    numbered generation and the parts appended to it since, so no folder of it is ever written to twice. Compaction
+    writes the next generation, and readers switch when that is complete. Earlier generations are never deleted here;
+    see :meth:`superseded_folders`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._loans_path = f"{root}/raw_loans"
-        self._generations = NumberedParts(spark, f"{root}/dq_results", HISTORY_BY_MONTH, "generation")
+        # Inside the table's folder, the name of a load goes when the load does.
+        self._load_name_path = f"{root}/raw_loans/_LOAD"
+        self._generations = NumberedParts(spark, f"{root}/dq_results", HISTORY_BY_MONTH, "generation", ("check_month",))
 
     def create_tables(self, opening_history: DataFrame | None = None) -> None:
         """Create whichever table is absent, and leave the others as they are.
@@ -56,15 +60,25 @@ class QualityStore:
             raise RuntimeError(f"the last load into {self.root} did not finish; load the loans again")
         return self.spark.read.schema(RAW_LOANS).parquet(self._loans_path)
 
-    def replace_loans(self, loans: DataFrame) -> int:
+    def replace_loans(self, loans: DataFrame, load_name: str | None = None) -> int:
         """Store a new load in place of the old one and return its size. Nothing is cleaned, but NaN is null.
 
         A load without a ``row_id`` is numbered in the order in which its rows are read, with gaps. Any other
         column that it lacks is stored as null.
+
+        :param load_name: one line by which :meth:`holds_load` will recognise this load.
         """
         if "row_id" not in loans.columns:
             loans = loans.withColumn("row_id", F.monotonically_increasing_id())
-        return replace_table(nan_to_null(loans.to(RAW_LOANS)), self.root, "raw_loans").count()
+        stored = replace_table(nan_to_null(loans.to(RAW_LOANS)), self.root, "raw_loans")
+        if load_name is not None:
+            files.write_lines(self.spark, self._load_name_path, [load_name])
+        return stored.count()
+
+    def holds_load(self, load_name: str) -> bool:
+        """Whether the stored loans are still those that were loaded under a name."""
+        path = self._load_name_path
+        return files.exists(self.spark, path) and files.read_line(self.spark, path) == load_name
 
     def history(self, month: date | None = None) -> DataFrame:
         """All logged results, or those of the month that a day lies in, which reads only that month's files."""
@@ -79,10 +93,10 @@ class QualityStore:
         if generation is None:
             logger.warning("There is no history table under %s", self.root)
             return empty_table(self.spark, HISTORY_BY_MONTH)
-        return self.spark.read.schema(HISTORY_BY_MONTH).parquet(self._generations.folder(generation))
+        return self._generations.read([generation]).unionByName(self._appended_to(generation).read())
 
     def append_runs(self, results: DataFrame) -> None:
-        """Log finished runs. A run's few rows go into one file, so they appear all together or not at all."""
+        """Log finished runs, which appear all together or not at all. A run's few rows go into one file."""
         self._append(_with_month(results).repartition("run_id"))
 
     def import_history(self, results: DataFrame) -> None:
@@ -94,16 +108,20 @@ class QualityStore:
         self._write_generation(nan_to_null(self.history_by_month()).distinct())
 
     def superseded_folders(self) -> list[str]:
-        """History generations that compaction has replaced, and that can go once no query reads them."""
-        return [self._generations.folder(number) for number in self._generations.numbers()[:-1]]
+        """Folders of the history that compaction has replaced, and that can go once no query reads them."""
+        earlier = self._generations.numbers()[:-1]
+        folders = [*map(self._generations.folder, earlier), *(self._appended_to(number).path for number in earlier)]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    def _appended_to(self, generation: int) -> NumberedParts:
+        return replace(self._generations, path=f"{self._generations.path}/appended_{generation}", label="part")
 
     def _append(self, rows: DataFrame) -> None:
         self.create_tables()
-        current = self._generations.folder(self._generations.last_number())
-        rows.write.mode("append").partitionBy("check_month").parquet(current)
+        self._appended_to(self._generations.last_number()).append(rows)
 
     def _write_generation(self, rows: DataFrame) -> None:
-        self._generations.append(_in_few_files(rows), partition_by=["check_month"])
+        self._generations.append(_in_few_files(rows))
 
 
 def _with_month(results: DataFrame) -> DataFrame:

@@ -31,16 +31,16 @@ class DowngradeAlerts(StreamJob):
     """Alerts on every change that lowers a loan's rating by at least ``min_notches`` in one step.
 
     A change can arrive at any time and fall between any two, so all ratings are kept: in a narrow table, since
-    in the state store a stuck loan id would be one endless value. For the loans of a batch, the steps from
-    their earliest new change onwards are judged again, and the latest verdict on a change holds.
+    in the state store a stuck loan id would be one endless value. A batch reads only the pages with its own
+    loans. Their steps from the earliest new change on are judged again, and the latest verdict on a change holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_notches: int = 2):
         super().__init__(spark, folder)
         self.min_notches = min_notches
-        by_batch = {"keys": ["change_id"], "order": ["batch_id"]}
-        self._ratings = RevisedTable(spark, f"{folder}/ratings", _RATINGS, partial(first_per_key, **by_batch))
-        self._verdicts = RevisedTable(spark, f"{folder}/alerts", _VERDICTS, partial(last_per_key, **by_batch))
+        first, last = (partial(pick, keys=["change_id"], order=["batch_id"]) for pick in (first_per_key, last_per_key))
+        self._ratings = RevisedTable(spark, f"{folder}/ratings", _RATINGS, "loan_id", first)
+        self._verdicts = RevisedTable(spark, f"{folder}/alerts", _VERDICTS, "change_id", last)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rated = stream.where(_DESCRIBES_A_LOAN).selectExpr("loan_id", *_IN_TIME, f"{notch_sql('risk_rating')} AS notch")
@@ -74,7 +74,8 @@ class DowngradeAlerts(StreamJob):
         """For each loan of the batch, its ratings that are ``to_judge``, each once, and the last one before them."""
         position = F.struct(*_IN_TIME)
         touched = batch.groupBy("loan_id").agg(F.min(position).alias("earliest"))
-        known = lookup(self._ratings.stored_rows(), touched, ["loan_id"], "inner", few_match=True).select(
+        nearby = self._ratings.stored_rows_near(batch)
+        known = lookup(nearby, touched, ["loan_id"], "inner", few_match=True).select(
             *_CHANGE_TYPES,
             "notch",
             (F.col("batch_id") < batch_id).alias("seen_before"),
@@ -95,7 +96,7 @@ class StaleDefaultAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._alerts = RevisedTable(spark, f"{folder}/alerts", _STALE_ALERTS, _one_alert_per_loan)
+        self._alerts = RevisedTable(spark, f"{folder}/alerts", _STALE_ALERTS, "loan_id", _one_alert_per_loan)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         changes = nan_to_null(stream).selectExpr(

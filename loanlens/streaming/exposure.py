@@ -2,14 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from loanlens.changes.book import VERSION_ORDER, LoanBook
-from loanlens.functions.numbers import AMOUNT, PD, ExactSum
-from loanlens.operators.lookup import lookup
-from loanlens.portfolio.summaries import concentration_tier
+from loanlens.functions.numbers import AMOUNT, PD, exact_sum
+from loanlens.portfolio.summaries import sector_concentration_of_cells
 from loanlens.schemas import NUMBER, TEXT, WHOLE, schema_of
 from loanlens.session import run_together
 from loanlens.sources.parts import NumberedParts
@@ -19,17 +18,22 @@ _CELL = ("sector", "region")
 _ATTRIBUTES = (*_CELL, "status", "loan_amount", "pd_score")
 _FIGURES = {"amount": AMOUNT, "pd": PD}
 
-# Running totals. A value too large to be added exactly, such as infinity, could never be taken out of a sum
-# again. It is kept in an `outsize` column instead, as a row of its own that goes when its loans do.
+# Ten trillion values below this cannot overflow a decimal.
+_OUTSIZE = "1e25"
+
+# Running totals. A value that overflows a sum, such as infinity, could never be taken out of it again. Values that
+# might are kept in an `outsize` column instead, each as a row of its own that goes when its loans do.
 _TOTALS = schema_of(
     sector=TEXT,
     region=TEXT,
     outsize_amount=NUMBER,
     outsize_pd=NUMBER,
     loans=WHOLE,
-    amount_sum=DecimalType(38, 19),
+    amount_whole=DecimalType(38, 0),
+    amount_fraction=DecimalType(38, 19),
     amount_count=WHOLE,
-    pd_sum=DecimalType(38, 19),
+    pd_whole=DecimalType(38, 0),
+    pd_fraction=DecimalType(38, 19),
     pd_count=WHOLE,
 )
 _TOTALS_KEY = _TOTALS.names[:4]
@@ -81,8 +85,7 @@ class LiveSectorExposure(StreamJob):
     def _replacements(self, batch: DataFrame) -> DataFrame:
         """For each loan of the batch, its stored version with ``sign`` -1 and the version that wins with +1."""
         arriving = self._book.as_versions(batch)
-        touched = arriving.select("loan_id").distinct()
-        stored = lookup(self._book.versions(), touched, ["loan_id"], "left_semi", few_match=True)
+        stored = self._book.versions_of(arriving)
         version = f"struct({', '.join([*VERSION_ORDER, 'is_deleted', *_ATTRIBUTES])})"
         return (
             stored.selectExpr("loan_id", f"{version} AS old", f"{version} AS new")
@@ -95,31 +98,30 @@ class LiveSectorExposure(StreamJob):
         )
 
     def _publish(self, step: int) -> None:
-        cells = self._totals.read([step]).groupBy(*_CELL)
-        sums = cells.agg(
-            F.sum("loans").alias("loan_count"),
-            *(F.expr(f"coalesce(sum({name}_sum), 0) AS {name}_sum") for name in _FIGURES),
-            *(F.expr(f"nullif(sum({name}_count), 0) AS {name}_count") for name in _FIGURES),
-            *(F.expr(f"sum(outsize_{name} * loans) AS outsize_{name}") for name in _FIGURES),
-        )
-        exact, rough = F.expr("IF(amount_count > 0, amount_sum, NULL)"), F.expr("outsize_amount + amount_sum")
-        view = sums.select(
-            *_CELL,
-            "loan_count",
-            F.coalesce(F.round(rough, 2), F.round(exact, 2).cast("double")).alias("total_exposure"),
-            F.expr("coalesce(round((outsize_pd + pd_sum) / pd_count, 4), round(pd_sum / pd_count, 4)) AS avg_pd"),
-            concentration_tier(lambda limit: F.coalesce(rough > limit, exact > limit)).alias("concentration_tier"),
-        )
-        self._view.write(view, step)
+        cells = self._totals.read([step]).select(*_CELL, "loans", *map(_as_subtotal, _FIGURES))
+        self._view.write(sector_concentration_of_cells(cells), step)
 
 
 def _contributions(signed: DataFrame) -> DataFrame:
     """What loans add to the totals, or with a ``sign`` of -1 take away from them."""
     parts, sums = {}, []
     for name, figure in _FIGURES.items():
-        parts[f"outsize_{name}"] = F.expr(f"IF({figure.fits_sql}, NULL, {figure.column})")
+        is_outsize, total = f"abs({figure.column}) >= {_OUTSIZE}", exact_sum(figure)
+        parts[f"outsize_{name}"] = F.expr(f"IF({is_outsize}, {figure.column}, NULL)")
         parts[f"{name}_count"] = F.expr(f"IF({figure.column} IS NULL, 0, sign)")
-        parts[figure.column] = F.expr(f"IF({figure.fits_sql}, sign * {figure.column}, NULL)")
-        sums += [ExactSum(figure).decimal().alias(f"{name}_sum"), F.sum(f"{name}_count").alias(f"{name}_count")]
+        parts[figure.column] = F.expr(f"IF({is_outsize}, NULL, sign * {figure.column})")
+        sums += [f"{total.whole} AS {name}_whole", f"{total.fraction} AS {name}_fraction"]
+        sums.append(f"sum({name}_count) AS {name}_count")
     active = signed.where("status = 'ACTIVE'").withColumns(parts)
-    return active.groupBy(*_TOTALS_KEY).agg(F.sum("sign").alias("loans"), *sums)
+    return active.groupBy(*_TOTALS_KEY).agg(F.sum("sign").alias("loans"), *map(F.expr, sums)).to(_TOTALS)
+
+
+def _as_subtotal(name: str) -> Column:
+    """One figure of a row of the totals, in the layout of :meth:`loanlens.functions.numbers.Total.subtotal`."""
+    outsize_whole = f"try_multiply(try_cast(outsize_{name} AS DECIMAL(38, 0)), loans)"
+    subtotal = f"""struct(
+        IF(outsize_{name} IS NULL, {name}_whole, {outsize_whole}) AS whole,
+        coalesce({name}_fraction, 0) AS fraction,
+        coalesce(outsize_{name} * loans, DOUBLE({name}_whole) + DOUBLE({name}_fraction)) AS rough,
+        {name}_count AS count)"""
+    return F.expr(f"IF({name}_count > 0, {subtotal}, NULL)").alias(name)

@@ -16,7 +16,7 @@ from loanlens.quality.counting import RESULT_COLUMNS, add_up, graded, tally_rows
 from loanlens.quality.rows import flag_failures
 from loanlens.quality.standard import SINGLE_ROW_CHECKS, STANDARD_CHECKS
 from loanlens.schemas import DQ_RESULTS, LOAN_CHANGES, TEXT, TIME, WHOLE, schema_of
-from loanlens.sources.parts import NumberedParts
+from loanlens.sources.parts import NumberedParts, TieredParts
 from loanlens.sources.revisions import RevisedTable
 from loanlens.streaming.feeds import first_arrivals
 from loanlens.streaming.job import StreamJob, with_batch_id
@@ -28,39 +28,34 @@ _DELETION_CHECK = "NULL_COMPLETENESS:loan_id"
 
 
 class ChangeValidator(StreamJob):
-    """Lands each change of the feed exactly once, in the accepted table or, with its failures, in a quarantine."""
+    """Lands each change of the feed exactly once, in the accepted table or, with its failures, in a quarantine.
+
+    Both are partitions of one table, so a batch takes a single write.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, checks: Sequence[Check] = SINGLE_ROW_CHECKS):
         super().__init__(spark, folder)
         self.checks = [check if check.label == _DELETION_CHECK else _unless_deletion(check) for check in checks]
-        self._accepted = NumberedParts(spark, f"{folder}/accepted", LOAN_CHANGES)
-        self._quarantine = NumberedParts(
-            spark, f"{folder}/quarantine", StructType([*LOAN_CHANGES]).add("failed_checks", TEXT)
-        )
+        schema = StructType([*LOAN_CHANGES]).add("failed_checks", TEXT).add("verdict", TEXT)
+        self._landed = TieredParts(spark, f"{folder}/changes", schema, ("verdict",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return flag_failures(first_arrivals(stream, "change_id"), self.checks)
+        flagged = flag_failures(first_arrivals(stream, "change_id"), self.checks)
+        return flagged.withColumn("verdict", F.expr("IF(failure_count = 0, 'ACCEPTED', 'QUARANTINED')"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._accepted.write(batch.where("failure_count = 0"), batch_id)
-            self._quarantine.write(batch.where("failure_count > 0"), batch_id)
-        finally:
-            batch.unpersist()
+        self._landed.add(batch, batch_id)
 
     def accepted(self) -> DataFrame:
         """The changes that passed every check, whole."""
-        return self._accepted.read()
+        return self._landed.read().where("verdict = 'ACCEPTED'").drop("verdict", "failed_checks")
 
     def quarantine(self) -> DataFrame:
         """The other changes, whole and with their ``failed_checks``."""
-        return self._quarantine.read()
+        return self._landed.read().where("verdict = 'QUARANTINED'").drop("verdict")
 
     def result(self) -> DataFrame:
-        names = ("change_id", "loan_id", "source_system")
-        good = self.accepted().selectExpr(*names, "'ACCEPTED' AS verdict", "'' AS failed_checks")
-        return good.union(self.quarantine().selectExpr(*names, "'QUARANTINED'", "failed_checks"))
+        return self._landed.read().select("change_id", "loan_id", "source_system", "verdict", "failed_checks")
 
 
 class HourlyChecks(StreamJob):
@@ -79,7 +74,7 @@ class HourlyChecks(StreamJob):
         self.checks = checks
         schema = schema_of(source_system=TEXT, hour_start=TIME, **_RESULT_TYPES, batch_id=WHOLE)
         latest = partial(last_per_key, keys=[*self._HOUR, "check_name", "column_name"], order=["batch_id"])
-        self._hours = RevisedTable(spark, f"{folder}/hourly_results", schema, latest)
+        self._hours = RevisedTable(spark, f"{folder}/hourly_results", schema, "hour_start", latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         changes = first_arrivals(nan_to_null(stream.where("change_type != 'DELETE'")), "change_id")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from loanlens.schemas import DQ_RESULTS, RAW_LOANS, WHOLE, schema_of
 from loanlens.session import broadcast_limit, run_together, session_settings
+from loanlens.sources import parts as part_tables
 from loanlens.sources import revisions
 from loanlens.sources.csv_files import read_csv, read_header, write_csv
-from loanlens.sources.parts import NumberedParts
+from loanlens.sources.parts import NumberedParts, TieredParts
 from loanlens.sources.scratch import new_folder, shared_folder
 from loanlens.sources.store import QualityStore
 from loanlens.sources.tables import replace_table, small_table, split_into_tables
@@ -68,7 +69,7 @@ def test_csv_keeps_awkward_text_and_plain_numbers(spark, folder):
 
     assert read_header(spark, path) == "text,number,time"
     assert rows_of(read_csv(spark, path, table.schema)) == rows_of(table)
-    with Path(path, "part-00000.csv").open(newline="", encoding="utf-8") as file:
+    with Path(path, "data.csv").open(newline="", encoding="utf-8") as file:
         records = list(csv.DictReader(file))
     assert [record["text"] for record in records] == [text or "" for text in texts]
     assert [record["number"] for record in records[:5]] == ["12345678.9", "0.00001", "-0.5", "1000000000000000.0", ""]
@@ -100,7 +101,7 @@ def test_splitting_again_empties_a_table_that_gets_no_rows(spark, folder):
     assert (rows_of(tables["low"]), rows_of(tables["high"])) == ([(0,)], [])
 
 
-def test_a_part_counts_only_once_complete_and_a_replay_replaces_it(spark, folder):
+def test_a_part_counts_only_once_complete_and_a_replay_doubles_nothing(spark, folder):
     parts = NumberedParts(spark, folder, schema_of(id=WHOLE))
     assert parts.read().isEmpty()
     parts.append(spark.range(1))
@@ -115,14 +116,51 @@ def test_a_part_counts_only_once_complete_and_a_replay_replaces_it(spark, folder
 
 def test_folding_keeps_the_pending_parts_few_and_changes_no_row(spark, folder, monkeypatch):
     monkeypatch.setattr(revisions, "MAX_PENDING", 3)
-    table = revisions.RevisedTable(spark, folder, schema_of(id=WHOLE), lambda rows: rows.distinct())
-    table.add(spark.range(2), spark.range(3))
+    table = revisions.RevisedTable(spark, folder, schema_of(id=WHOLE), "id", lambda rows: rows.distinct())
+    table.add(spark.range(2))
+    table.add(spark.range(3))
     assert (table.has_base(), table.pending().count(), table.read().count()) == (False, 5, 3)
     table.add(spark.range(4))
     table.add(spark.range(1))
     assert (table.base().count(), table.pending().count(), table.read().count()) == (4, 1, 4)
 
 
+def test_a_fold_rewrites_only_the_buckets_that_were_touched(spark, folder, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_PENDING", 2)
+    table = revisions.RevisedTable(spark, folder, schema_of(id=WHOLE), "id", lambda rows: rows.distinct())
+    table.write_base(spark.range(10_000))
+    before = set(table.base().inputFiles())
+    table.add(spark.range(5, 6))
+    table.add(spark.range(-1, 0))
+    assert len(before) == revisions.MIN_BUCKETS and len(before - set(table.base().inputFiles())) in (1, 2)
+    assert table.pending().isEmpty() and sorted_rows(table.base()) == [(number,) for number in range(-1, 10_000)]
+
+
+def test_tiers_keep_the_live_parts_few_and_survive_replays_and_stops(spark, folder, monkeypatch):
+    monkeypatch.setattr(part_tables, "PARTS_PER_MERGE", 3)
+    table = TieredParts(spark, folder, schema_of(id=WHOLE))
+
+    def batch(number):
+        return spark.range(number, number + 1, 1, 1)
+
+    def live_parts():
+        return {Path(file).parent for file in table.read().inputFiles()}
+
+    for number in [0, 1, 2, 2, 3, 4, 5, 6, 7]:
+        table.add(batch(number), number)
+    # As after a stop between storing a batch and merging it.
+    NumberedParts(spark, f"{folder}/tier_0", table.schema, "part").write(batch(8), 8)
+    assert (len(live_parts()), table.read().count()) == (5, 9)
+    table.add(batch(8), 8)
+    assert len(live_parts()) == 1 and sorted_rows(table.read()) == [(number,) for number in range(9)]
+
+
+def test_a_dataset_that_spans_several_files_names_them_in_order(spark, folder):
+    path = write_csv(spark.range(0, 3, 1, 3), folder, "ids")
+    written = [(file.name, file.read_text()) for file in sorted(Path(path).glob("*.csv"))]
+    assert written == [("ids.csv", "id\n0\n"), ("ids_00001.csv", "id\n1\n"), ("ids_00002.csv", "id\n2\n")]
+
+
 def test_missing_tables_read_as_empty_with_a_warning(store, caplog):
     assert (store.loans().columns, store.history().columns) == (RAW_LOANS.names, DQ_RESULTS.names)
     assert store.loans().isEmpty() and store.history().isEmpty()
@@ -164,7 +202,8 @@ def test_compaction_drops_doubled_appends_and_allows_later_ones(spark, store):
             ("12345E10", None, date(2025, 1, 1)),
             ("R03", 0.0, None),
         ]
-    assert len(store.history().inputFiles()) == len(store.superseded_folders()) == 2
+    assert len(store.history().inputFiles()) == 2
+    assert [Path(path).name for path in store.superseded_folders()] == ["generation=0", "generation=1", "appended_0"]
     store.append_runs(results(spark, {"checked_at": datetime(2025, 5, 5)}))
     assert store.history().count() == 4
     assert rows_of(store.history(date(2025, 5, 31)), "run_id") == [("R01",)]

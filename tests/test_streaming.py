@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanlens.registry import QUERIES, STREAM_JOBS
 from loanlens.schemas import LOAN_CHANGES
-from loanlens.sources import revisions
+from loanlens.sources import parts, revisions
 from loanlens.streaming.alerts import DowngradeAlerts, StaleDefaultAlerts
 from loanlens.streaming.exposure import LiveSectorExposure
 from loanlens.streaming.feeds import watch_folder
@@ -48,6 +48,7 @@ def test_a_stored_but_uncommitted_batch_is_replayed_harmlessly(spark, hostile_di
     monkeypatch.setattr(job_type, "store_batch", store_then_stop_once)
     # The batch that is replayed has then already been folded into a new base.
     monkeypatch.setattr(revisions, "MAX_PENDING", 2)
+    monkeypatch.setattr(parts, "PARTS_PER_MERGE", 2)
     with pytest.raises(StreamingQueryException, match="made-up stop"):
         query(spark, hostile_dir, folder)
     assert_same_rows(query(spark, hostile_dir, folder).toArrow(), run_sql(STATEMENTS[query], hostile_dir))
@@ -61,7 +62,7 @@ def test_changes_land_whole_and_once_however_late_they_are_redelivered(spark, fo
     deliver(job, good, bad, change(3, 9000, change_type="DELETE", currency="x"))
     assert sorted_rows(job.accepted(), "change_id") == [(1,), (3,)]
     assert rows_of(job.quarantine()) == [(*map(bad.get, LOAN_CHANGES.names), "CURRENCY_WHITELIST:currency")]
-    assert {path.name for path in Path(folder, "accepted").iterdir()} == {"batch=0", "batch=1"}
+    assert {Path(file).parts[-3] for file in job.accepted().inputFiles()} == {"part=0", "part=1"}
 
 
 def test_a_late_change_revises_the_hour_in_which_it_was_made(spark, folder, deliver):
@@ -108,3 +109,15 @@ def test_exposure_follows_moves_and_deletions_and_recovers_from_an_infinite_amou
     moved = deliver(job, change(1, 5, sector="RETAIL", loan_amount=2e6))
     assert view(moved) == [("ENERGY", 1, 1000.0, "LOW"), ("RETAIL", 1, 2e6, "MEDIUM")]
     assert view(deliver(job, change(2, 7, change_type="DELETE"), change(3, 6))) == [("ENERGY", 1, 1000.0, "LOW")]
+
+
+def test_exposure_stays_exact_while_enormous_amounts_come_and_go(spark, folder, deliver):
+    job = LiveSectorExposure(spark, folder)
+    job.open_with(loans(spark, *({"loan_amount": amount} for amount in (1e13, 1.015, 0.01, 0.01, 0.01, -1e13))))
+
+    def exposure(*changes):
+        return deliver(job, *changes).first().total_exposure
+
+    assert job.result().first().total_exposure == 1.05
+    assert exposure(change(1, 1, loan_amount=3e18), change(2, 1, loan_id="L2", loan_amount=1e30)) == 1e30 + 3e18
+    assert exposure(change(3, 2, loan_amount=-1e30)) == 1.05
