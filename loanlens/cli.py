@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 import loanlens
 from loanlens.extracts.controls import audit_files
@@ -63,7 +64,8 @@ def _run(arguments: Namespace) -> int:
         loans = plant_defects(book, arguments.seed).rows
     checks = list(STANDARD_CHECKS)
     if arguments.rules:
-        checks += load_catalogue(spark.read.schema(DQ_RULES).parquet(arguments.rules), RAW_LOANS).checks.values()
+        delivered = StructType([field for field in RAW_LOANS if field.name in loans.columns])
+        checks += load_catalogue(spark.read.schema(DQ_RULES).parquet(arguments.rules), delivered).checks.values()
 
     published = run_quality_job(loans, arguments.folder, run, checks)
     verdict = published.report.overall

@@ -1,21 +1,22 @@
 """The daily job: load the loans, check them, log the results, then report and export.
 
-The history is the job's only memory. A run whose results are in it has been recorded, so starting the same
-run again skips straight to publishing, which can be repeated at will.
+The store is the job's only memory. A run whose results are in the history has been recorded, so starting the
+same run again skips straight to publishing. That can be repeated until another load replaces the run's loans.
 """
 
+import json
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from loanlens.quality.checks import Check
+from loanlens.quality.checks import Check, applicable
 from loanlens.quality.grading import issues, status_counts
 from loanlens.quality.standard import STANDARD_CHECKS
 from loanlens.quality.suite import Run, run_checks
-from loanlens.reporting.dashboard import compute_once, dashboard_datasets, export_datasets
+from loanlens.reporting.dashboard import compute_dashboard, export_datasets
 from loanlens.reporting.report import Report, write_report
 from loanlens.reporting.views import define_views
 from loanlens.session import run_together
@@ -24,10 +25,24 @@ from loanlens.sources.store import QualityStore
 logger = logging.getLogger(__name__)
 
 
+class SupersededRunError(RuntimeError):
+    """A run cannot be published, because the loans that it checked are no longer the stored ones."""
+
+
+@dataclass(frozen=True)
+class LoggedRun:
+    """A run's rows of the history, its number of checks per grade that occurs, and its warnings and failures."""
+
+    results: DataFrame
+    grade_counts: dict[str, int]
+    issues: list[Row]
+
+
 @dataclass(frozen=True)
 class Publication:
-    """What a run delivered: its report, its dashboard datasets and the path of each one that was exported."""
+    """What a run delivered: its results, its report, its dashboard datasets and the path of each exported one."""
 
+    logged: LoggedRun
     report: Report
     datasets: dict[str, DataFrame]
     exports: dict[str, str]
@@ -52,41 +67,48 @@ def open_store(spark: SparkSession, folder: str) -> QualityStore:
 
 
 def record_run(store: QualityStore, loans: DataFrame, run: Run, checks: Iterable[Check] = STANDARD_CHECKS) -> None:
-    """The first half of a run: store the loans, check them and log the results, unless that has been done."""
+    """The first half of a run: store the loans, check them and log the results, unless that has been done.
+
+    The checks are matched with the columns that were delivered, before anything is replaced.
+    """
     store.create_tables()
     if not logged_results(store, run).isEmpty():
         logger.info("Run %s is already recorded", run.run_id)
         return
-    ingest(store, loans)
-    _append_run(store, store.loans(), run, checks)
+    checks = applicable(checks, [*loans.columns, "row_id"])
+    ingest(store, loans, run)
+    store.append_runs(run.stamp(run_checks(store.loans(), checks)))
 
 
 def publish_run(store: QualityStore, run: Run, folder: str) -> Publication:
     """The second half of a run: define the views, write the report and export the datasets, from the store."""
     spark = store.spark
+    if not store.holds_load(_load_name(run)):
+        raise SupersededRunError(f"the loans that run {run.run_id} checked are not those under {store.root}")
     define_views(store, run)
-    datasets = compute_once(spark, dashboard_datasets(spark, store.history()))
+    datasets = compute_dashboard(store.loans(), store.history(), logged_results(store, run))
     jobs = {
+        "logged": partial(logged_run, store, run),
         "report": partial(write_report, logged_results(store, run), datasets, run, f"{folder}/reports"),
         "exports": partial(export_datasets, spark, datasets, f"{folder}/dashboard"),
     }
     return Publication(datasets=datasets, **run_together(spark, jobs))
 
 
-def ingest(store: QualityStore, loans: DataFrame) -> int:
+def ingest(store: QualityStore, loans: DataFrame, run: Run | None = None) -> int:
     """Create any absent table, replace the stored loans and return how many there now are."""
     store.create_tables()
-    rows = store.replace_loans(loans)
+    rows = store.replace_loans(loans, run and _load_name(run))
     logger.info("Stored %d loans under %s", rows, store.root)
     return rows
 
 
-def check_and_log(store: QualityStore, df: DataFrame, run: Run, checks: Iterable[Check] = STANDARD_CHECKS) -> DataFrame:
+def check_and_log(store: QualityStore, df: DataFrame, run: Run, checks: Iterable[Check] = STANDARD_CHECKS) -> LoggedRun:
     """Check any table, add the results to the history unless the run is in it, and return them as logged."""
     store.create_tables()
     if logged_results(store, run).isEmpty():
-        _append_run(store, df, run, checks)
-    return logged_results(store, run)
+        store.append_runs(run.stamp(run_checks(df, checks)))
+    return logged_run(store, run)
 
 
 def logged_results(store: QualityStore, run: Run) -> DataFrame:
@@ -94,10 +116,17 @@ def logged_results(store: QualityStore, run: Run) -> DataFrame:
     return store.history(run.checked_at).where(run.owns_row())
 
 
-def _append_run(store: QualityStore, df: DataFrame, run: Run, checks: Iterable[Check]) -> None:
-    store.append_runs(run.stamp(run_checks(df, checks)))
-    if logger.isEnabledFor(logging.INFO):
-        results = logged_results(store, run)
-        logger.info("Run %s: %s", run.run_id, dict(status_counts(results).collect()))
-        for issue in issues(results).collect():
-            logger.info("%s %s on %s: %s", issue.status, issue.check_name, issue.column_name, issue.details)
+def logged_run(store: QualityStore, run: Run) -> LoggedRun:
+    """Read a run back from the history and sum it up. What is collected is bounded by the number of checks."""
+    results = logged_results(store, run)
+    few = results.coalesce(1)
+    found = run_together(store.spark, {"grades": status_counts(few).collect, "issues": issues(few).collect})
+    logged = LoggedRun(results, dict(found["grades"]), found["issues"])
+    logger.info("Run %s: %s", run.run_id, logged.grade_counts)
+    for issue in logged.issues:
+        logger.info("%s %s on %s: %s", issue.status, issue.check_name, issue.column_name, issue.details)
+    return logged
+
+
+def _load_name(run: Run) -> str:
+    return json.dumps(astuple(run), default=str)

@@ -14,12 +14,12 @@ from loanlens.history.scorecards import run_with_greatest_id
 from loanlens.plans.backfill import backfill
 from loanlens.plans.quality_run import check_and_log, ingest, open_store, record_run, run_quality_job
 from loanlens.quality.suite import Run, run_checks
-from loanlens.reporting.dashboard import compute_once, dashboard_datasets, export_datasets, portfolio_datasets
+from loanlens.reporting.dashboard import compute_dashboard, compute_portfolio, export_datasets
 from loanlens.reporting.report import write_report
-from loanlens.reporting.views import define_health_view, define_portfolio_views, define_views, read_views
+from loanlens.reporting.views import define_views, read_views
 from loanlens.session import run_together
 from loanlens.sources.csv_files import read_csv, read_header
-from loanlens.sources.scratch import new_folder
+from loanlens.sources.scratch import checkpoint, new_folder
 from loanlens.sources.store import QualityStore
 from loanlens.sources.tables import read_as_delivered, read_if_present, read_table, small_table
 
@@ -31,7 +31,7 @@ def full_quality_run(spark: SparkSession, data_dir: str, folder: str | None = No
     """Load, check, log, report and export in one go; returns the exported scorecard."""
     folder = folder or new_folder(spark, "quality-run")
     _prepare_store(spark, data_dir, folder)
-    published = run_quality_job(read_table(spark, data_dir, "raw_loans"), folder, run)
+    published = run_quality_job(read_as_delivered(spark, data_dir, "raw_loans"), folder, run)
     return read_csv(spark, published.exports["dq_summary"], published.datasets["dq_summary"].schema)
 
 
@@ -39,7 +39,7 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a run before its report, restart it, do the next; returns the history."""
     folder = new_folder(spark, "recovery")
     store = _prepare_store(spark, data_dir, folder)
-    loans = read_table(spark, data_dir, "raw_loans")
+    loans = read_as_delivered(spark, data_dir, "raw_loans")
     record_run(store, loans, FIRST_RUN)
     run_quality_job(loans, folder, FIRST_RUN)
     run_quality_job(loans, folder, SECOND_RUN)
@@ -56,15 +56,15 @@ def ingest_full_refresh(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def dq_suite(spark: SparkSession, data_dir: str, folder: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
-    """Run the 18 standard checks and add them to the history; returns the added results."""
+    """Run the 18 standard checks, add them to the history and sum them up; returns the added results."""
     store = _prepare_store(spark, data_dir, folder or new_folder(spark, "suite"))
-    return check_and_log(store, read_as_delivered(spark, data_dir, "raw_loans"), run)
+    return check_and_log(store, read_as_delivered(spark, data_dir, "raw_loans"), run).results
 
 
 def backfill_dq_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every archived month-end load that the history lacks; returns the added results."""
     store = _prepare_store(spark, data_dir, folder or new_folder(spark, "backfill"))
-    return backfill(store, read_table(spark, data_dir, "loan_snapshots"))
+    return backfill(store, read_as_delivered(spark, data_dir, "loan_snapshots"))
 
 
 def compact_dq_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -87,10 +87,11 @@ def build_business_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def governance_report(spark: SparkSession, data_dir: str, folder: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
     """Check the loans and write the HTML report; returns the figures that it shows."""
-    loans = read_table(spark, data_dir, "raw_loans")
-    define_portfolio_views(loans)
-    tables = compute_once(spark, {"results": run_checks(loans), **portfolio_datasets(spark)})
-    report = write_report(tables["results"], tables, run, folder or new_folder(spark, "report"))
+    jobs = {
+        "results": partial(checkpoint, run_checks(read_as_delivered(spark, data_dir, "raw_loans"))),
+        "portfolio": partial(compute_portfolio, read_table(spark, data_dir, "raw_loans")),
+    }
+    report = write_report(**run_together(spark, jobs), run=run, folder=folder or new_folder(spark, "report"))
     columns = (
         "path string, overall string, pass_count bigint, warn_count bigint, fail_count bigint,"
         " total_checks bigint, risk_tier_rows bigint, sector_rows bigint, recent_day_rows bigint"
@@ -100,10 +101,8 @@ def governance_report(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def dashboard_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the five dashboard datasets as CSV; returns the header and size of each, as read back."""
-    history = read_if_present(spark, data_dir, "dq_results")
-    define_portfolio_views(read_if_present(spark, data_dir, "raw_loans"))
-    define_health_view(run_with_greatest_id(history))
-    datasets = compute_once(spark, dashboard_datasets(spark, history))
+    loans, history = (read_if_present(spark, data_dir, name) for name in ("raw_loans", "dq_results"))
+    datasets = compute_dashboard(loans, history, run_with_greatest_id(history))
     paths = export_datasets(spark, datasets, folder or new_folder(spark, "dashboard"))
 
     def describe(name: str) -> tuple[str, str, int]:

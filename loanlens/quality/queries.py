@@ -17,7 +17,7 @@ from loanlens.quality.diagnostics import (
     segment_scorecard,
 )
 from loanlens.quality.grading import issues, run_verdict, status_counts
-from loanlens.quality.suite import run_checks
+from loanlens.quality.suite import grade_checks, run_checks
 from loanlens.sources.tables import read_as_delivered, read_table
 
 
@@ -68,12 +68,12 @@ def dq_check_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the standard checks get each grade on the current load."""
-    return status_counts(dq_check_table(spark, data_dir))
+    return status_counts(grade_checks(read_as_delivered(spark, data_dir, "raw_loans")))
 
 
 def dq_overall_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on the current load in one row, for a scheduler to gate on."""
-    return run_verdict(dq_check_table(spark, data_dir))
+    return run_verdict(grade_checks(read_as_delivered(spark, data_dir, "raw_loans")))
 
 
 def dq_load_issues(spark: SparkSession, data_dir: str) -> DataFrame:

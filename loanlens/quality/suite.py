@@ -13,7 +13,7 @@ from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literal, quoted
 from loanlens.operators.groups import top_per_key
 from loanlens.quality.checks import Check, applicable
-from loanlens.quality.counting import RESULT_COLUMNS, graded, per_check, tally, tally_sums
+from loanlens.quality.counting import RESULT_COLUMNS, add_up, graded, per_check, tally, tally_sums
 from loanlens.quality.standard import STANDARD_CHECKS
 from loanlens.schemas import DQ_RESULTS
 
@@ -71,6 +71,12 @@ def run_checks(
     return results.select(*per, *RESULT_COLUMNS, _details(checks).alias("details"))
 
 
+def grade_checks(df: DataFrame, checks: Iterable[Check] = STANDARD_CHECKS) -> DataFrame:
+    """Like :func:`run_checks` without the details, which spares the scan for offending values."""
+    checks = applicable(checks, df.columns)
+    return graded(add_up(tally(df, checks).coalesce(1)), checks).select(*RESULT_COLUMNS)
+
+
 def _details(checks: Sequence[Check]) -> Column:
     failed = F.col("records_failed")
     text = F.replace(per_check(check.failed_text for check in checks), F.lit("{n}"), failed.cast("string"))

@@ -6,8 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.history.scorecards import dashboard_summary, trend
-from loanlens.reporting.views import HEALTH_VIEW, PORTFOLIO_VIEWS, read_view
+from loanlens.history.scorecards import dashboard_summary, health, trend
+from loanlens.portfolio.summaries import (
+    active_cells,
+    daily_originations,
+    risk_tiers_of_cells,
+    sector_concentration_of_cells,
+)
+from loanlens.reporting.views import PORTFOLIO_VIEWS, read_view
 from loanlens.session import run_together
 from loanlens.sources.csv_files import write_csv
 from loanlens.sources.scratch import checkpoint
@@ -20,13 +26,28 @@ def portfolio_datasets(spark: SparkSession) -> dict[str, DataFrame]:
     return {name.removeprefix("v_"): read_view(spark, name) for name in PORTFOLIO_VIEWS}
 
 
-def dashboard_datasets(spark: SparkSession, history: DataFrame) -> dict[str, DataFrame]:
-    """The five standard datasets, each in its display order, from the session's views and a history."""
-    return {
-        "dq_summary": dashboard_summary(read_view(spark, HEALTH_VIEW)),
-        **portfolio_datasets(spark),
-        "dq_trend": trend(history),
+def compute_portfolio(loans: DataFrame) -> dict[str, DataFrame]:
+    """Compute the three portfolio datasets now. The two that are about the active loans share one scan."""
+    spark = loans.sparkSession
+
+    def of_active_loans() -> dict[str, DataFrame]:
+        cells = checkpoint(active_cells(loans))
+        summaries = {"risk_tier_summary": risk_tiers_of_cells, "sector_exposure": sector_concentration_of_cells}
+        return compute_once(spark, {name: summarise(cells) for name, summarise in summaries.items()})
+
+    parts = run_together(spark, {"active": of_active_loans, "daily": partial(checkpoint, daily_originations(loans))})
+    return {**parts["active"], "daily_portfolio": parts["daily"]}
+
+
+def compute_dashboard(loans: DataFrame, history: DataFrame, shown_run: DataFrame) -> dict[str, DataFrame]:
+    """Compute the five standard datasets now, each in its display order. The scorecard is that of ``shown_run``."""
+    jobs = {
+        "summary": partial(checkpoint, dashboard_summary(health(shown_run))),
+        "portfolio": partial(compute_portfolio, loans),
+        "trend": partial(checkpoint, trend(history)),
     }
+    parts = run_together(loans.sparkSession, jobs)
+    return {"dq_summary": parts["summary"], **parts["portfolio"], "dq_trend": parts["trend"]}
 
 
 def compute_once(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

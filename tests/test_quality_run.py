@@ -7,7 +7,8 @@ import pytest
 
 from loanlens.plans import quality_run, queries
 from loanlens.plans.backfill import backfill
-from loanlens.plans.quality_run import check_and_log, open_store, run_quality_job
+from loanlens.plans.quality_run import SupersededRunError, check_and_log, open_store, run_quality_job
+from loanlens.quality.checks import MissingColumnError
 from loanlens.quality.standard import DUPLICATE_CHECK, NEGATIVE_CHECKS
 from loanlens.quality.suite import Run, run_checks
 from loanlens.reporting.dashboard import export_datasets, portfolio_datasets
@@ -110,6 +111,72 @@ def test_logging_a_run_twice_adds_it_once_and_names_its_issues(spark, folder, ca
     assert "FAIL NEGATIVE_VALUE on loan_amount: 1 negative amounts detected" in caplog.text
 
 
+def test_a_run_is_summed_up_with_logging_off(spark, folder, caplog, finished):
+    caplog.set_level("ERROR", "loanlens")
+    logged = check_and_log(open_store(spark, folder), loans(spark, {"loan_amount": -1.0}), RUN, NEGATIVE_CHECKS)
+    assert logged.grade_counts == {"FAIL": 1, "PASS": 1}
+    assert [(issue.column_name, issue.details) for issue in logged.issues] == [
+        ("loan_amount", "1 negative amounts detected")
+    ]
+    assert finished[1].logged.grade_counts == {"FAIL": 2, "PASS": 15}
+
+
+def test_exported_files_carry_the_name_of_their_dataset(finished):
+    files = list(Path(finished[0], "dashboard").glob("*/*.csv"))
+    assert len(files) == 5 and all(file.stem == file.parent.name for file in files)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_history_outlives_the_loss_of_sparks_success_markers(spark, folder, compacted):
+    store = open_store(spark, folder)
+    store.create_tables(results(spark, {}, {}))
+    store.append_runs(results(spark, {"run_id": "R03"}))
+    if compacted:
+        store.compact_history()
+        store.append_runs(results(spark, {"run_id": "R04"}))
+    earlier = sorted_rows(store.history(), "run_id")
+    for marker in Path(folder, "store", "dq_results").rglob("_SUCCESS"):
+        marker.unlink()
+
+    for _ in range(2):
+        check_and_log(open_store(spark, folder), loans(spark, {}), RUN, [DUPLICATE_CHECK])
+    assert sorted_rows(store.history(), "run_id") == [("A1",), *earlier]
+    store.compact_history()
+    assert sorted_rows(store.history(), "run_id") == [("A1",), *earlier]
+
+
+def test_retrying_a_superseded_run_changes_neither_its_report_nor_the_exports(spark, book, folder):
+    def published():
+        files = (*Path(folder).glob("reports/*.html"), *Path(folder).glob("dashboard/*/*.csv"))
+        return {file: file.read_bytes() for file in files}
+
+    run_quality_job(book, folder, RUN)
+    run_quality_job(loans(spark, {}), folder, Run("A2", datetime(2025, 7, 2)))
+    before = published()
+    with pytest.raises(SupersededRunError):
+        run_quality_job(book, folder, RUN)
+    assert len(before) == 7 and published() == before
+
+
+@pytest.mark.parametrize("query", [queries.full_quality_run, queries.governance_report, queries.backfill_dq_history])
+def test_every_entry_point_skips_or_refuses_the_checks_of_an_absent_column(spark, tmp_path, query):
+    delivered = frame(spark, loan_rows({"as_of_date": date(2025, 1, 31)}), LOAN_SNAPSHOTS)
+    folder = str(tmp_path / "work")
+    store = open_store(spark, folder)
+    store.replace_loans(loans(spark, {}, {}))
+
+    def run_without(column):
+        for table in ("raw_loans", "loan_snapshots"):
+            delivered.drop(column).write.parquet(str(tmp_path / column / f"{table}.parquet"))
+        return query(spark, str(tmp_path / column), folder)
+
+    with pytest.raises(MissingColumnError, match="currency"):
+        run_without("currency")
+    assert (store.loans().count(), store.history().count()) == (2, 0)
+    result = run_without("lgd_score")
+    assert (result.first().total_checks if query is queries.governance_report else result.count()) == 17 - 2
+
+
 def test_views_show_what_was_written_before_they_were_defined_again(spark, folder):
     store = open_store(spark, folder)
     store.create_tables()

@@ -8,14 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.cleansing.golden import golden_records
+from loanlens.cleansing.quarantine import quarantine_failures
 from loanlens.operators.lookup import lookup
+from loanlens.portfolio.summaries import risk_tiers, sector_concentration
 from loanlens.quality.counting import tally
 from loanlens.quality.standard import SINGLE_ROW_CHECKS
 from loanlens.registry import QUERIES
-from loanlens.schemas import TABLES
+from loanlens.reporting.dashboard import compute_portfolio
+from loanlens.schemas import LOAN_CHANGES, TABLES
 from loanlens.session import session_settings
+from loanlens.sources import revisions
 from loanlens.sources.tables import read_table, table_path
-from tests.support import data_dir, final_plan
+from loanlens.streaming.alerts import DowngradeAlerts
+from loanlens.streaming.exposure import LiveSectorExposure
+from tests.support import change, data_dir, final_plan, frame, loans, sorted_rows
 
 # For each table, the values that a third of its rows are given.
 HOT_VALUES = {
@@ -61,8 +67,8 @@ def skewed_dir(spark, tmp_path_factory):
     return folder
 
 
-def shuffled_rows_per_task(spark, event_folder, action) -> list[list[int]]:
-    """For each stage of an action, how many shuffled rows each of its tasks received."""
+def task_metrics(spark, event_folder, action) -> list[list[dict]]:
+    """For each stage of an action, what each of its tasks did."""
     (log,) = event_folder.glob("local-*")
     spark._jsc.sc().listenerBus().waitUntilEmpty()
     stages = defaultdict(list)
@@ -72,10 +78,19 @@ def shuffled_rows_per_task(spark, event_folder, action) -> list[list[int]]:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         for event in map(json.loads, events):
             if "Task Metrics" in event:
-                stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+                stages[event["Stage ID"]].append(event["Task Metrics"])
     return list(stages.values())
 
 
+def shuffled_rows_per_task(spark, event_folder, action) -> list[list[int]]:
+    stages = task_metrics(spark, event_folder, action)
+    return [[task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in stages]
+
+
+def rows_scanned(stages: list[list[dict]]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for stage in stages for task in stage)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", KEYED_JOBS)
 def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark, event_folder, skewed_dir, name):
@@ -122,3 +137,46 @@ def test_summaries_scan_once_with_the_status_filter_pushed_down(spark, name):
     plan = final_plan(QUERIES[name](spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 1 and "EqualTo(status,ACTIVE)" in plan
     assert not re.search("Python|SortAggregate|Join", plan)
+
+
+@pytest.mark.parametrize("name", ["dq_overall_status", "dq_status_counts"])
+def test_a_verdict_needs_no_scan_for_offending_values(spark, name):
+    assert final_plan(QUERIES[name](spark, data_dir("sf0.001"))).count("FileScan") == 2
+
+
+def test_the_two_summaries_of_active_loans_share_one_scan(spark, event_folder):
+    book, datasets = read_table(spark, data_dir("sf0.1"), "raw_loans"), {}
+    stages = task_metrics(spark, event_folder, lambda: datasets.update(compute_portfolio(book)))
+    assert rows_scanned(stages) // book.count() == 2
+    assert sorted_rows(datasets["risk_tier_summary"]) == sorted_rows(risk_tiers(book))
+    assert sorted_rows(datasets["sector_exposure"]) == sorted_rows(sector_concentration(book))
+
+
+def test_repeats_too_many_to_broadcast_send_few_whole_rows_through_the_shuffle(spark, event_folder, tmp_path):
+    book, found = read_table(spark, data_dir("sf0.1"), "raw_loans"), []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        stages = task_metrics(spark, event_folder, lambda: found.extend(quarantine_failures(book, f"{tmp_path}/a")))
+    (writing,) = (stage for stage in stages if any(task["Output Metrics"]["Records Written"] for task in stage))
+    assert 0 < sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in writing) < book.count() / 10
+    # One scan of the ids, one for the rows that may be repeats and one for the others.
+    assert rows_scanned(stages) // book.count() == 3
+    expected = quarantine_failures(book, f"{tmp_path}/b").quarantine
+    assert sorted_rows(found[1], "row_id", "failed_checks") == sorted_rows(expected, "row_id", "failed_checks")
+
+
+@pytest.mark.parametrize("job_type", [LiveSectorExposure, DowngradeAlerts])
+def test_ten_changes_read_a_small_part_of_a_large_book(spark, event_folder, folder, monkeypatch, job_type):
+    size, job = 2_000_000, job_type(spark, folder)
+    numbers = spark.range(size).selectExpr("id AS row_id", "id AS change_id", "hex(id) AS loan_id")
+    if job_type is LiveSectorExposure:
+        job.open_with(numbers.join(loans(spark, {}).drop(*numbers.columns)))
+    else:
+        rated = numbers.join(frame(spark, [change(0, 0)], LOAN_CHANGES).drop(*numbers.columns))
+        with monkeypatch.context() as patch:
+            patch.setattr(revisions, "MAX_PENDING", 1)
+            job.store_batch(job.transform(rated), -1)
+
+    changes = [change(size + n, 1, loan_id=f"{n * 99_991:X}", risk_rating="D", sector="RETAIL") for n in range(10)]
+    batch = job.transform(frame(spark, changes, LOAN_CHANGES))
+    assert rows_scanned(task_metrics(spark, event_folder, lambda: job.store_batch(batch, 0))) < size / 8
+    assert job.result().count() == (2 if job_type is LiveSectorExposure else 10)
