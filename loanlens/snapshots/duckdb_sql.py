@@ -75,11 +75,13 @@ DEFECT_TURNOVER = f"""{_WITH_PANEL}, verdicts AS (
     SELECT as_of_date, n, loan_id, check_name, column_name, coalesce(covered AND fails, false) AS fails
     FROM {verdicts_on("panel", unique_by=None, only_covered=False)} WHERE column_name != 'loan_id'
 )
-SELECT b.as_of_date, b.check_name, b.column_name, count(*) FILTER (b.fails AND a.n ISNULL) AS arrived_failing,
-       count(*) FILTER (b.fails AND NOT a.fails) AS newly_failing,
-       count(*) FILTER (b.fails AND a.fails) AS still_failing, count(*) FILTER (a.fails AND NOT b.fails) AS fixed
-FROM verdicts b LEFT JOIN verdicts a
-ON a.loan_id = b.loan_id AND a.n = b.n - 1 AND a.check_name = b.check_name AND a.column_name = b.column_name
+SELECT calendar.as_of_date, check_name, column_name, count(*) FILTER (fails AND failed ISNULL) AS arrived_failing,
+       count(*) FILTER (fails AND NOT failed) AS newly_failing, count(*) FILTER (fails AND failed) AS still_failing,
+       count(*) FILTER (failed AND NOT fails) AS fixed, count(*) FILTER (failed AND fails ISNULL) AS left_failing
+FROM verdicts
+FULL JOIN (SELECT n + 1 AS n, loan_id, check_name, column_name, fails AS failed FROM verdicts)
+USING (n, loan_id, check_name, column_name)
+JOIN calendar USING (n)
 GROUP BY ALL
 """
 

@@ -17,19 +17,24 @@ TRACEABLE_CHECKS = tuple(check for check in SINGLE_ROW_CHECKS if check.column !=
 
 
 def defect_turnover(snapshots: DataFrame, checks: Sequence[Check] = TRACEABLE_CHECKS) -> DataFrame:
-    """Per snapshot and check, the loans that arrived failing, began to fail, still fail or were fixed.
+    """Per snapshot and check, the loans that arrived failing, began to fail, still fail, were fixed or left.
 
     A steady failure rate can mean the same few loans that nobody repairs, or a source that keeps making new
-    errors. The first three counts tell these apart, and add up to the snapshot's failing loans.
+    errors. The first three counts tell these apart, and add up to the snapshot's failing loans. The last three add up
+    to the failing loans of the snapshot before.
     """
     if any(check.is_uniqueness for check in checks):
         raise ValueError("only checks that look at one row at a time can be followed from load to load")
     archive = Archive.of(flag_failures(snapshots, checks))
     of_loan = Window.partitionBy("loan_id").orderBy("snapshot")
     follows = F.lag("snapshot").over(of_loan) == F.col("snapshot") - 1
+    stays = F.lead("snapshot").over(of_loan).eqNullSafe(F.col("snapshot") + 1) | (F.col("snapshot") == archive.last)
+    # A loan that the next snapshot lacks makes a further transition there, to nothing.
+    present, gone = "struct(snapshot, before, now)", "struct(snapshot + 1 AS snapshot, now AS before, NULL AS now)"
     transitions = (
         archive.panel(now=F.col("failed_checks"))
-        .withColumn("before", F.when(follows, F.lag("now").over(of_loan)))
+        .withColumns({"before": F.when(follows, F.lag("now").over(of_loan)), "stays": stays})
+        .selectExpr(f"inline(IF(stays, array({present}), array({present}, {gone})))")
         .groupBy("snapshot", "before", "now")
         .agg(F.count("*").alias("loans"))
     )
@@ -42,6 +47,7 @@ def defect_turnover(snapshots: DataFrame, checks: Sequence[Check] = TRACEABLE_CH
         "newly_failing": "fails AND NOT failed",
         "still_failing": "fails AND failed",
         "fixed": "failed AND NOT fails",
+        "left_failing": "failed AND fails IS NULL",
     }
     totals = per_check.groupBy("snapshot", "check_no").agg(
         *(F.expr(f"sum(IF({condition}, loans, 0))").alias(name) for name, condition in counts.items())

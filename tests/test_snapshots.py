@@ -11,7 +11,8 @@ from loanlens.snapshots.defaults import backtest, vintage_curves
 from loanlens.snapshots.migration import cumulative_default_curve, migration_matrix
 from loanlens.snapshots.movements import book_movements, distribution_drift, unrefreshed_scores
 from loanlens.snapshots.remediation import defect_turnover
-from tests.support import NAN, frame, loan_rows, rows_of, sorted_rows
+from loanlens.sources.tables import read_table
+from tests.support import NAN, data_dir, frame, loan_rows, rows_of, sorted_rows
 
 SAME = {}
 ABSENT = None
@@ -79,4 +80,13 @@ def test_the_backtest_follows_only_the_loans_that_were_running_at_the_start(spar
 def test_turnover_tells_new_lingering_and_fixed_defects_apart(spark):
     bad = {"currency": "x"}
     turnover = defect_turnover(archive(spark, [bad, bad, SAME], [SAME, bad], [bad, ABSENT, bad]), [CURRENCY_CHECK])
-    assert [row[3:] for row in sorted_rows(turnover)] == [(2, 0, 0, 0), (0, 1, 1, 0), (1, 0, 0, 1)]
+    assert [row[3:] for row in sorted_rows(turnover)] == [(2, 0, 0, 0, 0), (0, 1, 1, 0, 1), (1, 0, 0, 1, 1)]
+
+
+def test_turnover_reconciles_from_month_to_month(spark):
+    turnover = defect_turnover(read_table(spark, data_dir("sf0.01"), "loan_snapshots"))
+    failing, left = {}, 0
+    for _, *check, arrived, newly, still, fixed, gone in sorted_rows(turnover):
+        assert still + fixed + gone == failing.get(tuple(check), 0)
+        failing[tuple(check)], left = arrived + newly + still, left + gone
+    assert left > 0
