@@ -4,7 +4,7 @@ A table of documents has a ``doc_id`` and a ``text``; either may be null and row
 columns through, except that a result column replaces an input column of the same name.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
 
 
+def saved_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, **options) -> DataFrame:
+    """A :func:`lookup` in a table that may be as large as the corpus, and is therefore saved in compressed form."""
+    table = saved(table, "lookup")
+    return lookup(facts, table, keys, how, table_bytes=measure_bytes(table), **options)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``DOCUMENT_KEY``; null where it has none."""
-    findings = saved(findings, "findings")
     found = [name for name in findings.columns if name not in DOCUMENT_KEY]
     # During the join the caller's columns go by position, so that none of their names can clash with ours.
     carried = {f"carried_{position}": name for position, name in enumerate(docs.drop(*found).columns)}
@@ -44,7 +49,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
         F.xxhash64(whole_text()).alias("text_hash"),
         *(F.col(quoted(name)).alias(alias) for alias, name in carried.items()),
     )
-    joined = lookup(rows, findings, DOCUMENT_KEY, table_bytes=measure_bytes(findings), spread_by=DOCUMENT_KEY)
+    joined = saved_lookup(rows, findings, DOCUMENT_KEY, "left", spread_by=DOCUMENT_KEY)
     return joined.select(*(F.col(alias).alias(name) for alias, name in carried.items()), *found)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.bag_minhash import Bags, as_sets, band_keys, shingle_bags
-from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, whole_text, with_findings
+from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, saved_lookup, whole_text, with_findings
 from loanlens.operators.graphs import connected_components
 from loanlens.operators.lookup import lookup, measure_bytes
 from loanlens.sources.scratch import saved
@@ -74,7 +74,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, bands: int,
     signed = saved(texts.select(*DOCUMENT_KEY, "node", buckets.alias("buckets")), "signatures")
     members = _shared_buckets(signed)
 
-    suspects = lookup(texts.select("node", "text"), members.select("node").distinct(), ["node"], "left_semi", few_match=True)
+    suspects = saved_lookup(texts.select("node", "text"), members.select("node").distinct(), ["node"], "left_semi")
     sets = _of_bags(lambda bags: as_sets(bags, _PARITY_WORDS), "elements array<long>, parity array<long>", shingle_words)
     profiles = suspects.dropDuplicates(["node"]).select("node", sets.alias("set")).select("node", "set.*")
     components = _components(members, saved(profiles.withColumn("size", F.size("elements")), "bags"), threshold)
@@ -99,7 +99,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     entries = signed.select(F.explode("buckets").alias("bucket"), "node")
     is_shared = F.min(F.xxhash64("node")) != F.max(F.xxhash64("node"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("rows"), is_shared.alias("is_shared"))
-    members = lookup(entries, sizes.where("is_shared").drop("is_shared"), ["bucket"], "inner", few_match=True).distinct()
+    members = saved_lookup(entries, sizes.where("is_shared").drop("is_shared"), ["bucket"], "inner").distinct()
     centrality = F.sum("rows").over(Window.partitionBy("node"))
     return saved(members.select("bucket", "node", centrality.alias("centrality")), "buckets")
 
