@@ -72,6 +72,8 @@ def lookup(
     passed_by = None
     if few_match and broadcast_limit(facts.sparkSession) > 0:
         facts, passed_by = sift(facts, table, keys)
+    # Left to itself, Spark would broadcast a table of any size whose compressed files are small.
+    table = table.hint("merge")
     hot = hot_hashes() if hot_hashes else _hot_hashes(facts, _key_hash(keys))
     if hot:
         joined = _join(*_salted(facts, table, keys, hot, spread_by), [*keys, "_salt"], how, where).drop("_salt")
