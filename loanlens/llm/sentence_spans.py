@@ -6,8 +6,16 @@ Only hashes and positions are joined across the corpus. The texts move once at m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.corpus import DOCUMENT_KEY, indices, keyed_texts, let, whole_text, with_findings, with_new_text
-from loanlens.operators.lookup import lookup
+from loanlens.llm.corpus import (
+    DOCUMENT_KEY,
+    indices,
+    keyed_texts,
+    let,
+    saved_lookup,
+    whole_text,
+    with_findings,
+    with_new_text,
+)
 from loanlens.sources.scratch import saved
 
 # A sentence with the white space around it. It ends with its line, with .!? before white space, or with one of 。！？.
@@ -36,11 +44,10 @@ def remove_repeated_spans(
     hashed = _hashed_spans(sentences_of("text"), span_sentences, min_chars, long_chars)
     spans = saved(keyed_texts(docs).select(*DOCUMENT_KEY, F.inline(hashed)), "sentence-spans")
 
-    counts = spans.groupBy("hash").count()
-    repeated = lookup(spans, counts.where("count > 1").select("hash"), ["hash"], "left_semi", few_match=True)
+    frequent = spans.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = saved(saved_lookup(spans, frequent, ["hash"], "left_semi"), "repeated-spans")
     place = F.struct(F.col("doc_id").isNull().alias("is_last"), *DOCUMENT_KEY, "start")
-    repeated = saved(repeated, "repeated-spans")
-    later = lookup(repeated, repeated.groupBy(*_SPAN).agg(F.min(place).alias("first")), _SPAN, "inner")
+    later = saved_lookup(repeated, repeated.groupBy(*_SPAN).agg(F.min(place).alias("first")), _SPAN, "inner")
 
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
     findings = later.where(place != F.col("first")).groupBy(*DOCUMENT_KEY)
