@@ -9,6 +9,7 @@ Documents are scanned where they lie. Only fingerprints that get past a filter o
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     fingerprints = _winnow(keyed_texts(docs).select(*DOCUMENT_KEY, words_of("text").alias("words")), sizes, gram_words)
     likely, _ = sift(fingerprints, wanted, ["fingerprint"])
-    hits = lookup(saved(likely, "fingerprints"), wanted, ["fingerprint"], "left_semi", table_bytes=measure_bytes(wanted))
+    likely = saved(likely, "fingerprints")
+    hits = lookup(likely, wanted, ["fingerprint"], "left_semi", table_bytes=measure_bytes(wanted))
     shared = lookup(
         _extend(hits), item_windows, ["fingerprint", "window"], "inner", table_bytes=measure_bytes(item_windows)
     )
@@ -101,18 +103,19 @@ def _winnow(texts: DataFrame, sizes: Sequence[int], gram_words: int) -> DataFram
     def blocks(all_words: Column) -> Column:
         """Overlapping stretches of bounded length, so that no row below has to carry a whole text."""
 
-        def block(first: Column, own: Column) -> Column:
+        def with_grams(own: Column, number: Column) -> Column:
             hashes = F.transform(indices(F.size(own) - gram_words + 1), lambda start: gram_hash(own, start, gram_words))
-            return F.struct(first.alias("first"), own.alias("words"), hashes.alias("grams"))
+            return F.struct((number * _BLOCK_WORDS).alias("first"), own.alias("words"), hashes.alias("grams"))
 
         firsts = F.sequence(F.lit(0), F.size(all_words), F.lit(_BLOCK_WORDS))
-        length = _BLOCK_WORDS + full_size - 1
-        return F.transform(firsts, lambda first: let(F.slice(all_words, first + 1, length), lambda own: block(first, own)))
+        stretches = F.transform(firsts, lambda first: F.slice(all_words, first + 1, _BLOCK_WORDS + full_size - 1))
+        return F.transform(stretches, with_grams)
 
     # Of equal hashes the last is chosen. So the choice moves on just when the lowest hash leaves or enters the window.
-    kept = F.least(F.lit(2**63 - 1), F.lit(None), *(F.get(grams, at + offset) for offset in range(choices - 1)))
+    kept = reduce(F.least, (F.get(grams, at + offset) for offset in range(choices - 1)), F.lit(2**63 - 1))
     left, entered = F.get(grams, at - 1), F.get(grams, at + choices - 1)
-    fingerprint = F.when(size == full_size, F.when((at == 0) | (left < kept) | (entered <= kept), F.least(kept, entered)))
+    is_new_choice = (at == 0) | (left < kept) | (entered <= kept)
+    fingerprint = F.when(size == full_size, F.when(is_new_choice, F.least(kept, entered)))
     for short_size in sizes[:-1]:
         fingerprint = fingerprint.when(size == short_size, gram_hash(words, at, short_size))
 

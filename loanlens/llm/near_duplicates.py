@@ -24,6 +24,7 @@ from loanlens.operators.lookup import lookup, measure_bytes
 from loanlens.sources.scratch import saved
 
 _PARITY_WORDS = 8
+_SET_TYPE = "elements array<long>, parity array<long>"
 # Keeps a similarity of exactly the threshold from falling short through rounding.
 _ROUNDING_SLACK = 1e-12
 
@@ -75,7 +76,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, bands: int,
     members = _shared_buckets(signed)
 
     suspects = saved_lookup(texts.select("node", "text"), members.select("node").distinct(), ["node"], "left_semi")
-    sets = _of_bags(lambda bags: as_sets(bags, _PARITY_WORDS), "elements array<long>, parity array<long>", shingle_words)
+    sets = _of_bags(lambda bags: as_sets(bags, _PARITY_WORDS), _SET_TYPE, shingle_words)
     profiles = suspects.dropDuplicates(["node"]).select("node", sets.alias("set")).select("node", "set.*")
     components = _components(members, saved(profiles.withColumn("size", F.size("elements")), "bags"), threshold)
 
@@ -123,8 +124,8 @@ def _components(members: DataFrame, profiles: DataFrame, threshold: float) -> Da
 
 def _in_mixed_groups(rows: DataFrame, group: str) -> DataFrame:
     """The rows of the groups that have several components, each with its group's largest in ``majority``."""
-    shares = rows.groupBy(group, "component").count().groupBy(group)
-    mixed = shares.agg(F.max(F.struct("count", "component"))["component"].alias("majority"), F.count("*").alias("parts"))
+    majority = F.max(F.struct("count", "component"))["component"].alias("majority")
+    mixed = rows.groupBy(group, "component").count().groupBy(group).agg(majority, F.count("*").alias("parts"))
     return lookup(rows, mixed.where("parts > 1").drop("parts"), [group], "inner")
 
 

@@ -56,7 +56,7 @@ def from_fingerprint(fingerprint: Column | str) -> Column:
 
 
 def peel_difference(old: Column, new: Column, cells: Column | int = CELLS) -> Column:
-    """Subtract two sketches and peel: the ``removed`` and ``added`` digests, and whether these lists are ``complete``."""
+    """Subtract two sketches and peel: the ``removed`` and ``added`` digests, and whether they are ``complete``."""
 
     def alone(table: Column, count: int) -> Column:
         pure = F.filter(table, lambda cell: (cell["count"] == count) & (cell["checks"] == F.hash(cell["digests"])))
@@ -87,7 +87,7 @@ def peel_difference(old: Column, new: Column, cells: Column | int = CELLS) -> Co
 
 
 def version_of(text: Column | str, cells: int = CELLS, separator: str = r"\n") -> Column:
-    """What :func:`difference` needs of a text: its ``sketch``, and its ``digests`` in case a larger one is called for."""
+    """What :func:`difference` needs of a text: its ``sketch``, and its ``digests`` for a larger one."""
     if cells < _SUBTABLES:
         raise ValueError(f"a sketch has at least {_SUBTABLES} cells")
     digests = paragraph_digests(text, separator)
@@ -115,7 +115,7 @@ def difference(old: Column, new: Column, cells: int = CELLS) -> Column:
 
 
 def compare_versions(docs: DataFrame, *others: str, cells: int = CELLS, separator: str = r"\n") -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, and ``<other>_fingerprint`` and ``<other>_difference`` for other text columns.
+    """Add the ``fingerprint`` of ``text``, and ``<other>_fingerprint`` and ``<other>_difference`` of other columns.
 
     Null is the empty text. Texts with the same set of paragraphs have the same fingerprint, whatever their order and
     however often they repeat. Each row is treated on its own, so ids and repeated rows don't matter.
@@ -125,9 +125,8 @@ def compare_versions(docs: DataFrame, *others: str, cells: int = CELLS, separato
     fingerprints = {"fingerprint": "text"} | {f"{other}_fingerprint": other for other in others}
     # Until the last step, the fingerprint columns hold the versions that they are made from.
     versions = docs.withColumns({name: version_of(text, cells, separator) for name, text in fingerprints.items()})
-    differences = {
-        f"{other}_difference": difference(F.col("fingerprint"), F.col(f"{other}_fingerprint"), cells) for other in others
-    }
+    own = F.col("fingerprint")
+    differences = {f"{other}_difference": difference(own, F.col(f"{other}_fingerprint"), cells) for other in others}
     written = {name: as_fingerprint(F.col(name)["sketch"]) for name in fingerprints}
     return versions.withColumns(differences).withColumns(written)
 
@@ -154,7 +153,10 @@ def _add_up(entries: Column) -> Column:
             end = F.coalesce(F.get(starts, at + 1), F.size(ordered))
             return F.aggregate(F.slice(ordered, start + 2, end - start - 1), ordered[start], plus)
 
-        heads = F.filter(indices(F.size(ordered)), lambda at: (at == 0) | (ordered[at]["cell"] != ordered[at - 1]["cell"]))
+        def starts_a_cell(at: Column) -> Column:
+            return ~ordered[at]["cell"].eqNullSafe(F.get(ordered, at - 1)["cell"])
+
+        heads = F.filter(indices(F.size(ordered)), starts_a_cell)
         return let(heads, lambda starts: F.transform(starts, lambda start, at: total(starts, start, at)))
 
     totals = let(F.sort_array(entries), by_cell)

@@ -23,7 +23,7 @@ _NULL_TURN = -(2**63)
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message reads ``role_start``, role, ``role_end``, text, ``message_end``, ``separator``. The default is ChatML."""
+    """A message reads ``role_start``, role, ``role_end``, text, ``message_end``, ``separator``; by default ChatML."""
 
     role_start: str = "<|im_start|>"
     role_end: str = "\n"
@@ -49,12 +49,15 @@ def format_preferences(
     - ``is_trainable``: whether both sides have such a message after the fork, in any part.
 
     A null text is empty, a null role is ``missing_role``, and a null id is an id like any other. A null turn comes
-    before all others, as the lowest bigint. Repeated rows count once. Different messages with one turn number are ordered by role and text,
-    and must all be on both sides for the turn to be shared. Other columns are ignored.
+    before all others, as the lowest bigint. Repeated rows count once. Different messages with one turn number are
+    ordered by role and text, and must all be on both sides for the turn to be shared. Other columns are ignored.
     """
     messages = _messages(chosen, 1, template, turns_per_part).union(_messages(rejected, 2, template, turns_per_part))
     message = F.struct("turn", "role", "text")
-    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == bit, message))).alias(side) for bit, side in enumerate(SIDES, 1))
+    sides = (
+        F.sort_array(F.collect_set(F.when(F.col("side") == bit, message))).alias(side)
+        for bit, side in enumerate(SIDES, 1)
+    )
     parts = (
         messages.unionByName(_forks(messages, template), allowMissingColumns=True)
         .groupBy("conv_id", "part")

@@ -67,7 +67,7 @@ def sentence_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word windows of the benchmark, and the items that those come from."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", count_words("text").alias("n_words"))
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("n_words", count_words("text"))
     return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         F.col("n_words").cast("long"),
@@ -87,7 +87,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document with surrogates in place of its personal data, and the number and kinds of those."""
     replaced = replace_personal_data(read_corpus_table(spark, data_dir, "documents"), surrogate_key(spark))
-    return replaced.select("doc_id", "text", F.size("replaced_kinds").cast("long").alias("n_replaced"), "replaced_kinds")
+    return replaced.selectExpr("doc_id", "text", "BIGINT(size(replaced_kinds)) AS n_replaced", "replaced_kinds")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,46 +8,19 @@ Draws can collide, with each other or with real entities. The table of distinct
 losers draw again until no two entities share a surrogate and none has become another real one.
 """
 
-import hashlib
-import string
-from collections.abc import Callable
 from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, let, with_findings, with_new_text, with_same_columns
-from loanlens.llm.personal_data import NAME_KINDS, detect, mention_pattern
+from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings, with_new_text, with_same_columns
+from loanlens.llm.personal_data import detect, mention_pattern
+from loanlens.llm.surrogate_forms import draw_surrogate, spelt_like
 from loanlens.operators.lookup import lookup, measure_bytes, sift
 from loanlens.sources.scratch import saved
 
 
-class _Script(NamedTuple):
-    """What invented words are made of: letters, and the usual endings of each kind of name."""
-
-    consonants: str
-    vowels: str
-    female_name: tuple[str, ...]
-    male_name: tuple[str, ...]
-    surname: tuple[str, ...]
-    female_surname: tuple[str, ...]
-
-
-_LATIN_SURNAMES = ("berg", "ford", "ley", "man", "son", "ton")
-_LATIN = _Script("bcdfghklmnprstvz", "aeiou", ("lia", "na", "ra", "ssa"), ("rd", "ro", "s", "n"), *[_LATIN_SURNAMES] * 2)
-_OTHER_SCRIPTS = {
-    "Cyrillic": _Script("бвгдзклмнпрст", "аеиоу", ("на", "ра", "лия"), ("н", "мир", "слав"), ("ров", "нин"), ("рова", "нина")),
-    "Greek": _Script("βγδθκλμνπρστ", "αειου", ("νη", "ρία", "να"), ("νος", "ρης", "λος"), ("δης", "πουλος"), ("δη", "πούλου")),
-}
-# In those scripts, a woman's surname ends in one of these letters.
-_FEMALE_SURNAME_END = "[аяυηή]$"
-
-# After so many draws, a format counts as used up, and each further draw is one digit longer.
-_DRAWS_IN_FORMAT = 8
-
-
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite every ``text`` with surrogates, and add ``replaced_kinds``: the kind of each mention, in order.
 
@@ -67,7 +40,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
     resolved = lookup(mentions, surrogates, ["kind", "value"], "inner", table_bytes=measure_bytes(surrogates))
-    change = F.struct("position", "kind", _spelt_like(F.col("written"), F.col("surrogate")).alias("new"), "name_pattern")
+    spelt = spelt_like(F.col("written"), F.col("kind"), F.col("surrogate"))
+    change = F.struct("position", "kind", spelt.alias("new"), "name_pattern")
     # Until the last step, the result column holds the whole changes.
     findings = resolved.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(change)).alias("replaced_kinds"))
 
@@ -90,7 +64,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for attempt in count():
         if pending.isEmpty():
             return reduce(DataFrame.union, settled)
-        drawn = saved(pending.withColumn("surrogate", _draw_surrogate(key, attempt)), "surrogates")
+        surrogate = draw_surrogate(F.col("kind"), F.col("value"), key, attempt)
+        drawn = saved(pending.withColumn("surrogate", surrogate), "surrogates")
         taken = reduce(DataFrame.union, (part.select("surrogate") for part in settled)).union(entities.select("value"))
         rivals, _ = sift(taken, drawn, ["surrogate"])
         # What is taken has no kind and so comes first; otherwise the lowest entity wins.
@@ -99,115 +74,3 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         outcome = saved(contest.where(F.col("kind").isNotNull()), "surrogates")
         settled.append(outcome.where("has_won").drop("has_won"))
         pending = outcome.where("NOT has_won").select("kind", "value")
-
-
-type _Draw = Callable[[Column | int, Column | int], Column]
-
-
-def _draw_surrogate(key: str, attempt: int) -> Column:
-    kind, value = F.col("kind"), F.col("value")
-
-    def from_seed(seed: Column) -> Column:
-        def draw(position: Column | int, choices: Column | int) -> Column:
-            return F.pmod(F.xxhash64(seed, F.lit(position)), F.lit(choices)).cast("int")
-
-        def with_check_digits(scrambled: Column) -> Column:
-            card = _with_luhn_digit(F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(3))))
-            iban = _with_iban_digits(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5)))
-            email = F.concat(F.regexp_replace(scrambled, r"[^.]+$", ""), F.substring_index(value, ".", -1))
-            return F.when(kind == "card", card).when(kind == "iban", iban).when(kind == "email", email).otherwise(scrambled)
-
-        formatted = F.when(kind == "ipv4", _address(value, draw)).otherwise(let(_scramble(value, draw), with_check_digits))
-        extra_digits = (draw(-1 - extra, 10).cast("string") for extra in range(attempt + 1 - _DRAWS_IN_FORMAT))
-        name = _name(kind, value, 2 + attempt // 2, draw)
-        return F.when(kind.isin(*NAME_KINDS), name).otherwise(F.concat(formatted, *extra_digits))
-
-    entity = F.sha2(F.concat_ws(":", F.lit(str(attempt)), kind, value), 256)
-    return let(F.sha2(F.concat(F.lit(hashlib.sha256(key.encode()).hexdigest()), entity), 256), from_seed)
-
-
-def _by_script(text: Column, choose: Callable[[_Script], Column]) -> Column:
-    others = (F.when(text.rlike(rf"^\p{{Is{name}}}"), choose(script)) for name, script in _OTHER_SCRIPTS.items())
-    return F.coalesce(*others, choose(_LATIN))
-
-
-def _pick(letters: Column, position: Column | int, draw: _Draw) -> Column:
-    return letters.substr(draw(position, F.length(letters)) + 1, F.lit(1))
-
-
-def _name(kind: Column, value: Column, syllables: int, draw: _Draw) -> Column:
-    def in_script(script: _Script) -> Column:
-        endings = (
-            F.when(kind == "female_name", F.lit(list(script.female_name)))
-            .when(kind == "male_name", F.lit(list(script.male_name)))
-            .when(value.rlike(_FEMALE_SURNAME_END), F.lit(list(script.female_surname)))
-            .otherwise(F.lit(list(script.surname)))
-        )
-        stem = (_pick(F.lit(letters), at, draw) for at, letters in enumerate([script.consonants, script.vowels] * syllables))
-        return F.concat(*stem, let(endings, lambda known: known[draw(-1, F.size(known))]))
-
-    return _by_script(value, in_script)
-
-
-def _scramble(value: Column, draw: _Draw) -> Column:
-    """Digits for digits, and letters of the same script for letters; hexadecimal stays hexadecimal."""
-
-    def replace(character: Column, position: Column, is_hexadecimal: Column) -> Column:
-        letters = _by_script(character, lambda script: F.lit(script.consonants + script.vowels))
-        alphabet = (
-            F.when(character.rlike(r"\p{N}"), string.digits)
-            .when(~character.rlike(r"\p{L}"), character)
-            .when(is_hexadecimal, "abcdef")
-            .otherwise(letters)
-        )
-        return let(alphabet, lambda known: _pick(known, position, draw))
-
-    def replace_all(is_hexadecimal: Column) -> Column:
-        return F.concat_ws("", F.transform(F.split(value, ""), lambda one, at: replace(one, at, is_hexadecimal)))
-
-    return let(value.rlike(r"^[\p{XDigit}:]+$"), replace_all)
-
-
-def _address(value: Column, draw: _Draw) -> Column:
-    """An IPv4 address whose parts have as many digits as those of ``value``."""
-
-    def replace(part: Column, position: Column) -> Column:
-        lowest, choices = (F.element_at(F.lit(by_length), F.length(part)) for by_length in ([1, 10, 100], [9, 90, 155]))
-        return (lowest + draw(position, choices)).cast("string")
-
-    return F.concat_ws(".", F.transform(F.split(value, r"\."), replace))
-
-
-def _with_luhn_digit(digits: Column) -> Column:
-    def term(digit: Column, from_right: Column) -> Column:
-        return F.when(from_right % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
-
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda so_far, one: so_far + one)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
-
-
-def _with_iban_digits(country: Column, account: Column) -> Column:
-    def fold(remainder: Column, character: Column) -> Column:
-        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), fold)
-    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
-
-
-def _spelt_like(written: Column, surrogate: Column) -> Column:
-    """A surrogate with the separators and capitals of one mention. What doesn't fit the layout follows it."""
-
-    def pour(characters: Column, letters: Column) -> Column:
-        def advance(state: Column, character: Column) -> Column:
-            is_letter = character.rlike(r"[\p{L}\p{N}]")
-            letter = F.get(letters, state["used"])
-            cased = F.when(~is_letter, character).when(character.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
-            return F.struct(F.concat_ws("", state["text"], cased).alias("text"), (state["used"] + is_letter.cast("int")).alias("used"))
-
-        def finish(state: Column) -> Column:
-            return F.concat_ws("", state["text"], F.slice(letters, state["used"] + 1, F.size(letters)))
-
-        return F.aggregate(characters, F.struct(F.lit("").alias("text"), F.lit(0).alias("used")), advance, finish)
-
-    poured = let(F.regexp_extract_all(surrogate, F.lit(r"[\p{L}\p{N}]"), 0), lambda own: pour(F.split(written, ""), own))
-    return F.when(F.col("kind").isin(*NAME_KINDS), F.initcap(surrogate)).otherwise(poured)

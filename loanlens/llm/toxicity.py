@@ -99,7 +99,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
 
 
 def _without_most_copies(examples: DataFrame) -> DataFrame:
-    """One of the examples that share their lowest shingle hash. Copies of a toxic text make all its words look toxic."""
+    """One of the examples that share their lowest shingle hash. Copies of a toxic text would taint all its words."""
 
     def lowest_shingle(words: Column) -> Column:
         return F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, _SHINGLE_WORDS))))
