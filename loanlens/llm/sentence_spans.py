@@ -3,6 +3,8 @@
 Only hashes and positions are joined across the corpus. The texts move once at most, to meet their own findings.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def remove_repeated_spans(
 
     The result has the new ``text`` and ``removed_sentences``, the numbers of those that went, from 0.
 
-    :param min_chars: a shorter run is no span, since it could recur by chance.
+    :param min_chars: a shorter run could recur by chance, so it takes in further sentences until it is as long.
     :param long_chars: a run of fewer sentences is a span too if it has so many characters.
     """
     if span_sentences < 1:
@@ -64,17 +66,31 @@ def sentences_of(text: Column | str) -> Column:
 
 
 def _hashed_spans(sentences: Column, span_sentences: int, min_chars: int, long_chars: int) -> Column:
-    def spans_of_size(plain: Column, size: int) -> Column:
-        def describe(start: Column) -> Column:
-            run = [plain[start + offset] for offset in range(size)]
-            hashes = (F.xxhash64(F.lit(name), *run).alias(name) for name in _SPAN)
-            is_span = sum(map(F.length, run)) >= (min_chars if size == span_sentences else long_chars)
-            return F.when(is_span, F.struct(*hashes, start.alias("start"), F.lit(size).alias("size")))
+    def spans(plain: Column) -> Column:
+        def span(start: Column, size: Column) -> Column:
+            hashes = (F.xxhash64(F.lit(name), F.slice(plain, start + 1, size)).alias(name) for name in _SPAN)
+            return F.struct(*hashes, start.alias("start"), size.alias("size"))
+
+        def starting_at(lengths: Column, start: Column) -> Column:
+            ahead = F.slice(lengths, start + 1, max(span_sentences, min_chars))
+            return F.transform(let(ahead, sizes), lambda size: span(start, size))
+
+        lengths = F.transform(plain, lambda sentence: F.length(sentence))
+        return let(lengths, lambda known: F.flatten(F.transform(known, lambda _, start: starting_at(known, start))))
+
+    def sizes(lengths: Column) -> Column:
+        """The sizes of the spans that start with the first of some sentences."""
+
+        def take_in(run: Column, length: Column) -> Column:
+            return F.when(run[1] < min_chars, F.array(run[0] + 1, run[1] + length)).otherwise(run)
 
-        return F.array_compact(F.transform(indices(F.size(plain) - size + 1), describe))
+        *fewer, whole = accumulate(F.get(lengths, at) for at in range(span_sentences))
+        extended = F.aggregate(lengths, F.lit([0, 0]), take_in, lambda run: F.when(run[1] >= min_chars, run[0]))
+        full = F.when(whole >= min_chars, span_sentences).when(whole.isNotNull(), extended)
+        short = (F.when(chars >= long_chars, size) for size, chars in enumerate(fewer, 1))
+        return F.array_compact(F.array(*short, full))
 
-    normalised = F.transform(sentences, lambda sentence: F.lower(F.btrim(sentence, F.lit(" \t\n\v\f\r"))))
-    return let(normalised, lambda plain: F.concat(*(spans_of_size(plain, size + 1) for size in range(span_sentences))))
+    return let(F.transform(sentences, lambda sentence: F.lower(F.btrim(sentence, F.lit(" \t\n\v\f\r")))), spans)
 
 
 def _without(text: Column | str, removed: Column) -> Column:

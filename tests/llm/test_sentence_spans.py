@@ -9,6 +9,16 @@ from loanlens.llm.sentence_spans import remove_repeated_spans, sentences_of
 from tests.llm.support import collected, corpus, edited, odd_rows, prose
 
 
+def spans_of(sentences: list[str]):
+    for start in range(len(sentences)):
+        for end in range(start + 1, len(sentences) + 1):
+            chars = sum(map(len, sentences[start:end]))
+            if chars >= (40 if end - start >= 3 else 200):
+                yield start, end
+                if end - start >= 3:
+                    break
+
+
 def test_sentences_add_up_to_the_text(spark):
     sentences = ["  Pi is 3.14! ", 'She said "stop." ', "Really?!  ", "a line\n\n", "好。", "no end"]
     docs = corpus(spark, [(1, "".join(sentences)), (2, " \n"), (3, None)])
@@ -36,19 +46,18 @@ def test_against_brute_force_with_odd_rows_and_a_very_long_text(spark):
     passage, original = prose(1, 70), prose(2, 300)
     texts = [original, original, edited(original, 3, 5), f"{prose(4, 40)}\n" * 3, prose(5, 100_000), "a.b" * 100_000]
     texts += [f"{prose(seed, 30)}\n{passage}\n{prose(seed + 100, 30)}" for seed in range(10, 40)]
+    texts += [" ".join(f"{number}." for number in range(40))] * 2
     rows = [*enumerate(texts), *odd_rows(), (None, passage)]
     docs = corpus(spark, rows)
-    split = {(doc_id, text): parts for doc_id, text, parts in docs.select("doc_id", "text", sentences_of("text")).collect()}
+    split = docs.select("doc_id", "text", sentences_of("text")).orderBy(F.asc_nulls_last("doc_id")).collect()
 
     seen, expected = set(), {}
-    for (doc_id, text), sentences in sorted(split.items(), key=lambda item: (item[0][0] is None, item[0][0])):
-        removed = set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, min(start + 3, len(sentences)) + 1):
-                span = tuple(sentence.strip().lower() for sentence in sentences[start:end])
-                if span in seen and sum(map(len, span)) >= (40 if len(span) == 3 else 200):
-                    removed.update(range(start, end))
-                seen.add(span)
+    for (doc_id, text), sentences in {row[:2]: row[2] for row in split}.items():
+        plain, removed = [sentence.strip().lower() for sentence in sentences], set()
+        for start, end in spans_of(plain):
+            if tuple(plain[start:end]) in seen:
+                removed.update(range(start, end))
+            seen.add(tuple(plain[start:end]))
         kept = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
         expected[doc_id, text] = doc_id, kept if removed else text
 
