@@ -16,6 +16,26 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+_SINGLE_BITS = 1 << np.arange(64, dtype=np.uint64)
+
+
+class BitVector:
+    """A set of numbers below ``size`` in about two bits each, which is far quicker to ask than a sorted array."""
+
+    def __init__(self, members: np.ndarray, size: int):
+        self._words = np.zeros(size // 64 + 1, np.uint64)
+        np.bitwise_or.at(self._words, members >> 6, _SINGLE_BITS[members & 63])
+        self._earlier = bounds_of(np.bitwise_count(self._words))
+
+    def has(self, numbers: np.ndarray) -> np.ndarray:
+        """Whether each number is a member."""
+        return self._words.take(numbers >> 6) & _SINGLE_BITS.take(numbers & 63) != 0
+
+    def rank(self, numbers: np.ndarray) -> np.ndarray:
+        """How many members lie below each number."""
+        word = numbers >> 6
+        return self._earlier.take(word) + np.bitwise_count(self._words.take(word) & _SINGLE_BITS.take(numbers & 63) - 1)
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of string or binary values and their bounds. Null is empty."""

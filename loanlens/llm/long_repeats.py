@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import GOLDEN_GAMMA, PORTION_BYTES, eight_bytes, flat_bytes, mix, owners, portions, run_starts
-from loanlens.llm.corpus import DOCUMENT_KEY, indices, keyed_texts, let, merged_spans, whole_text, with_findings
+from loanlens.llm.corpus import (
+    DOCUMENT_KEY,
+    indices,
+    keyed_texts,
+    let,
+    merged_spans,
+    saved_lookup,
+    whole_text,
+    with_findings,
+)
 from loanlens.llm.run_length_index import MAX_SYMBOLS, build_index, matching_statistics
 from loanlens.operators.lookup import lookup
 from loanlens.session import shuffle_partitions
@@ -29,6 +38,8 @@ _SPANS = "array<struct<start: int, end: int>>"
 # What makes fragments equal. The digest has to tell apart only those with the same anchor.
 _FRAGMENT = ("anchor", "digest")
 _SHARD_BYTES = 1 << 18
+# Up to this length, all fragments that one whole window anchors fit one index.
+_MAX_WINDOW = 1_000
 _POSITION_MASK = np.uint64((1 << 20) - 1)
 
 
@@ -43,10 +54,10 @@ def remove_long_repeats(docs: DataFrame, min_length: int = 200, *, max_anchor_by
     :param max_anchor_bytes: the most bytes of different fragments with one anchor that are indexed together. It bounds
         a task's memory and has no effect on the result.
     """
-    if not 8 <= min_length <= PORTION_BYTES or max_anchor_bytes > MAX_SYMBOLS // 2:
-        raise ValueError(f"min_length must be 8 to {PORTION_BYTES}, and max_anchor_bytes at most {MAX_SYMBOLS // 2}")
+    if not 8 <= min_length <= _MAX_WINDOW or max_anchor_bytes > MAX_SYMBOLS // 2:
+        raise ValueError(f"min_length must be 8 to {_MAX_WINDOW}, and max_anchor_bytes at most {MAX_SYMBOLS // 2}")
     anchor_sizes = sorted({max(8, round(min_length * share)) for share in (0.16, 0.6, 0.9, 1)})
-    texts = keyed_texts(docs).select(*DOCUMENT_KEY, F.col("text").cast("binary").alias("data"), F.lit(1).alias("copies"))
+    texts = keyed_texts(docs).selectExpr(*DOCUMENT_KEY, "BINARY(text) AS data", "1 AS copies")
     spans = _repeated_spans(texts, DOCUMENT_KEY, min_length, anchor_sizes, max_anchor_bytes)
 
     marked = with_findings(docs, spans.withColumnRenamed("spans", "removed_spans"))
@@ -66,11 +77,11 @@ def _without_spans(data: Column, spans: Column) -> Column:
 def _repeated_spans(
     texts: DataFrame, key: Sequence[str], window: int, anchor_sizes: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:
-    """The ``key`` and ``spans`` of the byte strings that have repeated windows. Each ``data`` occurs ``copies`` times."""
+    """The ``key`` and ``spans`` of the texts that have repeated windows. Each ``data`` occurs ``copies`` times."""
     places = _shared_places(texts, key, window, anchor_sizes[0])
     fragments = _distinct_fragments(places, texts, key)
 
-    # An anchor as long as a window has one window only, and so no more different fragments than there are periods.
+    # The last anchors are whole windows. Their fragments can differ only in length, and so are never too many.
     totals = fragments.groupBy("anchor").agg(F.sum("size").alias("bytes"))
     is_crowded = (F.col("bytes") > max_anchor_bytes) & F.lit(len(anchor_sizes) > 1)
     crowded = saved(totals.where(is_crowded).select("anchor"), "crowded-anchors")
@@ -86,7 +97,7 @@ def _repeated_spans(
     def moved(span: Column) -> Column:
         return F.struct(*((span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")))
 
-    marked = lookup(places, marks, _FRAGMENT, "inner").groupBy(*key)
+    marked = saved_lookup(places, marks, _FRAGMENT, "inner").groupBy(*key)
     return marked.agg(merged_spans(F.flatten(F.collect_set(F.transform("spans", moved)))).alias("spans"))
 
 
@@ -97,7 +108,7 @@ def _shared_places(texts: DataFrame, key: Sequence[str], window: int, anchor_siz
     places = saved(texts.select(*key, "data", "copies").mapInArrow(cut, f"{columns}, recurs boolean"), "fragments")
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int"))
     shared = places.groupBy("anchor").agg(occurrences.alias("occurrences")).where("occurrences > 1").select("anchor")
-    return saved(lookup(places.drop("recurs"), shared, ["anchor"], "left_semi", few_match=True), "shared-fragments")
+    return saved(saved_lookup(places.drop("recurs"), shared, ["anchor"], "left_semi"), "shared-fragments")
 
 
 def _distinct_fragments(places: DataFrame, texts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -121,8 +132,9 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame, key: Sequence[str])
 
 def _mark_in_shards(fragments: DataFrame, window: int) -> DataFrame:
     """The fragments that have repeated windows, with the ``spans`` that those cover."""
-    by_anchor = fragments.repartition(shuffle_partitions(fragments.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(partial(_mark_repeats, window=window), f"anchor long, digest long, spans {_SPANS}")
+    by_anchor = fragments.repartition(shuffle_partitions(fragments.sparkSession), "anchor")
+    mark = partial(_mark_repeats, window=window)
+    return by_anchor.sortWithinPartitions("anchor").mapInArrow(mark, f"anchor long, digest long, spans {_SPANS}")
 
 
 def _mark_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loanlens.llm.arrays import bounds_of, eight_bytes, owners, run_starts
+from loanlens.llm.arrays import BitVector, bounds_of, eight_bytes, run_starts
 
 # Two ranks and a position must fit one 64-bit sort key.
 _POSITION_BITS = 21
@@ -30,7 +30,7 @@ class RunLengthIndex:
     text: np.ndarray
     bounds: np.ndarray
     # By string: the row of its first copy's terminator.
-    last_rows: np.ndarray
+    terminator_rows: np.ndarray
     # By run: its rows' bounds, its symbol, the row that LF takes its first row to, and the suffixes at its two ends.
     row_bounds: np.ndarray
     symbols: np.ndarray
@@ -57,7 +57,7 @@ def build_index(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> Run
     return RunLengthIndex(
         text=(symbols - 1).astype(np.uint8),
         bounds=bounds_of(sizes),
-        last_rows=rows[: len(sizes)],
+        terminator_rows=rows[: len(sizes)],
         row_bounds=rows[edges],
         symbols=transform[heads],
         landing_rows=landing_rows,
@@ -72,19 +72,22 @@ def matching_statistics(index: RunLengthIndex) -> np.ndarray:
     All strings are read backwards in step. Each follows its own row by LF and tracks how far it matches the rows just
     above and below, one of which is its longest match.
     """
-    resume_above, resume_below = _matches_across_runs(index)
+    first_rows, last_rows = index.row_bounds[:-1], index.row_bounds[1:] - 1
+    run_of = BitVector(last_rows, index.row_bounds[-1]).rank
+    by_run = (first_rows, last_rows, index.landing_rows - first_rows, *_matches_across_runs(index))
+    table = np.stack(by_run, axis=1, dtype=np.min_scalar_type(-index.row_bounds[-1] - 1), casting="same_kind")
+
     sizes = np.diff(index.bounds) - 1
     longest_first = np.argsort(-sizes)
-    rows, positions = index.last_rows[longest_first], index.bounds[1:][longest_first] - 1
-    above = below = np.zeros(len(rows), np.int64)
-    lengths = np.zeros(len(index.text), np.int64)
-    for unfinished in np.searchsorted(-sizes[longest_first], -np.arange(sizes.max(initial=0))):
+    rows, positions = index.terminator_rows[longest_first], index.bounds[1:][longest_first] - 1
+    above = below = np.zeros(len(rows), np.int32)
+    lengths = np.zeros(len(index.text), np.int32)
+    for unfinished in np.searchsorted(-sizes[longest_first], -np.arange(sizes.max(initial=0))).tolist():
         rows, positions = rows[:unfinished], positions[:unfinished] - 1
-        runs = np.searchsorted(index.row_bounds, rows, "right") - 1
-        offsets = rows - index.row_bounds[runs]
-        above = np.where(offsets > 0, above[:unfinished] + 1, resume_above[runs])
-        below = np.where(rows + 1 < index.row_bounds[runs + 1], below[:unfinished] + 1, resume_below[runs])
-        rows = index.landing_rows[runs] + offsets
+        first_row, last_row, shift, resume_above, resume_below = table.take(run_of(rows), axis=0).T
+        above = np.where(rows > first_row, above[:unfinished] + 1, resume_above)
+        below = np.where(rows < last_row, below[:unfinished] + 1, resume_below)
+        rows = rows + shift
         lengths[positions] = np.maximum(above, below)
     return lengths
 
@@ -128,17 +131,23 @@ def _suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys = keys << _SYMBOL_BITS | padded[offset : offset + size] * unended
         unended &= padded[offset : offset + size] != _TERMINATOR
 
-    suffixes, ranks, slots, depth = np.arange(size), np.empty(size, np.int64), np.arange(size), _FIRST_DEPTH
+    suffixes, ranks = np.empty(size, np.int64), np.empty(size, np.int32)
+    slots = members = np.arange(size)
+    depth = _FIRST_DEPTH
     while len(slots):
-        packed = np.sort(keys << _POSITION_BITS | suffixes[slots])
-        suffixes[slots] = members = packed & mask
-        # A suffix whose terminator has been reached ties with no other: its position has settled its place.
-        heads = run_starts(np.where(unended[members], packed >> _POSITION_BITS, ~packed))
-        sizes = np.diff(heads, append=len(slots))
-        group = owners(sizes)
-        ranks[members] = slots[heads][group]
-        tied = sizes[group] > 1
-        slots, members = slots[tied], members[tied]
-        keys = ranks[members] << _POSITION_BITS | ranks[members + depth]
+        keys <<= _POSITION_BITS
+        keys |= members
+        keys.sort()
+        suffixes[slots] = members = keys & mask
+        keys >>= _POSITION_BITS
+        is_head = np.ones(len(slots) + 1, bool)
+        is_head[1:-1] = keys[1:] != keys[:-1]
+        if depth == _FIRST_DEPTH:
+            # A suffix whose terminator has been reached ties with no other: its position has settled its place.
+            is_head[:-1] |= ~unended.take(members)
+        ranks[members] = np.maximum.accumulate(slots * is_head[:-1]).astype(np.int32)
+        tied = np.flatnonzero(~(is_head[:-1] & is_head[1:]))
+        slots, members = slots.take(tied), members.take(tied)
+        keys = ranks.take(members).astype(np.int64) << _POSITION_BITS | ranks[depth:].take(members)
         depth *= 2
     return suffixes
