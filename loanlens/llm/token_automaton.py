@@ -12,58 +12,87 @@ label, and per state the ranges of labels that it lacks.
 
 from array import array
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
+from loanlens.llm.arrays import BitVector, bounds_of
+
 START = 0
 NONE = -1
 
 type Merge = tuple[int, int, int]
 
 
+class _LabelTrie:
+    """Tells which arc labels the input continues with. Nodes are numbered level by level, so a child is a rank."""
+
+    def __init__(self, tokens: Mapping[bytes, int], n_tokens: int):
+        paths = sorted({label[:size] for label in tokens for size in range(len(label) + 1)}, key=lambda p: (len(p), p))
+        nodes = {path: node for node, path in enumerate(paths)}
+        self._edges = BitVector(np.array([256 * nodes[path[:-1]] + path[-1] for path in paths[1:]]), 256 * len(paths))
+        longest = {b"": NONE}
+        for path in paths[1:]:
+            longest[path] = tokens.get(path, longest[path[:-1]])
+        self._longest = np.array(list(longest.values()), np.int32)
+        # By token, the longest proper prefix of its label that is a token too.
+        self.shorter = np.full(n_tokens, NONE, np.int32)
+        self.shorter[list(tokens.values())] = [longest[label[:-1]] for label in tokens]
+
+    def longest_labels(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte of some words, the longest token that starts there."""
+        word_ends = np.repeat(bounds[1:], np.diff(bounds))
+        reached = np.zeros(len(data), np.int64)
+        starts, depth = np.arange(len(data)), 0
+        while len(starts):
+            edges = 256 * reached[starts] + data[starts + depth]
+            onward = self._edges.has(edges)
+            starts, depth = starts[onward], depth + 1
+            reached[starts] = 1 + self._edges.rank(edges[onward])
+            starts = starts[starts + depth < word_ends[starts]]
+        return self._longest[reached]
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """The transition table, and a trie over bytes that tells which arc labels the input continues with."""
+    """The arcs' labels and the transition table."""
 
-    # By token: its bytes, its column in the table, where its arcs lead, and its longest proper prefix that is a token.
+    # By token: its bytes and their number, its column in the table, and the state that its arcs lead to.
     labels: Sequence[bytes]
-    columns: Sequence[int]
-    targets: Sequence[int]
-    prefixes: Sequence[int]
-    # By state: the columns at which runs of missing arcs start and end, in turn.
-    gaps: dict[int, array]
-    # Trie nodes by 256 * parent + byte, and by node the longest token on the way to it.
-    trie: dict[int, int]
-    longest: Sequence[int]
-
-    def step(self, state: int, token: int) -> int:
-        """The state that an arc leads to, or ``NONE``."""
-        return NONE if bisect_right(self.gaps[state], self.columns[token]) % 2 else self.targets[token]
-
-    def encode(self, word: bytes) -> list[int]:
-        """The labels of the one path that spells a word.
-
-        Longer labels are tried first. Every prefix of the word is spelt by one path only, so retreating from a dead
-        end never leads to the same position again, and the time is linear in the word's length.
+    sizes: np.ndarray
+    columns: np.ndarray
+    targets: np.ndarray
+    # The cells of the table, row by row, at which runs of missing arcs start and end in turn.
+    gaps: np.ndarray
+    trie: _LabelTrie
+
+    def step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The states that arcs lead to, or ``NONE`` where there is no such arc."""
+        cells = states * len(self.labels) + self.columns[tokens]
+        return np.where(np.searchsorted(self.gaps, cells, "right") & 1, NONE, self.targets[tokens])
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of some words, the labels of the one path that spells it; and their bounds.
+
+        All words advance together, and longer labels are tried first. Every prefix of a word is spelt by one path only,
+        so retreating from a dead end never leads to the same position again, and the time is linear.
         """
-        path, position, token = [], 0, self._longest_label(word, 0)
-        while position < len(word):
-            if token == NONE:
-                position -= len(self.labels[path[-1]])
-                token = self.prefixes[path.pop()]
-            elif self.step(self.targets[path[-1]] if path else START, token) == NONE:
-                token = self.prefixes[token]
-            else:
-                path.append(token)
-                position += len(self.labels[token])
-                token = self._longest_label(word, position)
-        return path
-
-    def _longest_label(self, word: bytes, position: int) -> int:
-        node, trie = 0, self.trie
-        while position < len(word) and (child := trie.get(256 * node + word[position])):
-            node, position = child, position + 1
-        return self.longest[node]
+        trying = self.trie.longest_labels(data, bounds)
+        arrived_by, on_path = np.zeros(len(data) + 1, np.int32), np.zeros(len(data), bool)
+        starts, positions, ends = bounds[:-1], bounds[:-1], bounds[1:]
+        while len(unfinished := np.flatnonzero(positions < ends)):
+            starts, positions, ends = starts[unfinished], positions[unfinished], ends[unfinished]
+            previous, tokens = arrived_by[positions], trying[positions]
+            states = np.where(positions > starts, self.targets[previous], START)
+            advances = (tokens != NONE) & (self.step(states, tokens) != NONE)
+
+            positions -= (tokens == NONE) * self.sizes[previous]
+            on_path[positions] = advances
+            trying[positions] = np.where(advances, tokens, self.trie.shorter[trying[positions]])
+            positions += advances * self.sizes[tokens]
+            arrived_by[positions[advances]] = tokens[advances]
+        return trying[on_path], bounds_of(on_path)[bounds]
 
 
 def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> TokenAutomaton:
@@ -89,9 +118,14 @@ def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> TokenAut
         _add_gap(gaps[copy], *gap)
         targets[left] = copy
 
-    usable = [token for token, target in enumerate(targets) if target != NONE]
-    trie, longest, prefixes = _build_trie(labels, usable)
-    return TokenAutomaton(labels, columns, targets, prefixes, gaps, trie, longest)
+    return TokenAutomaton(
+        labels=labels,
+        sizes=np.array([len(label) for label in labels]),
+        columns=np.array(columns),
+        targets=np.array(targets),
+        gaps=np.concatenate([state * len(labels) + np.array(edges, np.int64) for state, edges in sorted(gaps.items())]),
+        trie=_LabelTrie({label: token for token, label in enumerate(labels) if targets[token] != NONE}, len(labels)),
+    )
 
 
 def _arrange_columns(
@@ -125,16 +159,3 @@ def _arrange_columns(
 def _add_gap(edges: array, start: int, end: int) -> None:
     low, high = bisect_right(edges, start - 1), bisect_right(edges, end)
     edges[low:high] = array("i", [edge for edge, at in ((start, low), (end, high)) if at % 2 == 0])
-
-
-def _build_trie(labels: Sequence[bytes], tokens: Sequence[int]) -> tuple[dict[int, int], list[int], list[int]]:
-    trie, longest, prefixes = {}, [NONE], [NONE] * len(labels)
-    for token in sorted(tokens, key=lambda token: len(labels[token])):
-        node = 0
-        for byte in labels[token]:
-            if 256 * node + byte not in trie:
-                trie[256 * node + byte] = len(longest)
-                longest.append(longest[node])
-            node = trie[256 * node + byte]
-        prefixes[token], longest[node] = longest[node], token
-    return trie, longest, prefixes

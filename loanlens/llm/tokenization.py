@@ -3,9 +3,10 @@
 import json
 import re
 import unicodedata
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +22,15 @@ from loanlens.llm.corpus import whole_text
 from loanlens.llm.token_automaton import TokenAutomaton, compile_merges
 
 # How byte-level tokenizers split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Their vocabulary files write these bytes as the characters with the same numbers, and the others from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Below U+0378, every character was assigned long ago.
 _MAYBE_RECENT = re.compile(r"[^\x00-\u0377]")
 
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED_WORD = 40
-_BATCH_SIZE = 1 << 20
+# A word is encoded once per batch of so much text, however often it occurs there.
+_BATCH_BYTES = 4 << 20
+_BATCH_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,9 @@ class BytePairTokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(self)
             for texts in batches:
-                for first, end in portions(flat_bytes(texts)[1], _BATCH_SIZE):
-                    encoded = [encoder.encode(text) for text in texts[first:end].to_pylist()]
-                    yield pa.ListArray.from_arrays(bounds_of([len(ids) for ids in encoded]), np.concatenate(encoded))
+                for first, end in portions(flat_bytes(texts)[1], _BATCH_BYTES):
+                    yield self._encode_batch(texts[first:end].to_pylist())
 
         return encode_texts(F.make_valid_utf8(whole_text(text)))
 
@@ -62,7 +61,7 @@ class BytePairTokenizer:
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-                for first, end in portions(bounds, _BATCH_SIZE):
+                for first, end in portions(bounds, _BATCH_TOKENS):
                     ids = lists[first:end].flatten().fill_null(-1).to_numpy()
                     emitted = labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1))
                     by_text = pa.ListArray.from_arrays(bounds[first : end + 1] - bounds[first], emitted)
@@ -71,6 +70,26 @@ class BytePairTokenizer:
 
         return decode_ids(token_ids)
 
+    def _encode_batch(self, texts: list[str]) -> pa.Array:
+        # Texts become numbers of distinct pieces: first the added tokens, then the words as they turn up.
+        added = {content: number for number, content in enumerate(sorted(self.added_tokens, key=len, reverse=True))}
+        words = defaultdict(count(len(added)).__next__)
+        around_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
+        pieces, piece_bounds = [], [0]
+        for text in texts:
+            for position, part in enumerate(around_added.split(text)):
+                pieces += [added[part]] if position % 2 else map(words.__getitem__, _split_into_words(part))
+            piece_bounds.append(len(pieces))
+
+        encoded = [pa.array([[self.added_tokens[content]] for content in added], pa.list_(pa.int32()))]
+        data, bounds = flat_bytes(pa.array(list(words), pa.string()))
+        for first, end in portions(bounds):
+            portion = data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
+            tokens, token_bounds = self.automaton.encode(*portion)
+            encoded.append(pa.ListArray.from_arrays(token_bounds, tokens))
+        by_piece = pa.concat_arrays(encoded).take(pa.array(pieces, pa.int32()))
+        return pa.ListArray.from_arrays(by_piece.offsets.take(piece_bounds), by_piece.values)
+
 
 def load_tokenizer(path: str | Path) -> BytePairTokenizer:
     """Compile a tokenizer from its JSON file. Only the machine that starts the application needs the file.
@@ -104,34 +123,8 @@ def _is_plain_byte_level(settings: Mapping) -> bool:
     return model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and not any(departures)
 
 
-class _Encoder(dict):
-    """One task's encoder. As a dictionary it remembers the packed ids of a bounded number of short words."""
-
-    def __init__(self, tokenizer: BytePairTokenizer):
-        self.tokenizer = tokenizer
-        self.words = regex.compile(WORD_PATTERN)
-        longest_first = sorted(tokenizer.added_tokens, key=len, reverse=True)
-        self.added_tokens = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.tokenizer.automaton.encode(word.encode())).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> np.ndarray:
-        ids = array("i")
-        for position, part in enumerate(self.added_tokens.split(text)):
-            if position % 2:
-                ids.append(self.tokenizer.added_tokens[part])
-            else:
-                ids.frombytes(b"".join(map(self.__getitem__, self._split(part))))
-        return np.frombuffer(ids, np.int32)
-
-    def _split(self, text: str) -> list[str]:
-        """Regex engines disagree on the newest letters, so a text with one is split by the file format's own engine."""
-        if any(unicodedata.category(character) == "Cn" for character in set(_MAYBE_RECENT.findall(text))):
-            return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-        return self.words.findall(text, concurrent=False)
+def _split_into_words(text: str) -> list[str]:
+    """Regex engines disagree on the newest letters, so a text with one is split by the file format's own engine."""
+    if any(unicodedata.category(character) == "Cn" for character in set(_MAYBE_RECENT.findall(text))):
+        return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+    return _WORD.findall(text, concurrent=False)
