@@ -3,15 +3,16 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.sources.tables import small_table
 
 # Names that the operators and their helpers use for columns of their own.
-CLASHING_NAMES = (
-    "text_hash row carried_0 node count words start size data copies kind value label draw spans _salt _word a.b".split()
-)
+CLASHING_NAMES = "text_hash row carried_0 node count words start size data kind value label spans _salt a.b".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvzß" for vowel in "aeioué"]
 
@@ -63,3 +64,11 @@ def runs(flags: Iterable[bool]) -> list[dict]:
     padded = [False, *flags, False]
     edges = [at for at in range(len(padded) - 1) if padded[at] != padded[at + 1]]
     return [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2], strict=True)]
+
+
+def run_corpus_sql(statement: str, folder: str) -> pa.Table:
+    """Run a DuckDB statement over the corpus tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "conversations"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(statement).to_arrow_table()

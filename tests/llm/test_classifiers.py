@@ -4,7 +4,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.llm import quality
 from loanlens.llm.passages import N_MEASURES, PASSAGE_BYTES
@@ -107,7 +106,9 @@ def test_a_score_depends_on_nothing_but_the_text(spark, toxicity_model, quality_
         assert all(0 <= value <= 1 for value in together.values())
 
 
-@pytest.mark.parametrize(("marks", "toxicity"), [([], 0), ([(904, 0)], 0), ([(904, 1)], 1), ([(904, 0), (905, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("marks", "toxicity"), [([], 0), ([(904, 0)], 0), ([(904, 1)], 1), ([(904, 0), (905, 1)], 0.5)]
+)
 def test_too_few_labels_give_a_constant_toxicity(spark, marks, toxicity):
     docs = corpus(spark, odd_rows())
     model = train_toxicity_model(docs, labels(spark, marks), "label")

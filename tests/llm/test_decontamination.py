@@ -57,8 +57,8 @@ def test_repetitive_texts_in_which_hashes_tie(spark, window, gram):
 
 def test_short_items_case_odd_rows_and_a_very_long_text(spark):
     item, odd = prose(3, 30), odd_rows()
-    items = [(1, item), (1, item), (10, item[40:]), (2, "Two, WORDS"), (3, "Élan"), (4, None), (5, "?!"), (None, "nameless")]
-    items += [(6, odd[4][1]), (8, odd[-1][1]), (9, "one two three four five six seven")]
+    items = [(1, item), (1, item), (10, item[40:]), (2, "Two, WORDS"), (3, "Élan"), (4, None), (5, "?!")]
+    items += [(None, "nameless"), (6, odd[4][1]), (8, odd[-1][1]), (9, "one two three four five six seven")]
     texts = ["two_words", "two", "élan", "ÉLAN!", "a nameless one", "zero ONE two three four five six seven"]
     assert_as_brute_force(spark, [*enumerate(texts), *odd, (99, f"{prose(4, 150_000)} {item}")], items)
 
@@ -72,4 +72,5 @@ def test_only_clean_rows_stay_and_keep_their_columns(spark):
     docs = corpus(spark, [(1, "the answer is here"), (2, "clean"), (3, None)]).selectExpr("*", "7 AS hit_spans")
     kept = without_contaminated(docs, benchmark(spark, [(1, "answer is")]))
     assert kept.columns == docs.columns
-    assert {(row["doc_id"], row["text"], row["hit_spans"]) for row in collected(kept)} == {(2, "clean", 7), (3, None, 7)}
+    found = {(row["doc_id"], row["text"], row["hit_spans"]) for row in collected(kept)}
+    assert found == {(2, "clean", 7), (3, None, 7)}

@@ -13,6 +13,8 @@ from loanlens.llm.long_repeats import remove_long_repeats
 from loanlens.llm.run_length_index import build_index, matching_statistics
 from tests.llm.support import collected, corpus, edited, odd_rows, prose, runs
 
+STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=40)
+
 
 def index_of(strings: list[bytes], copies: list[int]):
     return build_index(*flat_bytes(pa.array(strings, pa.binary())), np.array(copies))
@@ -34,7 +36,7 @@ def assert_as_brute_force(spark, rows, window: int, **options):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 255]), max_size=40), st.integers(1, 3)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(STRINGS, st.integers(1, 3)), min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(collection):
     strings, copies = [bytes(string) for string, _ in collection], [number for _, number in collection]
     counts = Counter()

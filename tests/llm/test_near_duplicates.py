@@ -38,14 +38,20 @@ def lowest_id(members: list[tuple]) -> int | None:
 
 
 def assert_as_brute_force(spark, rows, **options):
-    expected = Counter((*row, lowest_id(members), len(members)) for members in brute_force_classes(rows) for row in members)
+    expected = Counter((*row, lowest_id(group), len(group)) for group in brute_force_classes(rows) for row in group)
     result = collected(find_near_duplicates(corpus(spark, rows), **options))
     assert Counter((row["doc_id"], row["text"], row["class_id"], row["class_size"]) for row in result) == expected
 
 
 @pytest.mark.parametrize(
     "texts",
-    [("a b c", "b c d"), ("a " * 3, "a " * 4), ("a " * 1000 + "b " * 5, "a " * 700 + "b " * 90), ("a b", "c"), ("a", "A!")],
+    [
+        ("a b c", "b c d"),
+        ("a " * 3, "a " * 4),
+        ("a " * 1000 + "b " * 5, "a " * 700 + "b " * 90),
+        ("a b", "c"),
+        ("a", "A!"),
+    ],
 )
 def test_slots_agree_as_often_as_the_weighted_similarity_says(texts):
     slots = 8_192
@@ -65,10 +71,12 @@ def test_copies_chains_ties_odd_rows_and_a_very_long_text(spark):
     chain, long_text = [prose(1, 200)], prose(2, 60_000)
     for step in range(8):
         chain.append(edited(chain[-1], step, 3))
-    counting = [" ".join(map(str, range(first, first + size))) for first, size in ((0, 14), (0, 12), (50, 14), (50, 11))]
+    # The first two have a similarity of exactly 0.8, the others of 0.7.
+    counting = [" ".join(map(str, range(*ends))) for ends in ((0, 14), (0, 12), (50, 64), (50, 61))]
     # As sets of shingles these two are equal, but not as bags.
     refrains = ["la di da di dum " * 4, "la di da di dum " * 8]
-    texts = [*chain, chain[0].upper(), long_text, edited(long_text, 0, 99), *counting, *refrains, "Hi there", "hi, there", "?"]
+    texts = [*chain, chain[0].upper(), long_text, edited(long_text, 0, 99), *counting, *refrains]
+    texts += ["Hi there", "hi, there", "?"]
     assert_as_brute_force(spark, [*enumerate(texts), *odd_rows()])
 
 

@@ -5,7 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm.paragraph_sketches import CELLS, compare_versions, from_fingerprint, paragraph_digests, peel_difference
+from loanlens.llm.paragraph_sketches import (
+    CELLS,
+    compare_versions,
+    from_fingerprint,
+    paragraph_digests,
+    peel_difference,
+)
 from loanlens.sources.tables import small_table
 from tests.llm.support import CLASHING_NAMES, collected
 from tests.support import final_plan
@@ -33,8 +39,8 @@ def test_the_differing_digests_are_recovered_however_many_there_are(spark, cells
     rows = compared(spark, [map(lines, pair) for pair in sets], cells=cells)
     for (old, new), row in zip(sets, rows, strict=True):
         found, before, after = row["new_difference"], set(row["before"]), set(row["after"])
-        assert (found["removed"], found["added"], found["complete"]) == (sorted(before - after), sorted(after - before), True)
-        assert found["likeness"] == len(old & new) / len(old | new)
+        assert (found["removed"], found["added"]) == (sorted(before - after), sorted(after - before))
+        assert found["complete"] and found["likeness"] == len(old & new) / len(old | new)
     assert {cells, 4 * cells} <= {row["new_difference"]["cells"] for row in rows}
 
 

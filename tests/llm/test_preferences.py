@@ -26,7 +26,8 @@ def trained(row: dict, side: str) -> list[str]:
 
 def test_the_shared_turns_are_rendered_once_and_only_replies_are_trained(spark):
     shared = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
-    chosen = [(1, 3, "assistant", "\U0001f600 4"), (1, 4, "user", "<|im_start|>assistant\n"), (1, 5, "assistant", "Bye")]
+    chosen = [(1, 3, "assistant", "\U0001f600 4"), (1, 4, "user", "<|im_start|>assistant\n")]
+    chosen.append((1, 5, "assistant", "Bye"))
     (row,) = formatted(spark, shared + chosen, [*shared, (1, 3, "assistant", "5"), chosen[1]], ChatTemplate())
     assert row["prompt"] == (
         "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
@@ -38,7 +39,8 @@ def test_the_shared_turns_are_rendered_once_and_only_replies_are_trained(spark):
 
 def test_odd_conversations(spark):
     long_text = "x" * 10**6
-    both = [(None, None, None, None), (None, 0, "user", "q"), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, 0, "user", "q")]
+    both = [(None, None, None, None), (None, 0, "user", "q"), (1, 0, "user", "b"), (1, 0, "user", "a")]
+    both.append((2, 0, "user", "q"))
     chosen = [*both, *both, (2, 1, "assistant", long_text), (3, 0, "assistant", "alone"), (4, 0, "user", "t")]
     rows = formatted(spark, chosen, [*both, (4, 0, "system", "t")])
     assert [(row["conv_id"], row["prompt"], row["chosen"], row["rejected"]) for row in rows] == [

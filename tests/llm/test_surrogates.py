@@ -55,8 +55,8 @@ def test_each_kind_is_replaced_in_its_own_format(samples, sample):
 
 
 def test_the_key_and_not_the_corpus_decides_a_surrogate(spark, samples):
-    text = 'Use "202-555-0142".'
-    assert replaced(spark, [text])[0]["text"] == samples["202-555-0142"]["text"] != replaced(spark, [text], "other")[0]["text"]
+    alone, with_other_key = (replaced(spark, ['Use "202-555-0142".'], key)[0]["text"] for key in (KEY, "other"))
+    assert alone == samples["202-555-0142"]["text"] != with_other_key
 
 
 def test_mentions_of_one_entity_stay_linked_in_any_spelling(spark):
@@ -91,7 +91,8 @@ def test_a_crowded_format_still_gives_distinct_surrogates_that_are_nobodys_real_
 
 
 def test_clean_and_odd_rows_stay_as_they_are_and_a_very_long_text_is_read_to_its_end(spark):
-    clean = ["Apache License, Version 2.0. On 2024-01-15 pi was 3.14159265358979 in 1.2.3.4.5", "a" * 300_000, "1 " * 50_000]
+    clean = ["Apache License, Version 2.0. On 2024-01-15 pi was 3.14159265358979 in 1.2.3.4.5"]
+    clean += ["a" * 300_000, "1 " * 50_000]
     rows, long_text = [*enumerate(clean), *odd_rows()], prose(1, 100_000)
     dirty = [(7, f"{long_text} 192.0.2.44"), *[(None, "192.0.2.44")] * 2]
     docs = corpus(spark, rows + dirty).selectExpr("*", "0L AS n_chars", "1 AS replaced_kinds")
