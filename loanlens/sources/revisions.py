@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.functions.sql import literals, quoted
+from loanlens.functions.sql import literals
 from loanlens.session import shuffle_partitions
 from loanlens.sources import files
 from loanlens.sources.parts import NumberedParts
@@ -20,13 +20,17 @@ MIN_BUCKETS = 32
 # Up to so many keys are handed to the scan, which then skips the pages without any of them.
 MAX_PUSHED_KEYS = 1_000
 
+_SLOT = "key_slot"
+_SLOT_BITS = 31
+
 
 @dataclass(frozen=True)
 class RevisedTable:
     """A base plus the batches that are pending since, for one writer at a time.
 
-    The base is bucketed by a hash of ``key`` and sorted by it. A fold writes a new generation of only the buckets that
-    have pending rows, and a list of the generation in which each bucket now lies.
+    Rows are stored in the order of their slot, which is a hash of ``key``, and the base is cut into buckets of
+    neighbouring slots. A fold writes a new generation of only the buckets that have pending rows, and a list of the
+    generation in which each bucket now lies.
 
     :param combine: reduces any stored rows to those that still hold, and looks at each ``key`` on its own. Their order
         must not matter to it, nor how often one is given; adding a batch twice after a stop is then harmless.
@@ -49,33 +53,30 @@ class RevisedTable:
     def add(self, batch: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Store a batch, or with ``split_by`` one per value of those further columns, and fold if there are many."""
         parts = self._parts()
-        parts.append(batch.sortWithinPartitions(*split_by, self.key), split_by)
+        parts.append(self._with_slot(batch).sortWithinPartitions(*split_by, _SLOT), split_by)
         if parts.next_number() >= MAX_PENDING:
             self._fold()
 
     def base(self) -> DataFrame:
         """The table as of the last fold."""
-        return self._bases().read_folders(self.base_folders())
+        return self._bases().read_folders(self.base_folders()).drop(_SLOT)
 
     def pending(self) -> DataFrame:
         """The rows that were added since, as they came."""
-        return self._parts().read()
+        return self._parts().read().drop(_SLOT)
 
     def stored_rows(self) -> DataFrame:
         """The base and the pending rows together, not yet combined."""
         return self.base().unionByName(self.pending())
 
     def stored_rows_near(self, wanted: DataFrame) -> DataFrame:
-        """Those :meth:`stored_rows` whose key is in ``wanted``, and the others that reading cannot skip.
-
-        The keys must be texts, numbers or times, and not null.
-        """
+        """Those :meth:`stored_rows` whose key is in ``wanted``, and the others that reading cannot skip."""
         homes = self._homes()
-        keys = wanted.select(self.key, self._bucket(homes)).distinct().take(MAX_PUSHED_KEYS + 1)
-        if len(keys) > MAX_PUSHED_KEYS:
-            return self._read_buckets(homes, self._buckets_of(wanted, homes)).unionByName(self.pending())
-        rows = self._read_buckets(homes, {bucket for _, bucket in keys}).unionByName(self.pending())
-        return rows.where(f"{quoted(self.key)} IN ({literals(key for key, _ in keys)})" if keys else "false")
+        slots = dict(self._with_slot(wanted).select(_SLOT, _bucket(homes)).distinct().take(MAX_PUSHED_KEYS + 1))
+        are_few = len(slots) <= MAX_PUSHED_KEYS
+        buckets = set(slots.values()) if are_few else self._buckets_of(wanted, homes)
+        rows = self._read_buckets(homes, buckets).unionByName(self._parts().read())
+        return (rows.where(f"{_SLOT} IN ({literals(slots) or 'NULL'})") if are_few else rows).drop(_SLOT)
 
     def read(self) -> DataFrame:
         """The table as it now stands."""
@@ -89,7 +90,7 @@ class RevisedTable:
     def _fold(self) -> None:
         homes, pending = self._homes(), self.pending()
         touched = self._buckets_of(pending, homes)
-        old = self._read_buckets(homes, touched)
+        old = self._read_buckets(homes, touched).drop(_SLOT)
         revised = pending.select(F.col(self.key).alias("_revised")).distinct()
         is_revised = F.col(self.key).eqNullSafe(F.col("_revised"))
         combined = self.combine(old.join(revised, is_revised, "left_semi").unionByName(pending))
@@ -103,8 +104,8 @@ class RevisedTable:
         homes = [generation if home is None else home for home in kept_homes]
         files.write_lines(self.spark, self._homes_path(generation), [json.dumps(homes)])
         # Unlike a repartition, a rebalance splits the bucket of a hot key.
-        clustered = rows.withColumn("bucket", self._bucket(homes)).hint("rebalance", "bucket")
-        bases.write(clustered.sortWithinPartitions("bucket", self.key), generation, ["bucket"])
+        clustered = self._with_slot(rows).withColumn("bucket", _bucket(homes)).hint("rebalance", "bucket")
+        bases.write(clustered.sortWithinPartitions("bucket", _SLOT), generation, ["bucket"])
 
     def _homes(self) -> list[int | None]:
         """For each bucket, the generation that last replaced it."""
@@ -116,11 +117,12 @@ class RevisedTable:
     def _homes_path(self, generation: int) -> str:
         return f"{self._bases().folder(generation)}.buckets.json"
 
-    def _bucket(self, homes: Sequence[int | None]) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(len(homes)))
+    def _with_slot(self, rows: DataFrame) -> DataFrame:
+        key = F.col(self.key).cast(self.schema[self.key].dataType)
+        return rows.withColumn(_SLOT, F.shiftrightunsigned(F.xxhash64(key), 64 - _SLOT_BITS).cast("int"))
 
     def _buckets_of(self, rows: DataFrame, homes: Sequence[int | None]) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket(homes)).distinct().collect()}
+        return {bucket for (bucket,) in self._with_slot(rows).select(_bucket(homes)).distinct().collect()}
 
     def _read_buckets(self, homes: Sequence[int | None], buckets: Iterable[int]) -> DataFrame:
         return self._bases().read_folders(self._folders(homes, buckets))
@@ -132,8 +134,15 @@ class RevisedTable:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _bases(self) -> NumberedParts:
-        return NumberedParts(self.spark, f"{self.root}/base", self.schema, "generation")
+        return NumberedParts(self.spark, f"{self.root}/base", self._stored_schema(), "generation")
 
     def _parts(self) -> NumberedParts:
         """Each generation collects its parts in a folder of its own, so a new base retires them at once."""
-        return NumberedParts(self.spark, f"{self.root}/pending_{self._bases().next_number()}", self.schema)
+        return NumberedParts(self.spark, f"{self.root}/pending_{self._bases().next_number()}", self._stored_schema())
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema]).add(_SLOT, "integer")
+
+
+def _bucket(homes: Sequence[int | None]) -> Column:
+    return F.shiftright(F.col(_SLOT).cast("long") * len(homes), _SLOT_BITS)
