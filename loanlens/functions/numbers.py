@@ -114,7 +114,8 @@ class Total:
         """The mean as a double, or as a percentage, rounded to ``places``."""
         left_over = f"CAST(try_mod({self.whole}, {self.count}) AS DECIMAL(16, 0))"
         whole = f"try_divide({self.whole} - {left_over}, {self.count})"
-        fraction, rough = (f"try_divide({part}, {self.count})" for part in (f"{left_over} + {self.fraction}", self.rough))
+        fraction = f"try_divide({left_over} + {self.fraction}, {self.count})"
+        rough = f"try_divide({self.rough}, {self.count})"
         return _rounded(whole, fraction, rough, *((places + 2, 100) if percent else (places, 1)))
 
     def exceeds(self, limit: int) -> Column:
@@ -135,7 +136,7 @@ def exact_sum(*factors: Figure) -> Total:
     decimals = _as_decimals(factors)
     whole = f"coalesce({', '.join(f'CAST(floor({one}) AS {_WHOLE_TYPE})' for one in decimals)})"
     fraction = f"coalesce({', '.join(f'CAST(pmod({one}, 1) AS {_FRACTION_TYPE})' for one in decimals)})"
-    wholes, fractions = (f"coalesce(try_sum(IF({usual} OR {value} IS NULL, NULL, {part})), 0)" for part in (whole, fraction))
+    wholes, fractions = (f"coalesce(try_sum(IF(NOT ({usual}), {part}, NULL)), 0)" for part in (whole, fraction))
     all_held = f"every(IF({value} IS NULL, NULL, {usual} OR {whole} IS NOT NULL))"
     return Total(
         whole=f"IF({all_held}, try_add(floor({quick}), {wholes}), NULL)",

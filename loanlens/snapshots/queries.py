@@ -25,7 +25,7 @@ def stale_pd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_defect_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each check and month-end, how many failing loans are new, how many linger and how many were fixed."""
+    """For each check and month-end, how many failing loans are new, linger, were fixed or left the book."""
     return defect_turnover(read_table(spark, data_dir, "loan_snapshots"))
 
 

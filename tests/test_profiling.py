@@ -112,8 +112,8 @@ def test_rules_are_learned_from_a_hostile_archive(spark, hostile_dir):
     assert rules and all(rule.archive_rate < rule.warn_rate < rule.fail_rate for rule in rules)
 
 
-@pytest.mark.parametrize(("n_codes", "share", "is_listed"), [(21, 0.005, True), (300, 0.005, False), (300, 0.001, True)])
-def test_a_code_list_is_as_long_as_the_least_share_allows(spark, n_codes, share, is_listed):
+@pytest.mark.parametrize(("n_codes", "share", "listed"), [(21, 0.005, True), (300, 0.005, False), (300, 0.001, True)])
+def test_a_code_list_is_as_long_as_the_least_share_allows(spark, n_codes, share, listed):
     archive = spark.range(2_100).selectExpr("DATE '2025-01-31' AS as_of_date", f"concat('C', id % {n_codes}) AS code")
     suggested = suggest_rules(archive, ["code"], min_value_share=share)
-    assert any(suggestion.check.name == "CODE_LIST" for suggestion in suggested) == is_listed
+    assert any(suggestion.check.name == "CODE_LIST" for suggestion in suggested) == listed
