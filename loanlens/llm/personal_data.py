@@ -44,15 +44,16 @@ FORMATS = {
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?!\.\d)"
     ),
 }
+VENDOR_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abps]-)"
 # A secret is known by a vendor's prefix, as quoted hexadecimal digits, or by the name that it is assigned to.
 _SECRET = (
-    r"(?:AKIA|gh[pousr]_|sk-|xox[abps]-)[\w-]{16,2000}+"
+    rf"{VENDOR_PREFIX}[\w-]{{16,2000}}+"
     r"""|(?<=["'])[0-9A-Fa-f]{32,2000}+(?=["'])"""
     r"""|(?<=(?i:token|secret|password|[_-]key|apikey)["']? ?[:=] ?["']?)[\w/+-]{8,2000}+"""
 )
 # Looking ahead for a digit, @ or a vendor's prefix lets the search pass over ordinary words quickly.
 _FORMATTED = (
-    r"(?<![A-Za-z\d])(?=[^\s\d@]{0,256}+[\d@]|AKIA|gh._|sk-|xox)"
+    rf"(?<![A-Za-z\d])(?=[^\s\d@]{{0,256}}+[\d@]|{VENDOR_PREFIX})"
     rf"(?:{'|'.join([_SECRET, *FORMATS.values()])})(?![A-Za-z\d])"
 )
 
@@ -83,7 +84,7 @@ def detect(text: Column) -> Column:
         mentions = F.transform(written, lambda one: let(_kind(one, full_names), lambda kind: _mention(one, kind)))
         return F.struct(mentions.alias("mentions"), extra.alias("name_pattern"))
 
-    return let(F.concat_ws("\n", F.regexp_extract_all(text, F.lit(_FULL_NAME), 0)), with_names)
+    return let(F.concat_ws("\n", F.array_distinct(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0))), with_names)
 
 
 def mention_pattern(name_pattern: Column) -> Column:

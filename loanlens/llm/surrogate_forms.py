@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanlens.llm.corpus import let
-from loanlens.llm.personal_data import NAME_KINDS
+from loanlens.llm.personal_data import NAME_KINDS, VENDOR_PREFIX
 
 
 class _Script(NamedTuple):
@@ -120,12 +120,13 @@ def _scramble(value: Column, seed: Column) -> Column:
 
 
 def _made_valid(kind: Column, value: Column, scrambled: Column) -> Column:
-    """Put back a card's first digit, an account's country and an address's top-level domain, and mend check digits."""
+    """Put back a card's first digit, a country, a top-level domain or a vendor's prefix, and mend check digits."""
+    vendor = F.regexp_extract(value, f"^{VENDOR_PREFIX}", 0)
     return (
         F.when(kind == "card", _with_luhn_digit(F.concat(value.substr(1, 1), F.substr(scrambled, F.lit(3)))))
         .when(kind == "iban", _with_iban_digits(value.substr(1, 2), F.substr(scrambled, F.lit(5))))
         .when(kind == "email", F.concat(F.regexp_replace(scrambled, r"[^.]+$", ""), F.substring_index(value, ".", -1)))
-        .otherwise(scrambled)
+        .otherwise(F.overlay(scrambled, vendor, 1))
     )
 
 

@@ -22,6 +22,7 @@ SAMPLES = {
     "GB82 WEST 1234 5698 7654 32": "iban",
     "000-12-3456": "ssn",
     "0123456789abcdef" * 2: "secret",
+    "sk-MadeUpForThisTest0000": "secret",
 }
 
 
@@ -51,7 +52,7 @@ def test_each_kind_is_replaced_in_its_own_format(samples, sample):
     elif kind == "ipv4":
         assert all(int(part) < 256 for part in plain.split("."))
     elif kind in ("ipv6", "secret"):
-        assert re.fullmatch("[0-9a-f:]+", plain)
+        assert re.fullmatch(r"sk-\w+" if sample.startswith("sk-") else "[0-9a-f:]+", plain)
 
 
 def test_the_key_and_not_the_corpus_decides_a_surrogate(spark, samples):
@@ -66,6 +67,11 @@ def test_mentions_of_one_entity_stay_linked_in_any_spelling(spark):
     assert adjacent["replaced_kinds"] == ["phone", "ipv4"]
 
 
+def test_a_secret_is_known_by_the_name_that_it_is_assigned_to(spark):
+    (row,) = replaced(spark, ["password=madeup1234 and API_KEY: 'madeup1234', but not madeup1234"])
+    assert re.fullmatch(r"password=(?!madeup)(\w{10}) and API_KEY: '\1', but not madeup1234", row["text"])
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = [
         "Mary Quill met John Quill. Later Mrs. Quill left, and Mary's cat too.",
