@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.bag_minhash import Bags, as_sets, band_keys, shingle_bags
 from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, saved_lookup, whole_text, with_findings
 from loanlens.operators.graphs import connected_components
-from loanlens.operators.lookup import lookup, measure_bytes
+from loanlens.operators.lookup import lookup, measure_bytes, sift
 from loanlens.sources.scratch import saved
 
 _PARITY_WORDS = 8
@@ -75,7 +75,8 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, bands: int,
     signed = saved(texts.select(*DOCUMENT_KEY, "node", buckets.alias("buckets")), "signatures")
     members = _shared_buckets(signed)
 
-    suspects = saved_lookup(texts.select("node", "text"), members.select("node").distinct(), ["node"], "left_semi")
+    in_buckets = members.select("node").distinct()
+    suspects = saved_lookup(texts.select("node", "text"), in_buckets, ["node"], "left_semi", few_match=True)
     sets = _of_bags(lambda bags: as_sets(bags, _PARITY_WORDS), _SET_TYPE, shingle_words)
     profiles = suspects.dropDuplicates(["node"]).select("node", sets.alias("set")).select("node", "set.*")
     components = _components(members, saved(profiles.withColumn("size", F.size("elements")), "bags"), threshold)
@@ -114,19 +115,19 @@ def _components(members: DataFrame, profiles: DataFrame, threshold: float) -> Da
     links = _verified(plausible, profiles, threshold)
     components = saved(connected_components(links), "components")
 
-    placed = lookup(members, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    unsettled = _in_mixed_groups(saved(placed, "buckets"), "bucket").select("node", "component").distinct()
-    further = _verified(_rare_shingle_pairs(profiles.join(unsettled, "node"), threshold), profiles, threshold)
+    unsettled = saved(profiles.join(_unsettled(members, components), "node"), "bags")
+    further = _verified(_rare_shingle_pairs(unsettled, threshold), unsettled.drop("component"), threshold)
     if further.isEmpty():
         return components
     return connected_components(components.toDF("node", "other").union(further))
 
 
-def _in_mixed_groups(rows: DataFrame, group: str) -> DataFrame:
-    """The rows of the groups that have several components, each with its group's largest in ``majority``."""
-    majority = F.max(F.struct("count", "component"))["component"].alias("majority")
-    mixed = rows.groupBy(group, "component").count().groupBy(group).agg(majority, F.count("*").alias("parts"))
-    return lookup(rows, mixed.where("parts > 1").drop("parts"), [group], "inner")
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the members of the buckets that have several components."""
+    placed = lookup(members, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    placed = saved(placed, "buckets")
+    mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed")).where("is_mixed")
+    return lookup(placed, mixed, ["bucket"], "left_semi").select("node", "component").distinct()
 
 
 def _rare_shingle_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
@@ -135,13 +136,12 @@ def _rare_shingle_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
     With elements ordered from rare to common, the overlap of two sets is at most what is left of either from their
     first common element on: its ``rest``. Only elements with enough of a rest need to be joined.
     """
-    profiles = saved(profiles, "bags")
     elements = profiles.select("node", F.explode("elements").alias("element"))
     common = lookup(elements, elements.groupBy("element").count().where("count > 1"), ["element"], "inner")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
     prefixes = common.select("node", "element", rest.alias("rest")).join(profiles.drop("elements"), "node")
     prefixes = saved(prefixes.where(F.col("rest") >= threshold * F.col("size")), "prefixes")
-    prefixes = saved(_in_mixed_groups(prefixes, "element"), "prefixes")
+    prefixes = saved(_contested(prefixes, threshold), "prefixes")
 
     # Of two nodes from different components, at least one is outside the majority, which so never meets itself.
     outsiders = _as_other(prefixes.where("component != majority").drop("majority"), keep="element")
@@ -154,6 +154,22 @@ def _rare_shingle_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
     return pairs.select("node", "other").distinct()
 
 
+def _contested(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The rows that could link two components, each with the largest component of its element in ``majority``.
+
+    A row needs enough of a rest for the smallest set with its element. That rules out the too heavily edited members
+    of a large group of copies before any pair is formed.
+    """
+    shares = prefixes.groupBy("element", "component").agg(F.count("*").alias("rows"), F.min("size").alias("smallest"))
+    groups = shares.groupBy("element").agg(
+        F.max(F.struct("rows", "component"))["component"].alias("majority"),
+        F.min("smallest").alias("other_size"),
+        F.count("*").alias("components"),
+    )
+    mixed = lookup(prefixes, groups.where("components > 1").drop("components"), ["element"], "inner")
+    return mixed.where(_overlap_suffices(F.col("rest"), threshold)).drop("other_size")
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     both = _with_both(saved(pairs.select("node", "other"), "pairs"), profiles.drop("parity"))
     overlap = F.size(F.array_intersect("elements", "other_elements"))
@@ -163,8 +179,9 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
 def _with_both(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the columns of the profiles of ``node`` and, with a prefix, of ``other``."""
     table_bytes = measure_bytes(profiles)
-    with_other = lookup(pairs, _as_other(profiles), ["other"], "inner", table_bytes=table_bytes)
-    return lookup(with_other, profiles, ["node"], "inner", table_bytes=table_bytes, spread_by=["other"])
+    (own, _), (others, _) = sift(profiles, pairs, ["node"]), sift(_as_other(profiles), pairs, ["other"])
+    with_other = lookup(pairs, others, ["other"], "inner", table_bytes=table_bytes)
+    return lookup(with_other, own, ["node"], "inner", table_bytes=table_bytes, spread_by=["other"])
 
 
 def _as_other(rows: DataFrame, keep: str | None = None) -> DataFrame:
