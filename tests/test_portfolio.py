@@ -97,3 +97,13 @@ def test_a_loan_is_outstanding_from_its_origination_until_before_its_maturity(sp
         (date(2025, 8, 31), 1),
         (date(2025, 9, 30), 0),
     ]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+@pytest.mark.parametrize(
+    ("amounts", "total"), [([1e13, *[100.01] * 1000], 10000000100010.0), ([1e13, 1.015, 0.01, 0.01, 0.01, -1e13], 1.05)]
+)
+def test_a_mis_keyed_amount_leaves_every_summary_exact(spark, amounts, total, partitions):
+    book = loans(spark, *({"loan_amount": amount} for amount in amounts)).repartition(partitions)
+    assert risk_tiers(book).first().total_exposure == sector_concentration(book).first().total_exposure == total
+    assert latest_days(daily_originations(book)).first().new_volume == total
