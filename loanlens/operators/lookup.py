@@ -74,7 +74,7 @@ def lookup(
         facts, passed_by = sift(facts, table, keys)
     # Left to itself, Spark would broadcast a table of any size whose compressed files are small.
     table = table.hint("merge")
-    hot = hot_hashes() if hot_hashes else _hot_hashes(facts, _key_hash(keys))
+    hot = hot_hashes() if hot_hashes else sampled_hot_hashes(facts, keys)
     if hot:
         joined = _join(*_salted(facts, table, keys, hot, spread_by), [*keys, "_salt"], how, where).drop("_salt")
     else:
@@ -119,6 +119,15 @@ def sift(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return facts.join(bloom, may_match, "left_semi"), facts.join(bloom, may_match, "left_anti")
 
 
+def sampled_hot_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
+    sample = facts.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
+    # The rollup adds the size of the whole sample, under a null hash.
+    heaviest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    per_partition = heaviest.pop(None, 0) / shuffle_partitions(facts.sparkSession)
+    return [key for key, rows in heaviest.items() if rows >= max(per_partition / 2, HOT_KEY_ROWS * _SAMPLE_SHARE)]
+
+
 def _salted(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], spread_by: Sequence[str] | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -135,15 +144,6 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def _hot_hashes(facts: DataFrame, key_hash: str) -> list[int]:
-    """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
-    sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    # The rollup adds the size of the whole sample, under a null hash.
-    heaviest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    per_partition = heaviest.pop(None, 0) / shuffle_partitions(facts.sparkSession)
-    return [key for key, rows in heaviest.items() if rows >= max(per_partition / 2, HOT_KEY_ROWS * _SAMPLE_SHARE)]
-
-
 def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
     renamed = {key: f"_table_key_{position}" for position, key in enumerate(keys)}
     conditions = [F.expr(f"{quoted(key)} <=> {table_key}") for key, table_key in renamed.items()]
