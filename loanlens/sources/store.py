@@ -47,6 +47,8 @@ class QualityStore:
         if not files.exists(self.spark, self._loans_path):
             jobs["loans"] = partial(replace_table, empty_table(self.spark, RAW_LOANS), self.root, "raw_loans")
         if self._generations.last_number() is None:
+            if files.exists(self.spark, self._generations.path):
+                logger.warning("No history under %s is complete; a new one starts beside what is there", self.root)
             results = empty_table(self.spark, DQ_RESULTS) if opening_history is None else opening_history
             jobs["history"] = partial(self._write_generation, _with_month(results))
         run_together(self.spark, jobs)

@@ -126,8 +126,8 @@ def test_exported_files_carry_the_name_of_their_dataset(finished):
     assert len(files) == 5 and all(file.stem == file.parent.name for file in files)
 
 
-@pytest.mark.parametrize("compacted", [False, True])
-def test_a_history_outlives_the_loss_of_sparks_success_markers(spark, folder, compacted):
+@pytest.mark.parametrize(("lost", "compacted"), [("_SUCCESS", False), ("_SUCCESS", True), ("*.complete", True)])
+def test_a_history_outlives_the_loss_of_either_kind_of_marker(spark, folder, lost, compacted):
     store = open_store(spark, folder)
     store.create_tables(results(spark, {}, {}))
     store.append_runs(results(spark, {"run_id": "R03"}))
@@ -135,7 +135,7 @@ def test_a_history_outlives_the_loss_of_sparks_success_markers(spark, folder, co
         store.compact_history()
         store.append_runs(results(spark, {"run_id": "R04"}))
     earlier = sorted_rows(store.history(), "run_id")
-    for marker in Path(folder, "store", "dq_results").rglob("_SUCCESS"):
+    for marker in Path(folder, "store", "dq_results").rglob(lost):
         marker.unlink()
 
     for _ in range(2):
@@ -145,6 +145,16 @@ def test_a_history_outlives_the_loss_of_sparks_success_markers(spark, folder, co
     assert sorted_rows(store.history(), "run_id") == [("A1",), *earlier]
 
 
+def test_a_history_without_any_marker_is_not_written_over(spark, folder, caplog):
+    store = open_store(spark, folder)
+    store.create_tables(results(spark, {}, {}))
+    stored = store.history()
+    for marker in (*Path(folder).rglob("generation=0/_SUCCESS"), *Path(folder).rglob("*.complete")):
+        marker.unlink()
+    store.create_tables()
+    assert stored.count() == 2 and "a new one starts" in caplog.text
+
+
 def test_retrying_a_superseded_run_changes_neither_its_report_nor_the_exports(spark, book, folder):
     def published():
         files = (*Path(folder).glob("reports/*.html"), *Path(folder).glob("dashboard/*/*.csv"))
