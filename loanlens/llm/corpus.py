@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.sql import quoted
-from loanlens.operators.lookup import lookup, measure_bytes
+from loanlens.operators.lookup import lookup, measure_bytes, sampled_hot_hashes
 from loanlens.sources.scratch import saved
 from loanlens.sources.tables import table_path
 
@@ -49,7 +49,12 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
         F.xxhash64(whole_text()).alias("text_hash"),
         *(F.col(quoted(name)).alias(alias) for alias, name in carried.items()),
     )
-    joined = saved_lookup(rows, findings, DOCUMENT_KEY, "left", spread_by=DOCUMENT_KEY)
+
+    def hot_hashes() -> list[int]:
+        """A key can be hot only if its id is, and that shows without reading any text."""
+        return sampled_hot_hashes(rows, ["doc_id"]) and sampled_hot_hashes(rows, DOCUMENT_KEY)
+
+    joined = saved_lookup(rows, findings, DOCUMENT_KEY, "left", spread_by=DOCUMENT_KEY, hot_hashes=hot_hashes)
     return joined.select(*(F.col(alias).alias(name) for alias, name in carried.items()), *found)
 
 
