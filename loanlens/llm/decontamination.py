@@ -90,8 +90,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
 def _winnow(texts: DataFrame, sizes: Sequence[int], gram_words: int) -> DataFrame:
     """The fingerprints of ``words`` for each ``size`` of window, beside the other columns of ``texts``.
 
-    ``start`` is the first window that chose a fingerprint, and ``context`` holds the words of all windows that can
-    have. Windows below the full size, which stem from short items, are a single gram each.
+    ``start`` is the first window that chose a fingerprint, and ``context`` holds the words of all that may have.
+    Windows below the full size, which stem from short items, have no choice: each takes its first gram.
     """
     carried, full_size = texts.drop("words").columns, sizes[-1]
     choices = full_size - gram_words + 1
@@ -117,7 +117,8 @@ def _winnow(texts: DataFrame, sizes: Sequence[int], gram_words: int) -> DataFram
     is_new_choice = (at == 0) | (left < kept) | (entered <= kept)
     fingerprint = F.when(size == full_size, F.when(is_new_choice, F.least(kept, entered)))
     for short_size in sizes[:-1]:
-        fingerprint = fingerprint.when(size == short_size, gram_hash(words, at, short_size))
+        first_gram = F.get(grams, at) if short_size >= gram_words else gram_hash(words, at, short_size)
+        fingerprint = fingerprint.when(size == short_size, first_gram)
 
     windows = (
         texts.select(*carried, F.inline(let(words, blocks)))
