@@ -5,7 +5,7 @@ zero. A floating-point sum would depend on the order of the rows and land on the
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, fields
 from decimal import Decimal
 from functools import reduce
 from typing import Self
@@ -81,7 +81,7 @@ FAILURE_RATE = Figure("failure_rate", places=6, digits=3)
 
 @dataclass(frozen=True)
 class Total:
-    """SQL aggregates for an exact sum, and the figures that are reported from it.
+    """SQL for an exact sum, and the figures that are reported from it.
 
     No single decimal holds both 38 digits and small places, so the sum is a ``whole`` number plus a ``fraction``.
     The whole number is null only where no decimal can hold a value or the sum: at infinity, or from 1e38 on. Then the
@@ -93,10 +93,15 @@ class Total:
     rough: str
     count: str
 
+    @classmethod
+    def in_column(cls, column: str) -> Self:
+        """The total that each row holds as a :meth:`subtotal`. Its figures are plain columns, quick to plan."""
+        return cls(*(f"{quoted(column)}.{field.name}" for field in fields(cls)))
+
     @classmethod
     def of_subtotals(cls, column: str) -> Self:
         """Add up a column of :meth:`subtotal` values."""
-        whole, fraction, rough, count = (f"{quoted(column)}.{name}" for name in ("whole", "fraction", "rough", "count"))
+        whole, fraction, rough, count = astuple(cls.in_column(column))
         all_exact = f"IF(count({whole}) = count({rough}), try_sum({whole}), NULL)"
         return cls(all_exact, f"CAST(sum({fraction}) AS {_FRACTION_TYPE})", f"sum({rough})", f"sum({count})")
 

@@ -19,6 +19,7 @@ MEDIUM_EXPOSURE = 1_000_000
 _FACTORS = {"amount": (AMOUNT,), "pd": (PD,), "lgd": (LGD,), "loss": (PD, LGD, EXPOSURE)}
 _OVER_LOANS = {name: exact_sum(*factors) for name, factors in _FACTORS.items()}
 _OVER_CELLS = {name: Total.of_subtotals(name) for name in _FACTORS}
+_AMOUNT, _PD, _LGD, _LOSS = map(Total.in_column, _FACTORS)
 
 
 def active_loans(loans: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def sector_concentration(loans: DataFrame, high: int = HIGH_EXPOSURE, medium: in
 
 def active_cells(loans: DataFrame) -> DataFrame:
     """Subtotals of the active loans per rating, sector and region. Both summaries above can be made from these."""
-    subtotals = (total.subtotal().alias(name) for name, total in _OVER_LOANS.items())
+    subtotals = _subtotals(_OVER_LOANS, *_FACTORS)
     return active_loans(loans).groupBy("risk_rating", "sector", "region").agg(F.count("*").alias("loans"), *subtotals)
 
 
@@ -66,10 +67,11 @@ def daily_originations(loans: DataFrame) -> DataFrame:
         .groupBy(parse_day("origination_date").alias("snapshot_date"))
         .agg(
             F.count("*").alias("new_loans"),
-            exact_sum(AMOUNT).rounded(2).alias("new_volume"),
-            exact_sum(PD).mean(4).alias("avg_pd"),
             F.expr("count_if(status = 'DEFAULTED') AS defaults"),
+            *_subtotals(_OVER_LOANS, "amount", "pd"),
         )
+        .withColumns({"new_volume": _AMOUNT.rounded(2), "avg_pd": _PD.mean(4)})
+        .select("snapshot_date", "new_loans", "new_volume", "avg_pd", "defaults")
         .orderBy("snapshot_date")
     )
 
@@ -104,23 +106,31 @@ def loss_cube(loans: DataFrame, dimensions: Sequence[str] = ("region", "sector",
     return cube.select("grouped_by", *dimensions, "loan_count", "customer_count", "total_exposure", "expected_loss")
 
 
+def _subtotals(totals: Mapping[str, Total], *names: str) -> list[Column]:
+    return [totals[name].subtotal().alias(name) for name in names]
+
+
 def _risk_tiers(rows: DataFrame, count: Column, totals: Mapping[str, Total]) -> DataFrame:
-    tiers = rows.groupBy("risk_rating").agg(
-        count.alias("loan_count"),
-        totals["amount"].rounded(2).alias("total_exposure"),
-        totals["pd"].mean(4).alias("avg_pd"),
-        totals["lgd"].mean(4).alias("avg_lgd"),
-        totals["loss"].mean(2).alias("avg_expected_loss"),
-    )
-    return tiers.orderBy(F.desc("avg_pd"), "risk_rating")
+    sums = rows.groupBy("risk_rating").agg(count.alias("loan_count"), *_subtotals(totals, *_FACTORS))
+    return sums.select(
+        "risk_rating",
+        "loan_count",
+        _AMOUNT.rounded(2).alias("total_exposure"),
+        _PD.mean(4).alias("avg_pd"),
+        _LGD.mean(4).alias("avg_lgd"),
+        _LOSS.mean(2).alias("avg_expected_loss"),
+    ).orderBy(F.desc("avg_pd"), "risk_rating")
 
 
 def _sector_concentration(
     rows: DataFrame, count: Column, totals: Mapping[str, Total], high: int, medium: int
 ) -> DataFrame:
-    return rows.groupBy("sector", "region").agg(
-        count.alias("loan_count"),
-        totals["amount"].rounded(2).alias("total_exposure"),
-        totals["pd"].mean(4).alias("avg_pd"),
-        concentration_tier(totals["amount"].exceeds, high, medium).alias("concentration_tier"),
+    sums = rows.groupBy("sector", "region").agg(count.alias("loan_count"), *_subtotals(totals, "amount", "pd"))
+    return sums.select(
+        "sector",
+        "region",
+        "loan_count",
+        _AMOUNT.rounded(2).alias("total_exposure"),
+        _PD.mean(4).alias("avg_pd"),
+        concentration_tier(_AMOUNT.exceeds, high, medium).alias("concentration_tier"),
     )
