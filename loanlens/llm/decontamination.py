@@ -5,6 +5,8 @@ window as a fingerprint. Two texts that share a whole window both keep its lowes
 misses no shared window. Each hit is then extended to the windows that chose it, and those are compared word for word.
 
 Documents are scanned where they lie. Only fingerprints that get past a filter of the benchmark's are ever shuffled.
+Thousands of items can share a passage, such as an instruction. An occurrence therefore meets just one row, which names
+the set of items with its window, and each such set is spelt out once per document.
 """
 
 import string
@@ -20,6 +22,7 @@ from loanlens.llm.corpus import (
     keyed_texts,
     let,
     merged_spans,
+    saved_lookup,
     whole_text,
     with_findings,
     with_same_columns,
@@ -31,6 +34,7 @@ from loanlens.sources.scratch import saved
 WORD_PATTERN = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 _BLOCK_WORDS = 256
+_WINDOW = ("fingerprint", "window")
 
 
 def words_of(text: Column | str) -> Column:
@@ -62,22 +66,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     sizes = sorted({window_words, *(row[0] for row in items.select("item_window").distinct().collect())})
 
     item_fingerprints = _winnow(items, sizes, gram_words).where("size = item_window")
-    item_windows = saved(_extend(item_fingerprints).select("fingerprint", "window", "item_id").distinct(), "windows")
-    wanted = saved(item_windows.select("fingerprint").distinct(), "fingerprints")
+    item_windows = saved(_extend(item_fingerprints).select(*_WINDOW, "item_id").distinct(), "windows")
+    windows, members = _item_sets(item_windows)
+    wanted = saved(windows.select("fingerprint").distinct(), "fingerprints")
 
     fingerprints = _winnow(keyed_texts(docs).select(*DOCUMENT_KEY, words_of("text").alias("words")), sizes, gram_words)
     likely, _ = sift(fingerprints, wanted, ["fingerprint"])
     likely = saved(likely, "fingerprints")
     hits = lookup(likely, wanted, ["fingerprint"], "left_semi", table_bytes=measure_bytes(wanted))
-    shared = lookup(
-        _extend(hits), item_windows, ["fingerprint", "window"], "inner", table_bytes=measure_bytes(item_windows)
-    )
+    occurrences = lookup(_extend(hits), windows, _WINDOW, "inner", table_bytes=measure_bytes(windows))
 
-    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
-    findings = shared.groupBy(*DOCUMENT_KEY).agg(
-        merged_spans(F.collect_set(span)).alias("hit_spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
-    marked = with_findings(docs, findings)
+    marked = with_findings(docs, _findings(occurrences, members))
     return marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
 
 
@@ -87,6 +86,30 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
     return with_same_columns(docs, lambda rows: find_contamination(rows, benchmark, window_words).where(is_clean))
 
 
+def _item_sets(item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each window once, with the ``item_set`` that has it, and each ``item_id`` of those sets."""
+    # Two hashes, since 64 bits alone could collide among the sets of a huge benchmark.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("low", "high")))
+    windows = saved(item_windows.groupBy(*_WINDOW).agg(digest.alias("item_set")), "windows")
+    members = lookup(item_windows, windows, _WINDOW, "inner", table_bytes=measure_bytes(windows))
+    return windows, members.select("item_set", "item_id").distinct()
+
+
+def _findings(occurrences: DataFrame, members: DataFrame) -> DataFrame:
+    """``hit_spans`` and ``item_ids`` of each document with an occurrence."""
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    by_document = occurrences.groupBy(*DOCUMENT_KEY).agg(
+        merged_spans(F.collect_set(span)).alias("hit_spans"), F.collect_set("item_set").alias("item_sets")
+    )
+    by_document = saved(by_document, "hits")
+    quoted_sets = by_document.select(*DOCUMENT_KEY, F.explode("item_sets").alias("item_set"))
+    quoted_items = saved_lookup(quoted_sets, members, ["item_set"], "inner").drop("item_set")
+    both = quoted_items.unionByName(by_document.drop("item_sets"), allowMissingColumns=True)
+    return both.groupBy(*DOCUMENT_KEY).agg(
+        F.max("hit_spans").alias("hit_spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
+
+
 def _winnow(texts: DataFrame, sizes: Sequence[int], gram_words: int) -> DataFrame:
     """The fingerprints of ``words`` for each ``size`` of window, beside the other columns of ``texts``.
 

@@ -63,6 +63,20 @@ def test_short_items_case_odd_rows_and_a_very_long_text(spark):
     assert_as_brute_force(spark, [*enumerate(texts), *odd, (99, f"{prose(4, 150_000)} {item}")], items)
 
 
+def test_an_instruction_that_thousands_of_items_share_and_a_text_repeats(spark):
+    """Pairing every occurrence with every item would take over half a billion rows."""
+    instruction = prose(5, 40)
+    items = [(number, f"{instruction} {prose(100 + number, 12)}") for number in range(4000)]
+    texts = [f"{instruction} and " * 5000, items[7][1], prose(107, 12), prose(6, 50)]
+    result = find_contamination(corpus(spark, enumerate(texts)), benchmark(spark, items))
+    assert {row["doc_id"]: (row["hit_spans"], row["item_ids"]) for row in collected(result)} == {
+        0: (runs(([True] * 40 + [False]) * 5000), list(range(4000))),
+        1: (runs([True] * 52), list(range(4000))),
+        2: (runs([True] * 12), [7]),
+        3: ([], []),
+    }
+
+
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [], [(1, "some words")])
     assert_as_brute_force(spark, odd_rows(), [])
