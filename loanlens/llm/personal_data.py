@@ -28,6 +28,8 @@ FEMALE_TITLES = ("Frau", "Madame", "Miss", "Mlle", "Mme", "Mrs", "Ms", "Señora"
 MALE_TITLES = ("Herr", "Monsieur", "Mr", "Señor", "Sr")
 TITLES = (*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof")
 NAME_KINDS = ("female_name", "male_name", "surname")
+# The words that end the name of a street in English.
+STREET_WORDS = ("Avenue", "Ave", "Boulevard", "Blvd", "Drive", "Lane", "Road", "Rd", "Street", "St")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
@@ -43,7 +45,11 @@ FORMATS = {
         r"(?:(?:\+\d{1,3}|1)[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?!\.\d)"
     ),
+    "birth_date": r"\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4}",
+    "street": rf"\d{{1,5}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{'|'.join(STREET_WORDS)})(?!\p{{L}})",
 }
+# What must stand before a format for it to be personal data.
+_CUES = {"birth_date": r"(?<=\b(?i:born|born on|dob|date of birth|birth ?date|geboren am|née? le|nacid[oa] el):? )"}
 VENDOR_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abps]-)"
 # A secret is known by a vendor's prefix, as quoted hexadecimal digits, or by the name that it is assigned to.
 _SECRET = (
@@ -51,10 +57,11 @@ _SECRET = (
     r"""|(?<=["'])[0-9A-Fa-f]{32,2000}+(?=["'])"""
     r"""|(?<=(?i:token|secret|password|[_-]key|apikey)["']? ?[:=] ?["']?)[\w/+-]{8,2000}+"""
 )
+_CUED_FORMATS = [f"{_CUES.get(kind, '')}(?:{pattern})" for kind, pattern in FORMATS.items()]
 # Looking ahead for a digit, @ or a vendor's prefix lets the search pass over ordinary words quickly.
 _FORMATTED = (
     rf"(?<![A-Za-z\d])(?=[^\s\d@]{{0,256}}+[\d@]|{VENDOR_PREFIX})"
-    rf"(?:{'|'.join([_SECRET, *FORMATS.values()])})(?![A-Za-z\d])"
+    rf"(?:{'|'.join([_SECRET, *_CUED_FORMATS])})(?![A-Za-z\d])"
 )
 
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}+(?![\p{L}\p{N}])"
@@ -112,6 +119,14 @@ def _mention(written: Column, kind: Column) -> Column:
     value = (
         F.when(kind.isin("card", "iban", "ssn", "phone"), F.lower(F.regexp_replace(written, r"\W", "")))
         .when(kind == "secret", written)
+        .when(kind == "birth_date", _year_first(written))
         .otherwise(F.lower(written))
     )
     return F.struct(written.alias("written"), kind.alias("kind"), value.alias("value"))
+
+
+def _year_first(date: Column) -> Column:
+    """A date as YYYY-MM-DD. One that ends in its year starts with the day, unless its second number can be no month."""
+    padded = F.regexp_replace(date, r"\b(\d)\b", "0$1")
+    turned = F.regexp_replace(padded, r"^(\d\d)\D(\d\d)\D(\d{4})$", "$3-$2-$1")
+    return F.regexp_replace(turned, r"-(1[3-9]|[23]\d)-(\d\d)$", "-$2-$1")

@@ -31,9 +31,13 @@ _OTHER_SCRIPTS = {
 # In those scripts, a woman's surname ends in one of these letters.
 _FEMALE_SURNAME = "[аяυηή]$"
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+# The kinds whose surrogates are invented words, of any length.
+_INVENTED_KINDS = (*NAME_KINDS, "street")
 
 # After so many attempts a format counts as used up, and each further attempt is one digit longer.
 _ATTEMPTS_IN_FORMAT = 8
+# A first surrogate for a date of birth is at most so many years off. Each collision doubles that.
+_YEARS_OFF = 5
 
 
 def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
@@ -41,10 +45,12 @@ def draw_surrogate(kind: Column, value: Column, key: str, attempt: int) -> Colum
 
     def from_seed(seed: Column) -> Column:
         scrambled = let(_scramble(value, seed), lambda characters: _made_valid(kind, value, characters))
-        formatted = F.when(kind == "ipv4", _address(value, seed)).otherwise(scrambled)
+        date = _date(value, _YEARS_OFF << min(attempt, _ATTEMPTS_IN_FORMAT), seed)
+        formatted = F.when(kind == "ipv4", _address(value, seed)).when(kind == "birth_date", date).otherwise(scrambled)
         extra_digits = (_draw(seed, -1 - at, 10).cast("string") for at in range(attempt + 1 - _ATTEMPTS_IN_FORMAT))
         name = _name(kind, value, 2 + attempt // 2, seed)
-        return F.when(kind.isin(*NAME_KINDS), name).otherwise(F.concat(formatted, *extra_digits))
+        named = let(name, lambda word: F.when(kind == "street", _street(value, word, seed)).otherwise(word))
+        return F.when(kind.isin(*_INVENTED_KINDS), named).otherwise(F.concat(formatted, *extra_digits))
 
     entity = F.sha2(F.concat_ws(":", F.lit(str(attempt)), kind, value), 256)
     return let(F.sha2(F.concat(F.lit(hashlib.sha256(key.encode()).hexdigest()), entity), 256), from_seed)
@@ -67,7 +73,13 @@ def spelt_like(written: Column, kind: Column, surrogate: Column) -> Column:
         return F.aggregate(F.split(written, ""), nothing, advance, finish)
 
     poured = let(F.regexp_extract_all(surrogate, F.lit(_LETTER_OR_DIGIT), 0), pour)
-    return F.when(kind.isin(*NAME_KINDS), F.initcap(surrogate)).otherwise(poured)
+    year_last = F.regexp_replace(surrogate, r"^(\d{4})-(\d\d)-(\d\d)", "$3-$2-$1")
+    year_last = F.replace(year_last, F.lit("-"), F.regexp_extract(written, r"\D", 0))
+    return (
+        F.when(kind.isin(*_INVENTED_KINDS), F.initcap(surrogate))
+        .when((kind == "birth_date") & written.rlike(r"\d{4}$"), year_last)
+        .otherwise(poured)
+    )
 
 
 def _draw(seed: Column, position: Column | int, choices: Column | int) -> Column:
@@ -140,6 +152,18 @@ def _address(value: Column, seed: Column) -> Column:
     return F.concat_ws(".", F.transform(F.split(value, r"\."), replace))
 
 
+def _date(value: Column, years_off: int, seed: Column) -> Column:
+    """A date near the year of ``value``. Its day is at most 12, so that it is valid with day and month swapped too."""
+    year = F.greatest(value.substr(1, 4).cast("int") - years_off, F.lit(1)) + _draw(seed, 0, 2 * years_off + 1)
+    return F.format_string("%04d-%02d-%02d", F.least(year, F.lit(9999)), 1 + _draw(seed, 1, 12), 1 + _draw(seed, 2, 12))
+
+
+def _street(value: Column, name: Column, seed: Column) -> Column:
+    """A house number with as many digits as that of ``value``, in a street of the same sort with the given name."""
+    lowest = F.pow(10, F.length(F.substring_index(value, " ", 1)) - 1).cast("int")
+    return F.concat_ws(" ", lowest + _draw(seed, -2, 9 * lowest), name, F.substring_index(value, " ", -1))
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     def term(digit: Column, from_right: Column) -> Column:
         return F.when(from_right % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")

@@ -1,8 +1,8 @@
 """Replacing personal data by keyed surrogates of the same kind, with built-in functions only.
 
 A surrogate is drawn from a hash of a secret key and the entity, so an entity has one surrogate in the whole corpus and
-nobody without the key can test a guess. Names keep their gender and script. Everything else keeps its layout, and card
-and account numbers get valid check digits.
+nobody without the key can test a guess. Names keep their gender and script, and streets their sort. Everything else
+keeps its layout: dates of birth stay real days, and card and account numbers get valid check digits.
 
 Draws can collide, with each other or with real entities. The table of distinct entities is therefore checked, and the
 losers draw again until no two entities share a surrogate and none has become another real one.

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
@@ -72,6 +73,30 @@ def test_a_secret_is_known_by_the_name_that_it_is_assigned_to(spark):
     assert re.fullmatch(r"password=(?!madeup)(\w{10}) and API_KEY: '\1', but not madeup1234", row["text"])
 
 
+def test_a_date_of_birth_keeps_its_layout_and_one_surrogate_in_every_spelling(spark):
+    texts = ["born 1980-05-17", "DOB: 5/17/1980", "geboren am 17.05.1980", "Sent 1980-05-17, stubborn 17.05.1980"]
+    *cued, other = replaced(spark, texts)
+    day = date.fromisoformat(cued[0]["text"].removeprefix("born "))
+    assert day != date(1980, 5, 17) and abs(day.year - 1980) <= 5
+    assert [row["text"] for row in cued[1:]] == [f"DOB: {day:%d/%m/%Y}", f"geboren am {day:%d.%m.%Y}"]
+    assert all(row["replaced_kinds"] == ["birth_date"] for row in cued) and other["text"] == texts[-1]
+
+
+def test_every_day_of_some_years_gets_a_real_day_of_its_own(spark):
+    days = {date(1980, 1, 1) + timedelta(offset) for offset in range(1500)}
+    rows = replaced(spark, [f"born {day}" for day in days])
+    surrogates = {date.fromisoformat(row["text"].removeprefix("born ")) for row in rows}
+    assert len(surrogates) == len(days) and not surrogates & days
+
+
+def test_a_street_address_gets_another_number_and_name(spark):
+    texts = ["At 221 Madeup Street, not 7 Old Madeup Rd.", "Back to 221 Madeup Street", "Take 3 Green Stones"]
+    both, again, other = replaced(spark, texts)
+    found = re.fullmatch(r"At ([1-9]\d\d [A-Z][a-z]+ Street), not [1-9] [A-Z][a-z]+ Rd\.", both["text"])
+    assert "Madeup" not in both["text"] and both["replaced_kinds"] == ["street", "street"]
+    assert (again["text"], other["text"]) == (f"Back to {found[1]}", texts[-1])
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = [
         "Mary Quill met John Quill. Later Mrs. Quill left, and Mary's cat too.",
