@@ -4,6 +4,7 @@ People are recognised by a title or a common given name before further capitalis
 then counts wherever else it stands in the same text, so that a later "Smith" is caught with "Mary Smith".
 """
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -58,10 +59,14 @@ _SECRET = (
     r"""|(?<=(?i:token|secret|password|[_-]key|apikey)["']? ?[:=] ?["']?)[\w/+-]{8,2000}+"""
 )
 _CUED_FORMATS = [f"{_CUES.get(kind, '')}(?:{pattern})" for kind, pattern in FORMATS.items()]
+# These classes are tried on every character of the corpus. Spelt out, each is one table lookup in Java, and the search
+# is several times quicker than with ranges and shorthands.
+_ALPHANUMERIC = f"[{string.ascii_letters}{string.digits}]"
+_UP_TO_DIGIT_OR_AT = rf"[^ \t\n\x0B\f\r{string.digits}@]{{0,256}}+[{string.digits}@]"
 # Looking ahead for a digit, @ or a vendor's prefix lets the search pass over ordinary words quickly.
 _FORMATTED = (
-    rf"(?<![A-Za-z\d])(?=[^\s\d@]{{0,256}}+[\d@]|{VENDOR_PREFIX})"
-    rf"(?:{'|'.join([_SECRET, *_CUED_FORMATS])})(?![A-Za-z\d])"
+    rf"(?<!{_ALPHANUMERIC})(?={_UP_TO_DIGIT_OR_AT}|{VENDOR_PREFIX})"
+    rf"(?:{'|'.join([_SECRET, *_CUED_FORMATS])})(?!{_ALPHANUMERIC})"
 )
 
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}+(?![\p{L}\p{N}])"
