@@ -20,8 +20,10 @@ from loanlens.llm.corpus import (
 )
 from loanlens.sources.scratch import saved
 
+# Java is many times slower with a negated class that mixes ASCII and other characters, hence the look ahead.
+_WITHOUT_STOP = r"(?:(?![。！？])[^.!?\n])++"
 # A sentence with the white space around it. It ends with its line, with .!? before white space, or with one of 。！？.
-_SENTENCE = r"""\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++["')\]”’»]*+(?=\S))*+[.!?。！？]*+["')\]”’»]*+\s*+"""
+_SENTENCE = rf"""\s*+(?=\S)(?:{_WITHOUT_STOP}|[.!?]++["')\]”’»]*+(?=\S))*+[.!?。！？]*+["')\]”’»]*+\s*+"""
 # Two hashes, since 64 bits alone would collide among trillions of spans.
 _SPAN = ("hash", "second_hash")
 

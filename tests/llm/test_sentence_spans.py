@@ -25,6 +25,11 @@ def test_sentences_add_up_to_the_text(spark):
     assert dict(docs.select("doc_id", sentences_of("text")).collect()) == {1: sentences, 2: [], 3: []}
 
 
+def test_a_sentence_can_have_any_length(spark):
+    sentences = ["wörd \U0001f600 " * 200_000 + "end。", "好" * 500_000]
+    assert corpus(spark, [(1, "".join(sentences))]).select(sentences_of("text")).first()[0] == sentences
+
+
 def test_only_later_occurrences_of_whole_spans_go(spark):
     a, b, c, d = (f"This is sentence {name}. " for name in "abcd")
     long_one = "Word " * 50 + "end. "
