@@ -39,10 +39,9 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text."""
-    tokenizer = standard_tokenizer()
-    encoded = docs.withColumn("token_ids", tokenizer.encode())
-    round_trips = tokenizer.decode() == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    coded = standard_tokenizer().encode_and_decode()
+    ids, round_trips = coded["token_ids"], coded["decoded"] == F.coalesce("text", F.lit(""))
+    return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trips": round_trips})
 
 
 STAGES = [

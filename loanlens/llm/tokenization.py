@@ -4,9 +4,10 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -42,33 +43,33 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The token ids of a whole text, with nothing added. Null has none, and invalid UTF-8 reads as U+FFFD."""
-
-        @F.arrow_udf("array<int>")
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for first, end in portions(flat_bytes(texts)[1], _BATCH_BYTES):
-                    yield self._encode_batch(texts[first:end].to_pylist())
-
-        return encode_texts(F.make_valid_utf8(whole_text(text)))
+        return _in_worker(self._encoded, "array<int>", F.make_valid_utf8(whole_text(text)))
 
     def decode(self, token_ids: Column | str = "token_ids") -> Column:
         """The text that the arcs' labels spell. Null is empty, null and unknown ids are skipped, and bytes that form
         no character read as U+FFFD.
         """
-        labels = pa.array([*self.automaton.labels, b""], pa.binary())
+        return _in_worker(self._decoder(), "string", token_ids)
+
+    def encode_and_decode(self, text: Column | str = "text") -> Column:
+        """The ``token_ids`` of :meth:`encode`, and as ``decoded`` what :meth:`decode` makes of them.
+
+        A task needs one Python worker for this, and two if it keeps the ids of the one method and calls the other.
+        """
+        decoder = self._decoder()
+
+        def both_ways(texts: pa.Array) -> Iterator[pa.Array]:
+            for ids in self._encoded(texts):
+                yield pa.StructArray.from_arrays([ids, pa.concat_arrays(decoder(ids))], ["token_ids", "decoded"])
 
-        @F.arrow_udf("string")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-                for first, end in portions(bounds, _BATCH_TOKENS):
-                    ids = lists[first:end].flatten().fill_null(-1).to_numpy()
-                    emitted = labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1))
-                    by_text = pa.ListArray.from_arrays(bounds[first : end + 1] - bounds[first], emitted)
-                    spelt = pc.binary_join(by_text, b"").to_pylist()
-                    yield pa.array([text.decode(errors="replace") for text in spelt], pa.string())
+        return _in_worker(both_ways, "token_ids array<int>, decoded string", F.make_valid_utf8(whole_text(text)))
 
-        return decode_ids(token_ids)
+    def _decoder(self) -> Callable[[pa.Array], Iterator[pa.Array]]:
+        return partial(_decoded, pa.array([*self.automaton.labels, b""], pa.binary()))
+
+    def _encoded(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for first, end in portions(bounds_of(pc.binary_length(texts).to_numpy()), _BATCH_BYTES):
+            yield self._encode_batch(texts[first:end].to_pylist())
 
     def _encode_batch(self, texts: list[str]) -> pa.Array:
         # Texts become numbers of distinct pieces: first the added tokens, then the words as they turn up.
@@ -111,6 +112,32 @@ def load_tokenizer(path: str | Path) -> BytePairTokenizer:
     return BytePairTokenizer(compile_merges(labels, merges), added)
 
 
+def _in_worker(convert: Callable[[pa.Array], Iterator[pa.Array]], kind: str, column: Column | str) -> Column:
+    """The column converted batch by batch, in a Python worker that afterwards returns its freed memory to the system.
+
+    Spark keeps idle workers for later tasks, so whatever they hold on to is missing in the jobs that follow.
+    """
+
+    @F.arrow_udf(kind)
+    def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from chain.from_iterable(map(convert, batches))
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return convert_batches(column)
+
+
+def _decoded(labels: pa.Array, lists: pa.Array) -> Iterator[pa.Array]:
+    """The texts of consecutive portions of lists of ids. The last label stands for null and unknown ids."""
+    bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    for first, end in portions(bounds, _BATCH_TOKENS):
+        ids = lists[first:end].flatten().fill_null(-1).to_numpy()
+        emitted = labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1))
+        by_text = pa.ListArray.from_arrays(bounds[first : end + 1] - bounds[first], emitted)
+        spelt = pc.binary_join(by_text, b"").to_pylist()
+        yield pa.array([text.decode(errors="replace") for text in spelt], pa.string())
+
+
 def _is_plain_byte_level(settings: Mapping) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     departures = (

@@ -47,6 +47,11 @@ def test_the_tokens_spell_the_text_with_its_surrogates(outputs):
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in outputs["bpe"])
 
 
+def test_a_tokenizing_task_needs_one_python_worker(spark, capsys):
+    corpus_pipeline.tokenize(spark, corpus(spark, odd_rows()), data_dir(DATA)).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
 def test_an_empty_table_passes_every_stage(spark):
     assert not any(run_stages(spark, corpus(spark, [])).values())
 

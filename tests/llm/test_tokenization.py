@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlens.llm.arrays import flat_bytes
@@ -81,6 +82,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_encoding_and_decoding_at_once_equals_one_after_the_other(spark, tokenizer):
+    # Made-up texts: one that is deliberately invalid UTF-8, and enough others for several portions of a batch.
+    broken = corpus(spark, [(0, "")]).withColumn("text", F.unhex(F.lit("61C3")).cast("string"))
+    long_texts = [(number, prose(number, 50) * 2_000) for number in range(1, 8)]
+    docs = corpus(spark, [*long_texts, *odd_rows()]).union(broken).coalesce(1)
+    apart = docs.withColumn("token_ids", tokenizer.encode()).withColumn("decoded", tokenizer.decode())
+    agreements = apart.select(tokenizer.encode_and_decode() == F.struct("token_ids", "decoded"))
+    assert [agrees for (agrees,) in agreements.collect()] == [True] * docs.count()
+
+
 def test_decoding_skips_what_is_no_token_and_mends_half_characters(spark, tokenizer):
     labels = list(tokenizer.automaton.labels)
     rows = [(None,), ([],), ([None, -1, 10**6, labels.index(b"ok")],), ([labels.index(b"\xc3")],)]
