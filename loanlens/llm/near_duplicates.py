@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.bag_minhash import Bags, as_sets, band_keys, shingle_bags
 from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, saved_lookup, whole_text, with_findings
 from loanlens.operators.graphs import connected_components
-from loanlens.operators.lookup import lookup, measure_bytes, sift
+from loanlens.operators.lookup import lookup, measure_bytes, sampled_hot_hashes, sift
 from loanlens.sources.scratch import saved
 
 _PARITY_WORDS = 8
@@ -81,11 +81,11 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, bands: int,
     profiles = suspects.dropDuplicates(["node"]).select("node", sets.alias("set")).select("node", "set.*")
     components = _components(members, saved(profiles.withColumn("size", F.size("elements")), "bags"), threshold)
 
-    placed = lookup(signed.drop("buckets"), components, ["node"])
+    placed = lookup(signed.drop("buckets"), components, ["node"], table_bytes=measure_bytes(components))
     placed = placed.groupBy(*DOCUMENT_KEY, F.coalesce("component", "node").alias("component")).count()
     placed = saved(placed, "classes")
     totals = placed.groupBy("component").agg(F.min(_precedence()).alias("first"), F.sum("count").alias("class_size"))
-    return lookup(placed, totals.where("class_size > 1"), ["component"], "inner")
+    return saved_lookup(placed, totals.where("class_size > 1"), ["component"], "inner")
 
 
 def _of_bags(describe: Callable[[Bags], pa.Array], kind: str, shingle_words: int) -> Column:
@@ -110,8 +110,9 @@ def _components(members: DataFrame, profiles: DataFrame, threshold: float) -> Da
     """The ``component`` of every ``node`` that has a link."""
     threshold -= _ROUNDING_SLACK
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("other"))
-    spokes = lookup(members, centres, ["bucket"], "inner").where("node != other").select("node", "other").distinct()
-    plausible = _with_both(saved(spokes, "pairs"), profiles.drop("elements")).where(_parities_allow_link(threshold))
+    spokes = saved_lookup(members, centres, ["bucket"], "inner").where("node != other")
+    spokes = saved(spokes.select("node", "other").distinct(), "pairs")
+    plausible = _with_both(spokes, profiles.drop("elements")).where(_parities_allow_link(threshold))
     links = _verified(plausible, profiles, threshold)
     components = saved(connected_components(links), "components")
 
@@ -119,15 +120,15 @@ def _components(members: DataFrame, profiles: DataFrame, threshold: float) -> Da
     further = _verified(_rare_shingle_pairs(unsettled, threshold), unsettled.drop("component"), threshold)
     if further.isEmpty():
         return components
-    return connected_components(components.toDF("node", "other").union(further))
+    return saved(connected_components(components.toDF("node", "other").union(further)), "components")
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the members of the buckets that have several components."""
-    placed = lookup(members, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    placed = saved(placed, "buckets")
+    placed = lookup(members, components, ["node"], table_bytes=measure_bytes(components))
+    placed = saved(placed.withColumn("component", F.coalesce("component", "node")), "buckets")
     mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed")).where("is_mixed")
-    return lookup(placed, mixed, ["bucket"], "left_semi").select("node", "component").distinct()
+    return saved_lookup(placed, mixed, ["bucket"], "left_semi").select("node", "component").distinct()
 
 
 def _rare_shingle_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
@@ -137,7 +138,7 @@ def _rare_shingle_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
     first common element on: its ``rest``. Only elements with enough of a rest need to be joined.
     """
     elements = profiles.select("node", F.explode("elements").alias("element"))
-    common = lookup(elements, elements.groupBy("element").count().where("count > 1"), ["element"], "inner")
+    common = saved_lookup(elements, elements.groupBy("element").count().where("count > 1"), ["element"], "inner")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "element"))
     prefixes = common.select("node", "element", rest.alias("rest")).join(profiles.drop("elements"), "node")
     prefixes = saved(prefixes.where(F.col("rest") >= threshold * F.col("size")), "prefixes")
@@ -166,7 +167,7 @@ def _contested(prefixes: DataFrame, threshold: float) -> DataFrame:
         F.min("smallest").alias("other_size"),
         F.count("*").alias("components"),
     )
-    mixed = lookup(prefixes, groups.where("components > 1").drop("components"), ["element"], "inner")
+    mixed = saved_lookup(prefixes, groups.where("components > 1").drop("components"), ["element"], "inner")
     return mixed.where(_overlap_suffices(F.col("rest"), threshold)).drop("other_size")
 
 
@@ -181,7 +182,9 @@ def _with_both(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     table_bytes = measure_bytes(profiles)
     (own, _), (others, _) = sift(profiles, pairs, ["node"]), sift(_as_other(profiles), pairs, ["other"])
     with_other = lookup(pairs, others, ["other"], "inner", table_bytes=table_bytes)
-    return lookup(with_other, own, ["node"], "inner", table_bytes=table_bytes, spread_by=["other"])
+    # The pairs show the hot nodes just as well, and sampling them doesn't run the first join a second time.
+    options = {"spread_by": ["other"], "hot_hashes": lambda: sampled_hot_hashes(pairs, ["node"])}
+    return lookup(with_other, own, ["node"], "inner", table_bytes=table_bytes, **options)
 
 
 def _as_other(rows: DataFrame, keep: str | None = None) -> DataFrame:

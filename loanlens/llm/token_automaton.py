@@ -12,7 +12,7 @@ label, and per state the ranges of labels that it lacks.
 
 from array import array
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,17 +28,23 @@ type Merge = tuple[int, int, int]
 class _LabelTrie:
     """Tells which arc labels the input continues with. Nodes are numbered level by level, so a child is a rank."""
 
-    def __init__(self, tokens: Mapping[bytes, int], n_tokens: int):
-        paths = sorted({label[:size] for label in tokens for size in range(len(label) + 1)}, key=lambda p: (len(p), p))
-        nodes = {path: node for node, path in enumerate(paths)}
-        self._edges = BitVector(np.array([256 * nodes[path[:-1]] + path[-1] for path in paths[1:]]), 256 * len(paths))
-        longest = {b"": NONE}
-        for path in paths[1:]:
-            longest[path] = tokens.get(path, longest[path[:-1]])
-        self._longest = np.array(list(longest.values()), np.int32)
+    def __init__(self, labels: Sequence[bytes], tokens: np.ndarray):
+        data, bounds = np.frombuffer(b"".join(labels), np.uint8), bounds_of([len(label) for label in labels])
         # By token, the longest proper prefix of its label that is a token too.
-        self.shorter = np.full(n_tokens, NONE, np.int32)
-        self.shorter[list(tokens.values())] = [longest[label[:-1]] for label in tokens]
+        self.shorter = np.full(len(labels), NONE, np.int32)
+        edges, longest = [], np.array([NONE], np.int32)
+        reached, depth = np.zeros(len(tokens), np.int64), 0
+        while len(tokens):
+            self.shorter[tokens] = longest[reached]
+            level, places = np.unique_inverse(256 * reached + data[bounds[tokens] + depth])
+            edges.append(level)
+            reached, depth = len(longest) + places, depth + 1
+            longest = np.concatenate((longest, longest[level // 256]))
+            is_spelt = bounds[tokens] + depth == bounds[tokens + 1]
+            longest[reached[is_spelt]] = tokens[is_spelt]
+            tokens, reached = tokens[~is_spelt], reached[~is_spelt]
+        self._edges = BitVector(np.concatenate(edges), 256 * len(longest))
+        self._longest = longest
 
     def longest_labels(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each byte of some words, the longest token that starts there."""
@@ -124,7 +130,7 @@ def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> TokenAut
         columns=np.array(columns),
         targets=np.array(targets),
         gaps=np.concatenate([state * len(labels) + np.array(edges, np.int64) for state, edges in sorted(gaps.items())]),
-        trie=_LabelTrie({label: token for token, label in enumerate(labels) if targets[token] != NONE}, len(labels)),
+        trie=_LabelTrie(labels, np.flatnonzero(np.array(targets) != NONE)),
     )
 
 

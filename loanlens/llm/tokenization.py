@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from loanlens.llm.arrays import bounds_of, flat_bytes, portions
 from loanlens.llm.corpus import whole_text
-from loanlens.llm.token_automaton import TokenAutomaton, compile_merges
+from loanlens.llm.token_automaton import Merge, TokenAutomaton, compile_merges
 
 # How byte-level tokenizers split a text into words.
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -97,6 +97,12 @@ def load_tokenizer(path: str | Path) -> BytePairTokenizer:
 
     The file's truncation and padding are not applied. Any other setting that would change the ids raises an error.
     """
+    labels, merges, added = _read_tokenizer(path)
+    return BytePairTokenizer(compile_merges(labels, merges), added)
+
+
+def _read_tokenizer(path: str | Path) -> tuple[list[bytes], list[Merge], dict[str, int]]:
+    """The tokens' bytes, the merges and the added tokens. The parsed file is far larger, and goes before compiling."""
     settings = json.loads(Path(path).read_text("utf-8"))
     if not _is_plain_byte_level(settings):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -109,7 +115,7 @@ def load_tokenizer(path: str | Path) -> BytePairTokenizer:
         labels[token] = written.encode() if written in added else written.translate(moved).encode("latin-1")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-    return BytePairTokenizer(compile_merges(labels, merges), added)
+    return labels, merges, added
 
 
 def _in_worker(convert: Callable[[pa.Array], Iterator[pa.Array]], kind: str, column: Column | str) -> Column:
@@ -121,10 +127,17 @@ def _in_worker(convert: Callable[[pa.Array], Iterator[pa.Array]], kind: str, col
     @F.arrow_udf(kind)
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from chain.from_iterable(map(convert, batches))
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _return_freed_memory()
+
+    converted = convert_batches(column)
+    # Compiling the automaton and pickling it for the workers leave several times its size behind in this process too.
+    _return_freed_memory()
+    return converted
+
 
-    return convert_batches(column)
+def _return_freed_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _decoded(labels: pa.Array, lists: pa.Array) -> Iterator[pa.Array]:

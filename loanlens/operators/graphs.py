@@ -1,6 +1,6 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest chain.
 
-Every pass is checkpointed, and every join is a :func:`lookup`, so a hub with a third of all nodes behind it
+Every pass is written out, and every join is a :func:`lookup`, so a hub with a third of all nodes behind it
 overloads no task.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.lookup import lookup
-from loanlens.sources.scratch import checkpoint
+from loanlens.sources.scratch import checkpoint, saved
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -60,10 +60,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its smallest node. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), under which the number of edges never grows.
     """
-    edges = checkpoint(_as_edges(links.selectExpr("greatest(node, other) AS high", "least(node, other) AS low")))
+    # Each set of edges is read several times. A table takes tasks by its size, a checkpoint one per shuffle partition.
+    edges = saved(_as_edges(links.selectExpr("greatest(node, other) AS high", "least(node, other) AS low")), "edges")
     table_bytes = 2 * _size_bound(edges, ids_per_row=2)
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges, table_bytes), table_bytes))
+        edges = saved(_large_star(edges, table_bytes), "edges")
+        edges = saved(_small_star(edges, table_bytes), "edges")
     centres = edges.select("low").distinct()
     return edges.union(centres.select("low", "low")).toDF("node", "component")
 

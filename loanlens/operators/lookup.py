@@ -1,5 +1,6 @@
 """Joining many fact rows to a table with one row, or a few, per key."""
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -122,9 +123,11 @@ def sift(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
 def sampled_hot_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
     sample = facts.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    # The rollup adds the size of the whole sample, under a null hash.
-    heaviest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    per_partition = heaviest.pop(None, 0) / shuffle_partitions(facts.sparkSession)
+    partitions = shuffle_partitions(facts.sparkSession)
+    # The rollup adds the size of the whole sample, under a null hash. A share of the rows needs that share of tasks.
+    counts = sample.rollup("key_hash").count().coalesce(math.ceil(partitions * _SAMPLE_SHARE))
+    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    per_partition = heaviest.pop(None, 0) / partitions
     return [key for key, rows in heaviest.items() if rows >= max(per_partition / 2, HOT_KEY_ROWS * _SAMPLE_SHARE)]
 
 

@@ -11,7 +11,10 @@ import pytest
 
 from loanlens.llm.bag_minhash import shingle_bags, signatures
 from loanlens.llm.near_duplicates import find_near_duplicates, without_near_duplicates
+from loanlens.session import session_settings
+from loanlens.sources.scratch import saved
 from tests.llm.support import collected, corpus, edited, odd_rows, prose
+from tests.test_scale import SCANS_BY_SIZE, task_metrics, widest_scan
 
 
 def bag(text: str | None, size: int = 5) -> Counter:
@@ -89,6 +92,15 @@ def test_links_that_no_centre_of_a_bucket_shows_are_found_too(spark):
     assert_as_brute_force(spark, list(enumerate([*pairs, *crowd, *[crowd[7]] * 30])), bands=12, band_slots=1)
 
 
+def test_small_intermediate_results_are_read_back_by_few_tasks(spark, event_folder):
+    rows = [(number, edited(prose(number // 2, 200), number, 1)) for number in range(40)]
+    docs, kept = saved(corpus(spark, rows), "documents"), []
+    with session_settings(spark, SCANS_BY_SIZE):
+        stages = task_metrics(spark, event_folder, lambda: kept.extend(collected(without_near_duplicates(docs))))
+    assert sorted(row["doc_id"] for row in kept) == list(range(0, 40, 2))
+    assert widest_scan(stages) <= 2
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(4, 200)
     rows = [(5, text), (3, edited(text, 1, 2)), (None, text), *odd_rows()]

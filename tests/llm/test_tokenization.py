@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
@@ -64,6 +65,17 @@ def test_merges_out_of_order_are_refused():
         compile_merges(labels, [(256, ord("c"), 257), (*b"ab", 256)])
 
 
+def test_loading_takes_at_most_three_times_the_memory_of_the_tokenizer():
+    tracemalloc.start()
+    try:
+        loaded = standard_tokenizer()
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(loaded.automaton.labels) == 50_257
+    assert peak <= 3 * kept
+
+
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer):
     library, rng = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"), random.Random(1)
     characters = [*range(0xD800), *range(0xE000, 0x34000)]

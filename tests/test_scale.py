@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loanlens.cleansing.golden import golden_records
 from loanlens.cleansing.quarantine import quarantine_failures
-from loanlens.operators.lookup import lookup
+from loanlens.operators.graphs import connected_components
+from loanlens.operators.lookup import lookup, sampled_hot_hashes
 from loanlens.portfolio.summaries import risk_tiers, sector_concentration
 from loanlens.quality.counting import tally
 from loanlens.quality.standard import SINGLE_ROW_CHECKS
@@ -51,6 +52,8 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# Files are split by their size alone, however many cores the machine has.
+SCANS_BY_SIZE = {**LIKE_A_CLUSTER, "spark.sql.files.minPartitionNum": "1"}
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +90,12 @@ def shuffled_rows_per_task(spark, event_folder, action) -> list[list[int]]:
     return [[task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in stages]
 
 
+def widest_scan(stages: list[list[dict]]) -> int:
+    """The most tasks of any stage that reads no shuffle."""
+    shuffled = ([task["Shuffle Read Metrics"]["Total Records Read"] for task in stage] for stage in stages)
+    return max(len(rows) for rows in shuffled if not any(rows))
+
+
 def rows_scanned(stages: list[list[dict]]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for stage in stages for task in stage)
 
@@ -115,6 +124,22 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_book(spark, e
     assert sum(map(sum, stages)) < 100_000
 
 
+def test_the_sample_for_hot_keys_takes_no_task_per_shuffle_partition(spark, event_folder):
+    facts, hot = spark.range(0, 90_000, 1, 2).selectExpr("IF(id % 3 = 0, 0, id) AS key"), []
+    with session_settings(spark, LIKE_A_CLUSTER):
+        stages = task_metrics(spark, event_folder, lambda: hot.extend(sampled_hot_hashes(facts, ["key"])))
+    assert hot == list(facts.where("key = 0").select(F.xxhash64("key")).first())
+    assert list(map(len, stages)) == [2, 1]
+
+
+def test_a_small_graph_is_read_back_by_few_tasks(spark, event_folder):
+    links, found = spark.range(0, 400, 1, 2).where("id % 4 > 0").selectExpr("id AS node", "id - 1 AS other"), []
+    with session_settings(spark, SCANS_BY_SIZE):
+        stages = task_metrics(spark, event_folder, lambda: found.extend(connected_components(links).collect()))
+    assert sorted(found) == [(node, node - node % 4) for node in range(400)]
+    assert widest_scan(stages) <= 2
+
+
 def test_all_row_checks_share_one_scan_of_the_columns_they_need(spark):
     plan = final_plan(tally(read_table(spark, data_dir("sf0.001"), "raw_loans"), SINGLE_ROW_CHECKS))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
