@@ -39,8 +39,11 @@ def saved_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return lookup(facts, table, keys, how, table_bytes=measure_bytes(table), **options)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``DOCUMENT_KEY``; null where it has none."""
+def with_findings(docs: DataFrame, findings: DataFrame, *, few_match: bool = False) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row per ``DOCUMENT_KEY``; null where it has none.
+
+    :param few_match: keep the documents without findings out of the shuffle, at the price of a second scan.
+    """
     found = [name for name in findings.columns if name not in DOCUMENT_KEY]
     # During the join the caller's columns go by position, so that none of their names can clash with ours.
     carried = {f"carried_{position}": name for position, name in enumerate(docs.drop(*found).columns)}
@@ -54,7 +57,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
         """A key can be hot only if its id is, and that shows without reading any text."""
         return sampled_hot_hashes(rows, ["doc_id"]) and sampled_hot_hashes(rows, DOCUMENT_KEY)
 
-    joined = saved_lookup(rows, findings, DOCUMENT_KEY, "left", spread_by=DOCUMENT_KEY, hot_hashes=hot_hashes)
+    options = {"spread_by": DOCUMENT_KEY, "few_match": few_match, "hot_hashes": hot_hashes}
+    joined = saved_lookup(rows, findings, DOCUMENT_KEY, "left", **options)
     return joined.select(*(F.col(alias).alias(name) for alias, name in carried.items()), *found)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings, with_new_text, with_same_columns
 from loanlens.llm.personal_data import detect, mention_pattern
 from loanlens.llm.surrogate_forms import draw_surrogate, spelt_like
-from loanlens.operators.lookup import lookup, measure_bytes, sift
+from loanlens.operators.lookup import lookup, measure_bytes, sift, sift_capacity
 from loanlens.sources.scratch import saved
 
 
@@ -44,11 +44,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     change = F.struct("position", "kind", spelt.alias("new"), "name_pattern")
     # Until the last step, the result column holds the whole changes.
     findings = resolved.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(change)).alias("replaced_kinds"))
+    # Texts without personal data need not be shuffled, as long as a Bloom filter can tell them from the others.
+    few_match = mentions.where("position = 0").count() <= sift_capacity(docs.sparkSession)
+    marked = with_findings(docs, findings, few_match=few_match)
 
     changes = F.col("replaced_kinds")
     between = F.split("text", mention_pattern(changes[0]["name_pattern"]))
     rewritten = F.concat_ws("", F.zip_with(between, changes["new"], lambda kept, new: F.concat_ws("", kept, new)))
-    result = with_new_text(with_findings(docs, findings), F.when(changes.isNull(), F.col("text")).otherwise(rewritten))
+    result = with_new_text(marked, F.when(changes.isNull(), F.col("text")).otherwise(rewritten))
     return result.withColumn("replaced_kinds", F.coalesce(changes["kind"], F.array()))
 
 

@@ -5,7 +5,7 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.sql import quoted
@@ -120,6 +120,11 @@ def sift(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return facts.join(bloom, may_match, "left_semi"), facts.join(bloom, may_match, "left_anti")
 
 
+def sift_capacity(spark: SparkSession) -> int:
+    """The most keys worth a :func:`sift`. At one per byte, its filter lets half of the unmatched facts through."""
+    return max(broadcast_limit(spark), _FILTER_BYTES)
+
+
 def sampled_hot_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the heaviest keys. The sample only steers the partitioning, never the result."""
     sample = facts.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(_SAMPLE_SHARE, seed=0)

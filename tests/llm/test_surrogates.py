@@ -7,9 +7,15 @@ from datetime import date, timedelta
 import pytest
 
 from loanlens.llm.surrogates import replace_personal_data, without_personal_data
+from loanlens.operators import lookup
+from loanlens.session import session_settings
+from loanlens.sources.scratch import saved
 from tests.llm.support import collected, corpus, odd_rows, prose
+from tests.support import final_plan, sorted_rows
+from tests.test_scale import shuffled_rows_per_task
 
 KEY = "made-up key"
+ONLY_FILTERS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 SAMPLES = {
     "éva.34@mail7.example.com": "email",
     "JO_1@EXAMPLE.ORG": "email",
@@ -136,6 +142,30 @@ def test_clean_and_odd_rows_stay_as_they_are_and_a_very_long_text_is_read_to_its
     assert surrogate != "192.0.2.44" and changed == {(None, surrogate): 2, (7, f"{long_text} {surrogate}"): 1}
 
 
+def test_texts_without_personal_data_stay_out_of_the_shuffle(spark, event_folder):
+    texts = [prose(number, 10) if number % 20 else f"Write to jo{number}@example.org" for number in range(2000)]
+    docs, found = saved(corpus(spark, enumerate(texts)), "documents"), []
+    with session_settings(spark, ONLY_FILTERS_BROADCAST):
+        result = replace_personal_data(docs, KEY)
+        stages = shuffled_rows_per_task(spark, event_folder, lambda: found.extend(collected(result)))
+    assert sorted(row["doc_id"] for row in found) == list(range(2000))
+    assert {row["doc_id"] for row in found if row["text"] != texts[row["doc_id"]]} == set(range(0, 2000, 20))
+    assert sum(map(sum, stages)) < len(texts) / 4
+
+
+@pytest.mark.parametrize(("filter_bytes", "is_sifted"), [(64, True), (32, False)])
+def test_a_crowded_filter_loses_no_odd_row_and_a_full_one_is_left_out(spark, monkeypatch, filter_bytes, is_sifted):
+    clean = [(number, prose(number, 10)) for number in range(100)]
+    dirty = [(doc_id, "Ping 192.0.2.44") for doc_id in [*range(55), 0, 900, 904, None, None]]
+    docs = corpus(spark, clean + dirty + odd_rows()).select("doc_id", "text")
+    expected = replace_personal_data(docs, KEY)
+    monkeypatch.setattr(lookup, "_FILTER_BYTES", filter_bytes)
+    with session_settings(spark, ONLY_FILTERS_BROADCAST):
+        result = replace_personal_data(docs, KEY)
+        assert ("LeftAnti" in final_plan(result)) == is_sifted
+        assert result.schema == expected.schema and sorted_rows(result) == sorted_rows(expected)
+
+
 def test_an_empty_table_and_an_empty_key(spark):
     assert replaced(spark, []) == []
     with pytest.raises(ValueError, match="key"):
