expected_loss_cube: roll up each customer within one task

Symptom: The cube shuffled 120 MB for 43 MB of loans.
Evidence: To count distinct customers, every customer row was copied for all eight subtotals and then shuffled: 2,230,120 rows and 96 MB in one stage.
Fix: The rows, already reduced per cell and customer, are partitioned by customer before they are copied, so customers are counted in place and only subtotals move on. That step takes twice the session's partitions, as it holds two hash maps.
Effect: at 1 GB of input CPU 226 -> 237 s, shuffle 1.27 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 377 -> 113 MB; at 6 GB of input CPU 1343 -> 508 s, shuffle 5.81 -> 2.25 GB, spill 3.59 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 56 -> 10 s, peak JVM execution memory of a task 1342 -> 319 MB; with hot keys, at 1 GB of input CPU 229 -> 223 s, shuffle 1.10 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 310 -> 105 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import parse_day
 from loanlens.functions.numbers import AMOUNT, EXPOSURE, LGD, PD, Total, exact_sum, nan_to_null
+from loanlens.session import shuffle_partitions
 
 # Exposure above which a sector and region counts as a high or a medium concentration.
 HIGH_EXPOSURE = 5_000_000
@@ -84,24 +85,33 @@ def latest_days(daily: DataFrame, days: int = 10) -> DataFrame:
 def loss_cube(loans: DataFrame, dimensions: Sequence[str] = ("region", "sector", "risk_rating")) -> DataFrame:
     """Active exposure, expected loss and customers for every subset of ``dimensions``, named in ``grouped_by``.
 
-    Loans are first reduced to one row per cell and customer, so the cube multiplies those and not the loans.
+    Loans are first reduced to one row per cell and customer, so even the largest customer has no more rows than there
+    are cells. Each customer's rows then meet in one task and are rolled up there, and only subtotals move on.
     """
     per_customer = (
         active_loans(loans)
         .groupBy(*dimensions, "customer_id")
         .agg(
-            F.count("*").alias("loans"),
-            F.sum("loan_amount").alias("exposure"),
-            F.expr("sum(pd_score * lgd_score * exposure_at_default) AS loss"),
+            F.count("*").alias("loan_count"),
+            F.sum("loan_amount").alias("total_exposure"),
+            F.expr("sum(pd_score * lgd_score * exposure_at_default) AS expected_loss"),
         )
     )
-    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
-    cube = per_customer.cube(*dimensions).agg(
-        F.when(subset == "", "total").otherwise(subset).alias("grouped_by"),
-        F.sum("loans").alias("loan_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("exposure").alias("total_exposure"),
-        F.sum("loss").alias("expected_loss"),
+    # A task holds both the partial and the final step of the roll-up, so it gets half the usual share of the rows.
+    together = per_customer.repartition(2 * shuffle_partitions(loans.sparkSession), "customer_id")
+
+    # Subsets are numbered with a bit per dimension. Spark's cube() would lose the partitioning and shuffle every copy.
+    copies = together.withColumn("subset", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+    in_subset = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(dimensions)}
+    group = [F.when(in_subset[name], F.col(name)).alias(name) for name in dimensions]
+    sums = [F.sum(name).alias(name) for name in ("loan_count", "total_exposure", "expected_loss")]
+    rolled_up = copies.groupBy("subset", *group, F.col("customer_id").alias("customer")).agg(*sums)
+
+    names = F.concat_ws(",", *(F.when(in_subset[name], name) for name in dimensions))
+    cube = rolled_up.groupBy("subset", *dimensions).agg(
+        F.when(names == "", "total").otherwise(names).alias("grouped_by"),
+        F.count("customer").alias("customer_count"),
+        *sums,
     )
     return cube.select("grouped_by", *dimensions, "loan_count", "customer_count", "total_exposure", "expected_loss")
 

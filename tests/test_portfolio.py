@@ -60,6 +60,25 @@ def test_the_cube_tells_a_null_value_from_a_subtotal_and_counts_a_customer_once(
     ]
 
 
+def test_the_cube_counts_a_customer_once_per_group_and_keeps_loans_without_one(spark):
+    repeated, elsewhere = {"loan_id": "TWICE"}, {"region": None, "sector": "RETAIL"}
+    nobodys = {"customer_id": None, "region": "", "loan_amount": NAN, "pd_score": None}
+    book = loans(spark, repeated, repeated, elsewhere, {"customer_id": "", "sector": "RETAIL"}, nobodys)
+    assert sorted_rows(loss_cube(book, ["region", "sector"])) == [
+        ("region", None, None, 1, 1, 1000.0, 5.0),
+        ("region", "", None, 1, 0, None, None),
+        ("region", "EMEA", None, 3, 2, 3000.0, 15.0),
+        ("region,sector", None, "RETAIL", 1, 1, 1000.0, 5.0),
+        ("region,sector", "", "ENERGY", 1, 0, None, None),
+        ("region,sector", "EMEA", "ENERGY", 2, 1, 2000.0, 10.0),
+        ("region,sector", "EMEA", "RETAIL", 1, 1, 1000.0, 5.0),
+        ("sector", None, "ENERGY", 3, 1, 2000.0, 10.0),
+        ("sector", None, "RETAIL", 2, 2, 2000.0, 10.0),
+        ("total", None, None, 5, 2, 4000.0, 20.0),
+    ]
+    assert rows_of(loss_cube(loans(spark, {"status": "REPAID"}))) == []
+
+
 def test_the_concentration_index_covers_borrowers_beyond_the_top(spark):
     table = loans(spark, *({"customer_id": name} for name in ["c", "b", "c", "a", None]))
     assert sorted_rows(largest_borrowers(table, top=2)) == [

@@ -11,7 +11,7 @@ from loanlens.cleansing.golden import golden_records
 from loanlens.cleansing.quarantine import quarantine_failures
 from loanlens.operators.graphs import connected_components
 from loanlens.operators.lookup import lookup, sampled_hot_hashes
-from loanlens.portfolio.summaries import risk_tiers, sector_concentration
+from loanlens.portfolio.summaries import loss_cube, risk_tiers, sector_concentration
 from loanlens.quality.counting import tally
 from loanlens.quality.standard import SINGLE_ROW_CHECKS
 from loanlens.registry import QUERIES
@@ -36,6 +36,7 @@ KEYED_JOBS = (
     "dq_exposure_impact",
     "golden_loan_records",
     "amount_outliers",
+    "expected_loss_cube",
     "borrower_concentration",
     "borrower_reference_check",
     "borrower_group_exposure",
@@ -164,6 +165,15 @@ def test_summaries_scan_once_with_the_status_filter_pushed_down(spark, name):
     assert not re.search("Python|SortAggregate|Join", plan)
 
 
+def test_the_cube_does_not_shuffle_a_customer_once_per_subtotal(spark, event_folder):
+    size, found = 20_000, []
+    customers = spark.range(size).selectExpr("hex(id) AS customer_id")
+    cube = loss_cube(customers.join(F.broadcast(loans(spark, {}).drop("customer_id"))))
+    stages = shuffled_rows_per_task(spark, event_folder, lambda: found.extend(cube.collect()))
+    assert [row.customer_count for row in found] == [size] * 8
+    assert sum(map(sum, stages)) < 3 * size
+
+
 @pytest.mark.parametrize("name", ["dq_overall_status", "dq_status_counts"])
 def test_a_verdict_needs_no_scan_for_offending_values(spark, name):
     assert final_plan(QUERIES[name](spark, data_dir("sf0.001"))).count("FileScan") == 2
