snapshot_changes: shuffle the archive once, by loan

Symptom: Comparing month-end loads shuffled 162 MB for 28 MB of snapshots.
Evidence: Whole loan records crossed two shuffles: 87 MB to pick each loan's first row per load, then 75 MB to line up its loads.
Fix: Partition by loan once, for both steps. So that a stuck loan id cannot overload a task, rows known to follow another of their loan and load are dropped beforehand, using a broadcast of at most 4,096 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 249 -> 249 s, shuffle 1.67 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 729 -> 638 s, shuffle 10.82 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 2.17 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 537 -> 151 MB; with hot keys, at 1 GB of input CPU 248 -> 246 s, shuffle 1.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -19,7 +19,7 @@ MIN_BIN_SHARE = 0.0001
 def book_movements(snapshots: DataFrame) -> DataFrame:
     """For each snapshot but the first: loans added, removed, changed and unchanged, and the amounts moved."""
     archive = Archive.of(snapshots)
-    panel = archive.panel(loan=F.struct(*LOAN_ATTRIBUTES))
+    panel = archive.by_loan().panel(loan=F.struct(*LOAN_ATTRIBUTES))
     of_loan = Window.partitionBy("loan_id").orderBy("snapshot")
     compared = panel.select(
         "snapshot",

@@ -4,7 +4,7 @@ Repeats are removed by an aggregate, which each task applies to its own rows fir
 loan id has no more rows than there are snapshots, so windows per loan are safe.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import nan_to_null
 from loanlens.functions.sql import literals
+from loanlens.operators.groups import FIRST_ROW, KEY_ROWS, repeated_keys
+from loanlens.operators.lookup import MAX_HOT_KEYS
+
+# About a hundred of a stuck loan id's rows in a snapshot come before the first one that is sampled.
+_SAMPLE_SHARE = 0.01
 
 
 def snapshot_sizes(snapshots: DataFrame) -> dict[date, int]:
@@ -49,6 +54,18 @@ class Archive:
         """The number of rows of a snapshot, given SQL for its number."""
         return F.expr(f"get(CAST(array({literals(self.sizes.values())}) AS ARRAY<BIGINT>), {number})")
 
+    def by_loan(self) -> Self:
+        """An archive with the same :meth:`panel`, in which the panel and windows per loan share a single shuffle.
+
+        No aggregate comes ahead of that shuffle, so a scan of three columns first looks for stuck loan ids in a sample.
+        A row that follows a sampled one of its loan and snapshot cannot be the first, and need not be shuffled.
+        """
+        rows, keys = self.rows.where("loan_id IS NOT NULL"), ["loan_id", "as_of_date"]
+        repeats = repeated_keys(rows.sample(_SAMPLE_SHARE, seed=0), keys)
+        stuck = F.broadcast(repeats.orderBy(F.desc(KEY_ROWS)).limit(MAX_HOT_KEYS))
+        may_be_first = rows.join(stuck, keys, "left").where(f"(row_id > {FIRST_ROW}) IS NOT TRUE")
+        return replace(self, rows=may_be_first.drop(FIRST_ROW, KEY_ROWS).repartition("loan_id"))
+
     def panel(self, **columns: Column) -> DataFrame:
         """``loan_id``, ``snapshot`` and the given columns, from each loan's lowest row_id in each snapshot.
 

@@ -158,6 +158,12 @@ def test_golden_records_shuffle_the_book_once(spark, skewed_dir):
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+def test_movements_shuffle_the_archive_once(spark, event_folder):
+    folder = data_dir("sf0.1")
+    stages = shuffled_rows_per_task(spark, event_folder, lambda: QUERIES["snapshot_changes"](spark, folder).collect())
+    assert sum(map(sum, stages)) < 1.1 * read_table(spark, folder, "loan_snapshots").count()
+
+
 @pytest.mark.parametrize("name", ["risk_tier_summary", "sector_exposure", "expected_loss_cube", "portfolio_runoff"])
 def test_summaries_scan_once_with_the_status_filter_pushed_down(spark, name):
     plan = final_plan(QUERIES[name](spark, data_dir("sf0.001")))

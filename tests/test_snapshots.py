@@ -37,6 +37,21 @@ def test_movements_use_each_loans_first_row_and_take_nan_for_null(spark):
     assert movement == (date(2024, 2, 28), date(2024, 1, 28), 1, 1, 1, 1, 3000.0, 1000.0, 1000.0, 2005.0)
 
 
+def test_movements_keep_the_first_row_of_a_stuck_id_and_ignore_rows_without_one(spark):
+    stuck = [[{"loan_id": "STUCK", "loan_amount": float(amount)}] * 2 for amount in range(1, 3001)]
+    unnumbered = [{"loan_id": "STUCK", "row_id": None}] * 2
+    loaded_first = [ABSENT, {"loan_id": "STUCK", "row_id": 0, "loan_amount": 0.5}]
+    without_id = [{"loan_id": None}] * 3
+    blank_id = [{"loan_id": "", "pd_score": 0.0}, {"loan_id": "", "pd_score": -0.0}]
+    blanked = [{"sector": None}, {"sector": ""}]
+    movements = book_movements(archive(spark, *stuck, unnumbered, loaded_first, without_id, blank_id, blanked))
+    assert sorted_rows(movements) == [
+        (date(2024, 2, 28), date(2024, 1, 28), 0, 0, 2, 1, 2001.0, 0.0, 0.0, 2000.5),
+        (date(2024, 3, 28), date(2024, 2, 28), 0, 3, 0, 0, 2000.5, 0.0, 2000.5, 0.0),
+    ]
+    assert rows_of(book_movements(archive(spark))) == []
+
+
 def test_drift_is_zero_for_equal_shares_and_a_score_on_a_cut_moves_up(spark):
     drift = distribution_drift(archive(spark, [{"pd_score": 0.019}, {"pd_score": 0.02}]), ["status"])
     assert sorted_rows(drift, "column_name", "bin_count", "psi") == [
